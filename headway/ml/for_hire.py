@@ -13,10 +13,12 @@ from headway.functions.columns import all_of, bucketize, present
 from headway.functions.numbers import finite
 from headway.functions.times import clock_seconds, is_weekend, seconds_between
 from headway.ml.encoding import Scaler, SlotEncoder, sparse_vector
+from headway.operators.reshape import where_derived
 from headway.operators.sampling import DEFAULT_SEED, split_train_test
-from headway.plans.for_hire import clean_trips, read_clean_trips
+from headway.plans.for_hire import clean_trips
 from headway.plans.job import Job
 from headway.plans.zones import ZONE_PAIR
+from headway.sources.tables import read_table
 
 LABEL = "base_passenger_fare"
 
@@ -27,7 +29,6 @@ DAY_PARTS = ("Night", "Morning", "Afternoon", "Evening")
 PLAUSIBLE_BELOW = {"fare_per_mile": 50, "average_speed": 80}
 _PAY_EPSILON = 1e-6
 
-_MAY_BE_NULL = ("request_datetime", "pu_borough", "do_borough", "pu_service_zone", "do_service_zone")
 _AMOUNTS = ("tolls", "bcf", "sales_tax", "congestion_surcharge", "airport_fee", "tips", "driver_pay")
 _FLAGS = ("shared_request_flag", "shared_match_flag", "access_a_ride_flag", "wav_request_flag", "wav_match_flag")
 _KINDS = ("pu_zone", "do_zone", "trip_category", "trip_distance_class")
@@ -50,11 +51,12 @@ def model_features(cleaned: DataFrame) -> DataFrame:
         "fare_to_pay_ratio": finite(F.try_divide(LABEL, F.col("driver_pay") + _PAY_EPSILON)),
         "time_to_pickup": seconds_between("on_scene_datetime", "pickup_datetime"),
     }
-    complete = present(*(name for name in cleaned.columns if name not in _MAY_BE_NULL), "fare_to_pay_ratio")
+    # A believable speed and price per mile imply that times, distance and fare are there as well.
+    complete = present(*_AMOUNTS, *_FLAGS, "company", "on_scene_datetime", "zone_pair", "fare_to_pay_ratio")
     plausible = all_of((F.col(name) > 0) & (F.col(name) < bound) for name, bound in PLAUSIBLE_BELOW.items())
     measures = ("trip_miles", "trip_time", LABEL, *_AMOUNTS, "average_speed", "fare_per_mile")
     pickup_unix = clock_seconds("pickup_datetime").alias("pickup_unix")
-    kept = cleaned.withColumns(derived).where(complete & plausible)
+    kept = where_derived(cleaned.withColumns(derived), complete & plausible)
     return kept.select(pickup_unix, *ZONE_PAIR, *measures, *_FLAGS, "company", *_KINDS, *derived)
 
 
@@ -103,7 +105,8 @@ def write_training_set(job: Job, cleaned: DataFrame, seed: int = DEFAULT_SEED) -
 
 def fhv_model_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Return the model's features for every complete and believable for-hire trip."""
-    return model_features(read_clean_trips(spark, input_dir))
+    raw, zones = read_table(spark, input_dir, "fhv_trips"), read_table(spark, input_dir, "taxi_zones")
+    return model_features(clean_trips(raw, zones))
 
 
 def fhv_training_set(

@@ -14,6 +14,7 @@ from headway.operators.aggregates import complete_cells
 from headway.operators.joins import lookup_join
 from headway.operators.outliers import fences
 from headway.operators.quantiles import Quantile, quantiles
+from headway.operators.reshape import local_table
 from headway.scratch import materialize
 
 # This many bandwidths away, a Gaussian kernel is below 1e-21 of its peak.
@@ -65,7 +66,7 @@ def density_curve(df: DataFrame, column: ColumnOrName, points: int = 200) -> Dat
     values = _values(df, column)
     low, high, total, deviation = values.agg(*(f("value") for f in (F.min, F.max, F.count, F.stddev_samp))).first()
     if low == high:
-        return df.sparkSession.createDataFrame([], "point_no int, position double, density double")
+        return local_table(df.sparkSession, [], "point_no int, position double, density double")
     bandwidth, step = deviation * total**-0.2, (high - low) / (points - 1)
 
     reach = math.ceil(_KERNEL_REACH * bandwidth / step) + 1

@@ -19,13 +19,15 @@ def count_copies(df: DataFrame) -> DataFrame:
 def repeat_rows(df: DataFrame, times: ColumnOrName) -> DataFrame:
     """Emit each row `times` times, numbered from 1 in `copy_no`.
 
-    A row with very many copies is cut into blocks, which different tasks expand.
+    A row with very many copies is cut into blocks, which different tasks expand. `df` is searched for such
+    rows first, so it should be a written table.
     """
     times = as_column(times)
     block = max(1, sizing.limit(df.sparkSession, sizing.TASK_ROWS) // 10)
-    few = df.where(times.between(1, block)).withColumn("_first", F.lit(1).cast("long"))
-    many = df.where(times > block).withColumn("_first", F.explode(F.sequence(F.lit(1), times, F.lit(block))))
-    blocks = few.unionByName(many.repartition(df.sparkSession.sparkContext.defaultParallelism, *many.columns))
+    blocks = df.where(times.between(1, block)).withColumn("_first", F.lit(1).cast("long"))
+    if not df.where(times > block).isEmpty():
+        many = df.where(times > block).withColumn("_first", F.explode(F.sequence(F.lit(1), times, F.lit(block))))
+        blocks = blocks.unionByName(many.repartition(sizing.shuffle_partitions(df.sparkSession), *many.columns))
     numbers = F.sequence(F.col("_first"), F.least(F.col("_first") + block - 1, times))
     return blocks.withColumn("copy_no", F.explode(numbers)).drop("_first")
 

@@ -63,8 +63,8 @@ def impute_from_groups(
     for statistic, columns in ((_medians, medians), (_means, means)):
         if not columns:
             continue
-        per_group, overall = statistic(grouped, columns, by), statistic(grouped, columns, ()).first()[0]
+        per_group, overall = statistic(grouped, columns, by), statistic(grouped, columns, ()).scalar()
         lookups.append(per_group)
         own = F.col(per_group.columns[-1])
-        fills |= {name: F.coalesce(F.col(name), own[name], F.lit(overall[name])) for name in columns}
+        fills |= {name: F.coalesce(F.col(name), own[name], overall[name]) for name in columns}
     return lookup_join(df, lookups, by).withColumns(fills).select(*df.columns)

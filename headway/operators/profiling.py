@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType
 
 from headway.functions.columns import all_of, any_of, present, quoted
 from headway.functions.numbers import percentage, share
+from headway.operators.aggregates import complete_cells
 from headway.operators.duplicates import count_copies
 from headway.operators.quantiles import quantiles
 from headway.operators.reshape import aggregate_into_rows, stack_columns
@@ -95,21 +96,19 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null where a column is constant on those rows; Spark's `corr` would raise an error there.
     """
-
-    def cell(first: str, second: str) -> dict[str, Column]:
-        # Mirrored cells are written alike, so Spark computes their aggregates once.
-        pair = sorted((first, second))
-        a, b = (F.when(present(*pair), F.col(name).cast("double")) for name in pair)
-        varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-        pearson = F.try_divide(F.covar_pop(a, b), F.sqrt(F.var_pop(a) * F.var_pop(b)))
-        return {
-            "column_a": F.lit(first),
-            "column_b": F.lit(second),
-            "pairs": F.count(a),
-            "correlation": F.when(varies, 1.0 if first == second else pearson),
-        }
-
-    return aggregate_into_rows(df, (cell(*pair) for pair in product(columns, repeat=2)))
+    pairs = list(combinations_with_replacement(columns, 2))
+    numbers = {name: F.col(name).cast("double") for name in columns}
+    sides = (part for place, pair in enumerate(pairs) for part in (F.lit(place), *map(numbers.get, pair)))
+    paired = df.select(F.stack(F.lit(len(pairs)), *sides).alias("pair", "a", "b")).where(present("a", "b"))
+
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    pearson = F.try_divide(F.covar_pop("a", "b"), F.sqrt(F.var_pop("a") * F.var_pop("b")))
+    within_range = F.least(F.greatest(pearson, F.lit(-1.0)), F.lit(1.0))
+    cells = paired.groupBy("pair").agg(F.count("*").alias("pairs"), F.when(varies, within_range).alias("correlation"))
+    first, second = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs))
+    mirrored = F.array_distinct(F.array(F.array(first, second), F.array(second, first)))
+    matrix = complete_cells(cells, (), "pair", range(len(pairs)), {"pairs": 0}).withColumn("names", F.explode(mirrored))
+    return matrix.selectExpr("names[0] AS column_a", "names[1] AS column_b", "pairs", "correlation")
 
 
 def missingness_correlation(df: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
-"""Choosing, converting, stacking and combining columns."""
+"""Choosing, converting, stacking and combining columns and tables."""
 
 from __future__ import annotations
 
 import functools
 from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, StructType
 
 from headway.functions.columns import quoted
 from headway.functions.numbers import finite
@@ -25,6 +28,13 @@ def require_columns(available: Iterable[str], wanted: Iterable[str], source: str
         raise MissingColumnError(f"{source} lacks {', '.join(missing)}; it has {', '.join(available)}")
 
 
+def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
+    """Make a table of a few rows. Handed over as Arrow, it has a known size and needs no Python worker."""
+    schema = DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def select_columns(
     df: DataFrame,
     keep: Sequence[str] | None = None,
@@ -46,6 +56,15 @@ def coerce_types(df: DataFrame, types: Mapping[str, DataType | str]) -> DataFram
     return cast.withColumns({name: finite(quoted(name)) for name in floats})
 
 
+def where_derived(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that took many steps to derive.
+
+    Spark pushes a plain filter down to the scan, repeating a column's whole derivation at each mention. The
+    generated method then grows too large for the JVM to compile. An `explode` stays where it is written.
+    """
+    return df.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats. A column that a table lacks is null there."""
     return functools.reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), frames)

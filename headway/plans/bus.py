@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from headway import sizing
 from headway.functions.columns import all_of, bucketize, indicator, present
 from headway.functions.numbers import bounded_mean
 from headway.operators.duplicates import dedup_by_key
@@ -71,7 +72,7 @@ def merge_feeds(facts: DataFrame) -> DataFrame:
     journeys = lines("journeys", "report_month").where(present("route_id", "borough"))
     others = [lines(feed).where(present(*REPORT_KEYS)) for feed in ("waits", "speeds", "service")]
     measures = (name for names in FEED_MEASURES.values() for name in names)
-    merged = lookup_join(journeys, others, REPORT_KEYS)
+    merged = lookup_join(sizing.spread(journeys, bytes_per_task=1 << 16), others, REPORT_KEYS)
     return merged.select(*FEED_LINES.values(), *REPORT_KEYS, "report_month", *measures)
 
 

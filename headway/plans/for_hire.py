@@ -1,4 +1,4 @@
-"""The for-hire vehicle job. Apart from one median, it is a single pass that never shuffles a trip."""
+"""The for-hire vehicle job. Apart from one median, it is a single pass in which no rule needs a shuffle."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway import sizing
 from headway.functions.columns import bucketize, holds, recode
 from headway.functions.numbers import rate, row_total
 from headway.functions.times import add_seconds, seconds_between
@@ -15,7 +16,6 @@ from headway.plans.job import Job
 from headway.plans.taxi_rules import CRAWL_SPEED
 from headway.plans.zones import label_trip_ends
 from headway.sources.store import Warehouse
-from headway.sources.tables import read_table
 
 # The company that holds each high-volume licence.
 COMPANIES = {"HV0002": "Juno", "HV0003": "Uber", "HV0004": "Via", "HV0005": "Lyft"}
@@ -29,15 +29,20 @@ LONGEST_WAIT_SECONDS = 1800
 CLOCK_TOLERANCE_SECONDS = 300
 SHORTEST_PAID_MILES = 0.05
 
+UNKNOWN_LABEL = "Unknown"
 CLEAN_STAGE = "fhvhv_clean"
 WAREHOUSE_TABLE = "fhvhv"
 
 
-def impute_on_scene_time(trips: DataFrame, longest_wait: float = LONGEST_WAIT_SECONDS) -> DataFrame:
-    """Where the car's arrival is missing, assume that it took the median of the believable waits."""
+def believable_waits(trips: DataFrame, longest: float = LONGEST_WAIT_SECONDS) -> DataFrame:
+    """Return the `wait`s, in seconds from request to the car's arrival, that are neither instant nor endless."""
     waits = trips.select(seconds_between("request_datetime", "on_scene_datetime").alias("wait"))
-    believable = waits.where((F.col("wait") > 0) & (F.col("wait") < longest_wait))
-    (usual_wait,) = column_quantiles(believable, ["wait"], [0.5])["wait"]
+    return waits.where((F.col("wait") > 0) & (F.col("wait") < longest))
+
+
+def impute_on_scene_time(trips: DataFrame, waits: DataFrame) -> DataFrame:
+    """Where the car's arrival is missing, assume that it took the median of `waits`."""
+    (usual_wait,) = column_quantiles(waits, ["wait"], [0.5])["wait"]
     assumed = add_seconds("request_datetime", F.lit(usual_wait).cast("double"))
     return trips.withColumn("on_scene_datetime", F.coalesce("on_scene_datetime", assumed))
 
@@ -78,28 +83,15 @@ def add_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def clean_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
-    """Apply all for-hire rules. Repeated rows stay."""
-    return (
-        raw.drop("originating_base_num")
-        .transform(impute_on_scene_time)
-        .transform(drop_inconsistent_durations)
-        .transform(repair_money)
-        .transform(drop_tiny_paid_trips)
-        .transform(label_trip_ends, zones, unknown_label="Unknown")
-        .transform(add_features)
-    )
-
+def screen_trips(raw: DataFrame) -> DataFrame:
+    """Apply the rules that need nothing but the trip itself. Repeated rows stay."""
+    return drop_tiny_paid_trips(repair_money(drop_inconsistent_durations(raw.drop("originating_base_num"))))
 
-def read_clean_trips(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Return the cleaned trips without writing them, so that a report scans only the columns it uses."""
-    return clean_trips(read_table(spark, input_dir, "fhv_trips"), read_table(spark, input_dir, "taxi_zones"))
 
-
-def write_clean_trips(job: Job, input_dir: str) -> DataFrame:
-    """Write the cleaned trips as a stage of `job`."""
-    raw, zones = job.read(input_dir, "fhv_trips"), job.read(input_dir, "taxi_zones")
-    return job.stage(CLEAN_STAGE, lambda: clean_trips(raw, zones))
+def clean_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
+    """Screen the trips, fill their arrival times, label their zones and add their features."""
+    timed = impute_on_scene_time(sizing.spread(screen_trips(raw)), believable_waits(raw))
+    return add_features(label_trip_ends(timed, zones, UNKNOWN_LABEL))
 
 
 def fhv_etl(
@@ -107,4 +99,5 @@ def fhv_etl(
 ) -> DataFrame:
     """Clean and enrich the for-hire trips, and publish them as the warehouse table `fhvhv`."""
     job = Job(spark, output_dir, warehouse)
-    return job.publish(WAREHOUSE_TABLE, write_clean_trips(job, input_dir))
+    raw, zones = job.read(input_dir, "fhv_trips"), job.read(input_dir, "taxi_zones")
+    return job.publish(WAREHOUSE_TABLE, job.stage(CLEAN_STAGE, lambda: clean_trips(raw, zones)))

@@ -58,6 +58,10 @@ class Job:
         self.depend_on(self.stages.folders(name)[-1])
         return self.stages.read(name)
 
+    def has_finished(self, name: str) -> bool:
+        """Tell whether a stage was written from the inputs that this job has read so far."""
+        return self.stages.last_label(name) == self.label
+
     def stage(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
         """Write what `build` returns as Parquet, unless that is already done, and read it back."""
         self._once(self.stages, name, lambda: self.stages.load(name, build(), "replace", self.label, partition_by))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway import sizing
 from headway.functions.times import (
     epoch_to_local,
     from_clock_seconds,
@@ -97,7 +98,7 @@ def with_dwell(stops: DataFrame, default: float | None = 0.0) -> DataFrame:
 
 def clean_stops(raw: DataFrame, stations: DataFrame, default_dwell: float | None = 0.0) -> DataFrame:
     """Give stop events local times, a borough, a dwell time and, where it is missing, the stop's usual track."""
-    filled = impute_mode(with_dwell(raw, default_dwell), "track", ["stop_id"], fit_on=raw)
+    filled = impute_mode(sizing.spread(with_dwell(raw, default_dwell)), "track", ["stop_id"], fit_on=raw)
     located = with_borough(_localize(filled, _STOP_TIMES), stations)
     return located.select(*raw.columns, "borough", "stop_duration_seconds")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,38 +57,32 @@ def run_fleet(job: Job, input_dir: str, fleet: Fleet, until: str = "load") -> Da
     return final if until == "final" else job.publish(fleet.name, final)
 
 
-def _stack_fleets(tables: Iterable[DataFrame]) -> DataFrame:
-    return union_common({fleet.name: fleet.common_names(df) for fleet, df in zip(FLEETS, tables)}, "fleet")
-
-
 def for_both_fleets(spark: SparkSession, work: Callable[[Fleet], DataFrame]) -> DataFrame:
     """Do `work` for the two fleets side by side, and stack the shared columns under a `fleet` tag."""
-    return _stack_fleets(map_concurrently(spark, work, FLEETS))
+    tables = map_concurrently(spark, work, FLEETS)
+    return union_common({fleet.name: fleet.common_names(df) for fleet, df in zip(FLEETS, tables)}, "fleet")
 
 
-def final_trips(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Return the publishable trips of both fleets. Stages already finished in `output_dir` are reused."""
-    return for_both_fleets(spark, lambda fleet: run_fleet(Job(spark, output_dir), input_dir, fleet, "final"))
-
+def _final_or_derived(job: Job, input_dir: str, fleet: Fleet) -> DataFrame:
+    raw, zones = job.read(input_dir, fleet.table), job.read(input_dir, "taxi_zones")
+    if job.has_finished(f"{fleet.name}_final"):
+        return job.stages.read(f"{fleet.name}_final")
+    return trim_extremes(add_features(clean_trips(raw, zones, fleet), fleet))
 
-def job_on_final_trips(
-    spark: SparkSession, input_dir: str, output_dir: str | None, **settings: object
-) -> tuple[Job, DataFrame]:
-    """Bring both fleets' final stages up to date, and start a job that has those trips as its input."""
-    job = Job(spark, output_dir, **settings)
-    final_trips(spark, input_dir, job.output_dir)
-    return job, _stack_fleets(job.read_stage(f"{fleet.name}_final") for fleet in FLEETS)
 
+def final_trips(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Return the publishable trips of both fleets.
 
-def write_ml_ready(job: Job, fleet: Fleet) -> DataFrame:
-    """Log-transform the fleet's final measures that have outliers; `logged_columns` records which."""
-    final = job.read_stage(f"{fleet.name}_final")
+    They are read from `output_dir` if the taxi jobs have left them there. Otherwise they are derived without
+    writing the stages, so that a report pays only for the columns it uses.
+    """
+    return for_both_fleets(spark, lambda fleet: _final_or_derived(Job(spark, output_dir), input_dir, fleet))
 
-    def build() -> DataFrame:
-        logged = columns_with_outliers(final, LOG_CANDIDATES)
-        return log_transform(final, logged).withColumn("logged_columns", F.lit(",".join(logged)))
 
-    return job.stage(f"{fleet.name}_ml", build)
+def log_long_tails(final: DataFrame) -> DataFrame:
+    """Log-transform a fleet's measures that have outliers; `logged_columns` records which, to undo it later."""
+    logged = columns_with_outliers(final, LOG_CANDIDATES)
+    return log_transform(final, logged).withColumn("logged_columns", F.lit(",".join(logged)))
 
 
 def yellow_clean(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,9 +120,9 @@ def taxi_ml_ready(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Write each fleet's model-ready table, and return its measures with the long-tailed ones on a log scale."""
 
     def prepare(fleet: Fleet) -> DataFrame:
-        cleaning = Job(spark, output_dir)
-        run_fleet(cleaning, input_dir, fleet, "final")
-        return write_ml_ready(Job(spark, cleaning.output_dir), fleet)
+        job = Job(spark, output_dir)
+        final = _final_or_derived(job, input_dir, fleet)
+        return job.stage(f"{fleet.name}_ml", lambda: log_long_tails(final))
 
     ready = for_both_fleets(spark, prepare)
     return ready.select("fleet", "pickup_datetime", *ZONE_PAIR, *LOG_CANDIDATES, "logged_columns")

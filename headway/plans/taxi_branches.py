@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from headway.ml.for_hire import write_training_set
 from headway.operators.reshape import union_all
 from headway.plans import for_hire
 from headway.plans.job import Job
-from headway.plans.taxi import STAGES, run_fleet, write_ml_ready
+from headway.plans.taxi import STAGES, log_long_tails, run_fleet
 from headway.plans.taxi_rules import FLEETS
 from headway.scratch import scratch_path
 from headway.session import map_concurrently
@@ -44,12 +42,19 @@ def run_taxi(
 
 
 def _run_ml_branch(spark: SparkSession, output_dir: str) -> None:
-    writers = {f"{fleet.name}_final": partial(write_ml_ready, fleet=fleet) for fleet in FLEETS}
-    writers[for_hire.CLEAN_STAGE] = lambda job: write_training_set(job, job.read_stage(for_hire.CLEAN_STAGE))
+    sources = {fleet.name: f"{fleet.name}_final" for fleet in FLEETS} | {FOR_HIRE_BRANCH: for_hire.CLEAN_STAGE}
     stages = Job(spark, output_dir).stages
-    if missing := [source for source in writers if not stages.exists(source)]:
-        raise MissingTableError(f"the ml branch needs {', '.join(missing)} in {stages.root}; run those branches first")
-    map_concurrently(spark, lambda write: write(Job(spark, output_dir)), writers.values())
+    if missing := ", ".join(stage for stage in sources.values() if not stages.exists(stage)):
+        raise MissingTableError(f"the ml branch needs {missing} in {stages.root}; run those branches first")
+
+    def prepare(branch: str) -> DataFrame:
+        job = Job(spark, output_dir)
+        trips = job.read_stage(sources[branch])
+        if branch == FOR_HIRE_BRANCH:
+            return write_training_set(job, trips)
+        return job.stage(f"{branch}_ml", lambda: log_long_tails(trips))
+
+    map_concurrently(spark, prepare, sources)
 
 
 def count_outputs(job: Job) -> DataFrame:

@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.columns import all_of, first_match, holds, present
-from headway.functions.numbers import add_up, cents, rate
+from headway.functions.numbers import add_up, rate
 from headway.functions.times import is_weekend, seconds_between, wall_clock
 from headway.operators.duplicates import count_copies, repeat_rows
 from headway.operators.impute import impute_mode
 from headway.operators.joins import lookup_join
 from headway.operators.quantiles import column_quantiles, quantiles
-from headway.operators.reshape import union_all
+from headway.operators.reshape import union_all, where_derived
 from headway.plans.zones import AIRPORT_ZONES, ZONE_PAIR, label_trip_ends
 from headway.scratch import materialize
 
@@ -39,6 +39,8 @@ METER_CHARGES = (
     "congestion_surcharge",
 )
 
+UNKNOWN_LABEL = "Undefined"
+
 # Speeds in miles per hour, and the fraction of the usual speed below which a trip counts as held up.
 CRAWL_SPEED = 5
 TOP_SPEED = 70
@@ -93,8 +95,8 @@ FLEETS = (YELLOW, GREEN)
 def clean_trips(raw: DataFrame, zones: DataFrame, fleet: Fleet) -> DataFrame:
     """Remove repeated, stale and unusable trips, repair the others and label their zones."""
     distinct = materialize(raw.where(_is_current(fleet)).distinct().drop(*fleet.unused), "distinct-trips")
-    usable = screen_trips(impute_fields(distinct, fleet), fleet, distinct).where("reason IS NULL")
-    return label_trip_ends(usable.drop("reason"), zones, unknown_label="Undefined")
+    usable = where_derived(screen_trips(distinct, fleet), F.isnull("reason")).drop("reason")
+    return label_trip_ends(impute_fields(usable, fleet, fit_on=distinct), zones, UNKNOWN_LABEL)
 
 
 def _is_current(fleet: Fleet) -> Column:
@@ -103,60 +105,59 @@ def _is_current(fleet: Fleet) -> Column:
     return F.col(fleet.pickup).isNull() | (F.col(fleet.pickup) >= wall_clock(f"{fleet.first_year}-01-01"))
 
 
-def impute_fields(trips: DataFrame, fleet: Fleet) -> DataFrame:
-    """Fill the fields that are keyed in by hand, and so get left out or mistyped."""
-    filled = trips
+def impute_fields(trips: DataFrame, fleet: Fleet, fit_on: DataFrame) -> DataFrame:
+    """Fill the fields that are keyed in by hand, and so get left out or mistyped, with modes of `fit_on`."""
     for column in fleet.filled_by_mode:
-        filled = impute_mode(filled, column, fit_on=trips)
+        trips = impute_mode(trips, column, fit_on=fit_on)
     flag_is_valid = F.col("store_and_fwd_flag").isin("Y", "N")
-    filled = impute_mode(filled, "store_and_fwd_flag", valid=flag_is_valid, default="N", fit_on=trips)
+    trips = impute_mode(trips, "store_and_fwd_flag", valid=flag_is_valid, default="N", fit_on=fit_on)
     count_is_valid = F.col("passenger_count").between(*PASSENGER_RANGE)
-    return impute_mode(filled, "passenger_count", ["pulocationid"], count_is_valid, default=1, fit_on=trips)
-
-
-def screen_trips(trips: DataFrame, fleet: Fleet, fit_on: DataFrame) -> DataFrame:
-    """Repair fees, fares and distances, and add the `reason` why a trip is unusable, or null.
+    return impute_mode(trips, "passenger_count", ["pulocationid"], count_is_valid, default=1, fit_on=fit_on)
 
-    The statistics come from `fit_on`, a written table of the same trips.
-    """
-    distance = F.col("trip_distance")
-    measured = _screen_fares(fit_on, fleet, fit_on).where(F.col("reason").isNull() & (distance > 0))
-    usual = quantiles(measured.where(present(*ZONE_PAIR)), distance, {"_usual": 0.5}, ZONE_PAIR)
 
-    unmeasured = holds((distance == 0) & (F.col("pulocationid") != F.col("dolocationid")))
-    hopeless = F.when(unmeasured & F.col("_usual").isNull(), "zero_distance")
-    repairs = {
-        "reason": F.coalesce("reason", hopeless),
-        "trip_distance": F.when(unmeasured, F.col("_usual")).otherwise(distance),
-    }
-    return lookup_join(_screen_fares(trips, fleet, fit_on), usual, ZONE_PAIR).withColumns(repairs).drop("_usual")
-
-
-def _screen_fares(trips: DataFrame, fleet: Fleet, fit_on: DataFrame) -> DataFrame:
-    """A fare of 0 needs the "no charge" code. A negative one is a sign error only if the bill adds up."""
-    trips = repair_route_surcharge(trips.fillna(dict(fleet.defaults)), fit_on)
+def screen_trips(trips: DataFrame, fleet: Fleet) -> DataFrame:
+    """Repair codes, fees, fares and distances, and add the `reason` why a trip is unusable, or null."""
+    trips = repair_route_surcharge(trips.fillna(dict(fleet.defaults)))
     if "airport_fee" in fleet.charges:
         trips = repair_airport_fee(trips)
+    return _screen_distances(_screen_fares(trips, fleet.charges))
+
 
+def _screen_fares(trips: DataFrame, charges: Sequence[str]) -> DataFrame:
+    """A fare of 0 needs the "no charge" code. A negative one is a sign error only if the bill adds up."""
     fare = F.col("fare_amount")
-    adds_up = holds(add_up(cents(F.abs(charge)) for charge in fleet.charges) == -cents("total_amount"))
+    charged_cents = add_up(F.rint(F.abs(charge) * 100) for charge in charges)
+    adds_up = holds(charged_cents == F.rint(F.col("total_amount") * -100))
     reason = first_match(
         [
             ((fare == 0) & ~F.col("payment_type").eqNullSafe(NO_CHARGE_PAYMENT), "zero_fare"),
             ((fare < 0) & ~adds_up, "negative_fare"),
         ]
     )
-    amounts = (*fleet.charges, "total_amount")
+    amounts = (*charges, "total_amount")
     positive = {name: F.when(fare < 0, F.abs(name)).otherwise(F.col(name)) for name in amounts}
     return trips.withColumns({"reason": reason, **positive})
 
 
-def repair_route_surcharge(trips: DataFrame, fit_on: DataFrame, amount: float = CONGESTION_SURCHARGE) -> DataFrame:
-    """Set the congestion surcharge to `amount` on every zone pair where it was ever paid, and to 0 elsewhere."""
+def _screen_distances(trips: DataFrame) -> DataFrame:
+    """A trip between two zones cannot be 0 miles long, so it takes the median length of its route."""
+    distance = F.col("trip_distance")
+    measured = trips.where(F.col("reason").isNull() & (distance > 0) & present(*ZONE_PAIR))
+    usual = quantiles(measured, distance, {"_usual": 0.5}, ZONE_PAIR)
+    unmeasured = (distance == 0) & (F.col("pulocationid") != F.col("dolocationid"))
+    repairs = {
+        "reason": F.coalesce("reason", F.when(unmeasured & F.col("_usual").isNull(), "zero_distance")),
+        "trip_distance": F.when(unmeasured, F.col("_usual")).otherwise(distance),
+    }
+    return lookup_join(trips, usual, ZONE_PAIR).withColumns(repairs).drop("_usual")
+
+
+def repair_route_surcharge(trips: DataFrame, amount: float = CONGESTION_SURCHARGE) -> DataFrame:
+    """Set the congestion surcharge to `amount` on every route where it was ever paid, and to 0 elsewhere."""
     paid = F.col("congestion_surcharge") == amount
-    routes = fit_on.where(paid).select(*ZONE_PAIR).distinct().withColumn("_surcharged", F.lit(True))
-    surcharge = F.when(paid | F.col("_surcharged"), amount).otherwise(0.0)
-    return lookup_join(trips, routes, ZONE_PAIR).withColumn("congestion_surcharge", surcharge).drop("_surcharged")
+    routes = trips.where(paid).select(*ZONE_PAIR).distinct().withColumn("_due", F.lit(True))
+    surcharge = F.when(paid | F.col("_due"), amount).otherwise(0.0)
+    return lookup_join(trips, routes, ZONE_PAIR).withColumn("congestion_surcharge", surcharge).drop("_due")
 
 
 def repair_airport_fee(trips: DataFrame, amount: float = AIRPORT_FEE) -> DataFrame:
@@ -209,12 +210,13 @@ def trim_extremes(featured: DataFrame) -> DataFrame:
 def dropped_trips(raw: DataFrame, fleet: Fleet) -> DataFrame:
     """Return each raw trip that is not published, as it came, with the first `reason` that removed it."""
     counted = materialize(count_copies(raw), "distinct-trips")
-    current = counted.where(_is_current(fleet))
-    screened = screen_trips(current.withColumn("_raw", F.struct(*raw.columns)), fleet, current)
-    screened = _with_pace(screened, fleet)
-    extreme = F.when(~holds(_is_ordinary(screened.where("reason IS NULL"))), "extreme")
-
     repeats = repeat_rows(counted, F.col("copies") - 1).withColumn("reason", F.lit("duplicate"))
     stale = counted.where(~_is_current(fleet)).withColumn("reason", F.lit(f"before_{fleet.first_year}"))
-    unusable = screened.select("_raw.*", F.coalesce("reason", extreme).alias("reason")).where("reason IS NOT NULL")
-    return union_all(part.select(*raw.columns, "reason") for part in (repeats, stale, unusable))
+
+    current = counted.where(_is_current(fleet)).withColumns({f"_raw_{name}": F.col(name) for name in raw.columns})
+    screened = _with_pace(screen_trips(current, fleet), fleet)
+    extreme = F.when(~holds(_is_ordinary(screened.where("reason IS NULL"))), "extreme")
+    as_it_came = (F.col(f"_raw_{name}").alias(name) for name in raw.columns)
+    judged = screened.select(*as_it_came, F.coalesce("reason", extreme).alias("reason"))
+    parts = (repeats, stale, judged.where(present("reason")))
+    return union_all(part.select(*raw.columns, "reason") for part in parts)

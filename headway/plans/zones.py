@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.functions.columns import recode
 from headway.functions.geo import LambertConic
 from headway.operators.joins import lookup_join
+from headway.operators.reshape import local_table
 from headway.operators.spatial import centroids
 from headway.plans.job import Job
 from headway.sources.delimited import LOSSLESS, read_csv, write_csv
@@ -18,6 +20,7 @@ OUTSIDE_ZONE = 265
 OUTSIDE_LABEL = "Outside NYC"
 
 ZONE_PAIR = ("pulocationid", "dolocationid")
+ZONE_LABELS = ("borough", "zone_name", "service_zone")
 
 # The Long Island state plane on the GRS 80 ellipsoid, in US survey feet, in which zone shapes are drawn.
 STATE_PLANE = LambertConic(
@@ -34,21 +37,24 @@ STATE_PLANE = LambertConic(
 
 def with_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the pickup zone's `borough`, `zone_name` and `service_zone` as the zone table has them."""
-    labels = zones.select(F.col("locationid").alias("pulocationid"), "borough", "zone_name", "service_zone")
+    labels = zones.select(F.col("locationid").alias("pulocationid"), *ZONE_LABELS)
     return lookup_join(trips, labels, ["pulocationid"])
 
 
-def label_trip_ends(trips: DataFrame, zones: DataFrame, unknown_label: str) -> DataFrame:
+def label_trip_ends(
+    trips: DataFrame, zones: DataFrame, unknown_label: str, ends: Sequence[str] = ("pu", "do")
+) -> DataFrame:
     """Add borough, zone and service zone for the pickup (`pu_`) and the dropoff (`do_`).
 
     The two ids that stand for "unknown" and "outside the city" get fixed labels.
     """
-    labels = zones.select("locationid", "borough", "zone_name", "service_zone")
     fixed = {UNKNOWN_ZONE: unknown_label, OUTSIDE_ZONE: OUTSIDE_LABEL}
-    for end in ("pu", "do"):
-        key, names = f"{end}locationid", (f"{end}_borough", f"{end}_zone", f"{end}_service_zone")
-        trips = lookup_join(trips, labels.toDF(key, *names), [key])
-        trips = trips.withColumns({name: recode(key, fixed, F.col(name)) for name in names})
+    labels = zones.where(~F.col("locationid").isin(*fixed)).select("locationid", *ZONE_LABELS)
+    rows = [(zone, label, label, label) for zone, label in fixed.items()]
+    labels = labels.union(local_table(zones.sparkSession, rows, labels.schema))
+    for end in ends:
+        key = f"{end}locationid"
+        trips = lookup_join(trips, labels.toDF(key, f"{end}_borough", f"{end}_zone", f"{end}_service_zone"), [key])
     return trips
 
 

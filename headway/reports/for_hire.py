@@ -13,8 +13,8 @@ from headway.operators.joins import lookup_join
 from headway.operators.profiling import correlation_matrix
 from headway.operators.ranking import sort_page
 from headway.operators.sampling import DEFAULT_SEED, sample_n
-from headway.plans.for_hire import read_clean_trips
-from headway.plans.zones import OUTSIDE_ZONE, UNKNOWN_ZONE, locate_zones
+from headway.plans.for_hire import UNKNOWN_LABEL, add_features, believable_waits, screen_trips
+from headway.plans.zones import OUTSIDE_ZONE, UNKNOWN_ZONE, label_trip_ends, locate_zones
 from headway.sources.tables import read_table
 
 WHOLE_DAY = -1
@@ -22,8 +22,16 @@ CORRELATED_MEASURES = ("trip_miles", "trip_time", "average_speed", "fare_per_mil
 
 
 def _timed_trips(spark: SparkSession, input_dir: str) -> DataFrame:
-    times = ("request_datetime", "on_scene_datetime", "pickup_datetime", "dropoff_datetime")
-    return read_clean_trips(spark, input_dir).where(present(*times))
+    """No report reads the car's arrival time, so it is enough to know whether the job could fill it in."""
+    raw = read_table(spark, input_dir, "fhv_trips")
+    times = ["request_datetime", "pickup_datetime", "dropoff_datetime"]
+    if believable_waits(raw).isEmpty():
+        times.append("on_scene_datetime")
+    return add_features(screen_trips(raw.where(present(*times))))
+
+
+def _with_labels(df: DataFrame, input_dir: str) -> DataFrame:
+    return label_trip_ends(df, read_table(df.sparkSession, input_dir, "taxi_zones"), UNKNOWN_LABEL, ends=["pu"])
 
 
 def fhv_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -41,10 +49,8 @@ def fhv_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
         "shared_pct": Metric("mean", F.when(F.col("trip_category") == "Shared", 100).otherwise(0)),
         "active_days": Metric("count_distinct", F.to_date("pickup_datetime")),
     }
-    in_city = trips.where(present("pu_borough", "fare_per_mile")).where(
-        ~F.col("pulocationid").isin(UNKNOWN_ZONE, OUTSIDE_ZONE)
-    )
-    prices = in_city.groupBy("pu_borough").agg(F.avg("fare_per_mile").alias("price"))
+    in_city = _with_labels(trips.where(~F.col("pulocationid").isin(UNKNOWN_ZONE, OUTSIDE_ZONE)), input_dir)
+    prices = in_city.groupBy("pu_borough").agg(F.avg("fare_per_mile").alias("price")).dropna()
     dearest = prices.orderBy(F.desc("price"), "pu_borough").limit(1).select("pu_borough")
     return aggregate(trips, [], figures).withColumn("dearest_borough", dearest.scalar())
 
@@ -52,7 +58,8 @@ def fhv_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
 def fhv_trip_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Break trips down by company, distance class, category, borough and hour."""
     dimensions = ("company", "trip_distance_class", "trip_category", "pu_borough", "pickup_hour")
-    return value_counts(_timed_trips(spark, input_dir), dimensions).toDF("dimension", "label", "trips", "share")
+    trips = _with_labels(_timed_trips(spark, input_dir), input_dir)
+    return value_counts(trips, dimensions).toDF("dimension", "label", "trips", "share")
 
 
 def fhv_daily_trips(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -71,8 +78,9 @@ def fhv_demand_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
 def fhv_top_pickup_zones(spark: SparkSession, input_dir: str, count: int = 10) -> DataFrame:
     """List the zones with the most pickups."""
     zones = _timed_trips(spark, input_dir).where(present("pulocationid"))
-    pickups = zones.groupBy("pulocationid", "pu_zone", "pu_borough").agg(F.count("*").alias("trips"))
-    return sort_page(pickups, [F.desc("trips"), "pulocationid"], count)
+    pickups = zones.groupBy("pulocationid").agg(F.count("*").alias("trips"))
+    busiest = _with_labels(sort_page(pickups, [F.desc("trips"), "pulocationid"], count), input_dir)
+    return busiest.select("place", "pulocationid", "pu_zone", "pu_borough", "trips")
 
 
 def fhv_pickup_density(spark: SparkSession, input_dir: str, fewest_hourly_pickups: int = 50) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Size checks that decide between a direct plan and one that spreads the work. Neither runs a job."""
+"""Size checks that decide between a direct plan and one that spreads the work. None runs a job."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ TASK_ROWS = "spark.headway.taskRows"
 
 DEFAULT_LIMITS = {BROADCAST_BYTES: 16 << 20, TASK_BYTES: 32 << 20, TASK_ROWS: 500_000}
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def limit(spark: SparkSession, setting: str) -> int:
     """Return one of the size limits, as set on the session or by default."""
@@ -26,11 +28,25 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(size) <= limit(df.sparkSession, BROADCAST_BYTES)
 
 
-def fits_one_task(df: DataFrame) -> bool:
-    """Tell whether everything that `df` reads is, taken together, less than one task would scan."""
+def _input_bytes(df: DataFrame) -> int:
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-    return size <= limit(df.sparkSession, TASK_BYTES)
+    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+
+
+def fits_one_task(df: DataFrame) -> bool:
+    """Tell whether everything that `df` reads is, taken together, little enough for one task to sort."""
+    return _input_bytes(df) <= limit(df.sparkSession, TASK_BYTES)
+
+
+def spread(df: DataFrame, bytes_per_task: int = 1 << 19) -> DataFrame:
+    """Share a small input out among the cores, ahead of work that costs far more than reading it.
+
+    A Parquet row group cannot be split, so such an input may be scanned by a single task. A larger one has
+    enough splits of its own and is returned as it is.
+    """
+    size = _input_bytes(df)
+    tasks = min(size // bytes_per_task, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else df
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

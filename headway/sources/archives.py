@@ -45,6 +45,7 @@ _FIELD_TYPES = {name: kind for types in SHEETS.values() for name, kind in types.
 _TEXT_COLUMNS = ("file_name", "service_date", "sheet", *_FIELD_TYPES)
 _BATCH_LINES = 20_000
 _READ_BYTES = 1 << 20
+_PACKED_BYTES_PER_TASK = 1 << 16
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,10 +69,8 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     outcome row. Empty fields and unreadable numbers become null.
     """
     dated = with_service_date(archives).select("file_name", "service_date", "file_bytes")
-    if sizing.fits_one_task(dated):
-        # Archives expand many times over, so even a single input split is worth sharing out.
-        dated = dated.repartition(archives.sparkSession.sparkContext.defaultParallelism, "file_name")
-    text = dated.mapInArrow(_unpack_partition, ", ".join(f"{name} string" for name in _TEXT_COLUMNS))
+    schema = ", ".join(f"{name} string" for name in _TEXT_COLUMNS)
+    text = sizing.spread(dated, _PACKED_BYTES_PER_TASK).mapInArrow(_unpack_partition, schema)
     return coerce_types(text, {"service_date": "date", **_FIELD_TYPES})
 
 

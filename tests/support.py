@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import math
 import tarfile
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
@@ -37,13 +37,6 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
-    """Build a table whose size the planner knows, as it does for files."""
-    declared = spark.createDataFrame([], schema).schema
-    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
-
-
 def write_tables(folder: Path, **tables: Sequence[Mapping[str, Any]]) -> str:
     """Write raw tables into an input folder; the columns that a row leaves out are null."""
     folder.mkdir(parents=True, exist_ok=True)
