@@ -140,20 +140,23 @@ class ChartRequest:
         """The columns that tell one line of the chart from another."""
         return [RANGE_COLUMN, *self.series] if self.time_ranges else list(self.series)
 
-    def check_columns(self, available: Sequence[str]) -> None:
+    def check_columns(self, table: DataFrame) -> None:
         """Raise `RequestError` if the request names a column that the table or the result lacks."""
-        measured = (name for metric in self.metrics.values() for name in (metric.column, metric.by))
-        named = [*self.series, self.time_column, *measured, *(test.column for test in self.filters)]
+        named = [*self.series, self.time_column, *(test.column for test in self.filters)]
         results = (*self.keys, self.period_column, *self.metrics)
-        unknown = {name for name in named if isinstance(name, str) and name not in available}
+        unknown = {name for name in named if name and name not in table.columns}
         unknown |= {test.column for test in self.having if test.column not in results}
         if unknown:
             raise RequestError(f"unknown columns: {', '.join(sorted(unknown))}")
+        try:
+            table.agg(*(F.avg(metric.column) if metric.is_quantile else metric.expression() for metric in self.metrics.values()))
+        except AnalysisException as error:
+            raise RequestError(f"a metric cannot be computed: {error}") from error
 
 
 def run_chart(table: DataFrame, request: ChartRequest) -> DataFrame:
     """Return the data of a chart. Only the aggregation reads the table; all later steps work on its result."""
-    request.check_columns(table.columns)
+    request.check_columns(table)
     rows = table.where(all_of(test.condition() for test in request.filters))
     current = _within(rows, request, request.time_ranges)
     if request.series_limit is not None:

@@ -12,7 +12,7 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def names_with_suffix(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     """List the entries of `folder` that end in `suffix`; a missing folder has none."""
     system, path = _resolve(spark, folder)
     if not system.exists(path):

@@ -142,6 +142,6 @@ def parse_geodetic(text: ColumnOrName) -> Column:
     position = F.struct(
         latitude.alias("latitude"),
         longitude.alias("longitude"),
-        F.coalesce(altitude / units_per_km, F.lit(0.0)).alias("altitude_km"),
+        (F.coalesce(altitude, F.lit(0.0)) / units_per_km).alias("altitude_km"),
     )
     return F.when(on_globe(latitude, longitude), position)

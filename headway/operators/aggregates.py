@@ -44,7 +44,7 @@ _REDUCERS: dict[str, Callable[[Column], Column]] = {
     "var": F.var_pop,
     "sample_std": F.stddev_samp,
     "sample_var": F.var_samp,
-    "custom": lambda aggregate: aggregate,
+    "list_distinct": lambda value: F.array_join(F.sort_array(F.collect_set(value)).cast("array<string>"), ", "),
 }
 _ORDERED_REDUCERS: dict[str, Callable[[Column, Column], Column]] = {
     "argmin": _label_of_least,
@@ -53,7 +53,7 @@ _ORDERED_REDUCERS: dict[str, Callable[[Column, Column], Column]] = {
     "last": lambda value, order: _value_at_end(F.max, value, order),
 }
 _QUANTILE_REDUCERS = ("median", "percentile")
-REDUCERS = (*_REDUCERS, *_ORDERED_REDUCERS, *_QUANTILE_REDUCERS)
+REDUCERS = (*_REDUCERS, *_ORDERED_REDUCERS, *_QUANTILE_REDUCERS, "custom")
 
 COMPARISONS = {
     "==": operator.eq,
@@ -71,7 +71,7 @@ class Metric:
 
     "percentile" takes a `level` between 0 and 1. "argmin" and "argmax" return the smallest `by` among the rows
     with the extreme value; "first" and "last" return the value at the smallest or largest `by`. For "custom",
-    `column` is itself an aggregate expression.
+    `column` is itself an aggregate, as an expression or as SQL text.
     """
 
     reducer: str
@@ -95,6 +95,8 @@ class Metric:
         """Return the metric as a mergeable aggregate. Exact quantiles are not one; `aggregate` computes those."""
         if self.is_quantile:
             raise ValueError(f"{self.reducer} cannot be computed in a single aggregation")
+        if self.reducer == "custom":
+            return F.expr(self.column) if isinstance(self.column, str) else self.column
         value = F.lit(1) if self.column is None else as_column(self.column)
         if self.reducer in _ORDERED_REDUCERS:
             return _ORDERED_REDUCERS[self.reducer](value, F.col(self.by))
@@ -105,6 +107,9 @@ def aggregate(df: DataFrame, keys: Sequence[str], metrics: Mapping[str, Metric])
     """Compute named metrics per group. A null key is a group like any other."""
     mergeable, by_column = [F.count("*").alias("_rows")], {}
     for name, metric in metrics.items():
+        if metric.reducer == "list_distinct":
+            # A list is held by one task, so it is allowed no more values than an axis.
+            axis_values(df.select(as_column(metric.column).alias(name)), [name])
         if metric.is_quantile:
             by_column.setdefault(str(metric.column), (metric.column, {}))[1][name] = metric.level
         else:

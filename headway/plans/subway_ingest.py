@@ -39,14 +39,20 @@ def ingest_new_dates(archives: DataFrame, store: TableStore) -> None:
     Archives of loaded dates are never opened. Both tables grow in one commit, so a stopped run leaves no
     date half loaded, and a date whose archives were all broken or empty stays open for a later delivery.
     """
-    load_run = 1
     if store.exists(FEED_TABLE):
-        load_run += len(store.folders(FEED_TABLE))
-        outcomes = sheet(store.read(FEED_TABLE), OUTCOME_SHEET)
-        loaded = outcomes.where(F.col("data_lines") > 0).select("service_date").distinct()
-        archives = lookup_join(with_service_date(archives), loaded, ["service_date"], "left_anti")
-    rows = unpack_archives(archives).withColumn("load_run", F.lit(load_run))
-    store.load(FEED_TABLE, rows, "append", f"run-{load_run}", partition_by=["sheet"])
+        load_run = len(store.folders(FEED_TABLE)) + 1
+        rows = _unpack_open_dates(archives, sheet(store.read(FEED_TABLE), OUTCOME_SHEET))
+    else:
+        load_run, rows = 1, unpack_archives(archives)
+    store.load(FEED_TABLE, rows.withColumn("load_run", F.lit(load_run)), "append", f"run-{load_run}", ["sheet"])
+
+
+def _unpack_open_dates(archives: DataFrame, outcomes: DataFrame) -> DataFrame:
+    loaded = outcomes.where("data_lines > 0").select("service_date").distinct()
+    rows = unpack_archives(lookup_join(with_service_date(archives), loaded, ["service_date"], "left_anti"))
+    # A broken file is tried on every run, in case it was fetched again, but is listed only once.
+    fruitless = outcomes.where("data_lines = 0").select("file_name", "status", "data_lines")
+    return lookup_join(rows, fruitless, fruitless.columns, "left_anti")
 
 
 def _ingest_all(spark: SparkSession, input_dir: str, output_dir: str | None) -> DataFrame:

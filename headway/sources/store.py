@@ -120,6 +120,10 @@ class TableStore:
         current = self.folders(name)
         return [load.folder for load in self._loads(name) if load.folder not in current]
 
+    def tables(self) -> list[str]:
+        """Return the names that have a finished load."""
+        return sorted(name for name in fs.list_names(self.spark, self.root) if self.exists(name))
+
     def exists(self, name: str) -> bool:
         """Tell whether a table has a finished load."""
         return self.last_label(name) is not None
@@ -131,7 +135,7 @@ class TableStore:
 
     def _loads(self, name: str) -> list[_Load]:
         loads = []
-        for marker in fs.names_with_suffix(self.spark, f"{self.root}/{name}", _DONE):
+        for marker in fs.list_names(self.spark, f"{self.root}/{name}", _DONE):
             number, mode, label, *_ = marker.split(".")
             loads.append(_Load(int(number), mode, label, f"{self.root}/{name}/{marker.removesuffix(_DONE)}"))
         return sorted(loads)

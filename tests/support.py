@@ -37,11 +37,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def write_rows(file: Path | str, table: str, rows: Sequence[Mapping[str, Any]]) -> None:
+    """Write rows of a raw table as Parquet; the columns that a row leaves out are null."""
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table])), file)
+
+
 def write_tables(folder: Path, **tables: Sequence[Mapping[str, Any]]) -> str:
-    """Write raw tables into an input folder; the columns that a row leaves out are null."""
+    """Write raw tables into an input folder."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
-        pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name])), table_path(folder, name))
+        write_rows(table_path(str(folder), name), name, rows)
     return str(folder)
 
 
