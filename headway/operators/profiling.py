@@ -13,8 +13,10 @@ from headway.functions.columns import all_of, any_of, present, quoted
 from headway.functions.numbers import percentage, share
 from headway.operators.aggregates import complete_cells
 from headway.operators.duplicates import count_copies
+from headway.operators.joins import lookup_join
 from headway.operators.quantiles import quantiles
 from headway.operators.reshape import aggregate_into_rows, stack_columns
+from headway.scratch import materialize
 
 
 def _is_missing(df: DataFrame) -> dict[str, Column]:
@@ -25,27 +27,27 @@ def _is_missing(df: DataFrame) -> dict[str, Column]:
 
 
 def describe_numbers(df: DataFrame) -> DataFrame:
-    """Give count, distinct count, mean, sample deviation, range and quartiles of each numeric column, exactly."""
+    """Give count, distinct count, mean, sample deviation, range and quartiles of each numeric column, exactly.
+
+    The table is scanned once, to count each column's values, and every figure comes from those counts.
+    """
     columns = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
-    moments = (
-        {
-            "column_name": F.lit(name),
-            "value_count": F.count(name),
-            "mean_value": F.avg(name).cast("double"),
-            "std_value": F.stddev_samp(name),
-            "min_value": F.min(name).cast("double"),
-            "max_value": F.max(name).cast("double"),
-        }
-        for name in columns
-    )
-    values = stack_columns(df, columns).where(present("value"))
-    distinct = values.groupBy("column_name").agg(F.count_distinct("value").alias("distinct_count"))
-    quartiles = quantiles(values, "value", {"q1": 0.25, "median_value": 0.5, "q3": 0.75}, ["column_name"])
-    summary = aggregate_into_rows(df, moments).join(distinct.join(quartiles, "column_name"), "column_name", "left")
-    spread = ("min_value", "q1", "median_value", "q3", "max_value")
-    return summary.fillna({"distinct_count": 0}).select(
-        "column_name", "value_count", "distinct_count", "mean_value", "std_value", *spread
+    counts = stack_columns(df, columns).where(present("value")).groupBy("column_name", "value").count()
+    counts = materialize(counts, "value-counts")
+    levels = {"min_value": 0, "q1": 0.25, "median_value": 0.5, "q3": 0.75, "max_value": 1}
+    spreads = quantiles(counts, "value", levels, ["column_name"], weight="count")
+
+    # The median lies within a deviation of the mean, so moments around it lose no digits to cancellation.
+    offset, total = F.col("value") - F.col("median_value"), F.sum("count")
+    first, second = (F.sum(F.col("count") * power) / total for power in (offset, offset * offset))
+    figures = lookup_join(counts, spreads, ["column_name"]).groupBy("column_name").agg(
+        total.alias("value_count"),
+        F.count("*").alias("distinct_count"),
+        (F.min("median_value") + first).alias("mean_value"),
+        F.sqrt((second - first * first) * F.try_divide(total, total - 1)).alias("std_value"),
+        *(F.min(name).alias(name) for name in levels),
     )
+    return complete_cells(figures, (), "column_name", columns, {"value_count": 0, "distinct_count": 0})
 
 
 def describe_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:

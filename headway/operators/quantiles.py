@@ -1,16 +1,17 @@
 """Exact medians and quantiles of groups of any size.
 
-Spark's `percentile` gathers all distinct values of a group in the memory of one task. Here a large input is
-first cut into slabs of neighbouring values and the slabs are counted. The counts show which few slabs hold a
-wanted position; every other slab is replaced by one weighted value, which leaves those positions unchanged.
-That is repeated with finer slabs until little is left, and only the remainder is sorted.
+Spark's `percentile` gathers all distinct values of a group in the memory of one task. Here equal values are
+merged first, which already leaves few of a measure in cents or seconds. If too many remain, they are cut into
+slabs of neighbouring values and the slabs are counted. The counts show which few slabs hold a wanted position;
+every other slab is replaced by one weighted value, which leaves those positions unchanged. That is repeated with
+finer slabs until little is left, and only the remainder is sorted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,9 +22,7 @@ from headway.operators.joins import lookup_join
 from headway.operators.reshape import stack_columns
 from headway.scratch import materialize
 
-# Maps the number of values in a group to a position among them, counted from 0.
-Position = Callable[[Column], Column]
-
+VALUE_COUNT = "value_count"
 QUANTILE_RULES = ("linear", "midpoint", "lower")
 
 # Slabs per factor of e in the value, for each successive pass.
@@ -46,51 +45,70 @@ class Quantile:
         if self.rule not in QUANTILE_RULES:
             raise ValueError(f"unknown quantile rule {self.rule!r}; choose from {', '.join(QUANTILE_RULES)}")
 
-    def _position(self, count: Column) -> Column:
-        # In doubles 0.7 * 90 falls just short of 63.
-        return F.lit(Decimal(str(self.level))) * (count - 1)
-
-    def below(self, count: Column) -> Column:
-        return F.floor(self._position(count)).cast("long")
+    @property
+    def _ratio(self) -> tuple[int, int]:
+        """Positions are worked out in whole numbers, because in doubles 0.7 * 90 falls just short of 63."""
+        return Fraction(self.level).limit_denominator(1_000_000).as_integer_ratio()
 
-    def above(self, count: Column) -> Column:
-        return F.ceil(self._position(count)).cast("long")
+    def neighbours(self) -> tuple[Column, Column]:
+        """Return the whole positions at or below and at or above the quantile."""
+        steps, parts = self._ratio
+        below, above = (F.expr(f"((value_count - 1) * {steps} + {slack}) div {parts}") for slack in (0, parts - 1))
+        return below, above
 
-    def between(self, low: Column, high: Column, count: Column) -> Column:
+    def between(self, low: Column, high: Column) -> Column:
+        """Return the quantile from the values at its two neighbouring positions."""
         if self.rule == "lower":
             return low
-        step = F.lit(0.5) if self.rule == "midpoint" else (self._position(count) % 1).cast("double")
+        steps, parts = self._ratio
+        step = F.lit(0.5) if self.rule == "midpoint" else F.expr(f"(value_count - 1) * {steps} % {parts} / {parts}")
         return F.when(low == high, low.cast("double")).otherwise((1 - step) * low + step * high)
 
 
 def order_statistics(
-    df: DataFrame, column: ColumnOrName, positions: Mapping[str, Position], keys: Sequence[str] = ()
+    df: DataFrame,
+    column: ColumnOrName,
+    positions: Mapping[str, Column],
+    keys: Sequence[str] = (),
+    weight: str | None = None,
+    continuous: bool = False,
 ) -> DataFrame:
     """Return each group's `value_count` and its non-null value at each named position, or null past the end.
 
-    A null key is a group like any other. Groups without values are absent.
+    A position counts from 0 and is an expression of `VALUE_COUNT`. A null key is a group like any other, and
+    groups without values are absent. With `weight`, a row stands for that many values.
+
+    `df` is read once. Say that the values are `continuous` if they hardly repeat: merging them would shuffle
+    nearly every one, so `df` is read twice instead.
     """
-    values = df.select(*keys, as_column(column).alias("_value"), F.lit(1).cast("long").alias("_weight"))
-    values = values.where(F.col("_value").isNotNull())
+    rows = F.col(weight) if weight else F.lit(1)
+    values = df.select(*keys, as_column(column).alias("_value"), rows.cast("long").alias("_weight"))
+    values = values.where("_value IS NOT NULL")
     if not sizing.fits_one_task(values):
-        values = _narrow(values, keys, positions.values())
+        values = _narrow(values, keys, positions.values(), merge_first=not (continuous or weight))
     picks = (F.max(F.when(_covers(at), F.col("_value"))).alias(name) for name, at in positions.items())
-    placed = _place(_tally(values, keys), keys)
-    return placed.groupBy(*keys).agg(F.max("_count").alias("value_count"), *picks)
+    return _place(_merge_equal(values, keys), keys).groupBy(*keys).agg(F.max(VALUE_COUNT).alias(VALUE_COUNT), *picks)
 
 
 def quantiles(
-    df: DataFrame, column: ColumnOrName, levels: Mapping[str, float | Quantile], keys: Sequence[str] = ()
+    df: DataFrame,
+    column: ColumnOrName,
+    levels: Mapping[str, float | Quantile],
+    keys: Sequence[str] = (),
+    weight: str | None = None,
+    continuous: bool = False,
 ) -> DataFrame:
-    """Return the named exact quantiles of each group that has values. A plain level is interpolated."""
-    wanted = {name: q if isinstance(q, Quantile) else Quantile(q) for name, q in levels.items()}
-    positions = {f"_below_{name}": q.below for name, q in wanted.items()}
-    positions |= {f"_above_{name}": q.above for name, q in wanted.items()}
-    results = (
-        q.between(F.col(f"_below_{name}"), F.col(f"_above_{name}"), F.col("value_count")).alias(name)
-        for name, q in wanted.items()
-    )
-    return order_statistics(df, column, positions, keys).select(*keys, *results)
+    """Return the named exact quantiles of each group that has values; see `order_statistics`.
+
+    A plain level is interpolated.
+    """
+    positions, results = {}, []
+    for name, level in levels.items():
+        quantile = level if isinstance(level, Quantile) else Quantile(level)
+        neighbours = (f"_below_{name}", f"_above_{name}")
+        positions.update(zip(neighbours, quantile.neighbours()))
+        results.append(quantile.between(*map(F.col, neighbours)).alias(name))
+    return order_statistics(df, column, positions, keys, weight, continuous).select(*keys, *results)
 
 
 def column_quantiles(
@@ -106,40 +124,53 @@ def column_quantiles(
     return {column: found.get(column, [None] * len(levels)) for column in columns}
 
 
-def _tally(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _merge_equal(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values.groupBy(*keys, "_value").agg(F.sum("_weight").alias("_weight"))
 
 
 def _place(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the position at which each weighted value starts, and the size of its group."""
+    """Add the position just past each weighted value, and the size of its group."""
     order = Window.partitionBy(*keys).orderBy("_value")
-    weight = F.sum("_weight")
-    through = weight.over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    count = weight.over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return values.withColumns({"_start": through - F.col("_weight"), "_count": count})
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return values.withColumns({"_end": F.sum("_weight").over(so_far), VALUE_COUNT: F.sum("_weight").over(whole)})
 
 
-def _covers(position: Position) -> Column:
-    return (position(F.col("_count")) - F.col("_start")).between(0, F.col("_weight") - 1)
+def _covers(position: Column) -> Column:
+    return position.between(F.expr("_end - _weight"), F.expr("_end - 1"))
 
 
-def _narrow(values: DataFrame, keys: Sequence[str], positions: Iterable[Position]) -> DataFrame:
+def _narrow(values: DataFrame, keys: Sequence[str], positions: Collection[Column], merge_first: bool) -> DataFrame:
     """Shrink weighted values to a table that a task can sort and that is equal at the given positions."""
-    value = F.col("_value").cast("double")
-    undecided = any_of(map(_covers, positions)) & (F.col("_value") < F.col("_largest"))
-    for resolution in _RESOLUTIONS:
-        slabbed = values.withColumn("_slab", F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution))
-        slabs = slabbed.groupBy(*keys, "_slab").agg(
-            F.min("_value").alias("_value"), F.max("_value").alias("_largest"), F.sum("_weight").alias("_weight")
-        )
-        slabs = materialize(_place(slabs, keys).withColumn("_open", undecided), "slabs")
-        opened, closed = slabs.where("_open"), slabs.where("NOT _open").select(*values.columns)
-        widest = opened.agg(F.max("_weight")).first()[0]
-        if widest is None:
-            return closed
-        inside = lookup_join(slabbed, opened.select(*keys, "_slab"), [*keys, "_slab"], "left_semi", True)
-        values = closed.unionByName(inside.drop("_slab"))
-        if widest <= sizing.limit(values.sparkSession, sizing.TASK_ROWS):
+    few = sizing.limit(values.sparkSession, sizing.TASK_ROWS)
+    for attempt, resolution in enumerate(_RESOLUTIONS):
+        if merge_first or attempt:
+            values = materialize(_merge_equal(values, keys), "values")
+            if values.count() <= few:
+                break
+        values, widest_slab = _collapse_slabs(values, keys, positions, resolution)
+        if widest_slab <= few:
             break
-        values = materialize(_tally(values, keys), "open-values")
     return values
+
+
+def _collapse_slabs(
+    values: DataFrame, keys: Sequence[str], positions: Collection[Column], resolution: float
+) -> tuple[DataFrame, int]:
+    """Keep only the slabs that hold a position apart, and tell how many rows the largest of those has."""
+    value = F.col("_value").cast("double")
+    slabbed = values.withColumn("_slab", F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution))
+    slabs = slabbed.groupBy(*keys, "_slab").agg(
+        F.min("_value").alias("_value"),
+        F.max("_value").alias("_largest"),
+        F.sum("_weight").alias("_weight"),
+        F.count("*").alias("_rows"),
+    )
+    undecided = any_of(map(_covers, positions)) & (F.col("_value") < F.col("_largest"))
+    slabs = materialize(_place(slabs, keys).withColumn("_open", undecided), "slabs")
+    opened, closed = slabs.where("_open"), slabs.where("NOT _open").select(*values.columns)
+    widest = opened.agg(F.max("_rows")).first()[0]
+    if widest is None:
+        return closed, 0
+    inside = lookup_join(slabbed, opened.select(*keys, "_slab"), [*keys, "_slab"], "left_semi", match_nulls=True)
+    return closed.unionByName(inside.drop("_slab")), widest

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headway import sizing
 from headway.functions.columns import ColumnOrName, as_column
 from headway.functions.geo import geohash_centre, geohash_encode, on_globe, wkt_lines, wkt_numbers
 from headway.operators.joins import lookup_join
@@ -109,7 +110,8 @@ def join_points_in_shapes(
         return only_the_outline & ~F.exists(polygon["rings"], lambda ring: F.exists(ring["edges"], on_edge))
 
     matches = F.array_distinct(F.filter("_polygons", contains)["_labels"])
-    return lookup_join(located, index, _CELL).select(*points.columns, F.inline_outer(matches))
+    indexed = lookup_join(sizing.spread(located, bytes_per_task=1 << 17), index, _CELL)
+    return indexed.select(*points.columns, F.inline_outer(matches))
 
 
 def _edge_index(

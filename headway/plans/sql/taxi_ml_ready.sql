@@ -16,8 +16,8 @@ SELECT fleet, pickup_datetime, pulocationid, dolocationid,
        if('trip_distance' IN logged, ln(1 + trip_distance), trip_distance) AS trip_distance,
        if('fare_amount' IN logged, ln(1 + fare_amount), fare_amount) AS fare_amount,
        if('extra' IN logged, ln(1 + extra), extra) AS extra,
-       if('tip_amount' IN logged, try(ln(1 + tip_amount)), tip_amount) AS tip_amount,
-       if('tolls_amount' IN logged, try(ln(1 + tolls_amount)), tolls_amount) AS tolls_amount,
+       if('tip_amount' IN logged, ln(1 + if(tip_amount > -1, tip_amount, NULL)), tip_amount) AS tip_amount,
+       if('tolls_amount' IN logged, ln(1 + if(tolls_amount > -1, tolls_amount, NULL)), tolls_amount) AS tolls_amount,
        if('total_amount' IN logged, ln(1 + total_amount), total_amount) AS total_amount,
        if('duration_min' IN logged, ln(1 + duration_min), duration_min) AS duration_min,
        if('average_speed' IN logged, ln(1 + average_speed), average_speed) AS average_speed,

@@ -178,7 +178,7 @@ def add_features(cleaned: DataFrame, fleet: Fleet) -> DataFrame:
     """Add duration, calendar fields, speed against the usual speed of the zone and hour, and fare rates."""
     slot, speed = ("pulocationid", "pickup_hour"), F.col("average_speed")
     paced = _with_pace(cleaned, fleet).withColumn("pickup_hour", F.hour(fleet.pickup))
-    usual = quantiles(paced.where(present(*slot)), speed, {"median_speed": 0.5}, slot)
+    usual = quantiles(paced.where(present(*slot)), speed, {"median_speed": 0.5}, slot, continuous=True)
     held_up = (speed < CRAWL_SPEED) | (speed < F.col("median_speed") * CONGESTED_FRACTION)
     return lookup_join(paced, usual, slot).select(
         *cleaned.columns,

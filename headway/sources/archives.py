@@ -14,7 +14,6 @@ import lzma
 import sys
 import tarfile
 from collections.abc import Iterable, Iterator
-from datetime import date
 from typing import IO
 
 import pyarrow as pa
@@ -68,7 +67,7 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     An archive without a date, or one that cannot be read to its end, is rejected whole and gives only its
     outcome row. Empty fields and unreadable numbers become null.
     """
-    dated = with_service_date(archives).select("file_name", "service_date", "file_bytes")
+    dated = with_service_date(archives).select("file_name", F.col("service_date").cast("string"), "file_bytes")
     schema = ", ".join(f"{name} string" for name in _TEXT_COLUMNS)
     text = sizing.spread(dated, _PACKED_BYTES_PER_TASK).mapInArrow(_unpack_partition, schema)
     return coerce_types(text, {"service_date": "date", **_FIELD_TYPES})
@@ -87,8 +86,8 @@ def _unpack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(schema)))
 
 
-def _records(file_name: str, service_date: date | None, file_bytes: bytes) -> Iterator[dict[str, str | None]]:
-    origin = {"file_name": file_name, "service_date": service_date and service_date.isoformat()}
+def _records(file_name: str, service_date: str | None, file_bytes: bytes) -> Iterator[dict[str, str | None]]:
+    origin = {"file_name": file_name, "service_date": service_date}
     defect = _find_defect(file_bytes) if service_date else "the file name holds no date"
     lines = 0
     if defect is None:

@@ -48,7 +48,8 @@ def test_infinities_take_their_places_at_the_ends(table, either_plan):
 def test_little_of_a_large_group_is_left_to_sort(spark):
     values = spark.range(200_000).select((1e6 + F.col("id") / 7).alias("_value"), F.lit(1).cast("long").alias("_weight"))
     with settings(spark, AS_IF_LARGE):
-        rows, weight = quantiles_module._narrow(values, [], [Quantile(0.5).below]).agg(F.count("*"), F.sum("_weight")).first()
+        left = quantiles_module._narrow(values, [], Quantile(0.5).neighbours(), merge_first=False)
+    rows, weight = left.agg(F.count("*"), F.sum("_weight")).first()
     assert weight == 200_000
     assert rows < 5_000
 
