@@ -96,6 +96,8 @@ class TimeRange:
         periods, before and from the one that holds it.
         """
         span, moment = Span(count, unit), pd.Timestamp(as_of)
+        if moment is pd.NaT:
+            raise ValueError("a relative time range needs an as_of time")
         if mode in ("previous", "current"):
             moment = moment.to_period(_UNITS[unit][0]).start_time
         anchor = moment.to_pydatetime()

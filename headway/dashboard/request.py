@@ -114,25 +114,19 @@ class ChartRequest:
     @classmethod
     def from_dict(cls, request: Mapping[str, Any]) -> ChartRequest:
         """Read a request from JSON values. Its time ranges are relative to its `as_of`."""
-
-        def metrics(specs: Mapping[str, Any]) -> dict[str, Metric]:
-            return {name: Metric(**spec) for name, spec in specs.items()}
-
-        def step(operation: str, **options: Any) -> Step:
-            return Step(operation, {key: metrics(value) if key == "metrics" else value for key, value in options.items()})
-
+        parts = dict(request)
+        as_of = parts.pop("as_of", None)
         readers = {
-            "metrics": metrics,
-            "filters": lambda specs: [Filter(**spec) for spec in specs],
-            "having": lambda specs: [Filter(**spec) for spec in specs],
-            "time_ranges": lambda specs: {n: TimeRange.relative(request["as_of"], **s) for n, s in specs.items()},
+            "metrics": _read_metrics,
+            "filters": _read_filters,
+            "having": _read_filters,
+            "time_ranges": lambda specs: {name: TimeRange.relative(as_of, **spec) for name, spec in specs.items()},
             "offsets": lambda specs: {name: Span(**spec) for name, spec in specs.items()},
-            "steps": lambda specs: [step(**spec) for spec in specs],
+            "steps": lambda specs: [_read_step(**spec) for spec in specs],
         }
         try:
-            parts = {key: readers[key](value) if key in readers else value for key, value in request.items()}
-            return cls(**{key: value for key, value in parts.items() if key != "as_of"})
-        except (KeyError, TypeError, ValueError) as error:
+            return cls(**{key: readers[key](value) if key in readers else value for key, value in parts.items()})
+        except (AttributeError, TypeError, ValueError) as error:
             raise RequestError(f"the request cannot be read: {error}") from error
 
     @property
@@ -148,12 +142,28 @@ class ChartRequest:
         unknown |= {test.column for test in self.having if test.column not in results}
         if unknown:
             raise RequestError(f"unknown columns: {', '.join(sorted(unknown))}")
+        # Spark resolves the metrics, which may hold any expression, without running anything.
+        trials = (F.avg(m.column) if m.is_quantile else m.expression() for m in self.metrics.values())
         try:
-            table.agg(*(F.avg(metric.column) if metric.is_quantile else metric.expression() for metric in self.metrics.values()))
+            table.agg(*trials)
         except AnalysisException as error:
             raise RequestError(f"a metric cannot be computed: {error}") from error
 
 
+def _read_metrics(specs: Mapping[str, Mapping[str, Any]]) -> dict[str, Metric]:
+    return {name: Metric(**spec) for name, spec in specs.items()}
+
+
+def _read_filters(specs: Sequence[Mapping[str, Any]]) -> list[Filter]:
+    return [Filter(**spec) for spec in specs]
+
+
+def _read_step(operation: str, **options: Any) -> Step:
+    if "metrics" in options:
+        options["metrics"] = _read_metrics(options["metrics"])
+    return Step(operation, options)
+
+
 def run_chart(table: DataFrame, request: ChartRequest) -> DataFrame:
     """Return the data of a chart. Only the aggregation reads the table; all later steps work on its result."""
     request.check_columns(table)

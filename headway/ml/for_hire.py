@@ -98,7 +98,8 @@ def write_training_set(job: Job, cleaned: DataFrame, seed: int = DEFAULT_SEED) -
 
     def encode() -> DataFrame:
         encoded = Preprocessor.load(job.spark, folder).transform(split).withColumnRenamed(LABEL, "label")
-        return encoded.select("pickup_unix", *ZONE_PAIR, "trip_miles", "label", "split", "scaled", "hot_slots", "features")
+        identity = ("pickup_unix", *ZONE_PAIR, "trip_miles")
+        return encoded.select(*identity, "label", "split", "scaled", "hot_slots", "features")
 
     return job.stage("fhvhv_ml", encode, partition_by=["split"])
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.times import is_weekend
-from headway.ml.encoding import in_training_order
+from headway.ml.encoding import count_training_rows, in_training_order
 from headway.ml.evaluation import regression_metrics, with_error
 from headway.operators.ranking import ordinal_encode
 from headway.operators.sampling import DEFAULT_SEED, split_train_test
@@ -27,7 +27,16 @@ FEATURES = (
     *("route_code", "direction_id", "vehicle_code", "start_hour", "start_weekday", "is_weekend"),
     *("num_updates", "num_schedule_changes", "num_schedule_rewrites", "fare_per_trip"),
 )
-FOREST_SETTINGS = {"numTrees": 20, "maxDepth": 8, "maxBins": 64, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.7"}
+# The iteration limits matter only if features are collinear, when MLlib falls back from solving directly.
+LINEAR_SETTINGS = {"solver": "normal", "maxIter": 1000, "tol": 1e-14}
+FOREST_SETTINGS = {
+    "numTrees": 20,
+    "maxDepth": 8,
+    "maxBins": 64,
+    "minInstancesPerNode": 5,
+    "featureSubsetStrategy": "0.7",
+    "seed": DEFAULT_SEED,
+}
 
 
 def duration_features(runs: DataFrame, stops: DataFrame) -> DataFrame:
@@ -43,23 +52,30 @@ def duration_features(runs: DataFrame, stops: DataFrame) -> DataFrame:
     return add_run_duration(coded.withColumns(start).select("trip_uid", *FEATURES), stops)
 
 
-def fit_linear(train: DataFrame) -> PipelineModel:
+def fit_linear(train: DataFrame, prediction: str = "predicted") -> PipelineModel:
     """Fit ordinary least squares. Constant features are left out, as they would make its equations singular."""
     varies = train.agg(*((F.min(name) < F.max(name)).alias(name) for name in FEATURES)).first()
     used = [name for name in FEATURES if varies[name]] or list(FEATURES)
-    least_squares = LinearRegression(labelCol="actual", predictionCol="predicted", solver="normal", maxIter=1000, tol=1e-14)
+    least_squares = LinearRegression(labelCol="actual", predictionCol=prediction, **LINEAR_SETTINGS)
     return Pipeline(stages=[VectorAssembler(inputCols=used, outputCol="features"), least_squares]).fit(train)
 
 
 def fit_forest(train: DataFrame) -> PipelineModel:
-    """Fit a random forest on a compressed scale, where the few runs stuck for days cannot drown out the rest."""
-    rows = in_training_order(train, "trip_uid", train.count()).withColumn("label", F.asinh("actual"))
+    """Fit a random forest on what least squares leaves over.
+
+    A forest alone cannot reach the few runs that are stuck for days. It works on a compressed scale, where the
+    misses on those cannot drown out the rest.
+    """
+    linear = fit_linear(train, prediction="linear")
     stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        RandomForestRegressor(seed=DEFAULT_SEED, **FOREST_SETTINGS),
-        SQLTransformer(statement="SELECT *, sinh(prediction) AS predicted FROM __THIS__"),
+        VectorAssembler(inputCols=["features", "linear"], outputCol="with_linear"),
+        RandomForestRegressor(featuresCol="with_linear", labelCol="miss", **FOREST_SETTINGS),
+        SQLTransformer(statement="SELECT *, linear + sinh(prediction) AS predicted FROM __THIS__"),
     ]
-    return Pipeline(stages=stages).fit(rows)
+    # Rounding hides the last-bit differences between runs of the linear fit, which could tip a tie in a tree.
+    steady = SQLTransformer(statement="SELECT * EXCEPT (linear), round(linear, 2) AS linear FROM __THIS__")
+    misses = steady.transform(linear.transform(train)).withColumn("miss", F.asinh(F.col("actual") - F.col("linear")))
+    return PipelineModel([linear, steady, Pipeline(stages=stages).fit(misses)])
 
 
 def _train_and_score(job: Job, input_dir: str, name: str, fit: Callable[[DataFrame], PipelineModel]) -> DataFrame:
@@ -70,7 +86,8 @@ def _train_and_score(job: Job, input_dir: str, name: str, fit: Callable[[DataFra
         return split_train_test(complete, key=["trip_uid"])
 
     def predict() -> DataFrame:
-        predicted = fit(split.where("split = 'train'")).transform(split)
+        train = split.where("split = 'train'")
+        predicted = fit(in_training_order(train, "trip_uid", count_training_rows(train))).transform(split)
         return with_error(predicted.select("trip_uid", "actual", "split", "predicted"))
 
     split = job.stage("run_duration_split", split_runs)

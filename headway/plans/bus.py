@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +46,9 @@ FILLED_BY_MEAN = (*FEED_MEASURES["waits"], *FEED_MEASURES["speeds"])
 PERFORMANCE_EDGES = (0, 0.5, 0.7, 0.85, 1)
 PERFORMANCE_LEVELS = ("Low", "Moderate", "Good", "Excellent")
 
+# A journey line turns into a dozen merged rows, so a task is given few.
+_JOURNEY_BYTES_PER_TASK = 1 << 16
+
 
 def feed_schema(feed: str) -> StructType:
     """Return the declared columns of one report feed."""
@@ -59,21 +62,23 @@ def convert_feeds(sources: Mapping[str, str], store: TableStore) -> None:
     map_concurrently(store.spark, lambda feed: store.load(feed, typed[feed]), typed)
 
 
-def merge_feeds(facts: DataFrame) -> DataFrame:
+def merge_feeds(facts: DataFrame, match_month: bool = False) -> DataFrame:
     """Combine each journey line with every wait, speed and service line of its route and day period.
 
-    The feeds report at different intervals, so months are not matched and repeated keys multiply rows.
+    The feeds report at different intervals, so by default months are not matched, and repeated keys multiply rows.
     """
+    dated_keys = (*REPORT_KEYS, "report_month")
+    keys = dated_keys if match_month else REPORT_KEYS
 
-    def lines(feed: str, *extra: str) -> DataFrame:
+    def lines(feed: str, columns: Sequence[str]) -> DataFrame:
         line = F.col("line_no").alias(FEED_LINES[feed])
-        return facts.where(F.col("feed") == feed).select(line, *REPORT_KEYS, *extra, *FEED_MEASURES[feed])
+        return facts.where(F.col("feed") == feed).select(line, *columns, *FEED_MEASURES[feed])
 
-    journeys = lines("journeys", "report_month").where(present("route_id", "borough"))
-    others = [lines(feed).where(present(*REPORT_KEYS)) for feed in ("waits", "speeds", "service")]
+    journeys = lines("journeys", dated_keys).where(present("route_id", "borough"))
+    others = [lines(feed, keys).where(present(*keys)) for feed in ("waits", "speeds", "service")]
+    merged = lookup_join(sizing.spread(journeys, _JOURNEY_BYTES_PER_TASK), others, keys)
     measures = (name for names in FEED_MEASURES.values() for name in names)
-    merged = lookup_join(sizing.spread(journeys, bytes_per_task=1 << 16), others, REPORT_KEYS)
-    return merged.select(*FEED_LINES.values(), *REPORT_KEYS, "report_month", *measures)
+    return merged.select(*FEED_LINES.values(), *dated_keys, *measures)
 
 
 def impute_measures(merged: DataFrame) -> DataFrame:
@@ -137,10 +142,11 @@ def add_scores(reports: DataFrame) -> DataFrame:
     )
 
 
-def clean_reports(imputed: DataFrame, timepoints: DataFrame) -> DataFrame:
-    """Keep one scored row per located route, month and schedule, without roll-ups or guessed schedules."""
+def clean_reports(imputed: DataFrame, timepoints: DataFrame, keep_imputed_schedules: bool = False) -> DataFrame:
+    """Keep one scored row per located route, month and schedule, without roll-ups or, by default, guessed schedules."""
     is_detail = all_of(~F.col(key).eqNullSafe(ROLLUP_MARKER) for key in ROUTE_GROUP)
-    reported = imputed.where(is_detail & (F.col("missing_service_info") == 0)).withColumnsRenamed(
+    has_schedule = F.lit(keep_imputed_schedules) | (F.col("missing_service_info") == 0)
+    reported = imputed.where(is_detail & has_schedule).withColumnsRenamed(
         {"scheduled_number_of_buses": "scheduled_bus_trips", "actual_number_of_buses": "actual_bus_trips"}
     )
     first = dedup_by_key(reported, ["route_id", "report_month", "scheduled_bus_trips"], list(FEED_LINES.values()))

@@ -37,16 +37,22 @@ class Job:
         self.output_dir = output_dir or scratch_path(spark, "job")
         self.stages = TableStore(spark, f"{self.output_dir}/stages")
         self.warehouse = warehouse or TableStore(spark, f"{self.output_dir}/warehouse")
-        self._fingerprint = hashlib.sha256(repr((__version__, sorted(settings.items()))).encode())
+        self._fingerprint = hashlib.sha256(__version__.encode())
+        self.depend_on_settings(**settings)
 
     @property
     def label(self) -> str:
+        """The fingerprint of all that the job has depended on so far."""
         return self._fingerprint.hexdigest()[:16]
 
     def depend_on(self, path: str) -> None:
         """Make the outputs that follow stale whenever the file or folder at `path` changes."""
         self._fingerprint.update(fs.signature(self.spark, path).encode())
 
+    def depend_on_settings(self, **settings: object) -> None:
+        """Make the outputs that follow stale whenever one of the settings changes."""
+        self._fingerprint.update(repr(sorted(settings.items())).encode())
+
     def read(self, input_dir: str, table: str) -> DataFrame:
         """Read a raw table as an input of this job."""
         df = read_table(self.spark, input_dir, table)

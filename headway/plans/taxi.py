@@ -54,7 +54,10 @@ def run_fleet(job: Job, input_dir: str, fleet: Fleet, until: str = "load") -> Da
     if until == "features":
         return featured
     final = job.stage(f"{fleet.name}_final", lambda: trim_extremes(featured))
-    return final if until == "final" else job.publish(fleet.name, final)
+    if until == "final":
+        return final
+    # Removing repeats scattered the trips; in time order again, a scan for a few days skips most pages.
+    return job.publish(fleet.name, final.sortWithinPartitions(fleet.pickup))
 
 
 def for_both_fleets(spark: SparkSession, work: Callable[[Fleet], DataFrame]) -> DataFrame:

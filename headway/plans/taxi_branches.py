@@ -59,13 +59,14 @@ def _run_ml_branch(spark: SparkSession, output_dir: str) -> None:
 
 def count_outputs(job: Job) -> DataFrame:
     """Read back every finished output of the taxi work, and count its rows by `branch` and `stage`."""
-    sources = (*(fleet.name for fleet in FLEETS), FOR_HIRE_BRANCH)
-    outputs = [(f.name, stage, job.stages, f"{f.name}_{stage}") for f in FLEETS for stage in STAGES if stage != "load"]
-    outputs += [(source, "load", job.warehouse, source) for source in sources]
-    outputs += [(ML_BRANCH, source, job.stages, f"{source}_ml") for source in sources]
+    fleets = [fleet.name for fleet in FLEETS]
+    outputs = {(fleet, stage): (job.stages, f"{fleet}_{stage}") for fleet in fleets for stage in STAGES[:-1]}
+    for branch in (*fleets, FOR_HIRE_BRANCH):
+        outputs[branch, "load"] = (job.warehouse, branch)
+        outputs[ML_BRANCH, branch] = (job.stages, f"{branch}_ml")
     return union_all(
-        store.read(table).agg(F.lit(branch).alias("branch"), F.lit(stage).alias("stage"), F.count("*").alias("row_count"))
-        for branch, stage, store, table in outputs
+        store.read(table).agg(F.lit(branch), F.lit(stage), F.count("*")).toDF("branch", "stage", "row_count")
+        for (branch, stage), (store, table) in outputs.items()
         if store.last_label(table)
     )
 

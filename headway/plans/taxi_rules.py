@@ -94,9 +94,10 @@ FLEETS = (YELLOW, GREEN)
 
 def clean_trips(raw: DataFrame, zones: DataFrame, fleet: Fleet) -> DataFrame:
     """Remove repeated, stale and unusable trips, repair the others and label their zones."""
-    distinct = materialize(raw.where(_is_current(fleet)).distinct().drop(*fleet.unused), "distinct-trips")
-    usable = where_derived(screen_trips(distinct, fleet), F.isnull("reason")).drop("reason")
-    return label_trip_ends(impute_fields(usable, fleet, fit_on=distinct), zones, UNKNOWN_LABEL)
+    current = raw.where(_is_current(fleet))
+    priced = materialize(screen_fares(current.distinct().drop(*fleet.unused), fleet, current), "distinct-trips")
+    usable = screen_distances(priced).where("reason IS NULL").drop("reason")
+    return label_trip_ends(impute_fields(usable, fleet, fit_on=priced), zones, UNKNOWN_LABEL)
 
 
 def _is_current(fleet: Fleet) -> Column:
@@ -115,18 +116,17 @@ def impute_fields(trips: DataFrame, fleet: Fleet, fit_on: DataFrame) -> DataFram
     return impute_mode(trips, "passenger_count", ["pulocationid"], count_is_valid, default=1, fit_on=fit_on)
 
 
-def screen_trips(trips: DataFrame, fleet: Fleet) -> DataFrame:
-    """Repair codes, fees, fares and distances, and add the `reason` why a trip is unusable, or null."""
-    trips = repair_route_surcharge(trips.fillna(dict(fleet.defaults)))
+def screen_fares(trips: DataFrame, fleet: Fleet, fit_on: DataFrame) -> DataFrame:
+    """Repair codes, fees and fares, and add the `reason` why a trip's fare is unusable, or null.
+
+    A fare of 0 needs the "no charge" code. A negative one is a mere sign error only if the bill adds up.
+    """
+    trips = repair_route_surcharge(trips.fillna(dict(fleet.defaults)), fit_on)
     if "airport_fee" in fleet.charges:
         trips = repair_airport_fee(trips)
-    return _screen_distances(_screen_fares(trips, fleet.charges))
-
 
-def _screen_fares(trips: DataFrame, charges: Sequence[str]) -> DataFrame:
-    """A fare of 0 needs the "no charge" code. A negative one is a sign error only if the bill adds up."""
     fare = F.col("fare_amount")
-    charged_cents = add_up(F.rint(F.abs(charge) * 100) for charge in charges)
+    charged_cents = add_up(F.rint(F.abs(charge) * 100) for charge in fleet.charges)
     adds_up = holds(charged_cents == F.rint(F.col("total_amount") * -100))
     reason = first_match(
         [
@@ -134,16 +134,16 @@ def _screen_fares(trips: DataFrame, charges: Sequence[str]) -> DataFrame:
             ((fare < 0) & ~adds_up, "negative_fare"),
         ]
     )
-    amounts = (*charges, "total_amount")
+    amounts = (*fleet.charges, "total_amount")
     positive = {name: F.when(fare < 0, F.abs(name)).otherwise(F.col(name)) for name in amounts}
     return trips.withColumns({"reason": reason, **positive})
 
 
-def _screen_distances(trips: DataFrame) -> DataFrame:
-    """A trip between two zones cannot be 0 miles long, so it takes the median length of its route."""
+def screen_distances(trips: DataFrame) -> DataFrame:
+    """Give a trip of 0 miles between two zones the median length of its route, or else a `reason` to drop it."""
     distance = F.col("trip_distance")
     measured = trips.where(F.col("reason").isNull() & (distance > 0) & present(*ZONE_PAIR))
-    usual = quantiles(measured, distance, {"_usual": 0.5}, ZONE_PAIR)
+    usual = materialize(quantiles(measured, distance, {"_usual": 0.5}, ZONE_PAIR), "route-lengths")
     unmeasured = (distance == 0) & (F.col("pulocationid") != F.col("dolocationid"))
     repairs = {
         "reason": F.coalesce("reason", F.when(unmeasured & F.col("_usual").isNull(), "zero_distance")),
@@ -152,10 +152,10 @@ def _screen_distances(trips: DataFrame) -> DataFrame:
     return lookup_join(trips, usual, ZONE_PAIR).withColumns(repairs).drop("_usual")
 
 
-def repair_route_surcharge(trips: DataFrame, amount: float = CONGESTION_SURCHARGE) -> DataFrame:
-    """Set the congestion surcharge to `amount` on every route where it was ever paid, and to 0 elsewhere."""
+def repair_route_surcharge(trips: DataFrame, fit_on: DataFrame, amount: float = CONGESTION_SURCHARGE) -> DataFrame:
+    """Set the congestion surcharge to `amount` on every route where a trip of `fit_on` paid it, and to 0 elsewhere."""
     paid = F.col("congestion_surcharge") == amount
-    routes = trips.where(paid).select(*ZONE_PAIR).distinct().withColumn("_due", F.lit(True))
+    routes = fit_on.where(paid).select(*ZONE_PAIR).distinct().withColumn("_due", F.lit(True))
     surcharge = F.when(paid | F.col("_due"), amount).otherwise(0.0)
     return lookup_join(trips, routes, ZONE_PAIR).withColumn("congestion_surcharge", surcharge).drop("_due")
 
@@ -196,15 +196,15 @@ def add_features(cleaned: DataFrame, fleet: Fleet) -> DataFrame:
     )
 
 
-def _is_ordinary(featured: DataFrame) -> Column:
-    ceilings = column_quantiles(featured, list(MEASURE_FLOORS), [TRIM_QUANTILE])
+def _is_ordinary(featured: DataFrame, level: float = TRIM_QUANTILE) -> Column:
+    ceilings = column_quantiles(featured, list(MEASURE_FLOORS), [level])
     in_range = (F.col(name).between(floor, *ceilings[name]) for name, floor in MEASURE_FLOORS.items())
     return all_of(in_range) & (F.col("total_amount") >= 0) & (F.col("average_speed") <= TOP_SPEED)
 
 
-def trim_extremes(featured: DataFrame) -> DataFrame:
+def trim_extremes(featured: DataFrame, level: float = TRIM_QUANTILE) -> DataFrame:
     """Keep the trips of plausible length, price and speed, and make a negative `extra` positive."""
-    return featured.where(_is_ordinary(featured)).withColumn("extra", F.abs("extra"))
+    return featured.where(_is_ordinary(featured, level)).withColumn("extra", F.abs("extra"))
 
 
 def dropped_trips(raw: DataFrame, fleet: Fleet) -> DataFrame:
@@ -214,9 +214,9 @@ def dropped_trips(raw: DataFrame, fleet: Fleet) -> DataFrame:
     stale = counted.where(~_is_current(fleet)).withColumn("reason", F.lit(f"before_{fleet.first_year}"))
 
     current = counted.where(_is_current(fleet)).withColumns({f"_raw_{name}": F.col(name) for name in raw.columns})
-    screened = _with_pace(screen_trips(current, fleet), fleet)
+    screened = _with_pace(screen_distances(screen_fares(current, fleet, current)), fleet)
     extreme = F.when(~holds(_is_ordinary(screened.where("reason IS NULL"))), "extreme")
     as_it_came = (F.col(f"_raw_{name}").alias(name) for name in raw.columns)
     judged = screened.select(*as_it_came, F.coalesce("reason", extreme).alias("reason"))
-    parts = (repeats, stale, judged.where(present("reason")))
+    parts = (repeats, stale, where_derived(judged, present("reason")))
     return union_all(part.select(*raw.columns, "reason") for part in parts)

@@ -29,7 +29,7 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def _input_bytes(df: DataFrame) -> int:
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 

@@ -16,7 +16,7 @@ from headway.operators.reshape import coerce_types, require_columns
 
 # Spark reads a bare empty field as its null marker, and then every field equal to the marker as null.
 # A marker that no text holds keeps the quoted empty field apart.
-_ABSENT = "\x00￿"
+_ABSENT = "\x00\uffff"
 
 
 @dataclass(frozen=True)

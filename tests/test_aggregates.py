@@ -105,13 +105,14 @@ def test_modes_replace_invalid_values_and_break_ties_downwards(table):
 
 def test_group_statistics_fall_back_to_those_of_all_grouped_rows(table):
     values = [("a", 1.0), ("a", 2.0), ("a", 9.0), ("a", None), ("b", 20.0), ("c", None), (None, 500.0), (None, None)]
-    rows = table([(key, x is None, x, x, None) for key, x in values], "key string, gap boolean, x double, y double, z double")
+    schema = "key string, gap boolean, x double, y double, z double"
+    rows = table([(key, x is None, x, x, None) for key, x in values], schema)
     filled = impute_from_groups(rows, ["key"], medians=["x", "z"], means=["y"]).where("gap").drop("gap")
     assert rows_of(filled) == [("a", 2, 4, None), ("c", 5.5, 8, None), (None, 5.5, 8, None)]
 
 
 def test_outliers_lie_strictly_beyond_the_fences(table):
-    rows = table([(x, y, 5, None) for x, y in zip([1, 2, 3, 4, 7], [1, 2, 3, 4, 8])], "on int, past int, flat int, none int")
+    rows = table(zip([1, 2, 3, 4, 7], [1, 2, 3, 4, 8], [5] * 5, [None] * 5), "on int, past int, flat int, none int")
     assert columns_with_outliers(rows, rows.columns) == ["past"]
     assert rows_of(count_outliers(rows, rows.columns)) == [("past", 1, Decimal("20.00"), 1.0, 8.0)]
 
@@ -149,16 +150,19 @@ def test_curves_need_values_to_draw(table):
     assert histogram(same.limit(0), "x", 5).count() == density_curve(same, "x").count() == 0
 
 
-@pytest.mark.parametrize(("whiskers", "ends"), [("tukey", (1, 4, 1)), ("minmax", (1, 50, 0)), ((0.25, 0.875), (2, 27, 2))])
+@pytest.mark.parametrize(
+    ("whiskers", "ends"), [("tukey", (1, 4, 1)), ("minmax", (1, 50, 0)), ((0.25, 0.875), (2, 27, 2))]
+)
 def test_whiskers_end_by_the_chosen_rule(table, whiskers, ends):
-    boxes = box_stats(table([(None, x) for x in (1, 2, 3, 4, 50)], "key string, x int"), "x", ["key"], whiskers=whiskers)
+    values = table([(None, x) for x in (1, 2, 3, 4, 50)], "key string, x int")
+    boxes = box_stats(values, "x", ["key"], whiskers=whiskers)
     assert rows_of(boxes, "q1", "q3", "whisker_low", "whisker_high", "outliers") == [(2, 4, *ends)]
 
 
 def test_distinct_estimates_ignore_order_and_repeats(spark):
     ids = spark.range(0, 40_000, numPartitions=1).withColumn("key", F.col("id") % 2)
     shuffled = ids.union(ids.limit(999)).repartition(3).sortWithinPartitions(F.desc("id"))
-    once, again = (rows_of(approx_distinct_cube(rows, ["key"], "id"), "key", "approx_distinct") for rows in (ids, shuffled))
+    once, again = (rows_of(approx_distinct_cube(rows, ["key"], "id").drop("rows")) for rows in (ids, shuffled))
     assert once == again
     assert [estimate for _, estimate in once] == pytest.approx([20_000, 20_000, 40_000], rel=0.05)
 
@@ -169,8 +173,8 @@ def test_estimated_station_runs_are_close_to_the_exact_ones(spark, medium_dir):
                count(*), count(DISTINCT trip_uid)
         FROM subway_stops WHERE stop_id IS NOT NULL GROUP BY CUBE (station, month)
     """
-    cells = zip(rows_of(approx_station_runs(spark, medium_dir)), rows_of(run_definition(exact, medium_dir)), strict=True)
-    for (*cell, estimate), (*true_cell, runs) in cells:
+    estimated, counted = rows_of(approx_station_runs(spark, medium_dir)), rows_of(run_definition(exact, medium_dir))
+    for (*cell, estimate), (*true_cell, runs) in zip(estimated, counted, strict=True):
         assert cell == true_cell
         assert abs(estimate - runs) <= max(2, 0.05 * runs)
 

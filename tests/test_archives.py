@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import lzma
 import tarfile
-from datetime import date, datetime
+from datetime import datetime
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -38,9 +38,10 @@ def unpack(spark, tmp_path):
 
 
 def test_members_are_read_by_name_whatever_their_form(unpack):
+    untidy = '\ufeff"arrival_time",stop_id,trip_uid\r\n17,007N,"a,""b""\nc"\r\n\r\nsoon,,NA\r\n5\r\n'
     members = {
         "notes.txt": "trip_uid\nignored\n",
-        "in/folder_stop_times.csv": '﻿"arrival_time",stop_id,trip_uid\r\n17,007N,"a,""b""\nc"\r\n\r\nsoon,,NA\r\n5\r\n',
+        "in/folder_stop_times.csv": untidy,
         "first_trips.csv": "trip_uid,route_id\n",
         "second_trips.csv": "trip_uid\nignored\n",
     }
@@ -88,14 +89,15 @@ def test_ingest_equals_reading_each_archive_with_pandas(spark, small_dir, tmp_pa
 
 
 def test_a_date_is_loaded_once_unless_it_gave_no_rows(spark, tmp_path):
-    def landed(feed, day, month, content):
-        return {"file_name": f"{feed}_2024-05-0{day}_csv.tar.xz", "landed_at": datetime(2024, month, 9), "file_bytes": content}
+    def landed(feed, day, content=ONE_RUN, month=5):
+        name = f"{feed}_2024-05-0{day}_csv.tar.xz"
+        return {"file_name": name, "landed_at": datetime(2024, month, 9), "file_bytes": content}
 
-    on_time = [landed("a", 1, 5, ONE_RUN), landed("b", 1, 5, ONE_RUN), landed("a", 2, 5, b""), landed("a", 3, 5, archive_bytes({}))]
-    late = [landed("late", day, 8, ONE_RUN) for day in (1, 2, 3)]
+    on_time = [landed("a", 1), landed("b", 1), landed("a", 2, b""), landed("a", 3, archive_bytes({}))]
+    late = [landed("late", day, month=8) for day in (1, 2, 3)]
     input_dir = write_tables(tmp_path / "in", subway_archives=on_time + late)
 
-    report = subway_incremental_ingest(spark, input_dir, f"{tmp_path}/out")
-    assert rows_of(report) == [(date(2024, 5, 1), 1, 2, 2, 4), (date(2024, 5, 2), 2, 1, 1, 2), (date(2024, 5, 3), 2, 1, 1, 2)]
+    report = rows_of(subway_incremental_ingest(spark, input_dir, f"{tmp_path}/out"))
+    assert [(day.day, *counts) for day, *counts in report] == [(1, 1, 2, 2, 4), (2, 2, 1, 1, 2), (3, 2, 1, 1, 2)]
     opened = rows_of(sheet(TableStore(spark, f"{tmp_path}/out").read(FEED_TABLE), "archives"), "file_name")
     assert opened == sorted((archive["file_name"],) for archive in on_time + late[1:])

@@ -19,7 +19,8 @@ def raw(table):
     """Builds a raw table from what each row changes about a usual one; other columns are null."""
 
     def build(name, changes, **usual):
-        return table([[{**usual, **row}.get(column) for column in SCHEMAS[name].names] for row in changes], SCHEMAS[name])
+        schema = SCHEMAS[name]
+        return table([[(usual | row).get(column) for column in schema.names] for row in changes], schema)
 
     return build
 
@@ -78,7 +79,7 @@ def test_only_yellow_trips_can_be_too_old_and_special_zones_get_fixed_labels(cle
 def test_fees_follow_route_and_airport(metered):
     paid = [(2, 2.5), (2, 0.0), (2, None), (3, 2.75), (None, 2.5), (None, None)]
     trips = metered(YELLOW, [{"dolocationid": zone, "congestion_surcharge": fee} for zone, fee in paid])
-    repaired = rows_of(taxi_rules.repair_route_surcharge(trips), "vendorid", "congestion_surcharge")
+    repaired = rows_of(taxi_rules.repair_route_surcharge(trips, trips), "vendorid", "congestion_surcharge")
     assert [fee for _, fee in repaired] == [2.5, 2.5, 2.5, 0, 2.5, 0]
 
     paid = [(132, None), (138, -1.75), (132, 1.25), (132, 0.0), (1, 1.75), (None, 1.25)]
@@ -89,9 +90,10 @@ def test_fees_follow_route_and_airport(metered):
 
 def test_congestion_is_slow_in_itself_or_against_the_zone_and_hour(metered):
     speeds = {1: [9, 10, 20, 20, 20], 2: [4, 5, 6], 3: [70, 71, 200, 200, 200], None: [4, 6, 90, 90, 90]}
-    trips = metered(YELLOW, [{"pulocationid": zone, "trip_distance": mph} for zone, all_mph in speeds.items() for mph in all_mph])
-    featured = taxi_rules.add_features(trips, YELLOW)
-    assert rows_of(featured.where("is_congestion"), "pulocationid", "average_speed") == [(1, 9), (2, 4), (3, 70), (None, 4)]
+    trips = [{"pulocationid": zone, "trip_distance": mph} for zone, all_mph in speeds.items() for mph in all_mph]
+    featured = taxi_rules.add_features(metered(YELLOW, trips), YELLOW)
+    congested = rows_of(featured.where("is_congestion"), "pulocationid", "average_speed")
+    assert congested == [(1, 9), (2, 4), (3, 70), (None, 4)]
     assert featured.where("is_congestion IS NULL").isEmpty()
 
 
@@ -105,33 +107,36 @@ def test_the_audit_lists_raw_values_under_the_first_reason(metered):
 
 def test_for_hire_rules(raw, zones):
     usual = {"request_datetime": NOON, "pickup_datetime": NOON, "dropoff_datetime": NOON + timedelta(seconds=600)}
-    dropped_waits = [{"on_scene_datetime": NOON + timedelta(seconds=wait), "trip_time": 901} for wait in (0, 60, 121, 1800)]
+    usual |= {"trip_time": 900, "trip_miles": 2.0}
+    waits = [{"on_scene_datetime": NOON + timedelta(seconds=wait), "trip_time": 901} for wait in (0, 60, 121, 1800)]
     negative = {"base_passenger_fare": -5.0, "tolls": 1.0, "bcf": 2.0, "driver_pay": -1.0, "tips": 2.0}
     tiny = [{"trip_miles": 0.05, **negative}, {"trip_miles": 0.0, "base_passenger_fare": 0.0}]
-    trips = raw("fhv_trips", [*dropped_waits, {"trip_time": None}, negative, *tiny], trip_time=900, trip_miles=2.0, **usual)
+    kept = for_hire.clean_trips(raw("fhv_trips", [*waits, {"trip_time": None}, negative, *tiny], **usual), zones)
 
-    columns = ("on_scene_datetime", "base_passenger_fare", "driver_pay", "fare_per_mile", "total_fare_components", "is_congested")
+    money = rows_of(kept, "base_passenger_fare", "driver_pay", "fare_per_mile", "total_fare_components")
+    assert money == [(0, None, None, 0), (3, 5, 1.5, 6)]
     assumed = NOON + timedelta(seconds=90.5)
-    expected = [(assumed, 0, None, None, 0, True), (assumed, 3, 5, 1.5, 6, False)]
-    assert rows_of(for_hire.clean_trips(trips, zones), *columns) == expected
+    assert rows_of(kept, "trip_miles", "on_scene_datetime", "is_congested") == [(0, assumed, True), (2, assumed, False)]
 
 
 def test_unknown_dwells_take_the_mean_positive_one(raw):
     stops = raw("subway_stops", [{"departure_time": time} for time in (130, 160, 100, None, 95)], arrival_time=100)
     assert rows_of(subway.with_dwell(stops), "stop_duration_seconds") == [(-5,), (30,), (45,), (45,), (60,)]
     unmeasured = stops.where("departure_time = 100")
-    assert [rows_of(subway.with_dwell(unmeasured, d), "stop_duration_seconds") for d in (0.0, None)] == [[(0,)], [(None,)]]
+    for default in (0.0, None):
+        assert rows_of(subway.with_dwell(unmeasured, default), "stop_duration_seconds") == [(default,)]
 
 
 def test_a_span_is_taken_on_the_wall_clock(raw):
-    before, after = 1730613540, 1730613660
-    stops = raw("subway_stops", [{"arrival_time": time, "departure_time": time} for time in (before, after)], trip_uid="a")
+    around_the_change = [{"arrival_time": time, "departure_time": time} for time in (1730613540, 1730613660)]
+    stops = raw("subway_stops", around_the_change, trip_uid="a")
     assert rows_of(subway.run_spans(stops)) == [("a", 2, datetime(2024, 11, 3, 1, 1), datetime(2024, 11, 3, 1, 59))]
 
 
 def test_bus_feeds_multiply_and_null_keys_match_nothing(raw, either_plan):
     feeds = [{"feed": feed} for feed in ["journeys", *["waits"] * 2, *["speeds"] * 3]]
-    feeds += [{"feed": feed, "trip_type": None} for feed in ("journeys", "waits")] + [{"feed": "journeys", "borough": None}]
+    feeds += [{"feed": feed, "trip_type": None} for feed in ("journeys", "waits")]
+    feeds += [{"feed": "journeys", "borough": None}]
     lines = [{"line_no": number, **feed} for number, feed in enumerate(feeds)]
     merged = bus.merge_feeds(raw("bus_facts", lines, **dict.fromkeys(bus.REPORT_KEYS, "x")))
     combinations = [(0, wait, speed, None) for wait in (1, 2) for speed in (3, 4, 5)]
@@ -141,7 +146,8 @@ def test_bus_feeds_multiply_and_null_keys_match_nothing(raw, either_plan):
 def test_a_measure_that_was_never_reported_is_named(raw):
     lines = [{"feed": "journeys"}, {"feed": "waits", "wait_assessment": 0.5}]
     merged = bus.merge_feeds(raw("bus_facts", lines, **dict.fromkeys(bus.REPORT_KEYS, "x")))
-    assert bus.report_remaining_nulls(bus.impute_measures(merged)) == dict.fromkeys([*bus.FILLED_BY_MEDIAN, "average_speed"], 1)
+    remaining = bus.report_remaining_nulls(bus.impute_measures(merged))
+    assert remaining == dict.fromkeys([*bus.FILLED_BY_MEDIAN, "average_speed"], 1)
 
 
 def test_bus_scores_cap_service_and_pass_nulls_on(table):
@@ -154,7 +160,8 @@ def test_bus_scores_cap_service_and_pass_nulls_on(table):
 
 
 def test_lanes_that_differ_only_in_spelling_become_one(raw):
-    usual = dict.fromkeys(bus_lanes.REQUIRED, "x") | {"lane_hours": "7AM-7PM", "lane_type1": "Curb", "lane_width": "Dual"}
+    usual = dict.fromkeys(bus_lanes.REQUIRED, "x")
+    usual |= {"lane_hours": "7AM-7PM", "lane_type1": "Curb", "lane_width": "Dual"}
     spellings = [{"lane_days": "7 Days/Week", "lane_width": "Double"}, {"lane_days": "All Days", "sbs_route2": "B1"}]
     incomplete = [{"lane_hours": "7:30am-9am"}, {"lane_type1": None}, {"trafdir": None}]
     lanes = bus_lanes.clean_lanes(raw("bus_lanes", spellings + incomplete, **usual))

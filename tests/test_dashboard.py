@@ -77,7 +77,8 @@ def test_a_range_can_be_compared_with_the_one_before_or_from_any_start():
 
 @pytest.mark.parametrize("grain", [{}, {"grain": "month"}])
 def test_an_offset_reaches_back_before_the_time_range(rides, grain):
-    request = ChartRequest.from_dict({**FARES, **THIS_MONTH, **grain, "offsets": {"before": {"count": 1, "unit": "month"}}})
+    offsets = {"before": {"count": 1, "unit": "month"}}
+    request = ChartRequest.from_dict({**FARES, **THIS_MONTH, **grain, "offsets": offsets})
     assert rows_of(run_chart(rides, request), "zone", "fares", "fares_before") == [("Airport", 5, 1), ("dock", 7, None)]
 
 

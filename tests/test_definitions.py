@@ -63,7 +63,9 @@ def test_plans_for_large_tables_equal_the_definition_on_rough_data(spark, rough_
         assert_same_rows(QUERIES[name](spark, rough_dir), run_definition(sql_definition(name), rough_dir))
 
 
-@pytest.mark.parametrize("other", [{"x": [1.0, 2.001]}, {"x": [1.0]}, {"x": [1, 2]}, {"y": [1.0, 2.0]}, {"x": [1.0, None]}])
+@pytest.mark.parametrize(
+    "other", [{"x": [1.0, 2.001]}, {"x": [1.0]}, {"x": [1, 2]}, {"y": [1.0, 2.0]}, {"x": [1.0, None]}]
+)
 def test_the_comparison_notices_differences(other):
     with pytest.raises(AssertionError):
         assert_same_rows(pa.table({"x": [1.0, 2.0]}), pa.table(other))

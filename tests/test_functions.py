@@ -111,7 +111,8 @@ def test_operating_hours_become_windows(evaluate):
 
 def test_formulas_are_defused_alike_in_values_and_names(evaluate):
     # Made-up spreadsheet injections.
-    risky = {"=A|B": "'=A\\|B", '""@x': "'\"\"@x", " \t+1": "' \t+1", " %": "' %", "-1e3": "'-1e3", "-1\n": "'-1\n"}
+    risky = {"=A|B": "'=A\\|B", '""@x': "'\"\"@x", " \t+1": "' \t+1", "\u00a0%": "'\u00a0%"}
+    risky |= {"-1e3": "'-1e3", "-1\n": "'-1\n"}
     cases = risky | {harmless: harmless for harmless in ("-12.5", "a=b|c", '"=x', "")}
     assert evaluate(text.escape_formula("x"), "string", cases) == list(cases.values())
     assert [text.escape_formula_name(name) for name in cases] == list(cases.values())

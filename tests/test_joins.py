@@ -30,12 +30,13 @@ def test_null_keys_match_only_on_request(table, either_plan):
 
 
 def test_a_small_lookup_leaves_the_facts_unshuffled(table):
-    plan = physical_plan(lookup_join(table(FACTS, "key int, fact string"), table(LOOKUP, "key int, found int"), ["key"]))
+    facts, lookup = table(FACTS, "key int, fact string"), table(LOOKUP, "key int, found int")
+    plan = physical_plan(lookup_join(facts, lookup, ["key"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
 def test_a_hot_key_of_identical_rows_is_shared_among_tasks(spark):
-    facts = spark.range(0, 64_000, numPartitions=64).select(F.when(F.col("id") % 10 > 0, 7).otherwise(F.col("id")).alias("key"))
+    facts = spark.range(0, 64_000, numPartitions=64).selectExpr("if(id % 10 > 0, 7, id) AS key")
     lookup = spark.range(64_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("found"))
     with settings(spark, SHUFFLE_ONLY):
         joined = lookup_join(facts, lookup, ["key"]).where("found = key * 2")

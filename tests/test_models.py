@@ -8,16 +8,17 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from headway.ml import evaluation, fare_model, run_duration
+from headway.ml import evaluation, fare_jobs, run_duration
 from headway.ml.boosting import EarlyStopping, Losses, best_round, boost
 from headway.ml.fare_data import ID_FEATURES, LABEL
+from headway.ml.fare_model import FareModel
 from headway.sources.store import TableStore
 from tests.support import rows_of
 
 
 @pytest.fixture(scope="module")
 def predictions(spark, small_dir, small_output):
-    return fare_model.fare_model_train(spark, small_dir, small_output).toPandas()
+    return fare_jobs.fare_model_train(spark, small_dir, small_output).toPandas()
 
 
 def test_the_fare_model_far_outdoes_the_mean_on_test_trips(predictions):
@@ -27,7 +28,7 @@ def test_the_fare_model_far_outdoes_the_mean_on_test_trips(predictions):
 
 
 def test_the_saved_fare_model_is_that_of_the_best_round(spark, small_dir, small_output, predictions):
-    curve = fare_model.fare_model_early_stopping(spark, small_dir, small_output).orderBy("round_no").toPandas()
+    curve = fare_jobs.fare_model_early_stopping(spark, small_dir, small_output).orderBy("round_no").toPandas()
     (best,) = curve[curve.is_best].itertuples()
     assert curve.round_no.tolist() == list(range(1, min(best.round_no + 3, 30) + 1))
     assert best.validation_mse == curve.validation_mse.min()
@@ -35,11 +36,12 @@ def test_the_saved_fare_model_is_that_of_the_best_round(spark, small_dir, small_
     misses = np.log1p(predictions.actual) - np.log1p(predictions.predicted)
     for name in ("train", "validation"):
         own = misses[predictions.split == name]
-        assert (getattr(best, f"{name}_mse"), getattr(best, f"{name}_mae")) == pytest.approx(((own**2).mean(), own.abs().mean()))
+        assert getattr(best, f"{name}_mse") == pytest.approx((own**2).mean())
+        assert getattr(best, f"{name}_mae") == pytest.approx(own.abs().mean())
 
 
 def test_fare_metrics_follow_from_the_predictions(spark, small_dir, small_output, predictions):
-    metrics = {row.split: row for row in fare_model.fare_model_metrics(spark, small_dir, small_output).collect()}
+    metrics = {row.split: row for row in fare_jobs.fare_model_metrics(spark, small_dir, small_output).collect()}
     for name, own in predictions.groupby("split"):
         mse, mae = (own.error**2).mean(), own.error.abs().mean()
         gap = 100 * (mae / metrics["validation"].mae - 1)
@@ -56,21 +58,22 @@ def test_a_saved_fare_model_predicts_odd_trips_without_their_label(spark, small_
     blank = trips.withColumns({name: F.lit(None).cast(kind) for name, kind in trips.dtypes})
     unseen = trips.withColumns({name: F.lit(-70_000) for name in ID_FEATURES})
     absurd = trips.withColumn("trip_distance", F.lit(1e300))
-    model = fare_model.FareModel.load(spark, stages.folders("fare_model")[0])
+    model = FareModel.load(spark, stages.folders("fare_model")[0])
     assert np.isfinite(model.predict(blank.union(unseen).union(absurd)).toPandas().predicted).sum() == 15
 
 
 def test_later_trips_are_scored_well_by_a_model_of_earlier_ones(spark, small_dir, small_output, predictions):
-    scored = fare_model.fare_batch_scoring(spark, small_dir, small_output).toPandas()
+    scored = fare_jobs.fare_batch_scoring(spark, small_dir, small_output).toPandas()
     is_later = predictions.pickup_datetime >= "2024-10-01"
     assert sorted(scored.actual) == sorted(predictions.actual[is_later])
     assert scored.error.abs().mean() <= 0.25 * (scored.actual - predictions.actual[~is_later].mean()).abs().mean()
 
 
 def test_every_training_id_gets_an_embedding(spark, small_dir, small_output, predictions):
-    learned = fare_model.fare_zone_embeddings(spark, small_dir, small_output).toPandas().set_index(["feature", "id"])
+    learned = fare_jobs.fare_zone_embeddings(spark, small_dir, small_output).toPandas().set_index(["feature", "id"])
     assert set(learned.index.get_level_values("feature")) == set(ID_FEATURES)
-    assert set(learned.loc["pulocationid"].index) == set(predictions.pulocationid[predictions.split == "train"].dropna())
+    training_zones = predictions.pulocationid[predictions.split == "train"].dropna()
+    assert set(learned.loc["pulocationid"].index) == set(training_zones)
     assert np.isfinite(np.stack(learned.embedding)).all() and np.stack(learned.embedding).shape[1] == 8
     # Only card payments record a tip, so they come out dearer than cash.
     assert learned.offset["payment_type", 1] > learned.offset["payment_type", 2]

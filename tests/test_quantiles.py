@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,10 +28,12 @@ def test_quantiles_equal_numpy_under_every_rule(table, either_plan):
     rows = [(key, value) for key, values in GROUPS.items() for value in [*values, None]] + [("empty", None)]
     wanted = [Quantile(level, rule) for level in (0, 0.25, 0.5, 0.99, 1) for rule in ("linear", "midpoint", "lower")]
     named = {f"q{place}": quantile for place, quantile in enumerate(wanted)}
-    found = {key: values for key, *values in quantiles(table(rows, "key string, x double"), "x", named, ["key"]).collect()}
+    result = quantiles(table(rows, "key string, x double"), "x", named, ["key"])
+    found = {key: values for key, *values in result.collect()}
     assert found.keys() == GROUPS.keys()
     for key, values in GROUPS.items():
-        assert found[key] == pytest.approx([np.quantile(values, q.level, method=q.rule) for q in wanted], rel=1e-14, abs=0)
+        expected = [np.quantile(values, quantile.level, method=quantile.rule) for quantile in wanted]
+        assert found[key] == pytest.approx(expected, rel=1e-14, abs=0)
 
 
 def test_a_whole_position_gives_exactly_that_value(table):
@@ -46,7 +47,7 @@ def test_infinities_take_their_places_at_the_ends(table, either_plan):
 
 
 def test_little_of_a_large_group_is_left_to_sort(spark):
-    values = spark.range(200_000).select((1e6 + F.col("id") / 7).alias("_value"), F.lit(1).cast("long").alias("_weight"))
+    values = spark.range(200_000).selectExpr("1e6 + id / 7 AS _value", "1L AS _weight")
     with settings(spark, AS_IF_LARGE):
         left = quantiles_module._narrow(values, [], Quantile(0.5).neighbours(), merge_first=False)
     rows, weight = left.agg(F.count("*"), F.sum("_weight")).first()
@@ -66,12 +67,12 @@ def test_ranks_equal_pandas(table, either_plan):
     values = table([*rows, (1, None)], "key int, x double")
     ranked = rank_descending(percentile_rank(values, "x", ["key"]), "x").toPandas()
     assert len(ranked) == 301
-    pd.testing.assert_series_equal(ranked.pct_rank, ranked.groupby("key", dropna=False).x.rank(pct=True), check_names=False)
-    pd.testing.assert_series_equal(ranked["rank"], ranked.x.rank(method="min", ascending=False), check_names=False)
+    np.testing.assert_allclose(ranked.pct_rank, ranked.groupby("key", dropna=False).x.rank(pct=True), rtol=1e-14)
+    np.testing.assert_array_equal(ranked["rank"], ranked.x.rank(method="min", ascending=False))
 
 
 def test_codes_follow_code_points(table, either_plan):
-    known = ["11", "8", "B", "a", "é", "￮", "\U0001f68c"]
+    known = ["11", "8", "B", "a", "é", "\uffee", "\U0001f68c"]
     rows = table([(value,) for value in [*known, "8", "unseen", None]], "x string")
     coded = ordinal_encode(rows, "x", "code", fit_on=rows.where("x != 'unseen'"))
     assert dict(rows_of(coded)) == {**{value: code for code, value in enumerate(known)}, "unseen": -1, None: -1}

@@ -14,9 +14,8 @@ from headway.operators.forecast import forecast_series
 from tests.support import rows_of
 
 DAYS = [datetime(2024, 3, day) for day in (1, 2, 5, 7, 8, 9, 10, 11, 14, 15, 16, 20)]
-FRAME = pd.DataFrame(
-    {"y": [1, 2, None, 4, 9, -3, 7, 2, 5, 11, 0, None], "z": [3, 1, 4, 1, 5, 9, None, 6, 5, 3, 5, 8]}, index=DAYS, dtype=float
-)
+VALUES = {"y": [1, 2, None, 4, 9, -3, 7, 2, 5, 11, 0, None], "z": [3, 1, 4, 1, 5, 9, None, 6, 5, 3, 5, 8]}
+FRAME = pd.DataFrame(VALUES, index=DAYS, dtype=float)
 
 
 @pytest.fixture
@@ -47,7 +46,9 @@ def test_rolling_count_and_weights(lines):
     assert_series(weighted, "out", (FRAME.y.shift() + 3 * FRAME.y) / 4)
 
 
-@pytest.mark.parametrize(("statistic", "method"), [("sum", "cumsum"), ("product", "cumprod"), ("min", "cummin"), ("max", "cummax")])
+@pytest.mark.parametrize(
+    ("statistic", "method"), [("sum", "cumsum"), ("product", "cumprod"), ("min", "cummin"), ("max", "cummax")]
+)
 def test_running_statistics_count_nulls_as_zero(lines, statistic, method):
     result = series.cumulative(lines, ["key"], "time", {"y": "y"}, statistic)
     assert_series(result, "y", getattr(FRAME.y.fillna(0), method)())
@@ -98,8 +99,14 @@ def test_a_comparison_with_zero_has_no_ratio(table):
 
 
 def test_a_paired_test_needs_differences_that_vary(table):
-    values = {"control": [1 / 3, 100 + 1 / 3, 7], "shifted": [50 + 1 / 3, 150 + 1 / 3], "lone": [4], "real": [4 / 3, 102 + 1 / 3, 10]}
-    rows = table([(key, day, y) for key, ys in values.items() for day, y in enumerate(ys)], "key string, day int, y double")
+    values = {
+        "control": [1 / 3, 100 + 1 / 3, 7],
+        "shifted": [50 + 1 / 3, 150 + 1 / 3],
+        "lone": [4],
+        "real": [4 / 3, 102 + 1 / 3, 10],
+    }
+    entries = [(key, day, y) for key, ys in values.items() for day, y in enumerate(ys)]
+    rows = table(entries, "key string, day int, y double")
     tested = rows_of(series.paired_t_test(rows, "key", "day", "y", "control"), "key", "pairs", "t_value", "p_value")
     real = ("real", 3, pytest.approx(12**0.5), pytest.approx(1 - (12 / 14) ** 0.5))
     assert tested == [("lone", 1, None, None), real, ("shifted", 2, None, None)]

@@ -11,7 +11,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from headway.dashboard.transfers import import_csv
 from headway.operators.reshape import MissingColumnError
@@ -42,22 +41,25 @@ def test_parquet_is_conformed_to_its_declared_schema(spark, tmp_path):
 
 def test_csv_round_trip_is_exact(spark, table, tmp_path):
     # Made-up awkward text.
-    texts = ["", None, " a ", "a,b", 'say "x"', '""', "back\\", 'a\\"b', "a\nb", "a\r\nb", "a\rb", "#x", "é\U0001f68c", "NA"]
-    rows = [(text, i / 3, datetime(2024, 3, 10, 2, 30, 0, i), date(2024, 1, 1 + i), text) for i, text in enumerate(texts)]
+    texts = ["", None, " a ", "a,b", 'say "x"', '""', "back\\", 'a\\"b', "a\nb", "a\r\nb", "a\rb", "#x", "é🚌", "NA"]
+    time = datetime(2024, 3, 10, 2, 30, 0, 7)
+    rows = [(text, i / 3, time, date(2024, 1, 1 + i), text) for i, text in enumerate(texts)]
     written = table([*rows, (None,) * 5], "first string, x double, time timestamp_ntz, day date, last string")
     write_csv(written, f"{tmp_path}/out")
     assert rows_of(read_csv(spark, f"{tmp_path}/out", written.schema, LOSSLESS)) == rows_of(written)
 
 
 def test_a_safe_export_escapes_headers_and_flattens_arrays(table, tmp_path):
-    write_csv(table([("@x", -1, [1, 2])], "`=sum` string, n int, list array<int>"), f"{tmp_path}/out", escape_formulas=True)
+    rows = table([("@x", -1, [1, 2])], "`=sum` string, n int, list array<int>")
+    write_csv(rows, f"{tmp_path}/out", escape_formulas=True)
     (part,) = Path(tmp_path, "out").glob("*.csv")
     assert part.read_text() == "'=sum,n,list\n'@x,-1,\"[1,2]\"\n"
 
 
 def test_an_upload_is_read_in_its_own_dialect(spark, store, tmp_path):
     upload = tmp_path / "upload.csv"
-    upload.write_bytes(' Name ;Unused;COUNT ;Seen\n Théâtre ;x;3;31.12.2024\nNA;x;many;soon\n"a;b";x;;NA\n'.encode("latin-1"))
+    lines = [" Name ;Unused;COUNT ;Seen", " Théâtre ;x;3;31.12.2024", "NA;x;many;soon", '"a;b";x;;NA']
+    upload.write_text("\n".join(lines), encoding="latin-1")
     legacy = Dialect(delimiter=";", encoding="ISO-8859-1", null_tokens=("NA",), time_format="dd.MM.yyyy")
     loaded = import_csv(spark, str(upload), declare(count=INT, name=TEXT, seen=DATE), store, "upload", legacy)
     assert rows_of(loaded) == [(3, " Théâtre ", date(2024, 12, 31)), (None, "a;b", None), (None, None, None)]
@@ -92,7 +94,7 @@ def test_the_three_load_modes(spark, store):
 
 def test_a_failed_load_leaves_the_table_as_it_was(spark, store):
     store.load("t", spark.range(3))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id")
     for mode in ("replace", "append"):
         with pytest.raises(Exception, match="lost"):
             store.load("t", failing, mode)

@@ -25,7 +25,10 @@ def in_box(x, y, west, south, east, north):
 
 # Each shape, beside a formula for its interior.
 LAND = {
-    "lake": ([[box(0, 0, 6, 6), box(2, 2, 4, 4)]], lambda x, y: in_box(x, y, 0, 0, 6, 6) and max(abs(x - 3), abs(y - 3)) > 1),
+    "lake": (
+        [[box(0, 0, 6, 6), box(2, 2, 4, 4)]],
+        lambda x, y: in_box(x, y, 0, 0, 6, 6) and max(abs(x - 3), abs(y - 3)) > 1,
+    ),
     "enclave": ([[box(2, 2, 4, 4)]], lambda x, y: in_box(x, y, 2, 2, 4, 4)),
     "diamond": ([[ring((5, -2), (8, 1), (5, 4), (2, 1))]], lambda x, y: abs(x - 5) + abs(y - 1) < 3),
     "notched": (
@@ -44,8 +47,9 @@ LAND = {
 def test_points_join_the_shapes_that_strictly_contain_them(table, direction, cell):
     grid = [(x / 2, y / 2) for x in range(-10, 19) for y in range(-10, 17)]
     odd = [(None, 1.0), (1.0, None), (1e300, -1e300)]
-    shapes = [(name, [[ring[::direction] for ring in polygon] for polygon in shape]) for name, (shape, _) in LAND.items()]
-    joined = join_points_in_shapes(table(grid + odd, "x double, y double"), table(shapes, SHAPES), "x", "y", "shape", *cell)
+    shapes = [(name, [[ring[::direction] for ring in part] for part in shape]) for name, (shape, _) in LAND.items()]
+    points = table(grid + odd, "x double, y double")
+    joined = join_points_in_shapes(points, table(shapes, SHAPES), "x", "y", "shape", *cell)
 
     expected = [(*point, None) for point in odd]
     for x, y in grid:
