@@ -71,15 +71,16 @@ class Preprocessor:
     def fit(cls, train: DataFrame) -> Preprocessor:
         return cls(Scaler.fit(train, NUMERIC_FEATURES), SlotEncoder.fit(train, CATEGORICAL_FEATURES))
 
-    def transform(self, features: DataFrame) -> DataFrame:
-        """Add `scaled`, `hot_slots`, and both together as the vector `features`."""
-        width = len(self.scaler.means)
-        encoded = self.encoder.with_hot_slots(features.withColumn("scaled", F.array(*self.scaler.scaled())))
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the sparse vector `features`."""
+        width = len(NUMERIC_FEATURES)
         indices = F.concat(F.lit(list(range(width))), F.transform("hot_slots", lambda slot: slot + width))
-        values = F.concat("scaled", F.array_repeat(F.lit(1.0), F.size("hot_slots")))
-        return encoded.withColumn("features", sparse_vector(width + self.encoder.size, indices, values))
+        values = F.concat(F.array(*self.scaler.scaled()), F.array_repeat(F.lit(1.0), F.size("hot_slots")))
+        vector = sparse_vector(width + self.encoder.size, indices, values)
+        return self.encoder.with_hot_slots(rows).select(*rows.columns, vector.alias("features"))
 
     def save(self, folder: str) -> None:
+        """Write the fitted statistics and the vocabulary to a new folder."""
         self.encoder.vocabulary.write.parquet(f"{folder}/vocabulary")
         fitted = {"scaler": asdict(self.scaler), "columns": self.encoder.columns, "slots": self.encoder.size}
         fs.write_text(self.encoder.vocabulary.sparkSession, f"{folder}/fitted.json", json.dumps(fitted, indent=2))
@@ -91,6 +92,14 @@ class Preprocessor:
         return cls(Scaler(**fitted["scaler"]), SlotEncoder(fitted["columns"], vocabulary, fitted["slots"]))
 
 
+def unpack_vectors(encoded: DataFrame) -> DataFrame:
+    """Replace `features` by its two parts as plain arrays: the `scaled` numbers, and the `hot_slots` from 0."""
+    width, vector = len(NUMERIC_FEATURES), F.unwrap_udt("features")
+    slots = F.slice(vector["indices"], width + 1, len(CATEGORICAL_FEATURES))
+    parts = {"scaled": F.slice(vector["values"], 1, width), "hot_slots": F.transform(slots, lambda at: at - width)}
+    return encoded.withColumns(parts).drop("features")
+
+
 def write_training_set(job: Job, cleaned: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split cleaned trips 80/20, save a preprocessor fitted on the training rows, and write both sets with it."""
     split = job.stage("fhvhv_split", lambda: split_train_test(model_features(cleaned), seed=seed))
@@ -98,8 +107,7 @@ def write_training_set(job: Job, cleaned: DataFrame, seed: int = DEFAULT_SEED) -
 
     def encode() -> DataFrame:
         encoded = Preprocessor.load(job.spark, folder).transform(split).withColumnRenamed(LABEL, "label")
-        identity = ("pickup_unix", *ZONE_PAIR, "trip_miles")
-        return encoded.select(*identity, "label", "split", "scaled", "hot_slots", "features")
+        return encoded.select("pickup_unix", *ZONE_PAIR, "trip_miles", "label", "split", "features")
 
     return job.stage("fhvhv_ml", encode, partition_by=["split"])
 
@@ -116,4 +124,4 @@ def fhv_training_set(
     """Write the for-hire training and test sets, and return them with each vector's two parts as plain arrays."""
     job = Job(spark, output_dir, seed=seed)
     cleaned = clean_trips(job.read(input_dir, "fhv_trips"), job.read(input_dir, "taxi_zones"))
-    return write_training_set(job, cleaned, seed).drop("features")
+    return unpack_vectors(write_training_set(job, cleaned, seed))

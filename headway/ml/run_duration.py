@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -15,9 +14,11 @@ from headway.functions.times import is_weekend
 from headway.ml.encoding import count_training_rows, in_training_order
 from headway.ml.evaluation import regression_metrics, with_error
 from headway.operators.ranking import ordinal_encode
+from headway.operators.reshape import union_common
 from headway.operators.sampling import DEFAULT_SEED, split_train_test
 from headway.plans.job import Job
 from headway.plans.subway import add_run_duration, clean_runs
+from headway.scratch import scratch_path
 from headway.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -78,7 +79,11 @@ def fit_forest(train: DataFrame) -> PipelineModel:
     return PipelineModel([linear, steady, Pipeline(stages=stages).fit(misses)])
 
 
-def _train_and_score(job: Job, input_dir: str, name: str, fit: Callable[[DataFrame], PipelineModel]) -> DataFrame:
+MODELS = {"linear": fit_linear, "forest": fit_forest}
+
+
+def _train_and_score(job: Job, input_dir: str, model: str) -> tuple[DataFrame, DataFrame]:
+    """Write one model's predictions for all complete runs and its metrics per set, and return both."""
     runs, stops = job.read(input_dir, "subway_trips"), job.read(input_dir, "subway_stops")
 
     def split_runs() -> DataFrame:
@@ -87,15 +92,15 @@ def _train_and_score(job: Job, input_dir: str, name: str, fit: Callable[[DataFra
 
     def predict() -> DataFrame:
         train = split.where("split = 'train'")
-        predicted = fit(in_training_order(train, "trip_uid", count_training_rows(train))).transform(split)
-        return with_error(predicted.select("trip_uid", "actual", "split", "predicted"))
+        fitted = MODELS[model](in_training_order(train, "trip_uid", count_training_rows(train)))
+        return with_error(fitted.transform(split).select("trip_uid", "actual", "split", "predicted"))
 
     split = job.stage("run_duration_split", split_runs)
-    scored = job.stage(f"{name}_predictions", predict)
-    metrics = job.stage(f"{name}_metrics", lambda: regression_metrics(scored))
+    scored = job.stage(f"run_duration_{model}_predictions", predict)
+    metrics = job.stage(f"run_duration_{model}_metrics", lambda: regression_metrics(scored))
     if test := metrics.where("split = 'test'").first():
-        log.info("%s on %d test runs: RMSE %.4f hours, R squared %s", name, test.rows, test.rmse, test.r2)
-    return scored
+        log.info("%s model on %d test runs: RMSE %.4f hours, R squared %s", model, test.rows, test.rmse, test.r2)
+    return scored, metrics
 
 
 def subway_duration_features(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -105,9 +110,16 @@ def subway_duration_features(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def subway_duration_linear(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict run durations by least squares, and write the predictions and each set's metrics."""
-    return _train_and_score(Job(spark, output_dir), input_dir, "run_duration_linear", fit_linear)
+    return _train_and_score(Job(spark, output_dir), input_dir, "linear")[0]
 
 
 def subway_duration_nonlinear(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict run durations with a random forest, and write the predictions and each set's metrics."""
-    return _train_and_score(Job(spark, output_dir), input_dir, "run_duration_forest", fit_forest)
+    return _train_and_score(Job(spark, output_dir), input_dir, "forest")[0]
+
+
+def subway_duration_metrics(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compare the two run duration models on the same training and test runs, in hours."""
+    output_dir = output_dir or scratch_path(spark, "run-duration")
+    metrics = {model: _train_and_score(Job(spark, output_dir), input_dir, model)[1] for model in MODELS}
+    return union_common(metrics, "model").withColumnRenamed("rows", "runs")

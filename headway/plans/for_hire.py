@@ -90,7 +90,7 @@ def screen_trips(raw: DataFrame) -> DataFrame:
 
 def clean_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Screen the trips, fill their arrival times, label their zones and add their features."""
-    timed = impute_on_scene_time(sizing.spread(screen_trips(raw)), believable_waits(raw))
+    timed = impute_on_scene_time(screen_trips(sizing.spread(raw)), believable_waits(raw))
     return add_features(label_trip_ends(timed, zones, UNKNOWN_LABEL))
 
 

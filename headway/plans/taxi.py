@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,22 +43,30 @@ LOG_CANDIDATES = (
 _TRIP_IDENTITY = ("pickup_datetime", "dropoff_datetime", *ZONE_PAIR)
 
 
-def run_fleet(job: Job, input_dir: str, fleet: Fleet, until: str = "load") -> DataFrame:
-    """Run one fleet's stages in order, up to and including `until`, and return what that stage wrote."""
+def run_stages(job: Job, input_dir: str, fleet: Fleet, until: str = "load") -> dict[str, DataFrame]:
+    """Run one fleet's stages up to and including `until`, each on what the one before wrote, and return those."""
     if until not in STAGES:
         raise ValueError(f"unknown stage {until!r}; choose from {', '.join(STAGES)}")
-    raw, zones = job.read(input_dir, fleet.table), job.read(input_dir, "taxi_zones")
-    cleaned = job.stage(f"{fleet.name}_clean", lambda: clean_trips(raw, zones, fleet))
-    if until == "clean":
-        return cleaned
-    featured = job.stage(f"{fleet.name}_features", lambda: add_features(cleaned, fleet))
-    if until == "features":
-        return featured
-    final = job.stage(f"{fleet.name}_final", lambda: trim_extremes(featured))
-    if until == "final":
-        return final
-    # Removing repeats scattered the trips; in time order again, a scan for a few days skips most pages.
-    return job.publish(fleet.name, final.sortWithinPartitions(fleet.pickup))
+    trips, zones = job.read(input_dir, fleet.table), job.read(input_dir, "taxi_zones")
+    rules = {
+        "clean": partial(clean_trips, zones=zones, fleet=fleet),
+        "features": partial(add_features, fleet=fleet),
+        "final": trim_extremes,
+    }
+    written = {}
+    for stage in STAGES[: STAGES.index(until) + 1]:
+        if stage in rules:
+            trips = job.stage(f"{fleet.name}_{stage}", partial(rules[stage], trips))
+        else:
+            # Removing repeats scattered the trips; in time order again, a scan for a few days skips most pages.
+            trips = job.publish(fleet.name, trips.sortWithinPartitions(fleet.pickup))
+        written[stage] = trips
+    return written
+
+
+def run_fleet(job: Job, input_dir: str, fleet: Fleet, until: str = "load") -> DataFrame:
+    """Run one fleet's stages and return what the last of them wrote."""
+    return run_stages(job, input_dir, fleet, until)[until]
 
 
 def for_both_fleets(spark: SparkSession, work: Callable[[Fleet], DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from headway.ml.for_hire import write_training_set
 from headway.operators.reshape import union_all
 from headway.plans import for_hire
 from headway.plans.job import Job
-from headway.plans.taxi import STAGES, log_long_tails, run_fleet
+from headway.plans.taxi import log_long_tails, run_stages
 from headway.plans.taxi_rules import FLEETS
 from headway.scratch import scratch_path
 from headway.session import map_concurrently
@@ -29,19 +29,26 @@ def run_taxi(
     """Run the branch "yellow", "green", "fhvhv" or "ml"; any other switch runs yellow and green.
 
     Other branches' outputs are left alone, and finished stages are not redone. `until` ends the two metered
-    branches after that stage. Returns the row counts of all outputs that the folder then holds.
+    branches after that stage. Returns the `row_count` of each `branch` and `stage`, read back from its output.
     """
     if switch == FOR_HIRE_BRANCH:
-        for_hire.fhv_etl(spark, input_dir, output_dir, warehouse)
+        outputs = {switch: {"load": for_hire.fhv_etl(spark, input_dir, output_dir, warehouse)}}
     elif switch == ML_BRANCH:
-        _run_ml_branch(spark, output_dir)
+        outputs = {switch: _run_ml_branch(spark, output_dir)}
     else:
         fleets = [fleet for fleet in FLEETS if fleet.name == switch] or FLEETS
-        map_concurrently(spark, lambda f: run_fleet(Job(spark, output_dir, warehouse), input_dir, f, until), fleets)
-    return count_outputs(Job(spark, output_dir, warehouse))
+        stages = map_concurrently(
+            spark, lambda fleet: run_stages(Job(spark, output_dir, warehouse), input_dir, fleet, until), fleets
+        )
+        outputs = {fleet.name: written for fleet, written in zip(fleets, stages)}
+    return union_all(
+        table.agg(F.lit(branch), F.lit(stage), F.count("*")).toDF("branch", "stage", "row_count")
+        for branch, written in outputs.items()
+        for stage, table in written.items()
+    )
 
 
-def _run_ml_branch(spark: SparkSession, output_dir: str) -> None:
+def _run_ml_branch(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
     sources = {fleet.name: f"{fleet.name}_final" for fleet in FLEETS} | {FOR_HIRE_BRANCH: for_hire.CLEAN_STAGE}
     stages = Job(spark, output_dir).stages
     if missing := ", ".join(stage for stage in sources.values() if not stages.exists(stage)):
@@ -54,27 +61,11 @@ def _run_ml_branch(spark: SparkSession, output_dir: str) -> None:
             return write_training_set(job, trips)
         return job.stage(f"{branch}_ml", lambda: log_long_tails(trips))
 
-    map_concurrently(spark, prepare, sources)
-
-
-def count_outputs(job: Job) -> DataFrame:
-    """Read back every finished output of the taxi work, and count its rows by `branch` and `stage`."""
-    fleets = [fleet.name for fleet in FLEETS]
-    outputs = {(fleet, stage): (job.stages, f"{fleet}_{stage}") for fleet in fleets for stage in STAGES[:-1]}
-    for branch in (*fleets, FOR_HIRE_BRANCH):
-        outputs[branch, "load"] = (job.warehouse, branch)
-        outputs[ML_BRANCH, branch] = (job.stages, f"{branch}_ml")
-    return union_all(
-        store.read(table).agg(F.lit(branch), F.lit(stage), F.count("*")).toDF("branch", "stage", "row_count")
-        for (branch, stage), (store, table) in outputs.items()
-        if store.last_label(table)
-    )
+    return dict(zip(sources, map_concurrently(spark, prepare, sources)))
 
 
 def taxi_run_and_restart(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build all the taxi outputs, pausing the metered branches once to show that they resume, and count them."""
+    """Build and count all the taxi outputs, stopping the metered branches halfway and resuming them."""
     output_dir = output_dir or scratch_path(spark, "taxi")
     run_taxi(spark, input_dir, output_dir, until="features")
-    run_taxi(spark, input_dir, output_dir)
-    run_taxi(spark, input_dir, output_dir, FOR_HIRE_BRANCH)
-    return run_taxi(spark, input_dir, output_dir, ML_BRANCH)
+    return union_all(run_taxi(spark, input_dir, output_dir, switch) for switch in (None, FOR_HIRE_BRANCH, ML_BRANCH))

@@ -14,10 +14,12 @@ from headway.operators.reshape import stack_columns
 from headway.operators.spatial import geohash_cells
 from headway.sources.tables import read_table
 
+UNKNOWN_TYPE = "Unknown"
+
 
 def bus_lane_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Take stock of the lanes by borough, type and year built: how many, how long, and the longest."""
-    lanes = read_table(spark, input_dir, "bus_lanes").fillna({"lane_type1": "Unknown"})
+    lanes = read_table(spark, input_dir, "bus_lanes").fillna({"lane_type1": UNKNOWN_TYPE})
     labelled = stack_columns(lanes, ["boro", "lane_type1", "year1"], "string", keep=["segment_id", "shape_leng"])
     figures = {
         "lanes": Metric("count"),
@@ -31,6 +33,13 @@ def bus_lane_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return stock.toDF("dimension", "label", *figures)
 
 
+def bus_top_lane_types(spark: SparkSession, input_dir: str, count: int = 5) -> DataFrame:
+    """List the most common types of lane."""
+    lanes = read_table(spark, input_dir, "bus_lanes").fillna({"lane_type1": UNKNOWN_TYPE})
+    types = lanes.groupBy("lane_type1").agg(F.count("*").alias("lanes"))
+    return sort_page(types, [F.desc("lanes"), "lane_type1"], count)
+
+
 def bus_longest_lanes(spark: SparkSession, input_dir: str, count: int = 5) -> DataFrame:
     """List the longest lane segments."""
     lanes = read_table(spark, input_dir, "bus_lanes").select("segment_id", "street", "boro", "shape_leng")

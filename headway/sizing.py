@@ -1,8 +1,9 @@
-"""Size checks that decide between a direct plan and one that spreads the work. None runs a job."""
+"""Size checks that decide between a direct plan and one that spreads the work."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BROADCAST_BYTES = "spark.headway.broadcastBytes"
 TASK_BYTES = "spark.headway.taskBytes"
@@ -39,14 +40,17 @@ def fits_one_task(df: DataFrame) -> bool:
 
 
 def spread(df: DataFrame, bytes_per_task: int = 1 << 19) -> DataFrame:
-    """Share a small input out among the cores, ahead of work that costs far more than reading it.
+    """Share a modest input out among the cores, ahead of work that costs far more than reading it.
 
-    A Parquet row group cannot be split, so such an input may be scanned by a single task. A larger one has
-    enough splits of its own and is returned as it is.
+    A Parquet row group cannot be split, so a table of few row groups is scanned by few tasks. Only such a table
+    is shuffled; one with enough splits of its own is returned as it is.
     """
-    size = _input_bytes(df)
-    tasks = min(size // bytes_per_task, df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else df
+    size, cores = _input_bytes(df), df.sparkSession.sparkContext.defaultParallelism
+    wanted = min(size // bytes_per_task, cores)
+    if wanted < 2 or size // _ROW_GROUP_BYTES >= wanted / 2:
+        return df
+    busy = df.select(F.spark_partition_id()).distinct().count()
+    return df.repartition(wanted) if busy <= wanted / 2 else df
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 
 from headway.ml import evaluation, fare_jobs, run_duration
 from headway.ml.boosting import EarlyStopping, Losses, best_round, boost
-from headway.ml.fare_data import ID_FEATURES, LABEL
-from headway.ml.fare_model import FareModel
+from headway.ml.fare_data import (
+    BINARY_FEATURES,
+    ID_FEATURES,
+    LABEL,
+    ONE_HOT_FEATURES,
+    SCALED_FEATURES,
+    FarePreprocessor,
+)
+from headway.ml.fare_model import FareModel, learn_embeddings
 from headway.sources.store import TableStore
 from tests.support import rows_of
 
@@ -69,16 +76,34 @@ def test_later_trips_are_scored_well_by_a_model_of_earlier_ones(spark, small_dir
     assert scored.error.abs().mean() <= 0.25 * (scored.actual - predictions.actual[~is_later].mean()).abs().mean()
 
 
-def test_every_training_id_gets_an_embedding(spark, small_dir, small_output, predictions):
+def test_every_id_gets_an_embedding(spark, small_dir, small_output, predictions):
     learned = fare_jobs.fare_zone_embeddings(spark, small_dir, small_output).toPandas().set_index(["feature", "id"])
     assert set(learned.index.get_level_values("feature")) == set(ID_FEATURES)
-    training_zones = predictions.pulocationid[predictions.split == "train"].dropna()
-    assert set(learned.loc["pulocationid"].index) == set(training_zones)
-    assert np.isfinite(np.stack(learned.embedding)).all() and np.stack(learned.embedding).shape[1] == 8
+    assert set(learned.loc["pulocationid"].index) == set(predictions.pulocationid.dropna())
+    vectors = np.stack(learned.embedding)
+    assert np.isfinite(vectors).all() and vectors.shape[1] == 8
+    assert (vectors.any(axis=1) == (learned.training_trips > 0)).all()
     # Only card payments record a tip, so they come out dearer than cash.
     assert learned.offset["payment_type", 1] > learned.offset["payment_type", 2]
 
 
+def test_zones_that_price_distance_alike_get_embeddings_alike(table):
+    miles = np.random.default_rng(4).uniform(1, 9, 600)
+    zones = [(1, 2, 3, 4, None)[trip % 5] for trip in range(600)]
+    fares = [np.expm1(2 + length * (0.25 if zone in (1, 2) else 0.05)) for zone, length in zip(zones, miles)]
+    schema = f"draw bigint, pulocationid bigint, trip_distance double, {LABEL} double"
+    trips = table(zip(range(600), zones, miles, fares), schema)
+    unknown = {*SCALED_FEATURES, *ID_FEATURES, *ONE_HOT_FEATURES} - set(trips.columns)
+    blanks = dict.fromkeys(unknown, F.lit(None).cast("int")) | dict.fromkeys(BINARY_FEATURES, F.lit(False))
+    split = trips.withColumns({**blanks, "split": F.expr("if(draw < 450, 'train', 'test')")})
+
+    learned = learn_embeddings(split, FarePreprocessor.fit(split.where("split = 'train'"), logged=[]))
+    assert learned.held_out_r2 > 0.9
+    vectors = np.array([vector for _, vector in rows_of(learned.table, "id", "embedding")])
+    distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
+    assert distances.argsort(axis=1)[:, 1].tolist() == [1, 0, 3, 2]
+
+
 @pytest.mark.parametrize(
     ("errors", "over"),
     [([5, 4, 4, 4], False), ([5, 4, 4, 4, 4], True), ([5, 6, 6, 4, 5, 5], False), ([8, 7, 6, 5, 4, 3, 2], True)],
@@ -111,8 +136,19 @@ def test_the_forest_halves_the_typical_error_on_test_runs(spark, medium_dir, tmp
     scored = run_duration.subway_duration_nonlinear(spark, medium_dir, str(tmp_path)).toPandas()
     train, test = (scored[scored.split == name] for name in ("train", "test"))
     assert test.error.abs().median() <= 0.5 * (test.actual - train.actual.mean()).abs().median()
-    reported = TableStore(spark, f"{tmp_path}/stages").read("run_duration_forest_metrics").where("split = 'test'")
-    assert reported.first().rmse == pytest.approx((test.error**2).mean() ** 0.5)
+    metrics = run_duration.subway_duration_metrics(spark, medium_dir, str(tmp_path)).where("split = 'test'")
+    reported = {row.model: row for row in metrics.collect()}
+    assert reported["forest"].rmse == pytest.approx((test.error**2).mean() ** 0.5)
+    assert reported["forest"].mae < reported["linear"].mae
+
+
+def test_least_squares_copes_with_constant_and_collinear_features(table):
+    x = np.arange(12.0)
+    actual = 3 + 0.5 * x + np.sin(x)
+    runs = table(zip(x, 2 * x, actual), "num_updates double, vehicle_code double, actual double")
+    runs = runs.withColumns({name: F.lit(2.9) for name in run_duration.FEATURES if name not in runs.columns})
+    predicted = rows_of(run_duration.fit_linear(runs).transform(runs), "predicted")
+    assert np.allclose(np.ravel(predicted), np.polyval(np.polyfit(x, actual, 1), x), rtol=0, atol=1e-6)
 
 
 def test_error_bands_include_their_upper_edge_and_list_empty_ones(table):
