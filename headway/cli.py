@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from headway import dashboard, ml, plans, reports
@@ -134,7 +135,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("headway").setLevel(logging.INFO)
     try:
         result = args.action(SparkSession.getActiveSession() or build_session(), args)
-    except (MissingColumnError, MissingTableError, RequestError) as error:
+    except (AnalysisException, MissingColumnError, MissingTableError, RequestError) as error:
         raise SystemExit(f"headway: {error}") from error
     if args.export:
         write_csv(result, args.export, escape_formulas=True)

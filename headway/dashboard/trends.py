@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,13 @@ from headway.dashboard.filters import Filter, Span
 from headway.dashboard.request import ChartRequest, Step, run_chart
 from headway.functions.columns import present
 from headway.functions.numbers import MONEY
-from headway.functions.times import bucket_time, normalize_time, seconds_between
+from headway.functions.times import bucket_time, month_start, normalize_time, seconds_between
 from headway.operators import series
-from headway.operators.aggregates import Metric, axis_values, complete_cells, limit_series
+from headway.operators.aggregates import Metric, aggregate, axis_values, complete_cells, limit_series
 from headway.operators.forecast import forecast_series
 from headway.operators.reshape import stack_columns
 from headway.plans.job import Job
+from headway.plans.taxi_rules import YELLOW
 from headway.scratch import materialize
 from headway.sources.delimited import write_csv
 from headway.sources.tables import read_table
@@ -26,10 +27,9 @@ ZONE, DAY, MONTH = ["pulocationid"], "pickup_date", "month_start"
 TRIPS = {"trips": Metric("count")}
 REVENUE = {"revenue": Metric("money_sum", "total_amount")}
 
-CHART_GRAINS = (
-    *("30s", "5m", "15m", "1h", "6h", "day"),
-    *("week", "week_from_sunday", "week_to_saturday", "month", "quarter", "year"),
-)
+CLOCK_GRAINS = ("30s", "5m", "15m", "1h", "6h")
+CALENDAR_GRAINS = ("day", "week", "week_from_sunday", "week_to_saturday", "month", "quarter", "year")
+CHART_GRAINS = CLOCK_GRAINS + CALENDAR_GRAINS
 
 DAILY_BOROUGH_DEMAND = ChartRequest(
     metrics=TRIPS,
@@ -48,14 +48,25 @@ DAILY_BOROUGH_DEMAND = ChartRequest(
 )
 
 
-def _zone_days(trips: DataFrame, time_column: str, metrics: dict[str, Metric], **request: object) -> DataFrame:
-    known_zone = [Filter("pulocationid", "is not null")]
-    shape = dict(series=ZONE, filters=known_zone, time_column=time_column, grain="day", period_column=DAY)
-    return run_chart(trips, ChartRequest(metrics, **{**shape, **request}))
+def _zone_days(trips: DataFrame, time_column: str, metrics: Mapping[str, Metric]) -> DataFrame:
+    """Reduce trips to one row of metrics per pickup zone and date."""
+    dated = trips.where(present(*ZONE, time_column)).withColumn(DAY, F.to_date(time_column))
+    return aggregate(dated, [*ZONE, DAY], metrics)
+
+
+def _monthly_revenue(trips: DataFrame, by: str) -> DataFrame:
+    """Add up the yellow trips' totals per pickup month and value of a column."""
+    dated = trips.where(present(by, YELLOW.pickup)).withColumn(MONTH, month_start(YELLOW.pickup))
+    return aggregate(dated, [by, MONTH], REVENUE)
+
+
+def _yellow_days(spark: SparkSession, input_dir: str, metrics: Mapping[str, Metric]) -> DataFrame:
+    return _zone_days(read_table(spark, input_dir, "yellow_trips"), YELLOW.pickup, metrics)
 
 
-def _yellow_days(spark: SparkSession, input_dir: str, metrics: dict[str, Metric]) -> DataFrame:
-    return _zone_days(read_table(spark, input_dir, "yellow_trips"), "tpep_pickup_datetime", metrics)
+def _daily_demand(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the for-hire trips per zone and date, into a table that is cheap to read again."""
+    return materialize(_zone_days(read_table(spark, input_dir, "fhv_trips"), "pickup_datetime", TRIPS), "zone-days")
 
 
 def dashboard_chart_request(
@@ -71,15 +82,16 @@ def dashboard_chart_request(
     return chart
 
 
-def period_over_period(spark: SparkSession, input_dir: str) -> DataFrame:
+def period_over_period(spark: SparkSession, input_dir: str, weeks_back: Sequence[int] = (1, 4)) -> DataFrame:
     """Compare each zone's daily for-hire demand with that of one and of four weeks earlier."""
-    offsets, comparisons = {"1w": Span(1, "week"), "4w": Span(4, "week")}, ("difference", "change", "ratio")
-    days = _zone_days(read_table(spark, input_dir, "fhv_trips"), "pickup_datetime", TRIPS, offsets=offsets)
-    for offset in offsets:
-        for how in comparisons:
-            days = series.compare(days, "trips", f"trips_{offset}", how, f"{how}_{offset}")
-    compared = (f"{figure}_{offset}" for offset in offsets for figure in ("trips", *comparisons))
-    return days.select(*ZONE, DAY, "trips", *compared)
+    days = _daily_demand(spark, input_dir)
+    compared = days
+    for weeks in weeks_back:
+        earlier = f"trips_{weeks}w"
+        compared = series.with_earlier_period(compared, ZONE, DAY, {"trips": earlier}, weeks, "week", history=days)
+        for how in ("difference", "change", "ratio"):
+            compared = series.compare(compared, "trips", earlier, how, f"{how}_{weeks}w")
+    return compared
 
 
 def time_grain_counts(
@@ -143,9 +155,10 @@ def resample_zone_miles(spark: SparkSession, input_dir: str) -> DataFrame:
 def top_zone_contribution(spark: SparkSession, input_dir: str, zones: int = 10) -> DataFrame:
     """Show the monthly taxi revenue of the largest zones as a share of each month and of each zone."""
     paid = read_table(spark, input_dir, "yellow_trips").where(F.col("total_amount") > 0)
-    months = materialize(_zone_days(paid, "tpep_pickup_datetime", REVENUE, grain="month", period_column=MONTH))
-    largest = limit_series(months, ZONE, Metric("sum", "revenue"), zones)
-    grid = complete_cells(largest, ZONE, MONTH, (month for (month,) in axis_values(largest, [MONTH])), {"revenue": 0})
+    cells = materialize(_monthly_revenue(paid, "pulocationid"), "zone-months")
+    largest = limit_series(cells, ZONE, Metric("sum", "revenue"), zones)
+    months = [month for (month,) in axis_values(largest, [MONTH])]
+    grid = complete_cells(largest, ZONE, MONTH, months, {"revenue": 0})
     of_month = series.contribution(grid, {"revenue": "month_share"}, within=[MONTH])
     return series.contribution(of_month, {"revenue": "zone_share"}, within=ZONE)
 
@@ -153,10 +166,7 @@ def top_zone_contribution(spark: SparkSession, input_dir: str, zones: int = 10)
 def revenue_waterfall(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how much each payment type moved the monthly taxi revenue. A missing type counts as -1."""
     trips = read_table(spark, input_dir, "yellow_trips").fillna({"payment_type": -1})
-    request = ChartRequest(
-        REVENUE, series=["payment_type"], time_column="tpep_pickup_datetime", grain="month", period_column=MONTH
-    )
-    steps = series.waterfall(run_chart(trips, request), MONTH, "payment_type", "revenue")
+    steps = series.waterfall(_monthly_revenue(trips, "payment_type"), MONTH, "payment_type", "revenue")
     steps = steps.withColumnRenamed("period_total", "month_total")
     return steps.withColumns({name: F.col(name).cast(MONEY) for name in ("step", "balance", "month_total")})
 
@@ -176,7 +186,7 @@ def zone_demand_forecast(
     spark: SparkSession, input_dir: str, days_ahead: int = 10, interval: float = 0.8
 ) -> DataFrame:
     """Forecast each zone's daily for-hire trips. All zones share one calendar, with 0 on their empty days."""
-    days = materialize(_zone_days(read_table(spark, input_dir, "fhv_trips"), "pickup_datetime", TRIPS), "zone-days")
-    calendar = days.agg(F.sequence(F.min(DAY), F.max(DAY))).first()[0] or []
+    days = _daily_demand(spark, input_dir)
+    calendar = days.agg(F.sequence(F.min(DAY), F.max(DAY))).scalar()
     history = complete_cells(days, ZONE, DAY, calendar, {"trips": 0}).withColumnRenamed("trips", "actual")
     return forecast_series(history, ZONE, DAY, "actual", "day", days_ahead, interval)

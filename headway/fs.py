@@ -12,13 +12,15 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def list_names(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
-    """List the entries of `folder` that end in `suffix`; a missing folder has none."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Name the entries of a folder; a missing folder has none."""
     system, path = _resolve(spark, folder)
     if not system.exists(path):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(path))
-    return [name for name in names if name.endswith(suffix)]
+    # Joined inside the JVM, so that a long listing does not cost several calls per entry.
+    entries = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(entries).mkString("\n")
+    return [entry.rpartition("/")[2] for entry in listing.splitlines()]
 
 
 def read_text(spark: SparkSession, file: str) -> str:

@@ -35,8 +35,14 @@ _KINDS = ("pu_zone", "do_zone", "trip_category", "trip_distance_class")
 
 # Fare per mile, total fare and the fare-to-pay ratio are computed from the label, so they are no features.
 NUMERIC_FEATURES = (
-    *("trip_miles", "trip_time", *_AMOUNTS, "average_speed"),
-    *("pickup_unix", "pickup_day", "is_weekend", "time_to_pickup"),
+    "trip_miles",
+    "trip_time",
+    *_AMOUNTS,
+    "average_speed",
+    "pickup_unix",
+    "pickup_day",
+    "is_weekend",
+    "time_to_pickup",
 )
 CATEGORICAL_FEATURES = ("company", *_FLAGS, *_KINDS, "pickup_bucket", "zone_pair")
 

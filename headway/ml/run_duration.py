@@ -25,8 +25,16 @@ log = logging.getLogger(__name__)
 
 LABEL = "trip_duration_hours"
 FEATURES = (
-    *("route_code", "direction_id", "vehicle_code", "start_hour", "start_weekday", "is_weekend"),
-    *("num_updates", "num_schedule_changes", "num_schedule_rewrites", "fare_per_trip"),
+    "route_code",
+    "direction_id",
+    "vehicle_code",
+    "start_hour",
+    "start_weekday",
+    "is_weekend",
+    "num_updates",
+    "num_schedule_changes",
+    "num_schedule_rewrites",
+    "fare_per_trip",
 )
 # The iteration limits matter only if features are collinear, when MLlib falls back from solving directly.
 LINEAR_SETTINGS = {"solver": "normal", "maxIter": 1000, "tol": 1e-14}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -10,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from headway.functions.columns import ColumnOrName, as_column, holds, present
 from headway.functions.numbers import money_sum, share
@@ -105,25 +107,33 @@ class Metric:
 
 def aggregate(df: DataFrame, keys: Sequence[str], metrics: Mapping[str, Metric]) -> DataFrame:
     """Compute named metrics per group. A null key is a group like any other."""
-    mergeable, by_column = [F.count("*").alias("_rows")], {}
     for name, metric in metrics.items():
         if metric.reducer == "list_distinct":
             # A list is held by one task, so it is allowed no more values than an axis.
             axis_values(df.select(as_column(metric.column).alias(name)), [name])
-        if metric.is_quantile:
-            by_column.setdefault(str(metric.column), (metric.column, {}))[1][name] = metric.level
-        else:
-            mergeable.append(metric.expression().alias(name))
-    result = df.groupBy(*keys).agg(*mergeable)
-    for column, levels in by_column.values():
+
+    mergeable = (metric.expression().alias(name) for name, metric in metrics.items() if not metric.is_quantile)
+    result = df.groupBy(*keys).agg(F.count("*").alias("_rows"), *mergeable)
+    for column, levels in _quantiles_by_column(metrics):
         exact = quantiles(df, column, levels, keys)
         if keys:
             result = join_on(result, exact, keys, match_nulls=True)
         else:
-            result = result.select("*", F.inline(F.array(exact.select(F.struct("*")).scalar())))
+            only_row = exact.select(F.struct("*")).scalar()
+            result = result.withColumns({name: only_row[name] for name in levels})
     return result.select(*keys, *metrics)
 
 
+def _quantiles_by_column(metrics: Mapping[str, Metric]) -> list[tuple[ColumnOrName, dict[str, float]]]:
+    """Gather the quantile metrics of each column, since one search finds them all."""
+    columns, levels = {}, defaultdict(dict)
+    for name, metric in metrics.items():
+        if metric.is_quantile:
+            columns[str(metric.column)] = metric.column
+            levels[str(metric.column)][name] = metric.level
+    return [(column, levels[text]) for text, column in columns.items()]
+
+
 def share_of_total(df: DataFrame, column: str, within: Sequence[str], name: str) -> DataFrame:
     """Add each value's share of its group's sum, with nulls as 0 and no share of a sum of 0."""
     totals = df.groupBy(*within).agg(F.sum(column).alias("_total"))
@@ -175,15 +185,15 @@ def axis_values(df: DataFrame, columns: Sequence[str]) -> list[tuple]:
 
 
 def complete_cells(
-    cells: DataFrame, keys: Sequence[str], column: str, values: Iterable[Any], fill: Mapping[str, Any]
+    cells: DataFrame, keys: Sequence[str], column: str, values: Iterable[Any] | Column, fill: Mapping[str, Any]
 ) -> DataFrame:
-    """Give every group a cell for each of `values`, with `fill` in the cells that were absent.
+    """Give every group a cell for each of `values`, listed or as an array, with `fill` in those that were absent.
 
     With keys, `cells` is read twice and should be a written table.
     """
     groups = cells.select(*keys).distinct() if keys else cells.sparkSession.range(0, 1, numPartitions=1)
-    axis = F.lit(list(values)).cast(f"array<{cells.schema[column].dataType.simpleString()}>")
-    grid = groups.select(*keys, F.explode(axis).alias(column))
+    axis = values if isinstance(values, Column) else F.lit(list(values))
+    grid = groups.select(*keys, F.explode(axis.cast(ArrayType(cells.schema[column].dataType))).alias(column))
     return join_on(grid, cells, [*keys, column], match_nulls=True).fillna(dict(fill))
 
 

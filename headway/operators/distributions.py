@@ -77,7 +77,7 @@ def density_curve(df: DataFrame, column: ColumnOrName, points: int = 200) -> Dat
     height = F.col("count") * F.exp(-distance * distance / 2) / (total * bandwidth * math.sqrt(2 * math.pi))
     touching = values.groupBy("value").count().withColumn("point_no", F.explode(reached))
     curve = touching.groupBy("point_no").agg(F.sum(height).alias("density"))
-    curve = complete_cells(curve, (), "point_no", range(1, points + 1), {"density": 0.0})
+    curve = complete_cells(curve, (), "point_no", F.sequence(F.lit(1), F.lit(points)), {"density": 0.0})
     return curve.select("point_no", position.alias("position"), "density")
 
 

@@ -44,27 +44,27 @@ def impute_mode(
     return df.withColumn(column, F.coalesce(F.when(valid, F.col(column)), mode, F.lit(default))).drop("_mode")
 
 
-def _medians(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    long = quantiles(stack_columns(df, columns, keep=by), "value", {"median": 0.5}, [*by, "column_name"])
-    wide = (F.max(F.when(F.col("column_name") == name, F.col("median"))).alias(name) for name in columns)
-    return long.groupBy(*by).agg(F.struct(*wide).alias("_medians"))
-
-
-def _means(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    return df.groupBy(*by).agg(F.struct(*(bounded_mean(name).alias(name) for name in columns)).alias("_means"))
-
-
 def impute_from_groups(
     df: DataFrame, by: Sequence[str], medians: Sequence[str] = (), means: Sequence[str] = ()
 ) -> DataFrame:
     """Fill nulls with the group's median or mean, and failing that with the one over all grouped rows."""
     grouped = df.where(present(*by))
     lookups, fills = [], {}
-    for statistic, columns in ((_medians, medians), (_means, means)):
-        if not columns:
-            continue
-        per_group, overall = statistic(grouped, columns, by), statistic(grouped, columns, ()).scalar()
-        lookups.append(per_group)
-        own = F.col(per_group.columns[-1])
-        fills |= {name: F.coalesce(F.col(name), own[name], overall[name]) for name in columns}
+    for name, statistics, columns in (("_medians", _medians, medians), ("_means", _means, means)):
+        if columns:
+            lookups.append(statistics(grouped, columns, by).toDF(*by, name))
+            overall = statistics(grouped, columns, by=()).scalar()
+            fills |= {column: F.coalesce(column, F.col(name)[column], overall[column]) for column in columns}
     return lookup_join(df, lookups, by).withColumns(fills).select(*df.columns)
+
+
+def _medians(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Return each group's keys and a struct of its columns' medians."""
+    long = quantiles(stack_columns(df, columns, keep=by), "value", {"median": 0.5}, [*by, "column_name"])
+    wide = (F.max(F.when(F.col("column_name") == name, F.col("median"))).alias(name) for name in columns)
+    return long.groupBy(*by).agg(F.struct(*wide))
+
+
+def _means(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Return each group's keys and a struct of its columns' means."""
+    return df.groupBy(*by).agg(F.struct(*(bounded_mean(name).alias(name) for name in columns)))

@@ -20,10 +20,11 @@ from headway.scratch import materialize
 
 
 def _is_missing(df: DataFrame) -> dict[str, Column]:
-    return {
-        name: F.isnull(quoted(name)) | F.isnan(quoted(name)) if kind in ("float", "double") else F.isnull(quoted(name))
-        for name, kind in df.dtypes
-    }
+    tests = {name: F.isnull(quoted(name)) for name in df.columns}
+    for name, kind in df.dtypes:
+        if kind in ("float", "double"):
+            tests[name] |= F.isnan(quoted(name))
+    return tests
 
 
 def describe_numbers(df: DataFrame) -> DataFrame:
@@ -107,6 +108,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     pearson = F.try_divide(F.covar_pop("a", "b"), F.sqrt(F.var_pop("a") * F.var_pop("b")))
     within_range = F.least(F.greatest(pearson, F.lit(-1.0)), F.lit(1.0))
     cells = paired.groupBy("pair").agg(F.count("*").alias("pairs"), F.when(varies, within_range).alias("correlation"))
+
+    # Each pair was measured once; it is listed in both orders.
     first, second = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs))
     mirrored = F.array_distinct(F.array(F.array(first, second), F.array(second, first)))
     matrix = complete_cells(cells, (), "pair", range(len(pairs)), {"pairs": 0}).withColumn("names", F.explode(mirrored))
@@ -128,12 +131,9 @@ def missingness_correlation(df: DataFrame) -> DataFrame:
         .where("a < b")
     )
 
-    def rows_lacking(*places: str) -> Column:
-        return F.sum(F.when(all_of(F.col("gaps")[F.col(at)] for at in places), F.col("copies")).otherwise(0))
-
-    rows, a, b, both = (rows_lacking(*places).cast("double") for places in ("", "a", "b", "ab"))
-    phi = F.try_divide(rows * both - a * b, F.sqrt(a * (rows - a) * b * (rows - b)))
-    correlations = pairs.groupBy("column_a", "column_b").agg(
-        rows_lacking("a", "b").alias("both_missing"), phi.alias("correlation")
-    )
-    return correlations.where(present("correlation"))
+    lacks_a, lacks_b = (F.col("gaps")[F.col(place)].cast("int") for place in ("a", "b"))
+    both_missing = F.sum(F.col("copies") * lacks_a * lacks_b)
+    rows, a, b = (F.sum(F.col("copies") * weight).cast("double") for weight in (1, lacks_a, lacks_b))
+    phi = F.try_divide(rows * both_missing - a * b, F.sqrt(a * (rows - a) * b * (rows - b)))
+    measured = pairs.groupBy("column_a", "column_b").agg(both_missing.alias("both_missing"), phi.alias("correlation"))
+    return measured.where(present("correlation"))

@@ -70,7 +70,7 @@ def centroids(
     def net(moment: str, area: str) -> Column:
         return F.sum(F.when(F.col("_ring_no") == 0, 1).otherwise(-1) * F.signum(area) * F.col(moment))
 
-    # Judged as drawn, because a projection bends a flat ring into a sliver.
+    # Measured as drawn, because a projection bends a flat ring into a sliver.
     has_area = net("_drawn_area", "_drawn_area") > _NO_AREA * F.sum(F.abs("_drawn_area"))
     centre = {axis: F.try_divide(net(f"_{axis}", "_area"), net("_area", "_area")) for axis in "xy"}
     return rings.groupBy(*keys).agg(*(F.when(has_area, value).alias(axis) for axis, value in centre.items()))

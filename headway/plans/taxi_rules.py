@@ -217,6 +217,6 @@ def dropped_trips(raw: DataFrame, fleet: Fleet) -> DataFrame:
     screened = _with_pace(screen_distances(screen_fares(current, fleet, current)), fleet)
     extreme = F.when(~holds(_is_ordinary(screened.where("reason IS NULL"))), "extreme")
     as_it_came = (F.col(f"_raw_{name}").alias(name) for name in raw.columns)
-    judged = screened.select(*as_it_came, F.coalesce("reason", extreme).alias("reason"))
-    parts = (repeats, stale, where_derived(judged, present("reason")))
+    classified = screened.select(*as_it_came, F.coalesce("reason", extreme).alias("reason"))
+    parts = (repeats, stale, where_derived(classified, present("reason")))
     return union_all(part.select(*raw.columns, "reason") for part in parts)

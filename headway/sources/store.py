@@ -25,6 +25,7 @@ from headway import fs
 
 LOAD_MODES = ("replace", "append", "fail")
 
+_LOAD_NAME = re.compile(r"(?P<number>\d+)\.(?P<mode>replace|append)\.(?P<label>[\w-]+)\.[0-9a-f]+")
 _DONE = ".done"
 _SCHEMA_FILE = "_schema.json"
 
@@ -116,9 +117,10 @@ class TableStore:
         return [load.folder for load in loads[start:]]
 
     def superseded(self, name: str) -> list[str]:
-        """Return the folders of finished loads that are no longer part of the table."""
-        current = self.folders(name)
-        return [load.folder for load in self._loads(name) if load.folder not in current]
+        """Return the folders of replaced loads, and of attempts that a later load has overtaken."""
+        current, latest = self.folders(name), self._loads(name)[-1].number
+        attempts = (self._parse(name, entry) for entry in self._entries(name) if not entry.endswith(_DONE))
+        return [load.folder for load in sorted(attempts) if load.number <= latest and load.folder not in current]
 
     def tables(self) -> list[str]:
         """Return the names that have a finished load."""
@@ -133,12 +135,15 @@ class TableStore:
         loads = self._loads(table)
         return loads[-1].label if loads else None
 
+    def _entries(self, name: str) -> list[str]:
+        return [entry for entry in fs.list_names(self.spark, f"{self.root}/{name}") if _LOAD_NAME.match(entry)]
+
+    def _parse(self, name: str, entry: str) -> _Load:
+        parts = _LOAD_NAME.match(entry)
+        return _Load(int(parts["number"]), parts["mode"], parts["label"], f"{self.root}/{name}/{parts[0]}")
+
     def _loads(self, name: str) -> list[_Load]:
-        loads = []
-        for marker in fs.list_names(self.spark, f"{self.root}/{name}", _DONE):
-            number, mode, label, *_ = marker.split(".")
-            loads.append(_Load(int(number), mode, label, f"{self.root}/{name}/{marker.removesuffix(_DONE)}"))
-        return sorted(loads)
+        return sorted(self._parse(name, entry) for entry in self._entries(name) if entry.endswith(_DONE))
 
     def _match_columns(self, table: str, df: DataFrame) -> DataFrame:
         stored = self.read(table).dtypes

@@ -1,4 +1,4 @@
-"""Models, judged on held-out rows."""
+"""Models, measured on held-out rows."""
 
 from __future__ import annotations
 

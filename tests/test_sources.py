@@ -104,6 +104,10 @@ def test_a_failed_load_leaves_the_table_as_it_was(spark, store):
         store.load("../elsewhere", spark.range(1))
     assert_same_rows(store.read("t"), spark.range(3))
 
+    assert store.superseded("t") == []
+    store.load("t", spark.range(1), "append")
+    assert len(store.superseded("t")) == 2
+
 
 def test_partitioned_loads_keep_their_column_order_even_when_empty(table, store):
     rows = table([("a", 1), (None, 2)], "part string, x int")
