@@ -83,7 +83,7 @@ def join_points_in_shapes(
     y: str,
     shape: str,
     cell_width: float = 1.0,
-    band_height: float = 1 / 256,
+    band_height: float = 1 / 1024,
 ) -> DataFrame:
     """Left-join points to the shapes that strictly contain them, adding the other columns of `shapes`.
 
@@ -95,7 +95,8 @@ def join_points_in_shapes(
     """
     px, py = F.col(x), F.col(y)
     located = points.withColumns({"_column": F.floor(px / cell_width), "_band": F.floor(py / band_height)})
-    index = _edge_index(located.select(*_CELL).dropna().distinct(), shapes, shape, cell_width, band_height)
+    occupied = materialize(located.select(*_CELL).dropna().distinct(), "cells")
+    index = _edge_index(occupied, shapes, shape, cell_width, band_height)
 
     def on_edge(edge: Column) -> Column:
         within_x = px.between(F.least(edge["x1"], edge["x2"]), F.greatest(edge["x1"], edge["x2"]))
@@ -119,20 +120,17 @@ def _edge_index(
 ) -> DataFrame:
     """For each cell, list the polygons with a ring whose box it touches, and that ring's edges in its band."""
     labels = F.struct(*(name for name in shapes.columns if name != shape)).alias("_labels")
-    rings = _rings(shapes, shape, [labels]).withColumns(
-        {
-            "_west": F.floor(F.array_min("_ring.x") / cell_width),
-            "_east": F.floor(F.array_max("_ring.x") / cell_width),
-        }
-    )
-    edges = rings.select("*", F.inline(_edges("_ring"))).drop("_ring")
+    west, east = (F.floor(extreme("_ring.x") / cell_width) for extreme in (F.array_min, F.array_max))
+    rings = _rings(shapes, shape, [labels]).withColumn("_column", F.explode(F.sequence(west, east)))
+    nearby = lookup_join(rings, cells.select("_column"), ["_column"], "left_semi")
+
     # Pointing every edge upwards makes the arithmetic independent of the ring's direction.
     ends = [F.struct(F.col(f"y{i}").alias("y"), F.col(f"x{i}").alias("x")) for i in (1, 2)]
     low, high = F.least(*ends), F.greatest(*ends)
+    edges = nearby.select("*", F.inline(_edges("_ring"))).drop("_ring")
     edges = edges.withColumns({"x1": low["x"], "y1": low["y"], "x2": high["x"], "y2": high["y"]})
     bands = F.sequence(F.floor(F.col("y1") / band_height), F.floor(F.col("y2") / band_height))
-    in_cells = lookup_join(edges.withColumn("_band", F.explode(bands)), cells, ["_band"], "inner")
-    in_cells = in_cells.where(F.col("_column").between(F.col("_west"), F.col("_east"))).repartition(*_CELL)
+    in_cells = lookup_join(edges.withColumn("_band", F.explode(bands)), cells, _CELL, "left_semi").repartition(*_CELL)
 
     polygon = [*_CELL, "_labels", "_polygon_no"]
     index = (

@@ -18,6 +18,7 @@ from headway.operators.joins import lookup_join
 from headway.operators.profiling import count_missing
 from headway.operators.spatial import join_points_in_shapes
 from headway.plans.job import Job
+from headway.scratch import materialize
 from headway.session import map_concurrently
 from headway.sources.delimited import read_csv
 from headway.sources.schemas import SCHEMAS
@@ -187,7 +188,12 @@ def bus_performance_etl(
     countries = job.read(input_dir, "countries")
     imputed = _write_imputed(job, facts)
     cleaned = job.stage("bus_clean", lambda: clean_reports(imputed, timepoints))
-    return job.publish("bus", job.stage("bus_with_countries", lambda: with_country(cleaned, countries)))
+
+    def add_countries() -> DataFrame:
+        positions = materialize(cleaned.select("latitude", "longitude").distinct(), "route-positions")
+        return lookup_join(cleaned, with_country(positions, countries), positions.columns)
+
+    return job.publish("bus", job.stage("bus_with_countries", add_countries))
 
 
 def bus_route_locations(spark: SparkSession, input_dir: str) -> DataFrame:

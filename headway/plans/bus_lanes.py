@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from headway.functions.columns import present, recode
 from headway.functions.text import operating_windows
+from headway.operators.joins import lookup_join
+from headway.operators.reshape import where_derived
 from headway.operators.spatial import line_vertices
 from headway.plans.job import Job
 from headway.sources.delimited import LOSSLESS, read_csv, write_csv
@@ -20,21 +22,25 @@ DEFAULTS = {"lane_width": "Single", "lane_color": "Red", "sbs_route1": "Unknown"
 REQUIRED = ("trafdir", "rw_type", "lane_hours", "lane_days", "last_updat")
 
 
+def parse_hours(lanes: DataFrame) -> DataFrame:
+    """Return each distinct `lane_hours` that has `windows`. Few texts recur on many lanes, so each is read once."""
+    texts = lanes.select("lane_hours").distinct()
+    return where_derived(texts.withColumn("windows", operating_windows("lane_hours")), F.size("windows") > 0)
+
+
 def clean_lanes(raw: DataFrame) -> DataFrame:
     """Standardise days, hours and widths, then drop the incomplete rows and the copies."""
-    ranges = F.transform(
-        operating_windows("lane_hours"), lambda window: F.concat_ws("-", window["start_time"], window["end_time"])
-    )
-    standard = raw.where(present(*REQUIRED)).withColumns(
+    standard = raw.drop("sbs_route2", "sbs_route3").withColumns(
         {
             "lane_days": F.replace(F.lower("lane_days"), F.lit("7 days/week"), F.lit("all days")),
             "lane_width": recode("lane_width", WIDTH_SYNONYMS, otherwise=F.col("lane_width")),
             "lane_type2": F.coalesce("lane_type2", "lane_type1"),
-            "hours_24": F.array_join(ranges, "/"),
         }
     )
-    complete = standard.where(present("lane_type2") & (F.col("hours_24") != ""))
-    return complete.fillna(DEFAULTS).drop("sbs_route2", "sbs_route3").distinct()
+    complete = standard.where(present(*REQUIRED, "lane_type2")).fillna(DEFAULTS)
+    ranges = F.transform("windows", lambda window: F.concat_ws("-", window["start_time"], window["end_time"]))
+    schedules = parse_hours(raw).select("lane_hours", F.array_join(ranges, "/").alias("hours_24"))
+    return lookup_join(complete, schedules, ["lane_hours"], "inner").distinct()
 
 
 def bus_lanes_etl(
@@ -49,9 +55,10 @@ def bus_lanes_etl(
 
 def bus_lane_windows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Return the lanes' operating hours as a schedule, one row per segment, text and time window."""
-    texts = read_table(spark, input_dir, "bus_lanes").select("segment_id", "lane_hours").distinct()
-    windows = texts.select("*", F.posexplode(operating_windows("lane_hours")).alias("position", "window"))
-    return windows.select(*texts.columns, (F.col("position") + 1).alias("window_no"), "window.*")
+    lanes = read_table(spark, input_dir, "bus_lanes").select("segment_id", "lane_hours")
+    scheduled = lookup_join(lanes.distinct(), parse_hours(lanes), ["lane_hours"], "inner")
+    windows = scheduled.select("*", F.posexplode("windows").alias("position", "window"))
+    return windows.select(*lanes.columns, (F.col("position") + 1).alias("window_no"), "window.*")
 
 
 def bus_lane_vertices(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from headway.plans import bus, bus_lanes, for_hire, subway, taxi_rules
 from headway.plans.taxi_rules import GREEN, YELLOW
+from headway.scratch import materialize
 from headway.sources.schemas import SCHEMAS
 from tests.support import rows_of
 
@@ -143,6 +144,18 @@ def test_bus_feeds_multiply_and_null_keys_match_nothing(raw, either_plan):
     assert rows_of(merged, *bus.FEED_LINES.values()) == [*combinations, (6, None, None, None)]
 
 
+def test_bus_feeds_can_be_matched_by_month_and_guessed_schedules_kept(raw):
+    months = [date(2024, 1, 1), date(2024, 2, 1)]
+    lines = [{"feed": "journeys", "report_month": month} for month in months]
+    lines += [{"feed": "service", "report_month": months[0], "scheduled_number_of_buses": 40.0}]
+    merged = bus.merge_feeds(raw("bus_facts", lines, **dict.fromkeys(bus.REPORT_KEYS, "x")), match_month=True)
+    imputed = materialize(bus.impute_measures(materialize(merged)))
+    stops = raw("bus_timepoints", [{"line_no": 1}], route_id="x", latitude=1.0, longitude=1.0, georeference="here")
+    for keep, kept in ((False, months[:1]), (True, months)):
+        reports = bus.clean_reports(imputed, stops, keep_imputed_schedules=keep)
+        assert rows_of(reports, "report_month", "scheduled_bus_trips") == [(month, 40) for month in kept]
+
+
 def test_a_measure_that_was_never_reported_is_named(raw):
     lines = [{"feed": "journeys"}, {"feed": "waits", "wait_assessment": 0.5}]
     merged = bus.merge_feeds(raw("bus_facts", lines, **dict.fromkeys(bus.REPORT_KEYS, "x")))
