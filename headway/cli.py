@@ -126,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and print or export its result."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, function in runnable().items():

@@ -60,6 +60,7 @@ class Filter:
             raise ValueError(f"unknown test {self.test!r}; choose from {', '.join(_TESTS)}")
 
     def condition(self) -> Column:
+        """Return the test as an expression."""
         return _TESTS[self.test](quoted(self.column), _literal(self.value))
 
 
@@ -75,9 +76,11 @@ class Span:
             raise ValueError(f"unknown unit {self.unit!r}; choose from {', '.join(_UNITS)}")
 
     def after(self, moment: datetime) -> datetime:
+        """Return the time that lies this long after `moment`."""
         return (pd.Timestamp(moment) + self.count * _UNITS[self.unit][1]).to_pydatetime()
 
     def before(self, moment: datetime) -> datetime:
+        """Return the time that lies this long before `moment`."""
         return Span(-self.count, self.unit).after(moment)
 
 
@@ -108,6 +111,7 @@ class TimeRange:
         raise ValueError(f"unknown range mode {mode!r}; choose from last, next, previous, current")
 
     def earlier(self, by: Span) -> TimeRange:
+        """Move both ends of the range back."""
         return TimeRange(by.before(self.start), by.before(self.end))
 
     def length(self) -> Span:

@@ -75,6 +75,7 @@ class Preprocessor:
 
     @classmethod
     def fit(cls, train: DataFrame) -> Preprocessor:
+        """Learn the scaling and the vocabulary from the training rows."""
         return cls(Scaler.fit(train, NUMERIC_FEATURES), SlotEncoder.fit(train, CATEGORICAL_FEATURES))
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -93,6 +94,7 @@ class Preprocessor:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Preprocessor:
+        """Read back what `save` wrote."""
         fitted = json.loads(fs.read_text(spark, f"{folder}/fitted.json"))
         vocabulary = spark.read.parquet(f"{folder}/vocabulary")
         return cls(Scaler(**fitted["scaler"]), SlotEncoder(fitted["columns"], vocabulary, fitted["slots"]))
