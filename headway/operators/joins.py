@@ -84,8 +84,8 @@ def _with_pieces(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def _salt_facts(facts: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # The partition number separates identical rows. Unlike a random salt, it is the same when a lost
-    # task runs again.
+    # Identical rows are separated only by the partition that they come from. A random or counted salt would part
+    # them further, but could differ when a lost task runs again, and so lose or repeat rows.
     hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.col("_pieces"))
     return _with_pieces(facts, hot, keys).select(*facts.columns, salt.alias(_SALT))
