@@ -25,9 +25,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join one or several lookups onto `facts` by equally named keys, cast to the types in `facts`.
 
-    A lookup is broadcast only if its size is known to be under the limit, and the facts then stay where
-    they are. When the planner cannot tell, the lookup is computed first and measured. Lookups that are too
-    large are joined by a shuffle in which each hot key is split over many tasks.
+    A lookup is broadcast only if its rows and decoded bytes are measured to be under the limits, and the facts
+    then stay where they are. One that is costly to compute is written first. Lookups that are too large are
+    joined by a shuffle in which each hot key is split over many tasks.
 
     `how` is "left", "inner", "left_semi" or "left_anti". Lookup keys may repeat.
     """
@@ -35,9 +35,8 @@ def lookup_join(
         raise ValueError(f"a lookup join cannot be {how!r}")
     if not keys:
         raise ValueError("a lookup join needs at least one key")
-    aligned = {key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys}
     lookups = [lookups] if isinstance(lookups, DataFrame) else lookups
-    measured = [_measure(lookup.withColumns(aligned)) for lookup in lookups]
+    measured = [_measure(_align_keys(lookup, facts, keys)) for lookup in lookups]
 
     hot = None if all(small for _, small in measured) else _hot_keys(facts, keys)
     joined = facts if hot is None else _salt_facts(facts, hot, keys)
@@ -61,6 +60,12 @@ def join_on(
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def _align_keys(lookup: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    found, wanted = dict(lookup.dtypes), dict(facts.dtypes)
+    casts = {key: F.col(key).try_cast(wanted[key]) for key in keys if found.get(key) != wanted[key]}
+    return lookup.withColumns(casts) if casts else lookup
+
+
 def _measure(lookup: DataFrame) -> tuple[DataFrame, bool]:
     if sizing.fits_broadcast(lookup):
         return lookup, True

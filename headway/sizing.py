@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 BROADCAST_BYTES = "spark.headway.broadcastBytes"
+BROADCAST_ROWS = "spark.headway.broadcastRows"
 TASK_BYTES = "spark.headway.taskBytes"
 TASK_ROWS = "spark.headway.taskRows"
 
-DEFAULT_LIMITS = {BROADCAST_BYTES: 16 << 20, TASK_BYTES: 32 << 20, TASK_ROWS: 500_000}
+DEFAULT_LIMITS = {BROADCAST_BYTES: 32 << 20, BROADCAST_ROWS: 1_000_000, TASK_BYTES: 32 << 20, TASK_ROWS: 500_000}
 
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -19,16 +21,40 @@ def limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(DEFAULT_LIMITS[setting])))
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Tell whether the planner bounds `df` below the broadcast limit.
+def looks_small(df: DataFrame) -> bool:
+    """Tell whether the planner puts `df` below the broadcast limit, which makes it cheap to compute.
 
-    The planner sizes an aggregate like its input and a join like the product of its sides, so it errs on
-    the large side. It does not see rows that `explode` adds: materialize such a table before asking.
+    This is no bound on its size in memory: the planner goes by compressed files, and overlooks `explode`.
     """
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(size) <= limit(df.sparkSession, BROADCAST_BYTES)
 
 
+def _decoded_bytes(value: str, kind: DataType) -> str:
+    """Return SQL for the bytes that a value takes in one of Spark's rows."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType):
+        item = _decoded_bytes("item", kind.elementType)
+        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {item}), 8L)"
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _decoded_bytes(f"map_entries({value})", ArrayType(entry))
+    if isinstance(kind, StructType):
+        fields = (_decoded_bytes(f"{value}.`{field.name.replace('`', '``')}`", field.dataType) for field in kind)
+        return " + ".join(["16L", *fields])
+    return "8L"
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Tell whether `df` is within the broadcast limits, by counting its rows and their bytes once decoded."""
+    if not looks_small(df):
+        return False
+    whole_rows = df.selectExpr("struct(*) AS row")
+    rows, size = whole_rows.selectExpr("count(*)", f"sum({_decoded_bytes('row', df.schema)})").collect()[0]
+    return rows <= limit(df.sparkSession, BROADCAST_ROWS) and (size or 0) <= limit(df.sparkSession, BROADCAST_BYTES)
+
+
 def _input_bytes(df: DataFrame) -> int:
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
