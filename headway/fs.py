@@ -33,16 +33,21 @@ def read_text(spark: SparkSession, file: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, file: str, text: str) -> None:
-    """Create a small UTF-8 file. An existing file is an error."""
+def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:
+    """Create a small file. An existing file is an error."""
     system, path = _resolve(spark, file)
     stream = system.create(path, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create a small UTF-8 file. An existing file is an error."""
+    write_bytes(spark, file, text.encode())
+
+
 def signature(spark: SparkSession, location: str) -> str:
     """Describe a file or folder by size, file count and time of change, without reading it."""
     system, path = _resolve(spark, location)

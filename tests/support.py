@@ -64,10 +64,8 @@ def archive_bytes(members: Mapping[str, str]) -> bytes:
 def run_definition(sql: str, input_dir: str) -> pa.Table:
     """Run SQL in DuckDB, with the raw tables of an input folder as views."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(table_path(input_dir, name))
-            if path.exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(input_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return database.sql(sql).to_arrow_table()
 
 
