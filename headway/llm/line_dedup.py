@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.batches import Columns, map_partitions, offsets_of
+from headway.llm.batches import Columns, map_partitions, map_slices, offsets_of
 from headway.llm.keys import content_key, hash_powers, keyed_documents, prefix_hashes
 from headway.operators.joins import lookup_join
 from headway.scratch import materialize
