@@ -124,6 +124,11 @@ def month_start(time: ColumnOrName) -> Column:
     return F.trunc(as_column(time).cast("date"), "month")
 
 
+def month_column(time_column: str) -> str:
+    """Name the partition column in which a published table keeps the `month_start` of a time column."""
+    return f"{time_column}_month"
+
+
 def grain_seconds(grain: str) -> int:
     """Return the length of a grain; a month counts as a twelfth of a mean year."""
     if grain not in GRAINS:

@@ -6,9 +6,11 @@ import hashlib
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from headway import __version__, fs
+from headway.functions.times import month_column, month_start
 from headway.scratch import scratch_path
 from headway.sources.store import TableStore, Warehouse
 from headway.sources.tables import read_table, table_path
@@ -16,6 +18,8 @@ from headway.sources.tables import read_table, table_path
 log = logging.getLogger(__name__)
 
 RETRIES = 2
+# These come from the input or the request, so another try would fail the same way.
+_LASTING_ERRORS = (ValueError, AnalysisException)
 
 
 class Job:
@@ -78,22 +82,34 @@ class Job:
         self._once(self.stages, name, lambda: self.stages.save(name, write, self.label))
         return self.stages.folders(name)[0]
 
-    def publish(self, table: str, df: DataFrame) -> DataFrame:
-        """Replace a warehouse table, unless that is already done, and read it back."""
-        self._once(self.warehouse, table, lambda: self.warehouse.load(table, df, "replace", self.label))
-        return self.warehouse.read(table)
+    def publish(self, table: str, df: DataFrame, by_month_of: str | None = None) -> DataFrame:
+        """Replace a warehouse table, unless that is already done, and read the columns of `df` back.
+
+        `by_month_of` names a time column. The table is then partitioned by its `month_column`, and in time order
+        within each file, so that a scan for a few days opens few files and skips most of their pages.
+        """
+        rows, months = df, [month_column(by_month_of)] if by_month_of else []
+        if by_month_of:
+            rows = df.withColumn(*months, month_start(by_month_of)).sortWithinPartitions(*months, by_month_of)
+        self._once(self.warehouse, table, lambda: self.warehouse.load(table, rows, "replace", self.label, months))
+        return self.warehouse.read(table).drop(*months)
 
     def _once(self, target: Warehouse, name: str, write: Callable[[], None]) -> None:
         if target.last_label(name) == self.label:
             log.info("%s is already finished", name)
+        else:
+            with_retries(name, write)
+
+
+def with_retries(name: str, write: Callable[[], None]) -> None:
+    """Run a write, and again after a failure that may pass. It should not itself run stages, or the tries multiply."""
+    for retries_left in range(RETRIES, -1, -1):
+        try:
+            write()
+        except Exception as error:
+            if not retries_left or isinstance(error, _LASTING_ERRORS):
+                raise
+            log.warning("writing %s failed; trying again", name, exc_info=True)
+        else:
+            log.info("wrote %s", name)
             return
-        for retries_left in range(RETRIES, -1, -1):
-            try:
-                write()
-            except Exception:
-                if not retries_left:
-                    raise
-                log.warning("writing %s failed; trying again", name, exc_info=True)
-            else:
-                log.info("wrote %s", name)
-                return

@@ -111,6 +111,19 @@ def cross_fill_times(stops: DataFrame) -> DataFrame:
     )
 
 
+def publish_runs(job: Job, runs: DataFrame, stops: DataFrame, fare: float) -> DataFrame:
+    """Write the cleaned and the final runs, and replace the warehouse table `trips`."""
+    cleaned = job.stage("subway_trips_clean", lambda: clean_runs(runs, fare))
+    final = job.stage("subway_trips_final", lambda: add_run_duration(cleaned, stops))
+    return job.publish("trips", final, by_month_of="service_date")
+
+
+def publish_stops(job: Job, stops: DataFrame, stations: DataFrame) -> DataFrame:
+    """Write the cleaned stop events, and replace the warehouse table `stops`."""
+    cleaned = job.stage("subway_stops_clean", lambda: clean_stops(stops, stations))
+    return job.publish("stops", cleaned, by_month_of="service_date")
+
+
 def subway_trips_etl(
     spark: SparkSession,
     input_dir: str,
@@ -120,9 +133,7 @@ def subway_trips_etl(
 ) -> DataFrame:
     """Clean the train runs, add their durations, and publish them as the warehouse table `trips`."""
     job = Job(spark, output_dir, warehouse, fare=fare)
-    runs, stops = job.read(input_dir, "subway_trips"), job.read(input_dir, "subway_stops")
-    cleaned = job.stage("subway_trips_clean", lambda: clean_runs(runs, fare))
-    return job.publish("trips", job.stage("subway_trips_final", lambda: add_run_duration(cleaned, stops)))
+    return publish_runs(job, job.read(input_dir, "subway_trips"), job.read(input_dir, "subway_stops"), fare)
 
 
 def subway_stops_etl(
@@ -130,8 +141,7 @@ def subway_stops_etl(
 ) -> DataFrame:
     """Clean every stop event and publish them as the warehouse table `stops`."""
     job = Job(spark, output_dir, warehouse)
-    stops, stations = job.read(input_dir, "subway_stops"), job.read(input_dir, "subway_stations")
-    return job.publish("stops", job.stage("subway_stops_clean", lambda: clean_stops(stops, stations)))
+    return publish_stops(job, job.read(input_dir, "subway_stops"), job.read(input_dir, "subway_stations"))
 
 
 def subway_stops_crossfill(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from headway.functions.times import wall_clock
 from headway.operators.joins import lookup_join
-from headway.plans.job import Job
+from headway.operators.reshape import union_all
+from headway.plans.job import Job, with_retries
+from headway.plans.subway import FLAT_FARE, publish_runs, publish_stops
 from headway.scratch import scratch_path
+from headway.session import map_concurrently
 from headway.sources.archives import OUTCOME_SHEET, REJECTED, sheet, unpack_archives, with_service_date
-from headway.sources.store import TableStore
-from headway.sources.tables import read_table
+from headway.sources.schemas import SCHEMAS
+from headway.sources.store import TableStore, Warehouse
+from headway.sources.tables import conform, read_table
 
 # Its three partitions are the trips table, the stop times table and the list of archives; see `sheet`.
 FEED_TABLE = "subway_feed"
@@ -88,8 +92,62 @@ def subway_incremental_ingest(
     archives = read_table(spark, input_dir, "subway_archives")
     store = TableStore(spark, output_dir or scratch_path(spark, "ingest"))
     for cutoff in landed_before:
-        ingest_new_dates(archives.where(F.col("landed_at") < wall_clock(cutoff)) if cutoff else archives, store)
+        ingest_new_dates(_landed(archives, cutoff), store)
     lines = store.read(FEED_TABLE).where(F.col("sheet") != OUTCOME_SHEET)
     return lines.groupBy("service_date", "load_run").agg(
         F.count_distinct("file_name").alias("archives"), *sheet_counts()
     )
+
+
+def publish_archives(
+    archives: DataFrame,
+    stations: DataFrame,
+    output_dir: str,
+    fare: float = FLAT_FARE,
+    warehouse: Warehouse | None = None,
+) -> dict[str, DataFrame]:
+    """Take in the archives of new dates, then clean all lines held so far and replace `trips` and `stops`.
+
+    Mean dwell, usual tracks and run durations come from all lines, so new dates may change earlier rows.
+    """
+    spark = archives.sparkSession
+    job = Job(spark, output_dir, warehouse, fare=fare)
+    with_retries(FEED_TABLE, lambda: ingest_new_dates(archives, job.stages))
+    held = job.stages.read(FEED_TABLE)
+    # Lines are only ever added, so their number tells whether the later stages are stale.
+    job.depend_on_settings(
+        lines=sheet(held, OUTCOME_SHEET).agg(F.sum("data_lines")).first()[0],
+        stations=stations.agg(F.bit_xor(F.xxhash64("stop_id", "borough"))).first()[0],
+    )
+    runs, stops = (
+        conform(sheet(held, name), SCHEMAS[table])
+        for name, table in (("trips", "subway_trips"), ("stop_times", "subway_stops"))
+    )
+    steps = {
+        "trips": lambda: publish_runs(job, runs, stops, fare),
+        "stops": lambda: publish_stops(job, stops, stations),
+    }
+    return dict(zip(steps, map_concurrently(spark, lambda table: steps[table](), steps)))
+
+
+def subway_archives_to_warehouse(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    warehouse: Warehouse | None = None,
+    fare: float = FLAT_FARE,
+    landed_before: Sequence[str | None] = ("2024-07-01", None),
+) -> DataFrame:
+    """Run the whole subway job from archives to warehouse once per cut-off, and return both final tables stacked."""
+    archives, stations = (read_table(spark, input_dir, name) for name in ("subway_archives", "subway_stations"))
+    output_dir = output_dir or scratch_path(spark, "subway")
+    for cutoff in landed_before:
+        published = publish_archives(_landed(archives, cutoff), stations, output_dir, fare, warehouse)
+    stacked = union_all(table.withColumn("table_name", F.lit(name)) for name, table in published.items())
+    run = ("trip_uid", "route_id", "start_time", "fare_per_trip", "trip_duration_hours")
+    stop = ("stop_id", "track", "borough", "arrival_time", "departure_time", "stop_duration_seconds")
+    return stacked.select("table_name", "service_date", *run, *stop, "last_observed", "marked_past")
+
+
+def _landed(archives: DataFrame, before: str | None) -> DataFrame:
+    return archives.where(F.col("landed_at") < wall_clock(before)) if before else archives

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import csv
 import io
-import itertools
 import lzma
 import sys
 import tarfile
@@ -17,6 +16,7 @@ from collections.abc import Iterable, Iterator
 from typing import IO
 
 import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +42,7 @@ SHEETS = {**DATA_SHEETS, OUTCOME_SHEET: {"status": "string", "reason": "string",
 
 _FIELD_TYPES = {name: kind for types in SHEETS.values() for name, kind in types.items()}
 _TEXT_COLUMNS = ("file_name", "service_date", "sheet", *_FIELD_TYPES)
+_TEXT_SCHEMA = pa.schema([(name, pa.string()) for name in _TEXT_COLUMNS])
 _BATCH_LINES = 20_000
 _READ_BYTES = 1 << 20
 _PACKED_BYTES_PER_TASK = 1 << 16
@@ -79,52 +80,97 @@ def sheet(unpacked: DataFrame, name: str) -> DataFrame:
     return unpacked.where(F.col("sheet") == name).drop("sheet", *foreign)
 
 
+class _StrictHeader(tarfile.TarInfo):
+    """Left to itself, `tarfile` takes a cut or corrupt header after the first for the end of the archive."""
+
+    @classmethod
+    def fromtarfile(cls, tar: tarfile.TarFile) -> tarfile.TarInfo:
+        try:
+            return super().fromtarfile(tar)
+        except (tarfile.EmptyHeaderError, tarfile.TruncatedHeaderError, tarfile.InvalidHeaderError) as error:
+            raise tarfile.ReadError(str(error)) from error
+
+
 def _unpack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([(name, pa.string()) for name in _TEXT_COLUMNS])
-    records = (record for batch in batches for archive in batch.to_pylist() for record in _records(**archive))
-    while chunk := list(itertools.islice(records, _BATCH_LINES)):
-        yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(schema)))
-
-
-def _records(file_name: str, service_date: str | None, file_bytes: bytes) -> Iterator[dict[str, str | None]]:
-    origin = {"file_name": file_name, "service_date": service_date}
-    defect = _find_defect(file_bytes) if service_date else "the file name holds no date"
-    lines = 0
-    if defect is None:
-        for name, member in _sheet_members(file_bytes):
-            for fields in _csv_lines(member, DATA_SHEETS[name]):
-                lines += 1
-                yield {**origin, "sheet": name, **fields}
-    status = LOADED if defect is None else REJECTED
-    yield {**origin, "sheet": OUTCOME_SHEET, "status": status, "reason": defect, "data_lines": str(lines)}
-
-
-def _find_defect(file_bytes: bytes) -> str | None:
-    """Read an archive through once, so that its lines can afterwards be streamed out instead of held back."""
-    try:
-        with lzma.open(io.BytesIO(file_bytes)) as stream, tarfile.open(fileobj=stream, mode="r:") as tar:
-            tar.getmembers()
-            while stream.read(_READ_BYTES):
-                pass
-    except (lzma.LZMAError, tarfile.TarError, EOFError, OSError, ValueError) as error:
-        return f"cannot be unpacked: {error}"
-    return None
+    held, lines = [], 0
+    for part in (part for batch in batches for archive in zip(*batch.columns) for part in _unpack(*archive)):
+        held.append(part)
+        lines += len(part)
+        if lines >= _BATCH_LINES:
+            yield pa.concat_batches(held)
+            held, lines = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _unpack(file_name: pa.Scalar, service_date: pa.Scalar, file_bytes: pa.Scalar) -> Iterator[pa.RecordBatch]:
+    """Yield an archive's lines and its outcome. The lines wait, compressed, until it has proved sound to its end."""
+
+    def as_batch(name: str, columns: dict[str, pa.Array], count: int) -> pa.RecordBatch:
+        origin = [pa.repeat(value, count) for value in (file_name, service_date, name)]
+        absent = pa.nulls(count, pa.string())
+        return pa.record_batch([*origin, *(columns.get(field, absent) for field in _FIELD_TYPES)], schema=_TEXT_SCHEMA)
+
+    waiting, lines = pa.BufferOutputStream(), 0
+    defect = None if service_date.is_valid else "the file name holds no date"
+    if not defect:
+        try:
+            with pa.CompressedOutputStream(waiting, "zstd") as sink, pa.ipc.new_stream(sink, _TEXT_SCHEMA) as spool:
+                for name, member in _sheet_members(file_bytes.as_py() or b""):
+                    for columns, count in _csv_batches(member, DATA_SHEETS[name]):
+                        spool.write(as_batch(name, columns, count))
+                        lines += count
+        except (lzma.LZMAError, tarfile.TarError, csv.Error, EOFError, OSError, ValueError) as error:
+            lines, defect = 0, f"cannot be unpacked: {error}"
+        else:
+            yield from pa.ipc.open_stream(pa.input_stream(waiting.getvalue(), "zstd"))
+    outcome = {"status": REJECTED if defect else LOADED, "reason": defect, "data_lines": str(lines)}
+    yield as_batch(OUTCOME_SHEET, {field: pa.array([text], pa.string()) for field, text in outcome.items()}, 1)
 
 
 def _sheet_members(file_bytes: bytes) -> Iterator[tuple[str, IO[bytes]]]:
-    """Yield the first file of each sheet, wherever in the archive it lies."""
+    """Yield the first file of each sheet, wherever in the archive it lies, and then read on to the archive's end."""
     wanted = list(DATA_SHEETS)
-    with tarfile.open(fileobj=io.BytesIO(file_bytes), mode="r:xz") as tar:
+    with lzma.open(io.BytesIO(file_bytes)) as stream, tarfile.TarFile(fileobj=stream, tarinfo=_StrictHeader) as tar:
         for member in tar:
             for name in [name for name in wanted if member.isfile() and f"{name}.csv" in member.name]:
                 wanted.remove(name)
                 yield name, tar.extractfile(member)
+        while rest := stream.read(_READ_BYTES):
+            if rest.strip(b"\0"):
+                raise tarfile.ReadError("data follows the end mark")
 
 
-def _csv_lines(member: IO[bytes], columns: Iterable[str]) -> Iterator[dict[str, str]]:
+def _csv_batches(member: IO[bytes], columns: Iterable[str]) -> Iterator[tuple[dict[str, pa.Array], int]]:
+    """Yield the wanted columns of a megabyte of lines at a time, and how many lines they are."""
     csv.field_size_limit(2**31 - 1)
-    lines = filter(None, csv.reader(io.TextIOWrapper(member, encoding="utf-8-sig", errors="replace", newline="")))
-    header = next(lines, [])
+    text = io.TextIOWrapper(member, encoding="utf-8-sig", errors="replace", newline="")
+    header = next(filter(None, csv.reader(iter(text.readline, ""))), [])
     places = {name: header.index(name) for name in columns if name in header}
-    for line in lines:
-        yield {name: line[place] for name, place in places.items() if place < len(line) and line[place]}
+    while chunk := text.read(_READ_BYTES) + text.readline():
+        parts, inside_quotes = [chunk], chunk.count('"') % 2
+        while inside_quotes and (line := text.readline()):
+            parts.append(line)
+            inside_quotes ^= line.count('"') % 2
+        for fields in _parse_lines("".join(parts), len(header)):
+            yield {name: fields[place] for name, place in places.items()}, len(fields[0])
+
+
+def _parse_lines(lines: str, width: int) -> Iterator[list[pa.Array]]:
+    """Yield columns of text. Arrow passes over the lines of another width, so those few are padded or cut here."""
+    ragged, types, data = [], {str(place): pa.string() for place in range(width)}, lines.encode()
+
+    def set_aside(line: arrow_csv.InvalidRow) -> str:
+        fields = next(csv.reader(io.StringIO(line.text, newline="")))
+        ragged.append([*(field or None for field in fields), *[None] * width][:width])
+        return "skip"
+
+    table = arrow_csv.read_csv(
+        pa.py_buffer(data),
+        arrow_csv.ReadOptions(column_names=list(types), block_size=len(data) + 1, use_threads=False),
+        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        arrow_csv.ConvertOptions(column_types=types, null_values=[""], strings_can_be_null=True),
+    )
+    yield from (batch.columns for batch in table.to_batches())
+    if ragged:
+        yield [pa.array(column, pa.string()) for column in zip(*ragged)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -27,8 +27,10 @@ class JdbcWarehouse:
     batch_size: int = 35_000
     connections: int = 16
 
-    def load(self, table: str, df: DataFrame, mode: str = "replace", label: str = "manual") -> None:
-        """Write `df` to a table: "replace" it, "append" to it, or "fail" if it exists."""
+    def load(
+        self, table: str, df: DataFrame, mode: str = "replace", label: str = "manual", partition_by: Sequence[str] = ()
+    ) -> None:
+        """Write `df` to a table: "replace" it, "append" to it, or "fail" if it exists. It is not partitioned."""
         check_mode(mode)
         tuning = {"batchsize": str(self.batch_size), "numPartitions": str(self.connections)}
         try:

@@ -41,7 +41,9 @@ class MissingTableError(LookupError):
 class Warehouse(Protocol):
     """Where jobs publish their tables."""
 
-    def load(self, table: str, df: DataFrame, mode: str = ..., label: str = ...) -> None: ...
+    def load(
+        self, table: str, df: DataFrame, mode: str = ..., label: str = ..., partition_by: Sequence[str] = ...
+    ) -> None: ...
 
     def read(self, table: str) -> DataFrame: ...
 
@@ -93,12 +95,12 @@ class TableStore:
 
         self._commit(table, write, "append" if appending else "replace", label)
 
-    def save(self, name: str, write: Callable[[str], None], label: str = "manual") -> None:
-        """Replace something that is not a Parquet table, such as a CSV export or a model.
+    def save(self, name: str, write: Callable[[str], None], label: str = "manual", append: bool = False) -> None:
+        """Replace, or `append` to, something that is not a plain Parquet table, such as a CSV export or a model.
 
         `write` is given a folder that does not exist yet.
         """
-        self._commit(name, write, "replace", label)
+        self._commit(name, write, "append" if append and self.exists(name) else "replace", label)
 
     def read(self, table: str) -> DataFrame:
         """Return the table as it is now. Later loads do not change the result."""

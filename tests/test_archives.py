@@ -15,6 +15,7 @@ from headway.plans.subway_ingest import (
     FEED_TABLE,
     rejected_archives,
     subway_archive_ingest,
+    subway_archives_to_warehouse,
     subway_incremental_ingest,
     subway_rejected_archives,
 )
@@ -25,6 +26,14 @@ from headway.sources.tables import table_path
 from tests.support import archive_bytes, rows_of, write_tables
 
 ONE_RUN = archive_bytes({"x_trips.csv": "trip_uid\nrun\n", "x_stop_times.csv": "trip_uid,stop_id\nrun,1N\nrun,1N\n"})
+# Made-up damage to the second member's header, which starts at byte 1024, inside a sound stream.
+_TAR = lzma.decompress(ONE_RUN)
+BAD_SECOND_HEADERS = {
+    "absent": lzma.compress(_TAR[:1024]),
+    "halved": lzma.compress(_TAR[:1200]),
+    "corrupt": lzma.compress(_TAR[:1030] + b"?" + _TAR[1031:]),
+    "blanked": lzma.compress(_TAR[:1024] + bytes(512) + _TAR[1536:]),
+}
 
 
 @pytest.fixture
@@ -62,6 +71,7 @@ def test_broken_archives_are_rejected_whole(unpack):
         "nottar_2024-05-01_csv.tar.xz": lzma.compress(b"text" * 500),
         "undated_2024-13-01_csv.tar.xz": ONE_RUN,
         "undated.tar.xz": ONE_RUN,
+        **{f"{damage}_2024-05-01_csv.tar.xz": content for damage, content in BAD_SECOND_HEADERS.items()},
     }
     unpacked = unpack({**broken, "sound_2024-05-01_csv.tar.xz": ONE_RUN})
     assert {name for name, _, reason in rows_of(rejected_archives(unpacked)) if reason} == set(broken)
@@ -94,10 +104,36 @@ def test_a_date_is_loaded_once_unless_it_gave_no_rows(spark, tmp_path):
         return {"file_name": name, "landed_at": datetime(2024, month, 9), "file_bytes": content}
 
     on_time = [landed("a", 1), landed("b", 1), landed("a", 2, b""), landed("a", 3, archive_bytes({}))]
-    late = [landed("late", day, month=8) for day in (1, 2, 3)]
+    on_time += [landed(damage, 4, content) for damage, content in BAD_SECOND_HEADERS.items()]
+    late = [landed("late", day, month=8) for day in (1, 2, 3, 4)]
     input_dir = write_tables(tmp_path / "in", subway_archives=on_time + late)
 
     report = rows_of(subway_incremental_ingest(spark, input_dir, f"{tmp_path}/out"))
-    assert [(day.day, *counts) for day, *counts in report] == [(1, 1, 2, 2, 4), (2, 2, 1, 1, 2), (3, 2, 1, 1, 2)]
+    assert [(day.day, *counts) for day, *counts in report] == [(1, 1, 2, 2, 4), *((n, 2, 1, 1, 2) for n in (2, 3, 4))]
     opened = rows_of(sheet(TableStore(spark, f"{tmp_path}/out").read(FEED_TABLE), "archives"), "file_name")
     assert opened == sorted((archive["file_name"],) for archive in on_time + late[1:])
+
+
+def test_a_long_member_is_never_cut_inside_a_quoted_field(unpack):
+    field = "a\n" * 100
+    members = {"stop_times.csv": "track,stop_id\n" + f'"{field}",7\n' * 12_000 + "x,7,extra", "trips.csv": "trip_uid\n\n"}
+    lines = sheet(unpack({"feed_2024-05-01_csv.tar.xz": archive_bytes(members)}), "stop_times")
+    assert rows_of(lines.groupBy("track", "stop_id").count()) == [(field, "7", 12_000), ("x", "7", 1)]
+
+
+def test_later_archives_revise_the_published_rows_and_a_rerun_changes_nothing(spark, tmp_path):
+    def landed(month, runs, stops):
+        header = "trip_uid,stop_id,track,arrival_time,departure_time\n"
+        content = archive_bytes({"trips.csv": f"trip_uid,route_id\n{runs}", "stop_times.csv": header + stops})
+        return {"file_name": f"a_2024-0{month}-01_csv", "landed_at": datetime(2024, month, 2), "file_bytes": content}
+
+    archives = [landed(5, "r,A\nr,A\n,B\n", "r,1N,,0,0\n,2N,x,0,10\n"), landed(8, "", "r,1N,y,1770,1800\n")]
+    stations = [{"stop_id": "1N", "borough": "North"}]
+    input_dir = write_tables(tmp_path / "in", subway_archives=archives, subway_stations=stations)
+    published = subway_archives_to_warehouse(spark, input_dir, f"{tmp_path}/out", fare=3.0)
+    runs = rows_of(published.where("table_name = 'trips'"), "trip_uid", "fare_per_trip", "trip_duration_hours")
+    assert runs == [("r", 3.0, 0.5), ("r", 3.0, 0.5), (None, 3.0, None)]
+    stops = rows_of(published.where("table_name = 'stops'"), "track", "borough", "stop_duration_seconds")
+    assert stops == [("x", None, 10), ("y", "North", 20), ("y", "North", 30)]
+    again = subway_archives_to_warehouse(spark, input_dir, f"{tmp_path}/out", fare=3.0, landed_before=[None])
+    assert sorted(again.inputFiles()) == sorted(published.inputFiles())
