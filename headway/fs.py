@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,10 +50,17 @@ def write_text(spark: SparkSession, file: str, text: str) -> None:
 
 
 def signature(spark: SparkSession, location: str) -> str:
-    """Describe a file or folder by size, file count and time of change, without reading it."""
+    """Fingerprint a file or folder by the path, length and time of change of each file, without reading any."""
     system, path = _resolve(spark, location)
-    status, content = system.getFileStatus(path), system.getContentSummary(path)
-    return f"{status.getPath()}|{content.getLength()}|{content.getFileCount()}|{status.getModificationTime()}"
+    unlisted, total = [path], 0
+    while unlisted:
+        for status in system.listStatus(unlisted.pop()):
+            if status.isDirectory():
+                unlisted.append(status.getPath())
+            else:
+                described = f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}"
+                total ^= int.from_bytes(hashlib.sha256(described.encode()).digest())
+    return f"{total:064x}"
 
 
 def make_session_folder(spark: SparkSession, parent: str) -> str:

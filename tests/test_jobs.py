@@ -13,7 +13,7 @@ from headway.plans.subway import subway_trips_etl
 from headway.plans.taxi_branches import run_taxi
 from headway.sources.store import MissingTableError
 from headway.sources.tables import table_path
-from tests.support import rows_of, write_tables
+from tests.support import rows_of, write_rows, write_tables
 
 
 def test_a_stage_is_kept_until_its_input_or_settings_change(spark, tmp_path):
@@ -39,6 +39,23 @@ def test_a_failing_stage_is_tried_three_times_in_all(spark, tmp_path):
         job.stage("broken", hopeless)
     assert hopeless.call_count == 3
 
+    misconfigured = Mock(side_effect=ValueError)
+    with pytest.raises(ValueError):
+        job.stage("refused", misconfigured)
+    assert misconfigured.call_count == 1
+
+
+def test_a_part_file_changed_in_place_rebuilds_the_stages(spark, tmp_path):
+    part = tmp_path / "subway_trips.parquet" / "part-0.parquet"
+    part.parent.mkdir()
+    sizes = set()
+    for trip_uid in ("a", "b"):
+        write_rows(part, "subway_trips", [{"trip_uid": trip_uid}])
+        sizes.add(part.stat().st_size)
+        job = Job(spark, f"{tmp_path}/out")
+        assert rows_of(job.stage("copy", job.read(str(tmp_path), "subway_trips").distinct), "trip_uid") == [(trip_uid,)]
+    assert len(sizes) == 1
+
 
 def test_half_written_output_is_not_taken_as_finished(spark, tmp_path):
     def write_and_stop(folder):
