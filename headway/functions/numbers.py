@@ -75,12 +75,16 @@ def percentage(count: ColumnOrName, total: ColumnOrName) -> Column:
     return rounded_quotient(as_column(count) * 100, total, 2).cast("decimal(5,2)")
 
 
-def bounded_mean(column: ColumnOrName) -> Column:
+def bounded_mean(column: ColumnOrName, weight: ColumnOrName | None = None) -> Column:
     """Aggregate: the mean, held within the values' range, so that equal values give exactly that value.
 
     Use it where the mean is compared with a bin edge or a border afterwards.
     """
-    return F.least(F.greatest(F.avg(column), F.min(column)), F.max(column))
+    mean = F.avg(column)
+    if weight is not None:
+        value, weight = as_column(column), as_column(weight)
+        mean = F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
+    return F.least(F.greatest(mean, F.min(column)), F.max(column))
 
 
 def student_t_p_value(t_value: ColumnOrName, degrees: ColumnOrName) -> Column:

@@ -45,10 +45,17 @@ def impute_mode(
 
 
 def impute_from_groups(
-    df: DataFrame, by: Sequence[str], medians: Sequence[str] = (), means: Sequence[str] = ()
+    df: DataFrame,
+    by: Sequence[str],
+    medians: Sequence[str] = (),
+    means: Sequence[str] = (),
+    weighted: DataFrame | None = None,
 ) -> DataFrame:
-    """Fill nulls with the group's median or mean, and failing that with the one over all grouped rows."""
-    grouped = df.where(present(*by))
+    """Fill nulls with the group's median or mean, and failing that with the one over all grouped rows.
+
+    The statistics come from `df`, or from a `weighted` table, in which a row counts `weight` times.
+    """
+    grouped = (df.withColumn("weight", F.lit(1)) if weighted is None else weighted).where(present(*by))
     lookups, fills = [], {}
     for name, statistics, columns in (("_medians", _medians, medians), ("_means", _means, means)):
         if columns:
@@ -60,11 +67,12 @@ def impute_from_groups(
 
 def _medians(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Return each group's keys and a struct of its columns' medians."""
-    long = quantiles(stack_columns(df, columns, keep=by), "value", {"median": 0.5}, [*by, "column_name"])
+    stacked = stack_columns(df, columns, keep=[*by, "weight"])
+    long = quantiles(stacked, "value", {"median": 0.5}, [*by, "column_name"], weight="weight")
     wide = (F.max(F.when(F.col("column_name") == name, F.col("median"))).alias(name) for name in columns)
     return long.groupBy(*by).agg(F.struct(*wide))
 
 
 def _means(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Return each group's keys and a struct of its columns' means."""
-    return df.groupBy(*by).agg(F.struct(*(bounded_mean(name).alias(name) for name in columns)))
+    return df.groupBy(*by).agg(F.struct(*(bounded_mean(name, "weight").alias(name) for name in columns)))

@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headway import sizing
-from headway.functions.columns import all_of, bucketize, indicator, present
-from headway.functions.numbers import bounded_mean
+from headway.functions.columns import all_of, bucketize, indicator, present, recode
+from headway.functions.numbers import bounded_mean, percentage
 from headway.operators.duplicates import dedup_by_key
 from headway.operators.impute import impute_from_groups
 from headway.operators.joins import lookup_join
 from headway.operators.profiling import count_missing
+from headway.operators.reshape import aggregate_into_rows
 from headway.operators.spatial import join_points_in_shapes
 from headway.plans.job import Job
 from headway.scratch import materialize
 from headway.session import map_concurrently
-from headway.sources.delimited import read_csv
+from headway.sources.delimited import STANDARD, Dialect, read_csv
 from headway.sources.schemas import SCHEMAS
 from headway.sources.store import TableStore, Warehouse
 from headway.sources.tables import read_table
@@ -57,9 +59,12 @@ def feed_schema(feed: str) -> StructType:
     return StructType([SCHEMAS["bus_facts"][name] for name in names])
 
 
-def convert_feeds(sources: Mapping[str, str], store: TableStore) -> None:
-    """Replace one typed Parquet table per feed from its CSV source, given as feed name and path."""
-    typed = {feed: read_csv(store.spark, path, feed_schema(feed)) for feed, path in sources.items()}
+def convert_feeds(sources: Mapping[str, str], store: TableStore, dialect: Dialect = STANDARD) -> None:
+    """Replace one typed Parquet table per feed from its CSV source, given as feed name and path.
+
+    Under a `dialect` that is not `multiline`, a large file is split among tasks.
+    """
+    typed = {feed: read_csv(store.spark, path, feed_schema(feed), dialect) for feed, path in sources.items()}
     map_concurrently(store.spark, lambda feed: store.load(feed, typed[feed]), typed)
 
 
@@ -82,10 +87,67 @@ def merge_feeds(facts: DataFrame, match_month: bool = False) -> DataFrame:
     return merged.select(*FEED_LINES.values(), *dated_keys, *measures)
 
 
-def impute_measures(merged: DataFrame) -> DataFrame:
-    """Fill the wait, speed and service measures from the route's group, and mark rows without service data."""
+def _mergeable_lines(facts: DataFrame) -> DataFrame:
+    """Return the lines that can take part in the merge, each with only the measures of its own feed."""
+    feed = F.col("feed")
+    usable = F.when(feed == "journeys", present("route_id", "borough")).otherwise(present(*REPORT_KEYS))
+    own = {name: F.when(feed == owner, F.col(name)) for owner, names in FEED_MEASURES.items() for name in names}
+    return facts.where(usable & feed.isin(*FEED_MEASURES)).withColumns(own)
+
+
+def _merged_rows(without: str | None = None) -> Column:
+    """Aggregate: how many merged rows a key's lines make, or how many of them hold one line of the feed `without`."""
+    counts = {feed: F.count_if(F.col("feed") == feed) for feed in FEED_MEASURES if feed != without}
+    return math.prod(count if feed == "journeys" else F.greatest(count, F.lit(1)) for feed, count in counts.items())
+
+
+def weigh_lines(facts: DataFrame) -> DataFrame:
+    """Return the wait, speed and service lines with their `weight`: the number of merged rows that hold each."""
+    lines, feeds = _mergeable_lines(facts), ("waits", "speeds", "service")
+    weights = lines.groupBy(*REPORT_KEYS).agg(*(_merged_rows(feed).alias(feed) for feed in feeds))
+    weighed = lookup_join(lines.where(F.col("feed").isin(*feeds)), weights, REPORT_KEYS)
+    weight = recode("feed", {feed: F.col(feed) for feed in feeds}).alias("weight")
+    return weighed.select(*ROUTE_GROUP, *FILLED_BY_MEDIAN, *FILLED_BY_MEAN, weight).where("weight > 0")
+
+
+def first_lines(facts: DataFrame) -> DataFrame:
+    """Keep each key's first wait and speed line, first journey line per month and first service line per schedule.
+
+    Only those can be in a row that `clean_reports` keeps, so the rest of the product need not be built.
+    """
+    feed = F.col("feed")
+    variants = {
+        "_month": F.when(feed == "journeys", F.col("report_month")),
+        "_schedule": F.col("scheduled_number_of_buses"),
+    }
+    lines = _mergeable_lines(facts).withColumns(variants)
+    return dedup_by_key(lines, ["feed", *REPORT_KEYS, *variants], ["line_no"]).drop(*variants)
+
+
+def count_merged_gaps(facts: DataFrame) -> DataFrame:
+    """Return what `count_missing` would find in the keys and measures of `merge_feeds`, from counts per key."""
+    owners = dict.fromkeys((*REPORT_KEYS, "report_month"), "journeys")
+    owners |= {name: feed for feed, names in FEED_MEASURES.items() for name in names}
+    filled = (
+        (F.count_if((F.col("feed") == feed) & present(name)) * _merged_rows(without=feed)).alias(f"_{name}")
+        for name, feed in owners.items()
+    )
+    keys = _mergeable_lines(facts).groupBy(*REPORT_KEYS).agg(_merged_rows().alias("rows"), *filled)
+
+    def gaps(name: str) -> dict[str, Column]:
+        missing = F.sum(F.col("rows") - F.col(f"_{name}"))
+        return {"column_name": F.lit(name), "missing_count": missing, "missing_pct": percentage(missing, F.sum("rows"))}
+
+    return aggregate_into_rows(keys, map(gaps, owners)).where("missing_count > 0")
+
+
+def impute_measures(merged: DataFrame, weighted: DataFrame | None = None) -> DataFrame:
+    """Fill the wait, speed and service measures from the route's group, and mark rows without service data.
+
+    If `merged` is only a part of the merge, pass `weigh_lines` of all the facts as `weighted`.
+    """
     marked = merged.withColumn("missing_service_info", indicator(F.isnull("scheduled_number_of_buses")))
-    return impute_from_groups(marked, ROUTE_GROUP, medians=FILLED_BY_MEDIAN, means=FILLED_BY_MEAN)
+    return impute_from_groups(marked, ROUTE_GROUP, FILLED_BY_MEDIAN, FILLED_BY_MEAN, weighted)
 
 
 def report_remaining_nulls(imputed: DataFrame) -> dict[str, int]:
@@ -160,13 +222,6 @@ def _write_merged(job: Job, facts: DataFrame) -> DataFrame:
     return job.stage("bus_merged", lambda: merge_feeds(facts))
 
 
-def _write_imputed(job: Job, facts: DataFrame) -> DataFrame:
-    merged = _write_merged(job, facts)
-    imputed = job.stage("bus_imputed", lambda: impute_measures(merged))
-    report_remaining_nulls(imputed)
-    return imputed
-
-
 def bus_facts_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the journey reports with the wait, speed and service feeds merged onto them."""
     job = Job(spark, output_dir)
@@ -176,7 +231,10 @@ def bus_facts_merge(spark: SparkSession, input_dir: str, output_dir: str | None
 def bus_facts_impute(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the merged reports with their missing measures filled."""
     job = Job(spark, output_dir)
-    return _write_imputed(job, job.read(input_dir, "bus_facts"))
+    merged = _write_merged(job, job.read(input_dir, "bus_facts"))
+    imputed = job.stage("bus_imputed", lambda: impute_measures(merged))
+    report_remaining_nulls(imputed)
+    return imputed
 
 
 def bus_performance_etl(
@@ -186,8 +244,12 @@ def bus_performance_etl(
     job = Job(spark, output_dir, warehouse)
     facts, timepoints = job.read(input_dir, "bus_facts"), job.read(input_dir, "bus_timepoints")
     countries = job.read(input_dir, "countries")
-    imputed = _write_imputed(job, facts)
-    cleaned = job.stage("bus_clean", lambda: clean_reports(imputed, timepoints))
+
+    def clean() -> DataFrame:
+        firsts, weighted = map_concurrently(spark, lambda pick: materialize(pick(facts)), (first_lines, weigh_lines))
+        return clean_reports(impute_measures(merge_feeds(firsts), weighted), timepoints)
+
+    cleaned = job.stage("bus_clean", clean)
 
     def add_countries() -> DataFrame:
         positions = materialize(cleaned.select("latitude", "longitude").distinct(), "route-positions")

@@ -20,7 +20,7 @@ from headway.operators.profiling import (
 )
 from headway.operators.ranking import rank_descending
 from headway.operators.reshape import union_common
-from headway.plans.bus import FEED_LINES, merge_feeds
+from headway.plans.bus import count_merged_gaps
 from headway.plans.subway import read_final_runs, with_dwell
 from headway.scratch import materialize
 from headway.session import map_concurrently
@@ -86,7 +86,7 @@ def nullity_correlation(spark: SparkSession, input_dir: str, table: str = "yello
 
 def bus_merge_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the values that the merged bus reports lack, before any is imputed."""
-    return count_missing(merge_feeds(read_table(spark, input_dir, "bus_facts")).drop(*FEED_LINES.values()))
+    return count_merged_gaps(read_table(spark, input_dir, "bus_facts"))
 
 
 def outlier_summary(spark: SparkSession, input_dir: str) -> DataFrame:

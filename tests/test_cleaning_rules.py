@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from headway.ml.for_hire import model_features
+from headway.operators.profiling import count_missing
 from headway.plans import bus, bus_lanes, for_hire, subway, taxi_rules
 from headway.plans.taxi_rules import GREEN, YELLOW
 from headway.scratch import materialize
 from headway.sources.schemas import SCHEMAS
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 NOON = datetime(2024, 6, 1, 12)
 
@@ -180,3 +184,55 @@ def test_lanes_that_differ_only_in_spelling_become_one(raw):
     lanes = bus_lanes.clean_lanes(raw("bus_lanes", spellings + incomplete, **usual))
     kept = rows_of(lanes, "lane_days", "lane_width", "lane_type2", "lane_color", "hours_24")
     assert kept == [("all days", "Dual", "Curb", "Red", "07:00-19:00")]
+
+
+def test_trimming_keeps_the_99th_percentile_itself_and_flips_a_negative_extra(metered):
+    trips = [{"fare_amount": 10.0 + number, "extra": -0.5 if number == 99 else None} for number in range(101)]
+    kept = taxi_rules.trim_extremes(taxi_rules.add_features(metered(YELLOW, trips), YELLOW))
+    assert rows_of(kept.where("fare_amount > 107"), "fare_amount", "extra") == [(108, None), (109, 0.5)]
+
+
+def test_times_fill_each_other_and_events_without_either_go(raw):
+    times = [(1, 2), (3, None), (None, 4), (None, None)]
+    stops = raw("subway_stops", [{"arrival_time": arrival, "departure_time": leaving} for arrival, leaving in times])
+    assert rows_of(subway.cross_fill_times(stops), "arrival_time", "departure_time") == [(1, 2), (3, 3), (4, 4)]
+
+
+def test_only_the_exact_roll_up_marker_drops_a_report(raw):
+    keys = [("a", "Systemwide", "x"), ("b", "x", "Systemwide"), ("Systemwide", "x", "x"), ("c", "systemwide", "x")]
+    lines = [{**dict(zip(bus.ROUTE_GROUP, key)), "feed": feed} for key in keys for feed in ("journeys", "service")]
+    merged = bus.merge_feeds(raw("bus_facts", lines, day_period="Peak", scheduled_number_of_buses=4.0))
+    stop = {"line_no": 1, "latitude": 1.0, "longitude": 1.0, "georeference": "here"}
+    stops = raw("bus_timepoints", [{"route_id": key[0]} for key in keys], **stop)
+    assert rows_of(bus.clean_reports(merged.withColumn("missing_service_info", F.lit(0)), stops), "route_id") == [("c",)]
+
+
+def test_weighted_first_lines_give_the_reports_and_gaps_of_the_whole_product(raw):
+    chance = random.Random(5)
+    choices = {name: [None, 1.0, 2.0, 5.0] for names in bus.FEED_MEASURES.values() for name in names}
+    choices |= {"feed": list(bus.FEED_MEASURES), "report_month": [None, date(2024, 1, 1), date(2024, 2, 1)]}
+    choices |= {"route_id": "aaaaaaaaabcd", "trip_type": [*"xxxxxx", None], "day_period": [*"ppppq", None]}
+    lines = [{"line_no": n, **{name: chance.choice(values) for name, values in choices.items()}} for n in range(150)]
+    facts = materialize(raw("bus_facts", lines, borough="x"))
+    stop = {"line_no": 1, "latitude": 1.0, "longitude": 1.0, "georeference": "here"}
+    stops = raw("bus_timepoints", [{"route_id": route} for route in "abcd"], **stop)
+
+    whole, firsts = materialize(bus.merge_feeds(facts)), materialize(bus.merge_feeds(bus.first_lines(facts)))
+    assert whole.count() > 100 * firsts.count()
+    reports = bus.clean_reports(bus.impute_measures(firsts, materialize(bus.weigh_lines(facts))), stops)
+    assert_same_rows(reports, bus.clean_reports(bus.impute_measures(whole), stops))
+    assert_same_rows(bus.count_merged_gaps(facts), count_missing(whole.drop(*bus.FEED_LINES.values())))
+
+
+def test_for_hire_features_need_a_complete_trip_strictly_inside_the_bounds(raw):
+    schema = SCHEMAS["fhv_trips"]
+    usual = {field.name: {"double": 1.0, "string": "N"}.get(field.dataType.simpleString()) for field in schema}
+    usual |= dict.fromkeys(("request_datetime", "on_scene_datetime"), NOON - timedelta(seconds=90))
+    usual |= {"pickup_datetime": NOON, "dropoff_datetime": NOON + timedelta(hours=1), "trip_time": 3600}
+    usual |= {"hvfhs_license_num": "HV0003", "pulocationid": 1, "dolocationid": 1}
+    trips = [{"base_passenger_fare": fare} for fare in (0.0, 49.99, 50.0)] + [{"wav_match_flag": None}]
+    trips += [{"trip_miles": miles} for miles in (79.9, 80.0)]
+    named = raw("taxi_zones", [{"locationid": 1, "zone_name": "Dock"}])
+    features = model_features(for_hire.clean_trips(raw("fhv_trips", trips, **usual), named))
+    found = rows_of(features, "trip_miles", "base_passenger_fare", "zone_pair", "pickup_bucket", "time_to_pickup")
+    assert found == [(1, 49.99, "Dock_Dock", "Morning", 90), (79.9, 1, "Dock_Dock", "Morning", 90)]
