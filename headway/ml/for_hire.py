@@ -79,7 +79,7 @@ class Preprocessor:
         return cls(Scaler.fit(train, NUMERIC_FEATURES), SlotEncoder.fit(train, CATEGORICAL_FEATURES))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the sparse vector `features`."""
+        """Add the sparse vector `features`, in the form that `read_vectors` hands to MLlib once it is written."""
         width = len(NUMERIC_FEATURES)
         indices = F.concat(F.lit(list(range(width))), F.transform("hot_slots", lambda slot: slot + width))
         values = F.concat(F.array(*self.scaler.scaled()), F.array_repeat(F.lit(1.0), F.size("hot_slots")))
@@ -102,7 +102,7 @@ class Preprocessor:
 
 def unpack_vectors(encoded: DataFrame) -> DataFrame:
     """Replace `features` by its two parts as plain arrays: the `scaled` numbers, and the `hot_slots` from 0."""
-    width, vector = len(NUMERIC_FEATURES), F.unwrap_udt("features")
+    width, vector = len(NUMERIC_FEATURES), F.col("features")
     slots = F.slice(vector["indices"], width + 1, len(CATEGORICAL_FEATURES))
     parts = {"scaled": F.slice(vector["values"], 1, width), "hot_slots": F.transform(slots, lambda at: at - width)}
     return encoded.withColumns(parts).drop("features")

@@ -15,6 +15,7 @@ from headway.operators.reshape import aggregate_into_rows
 Bound = TypeVar("Bound", float, Column)
 
 TUKEY_REACH = 1.5
+SPREAD_LEVELS = (0, 0.25, 0.75, 1)
 
 
 def fences(q1: Bound, q3: Bound, reach: float = TUKEY_REACH) -> tuple[Bound, Bound]:
@@ -52,14 +53,17 @@ def count_outliers(df: DataFrame, columns: Sequence[str], reach: float = TUKEY_R
 
 def columns_with_outliers(df: DataFrame, columns: Sequence[str], reach: float = TUKEY_REACH) -> list[str]:
     """Name the columns that have at least one outlier, in the order given."""
-    chosen = []
-    for name, (smallest, q1, q3, largest) in column_quantiles(df, columns, [0, 0.25, 0.75, 1]).items():
-        if smallest is None:
-            continue
-        low, high = fences(q1, q3, reach)
-        if smallest < low or largest > high:
-            chosen.append(name)
-    return chosen
+    spreads = column_quantiles(df, columns, SPREAD_LEVELS)
+    return [name for name, spread in spreads.items() if has_outliers(spread, reach)]
+
+
+def has_outliers(spread: Sequence[float | None], reach: float = TUKEY_REACH) -> bool:
+    """Tell from a column's quantiles at the `SPREAD_LEVELS` whether it has an outlier."""
+    smallest, q1, q3, largest = spread
+    if smallest is None:
+        return False
+    low, high = fences(q1, q3, reach)
+    return smallest < low or largest > high
 
 
 def log_transform(df: DataFrame, columns: Sequence[str]) -> DataFrame:

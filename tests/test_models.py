@@ -18,7 +18,8 @@ from headway.ml.fare_data import (
     SCALED_FEATURES,
     FarePreprocessor,
 )
-from headway.ml.fare_model import FareModel, learn_embeddings
+from headway.ml.fare_model import FareModel, in_dollars, learn_embeddings
+from headway.scratch import materialize
 from headway.sources.store import TableStore
 from tests.support import rows_of
 
@@ -87,15 +88,16 @@ def test_every_id_gets_an_embedding(spark, small_dir, small_output, predictions)
     assert learned.offset["payment_type", 1] > learned.offset["payment_type", 2]
 
 
-def test_zones_that_price_distance_alike_get_embeddings_alike(table):
-    miles = np.random.default_rng(4).uniform(1, 9, 600)
-    zones = [(1, 2, 3, 4, None)[trip % 5] for trip in range(600)]
+@pytest.mark.parametrize("count", [600, 30_000])
+def test_zones_that_price_distance_alike_get_embeddings_alike(table, count):
+    miles = np.random.default_rng(4).uniform(1, 9, count)
+    zones = [(1, 2, 3, 4, None)[trip % 5] for trip in range(count)]
     fares = [np.expm1(2 + length * (0.25 if zone in (1, 2) else 0.05)) for zone, length in zip(zones, miles)]
     schema = f"draw bigint, pulocationid bigint, trip_distance double, {LABEL} double"
-    trips = table(zip(range(600), zones, miles, fares), schema)
+    trips = materialize(table(zip(range(count), zones, miles, fares), schema))
     unknown = {*SCALED_FEATURES, *ID_FEATURES, *ONE_HOT_FEATURES} - set(trips.columns)
     blanks = dict.fromkeys(unknown, F.lit(None).cast("int")) | dict.fromkeys(BINARY_FEATURES, F.lit(False))
-    split = trips.withColumns({**blanks, "split": F.expr("if(draw < 450, 'train', 'test')")})
+    split = trips.withColumns({**blanks, "split": F.expr(f"if(draw < {count} * 0.75, 'train', 'test')")})
 
     learned = learn_embeddings(split, FarePreprocessor.fit(split.where("split = 'train'"), logged=[]))
     assert learned.held_out_r2 > 0.9
@@ -117,10 +119,20 @@ def test_boosting_keeps_only_the_trees_that_help_on_validation_rows(spark, agree
     train = VectorAssembler(inputCols=["id"], outputCol="features").transform(spark.range(0, 32, numPartitions=1))
     train = train.withColumn("label", F.col("id") - 15.5)
     validation = train.withColumn("label", agreement * F.col("label"))
+    rows = train.withColumn("held_out", F.lit(False)).union(validation.withColumn("held_out", F.lit(True)))
     stopping = EarlyStopping(max_rounds=4, patience=2, rounds_per_fit=2)
-    ensembles, curve = boost(GBTRegressor(maxDepth=1), train, validation, stopping)
+    ensembles, curve = boost(GBTRegressor(maxDepth=1), rows, F.col("held_out"), stopping)
     assert (len(curve), best_round(curve)) == (rounds, trees + 1)
-    assert sum(ensemble.getNumTrees for ensemble in ensembles) == trees
+    assert sum(ensemble.size for ensemble in ensembles) == trees
+    with pytest.raises(ValueError, match="no validation rows"):
+        boost(GBTRegressor(), train, F.lit(False), stopping)
+
+
+@pytest.mark.parametrize("estimate", [None, float("nan")])
+def test_an_estimate_that_is_no_number_raises_and_a_large_one_is_not_capped(table, estimate):
+    with pytest.raises(Exception, match="not a number"):
+        table([(estimate,)], "x double").select(in_dollars(F.col("x"))).collect()
+    assert table([(20.0,)], "x double").select(in_dollars(F.col("x"))).first()[0] == pytest.approx(np.expm1(20))
 
 
 def test_the_linear_duration_model_is_ordinary_least_squares(spark, small_dir):
