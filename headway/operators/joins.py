@@ -44,7 +44,9 @@ def lookup_join(
         if small:
             joined = join_on(joined, F.broadcast(lookup), keys, how, match_nulls)
         else:
-            joined = join_on(joined, _copy_per_salt(lookup, hot, keys), [*keys, _SALT], how, match_nulls)
+            # Without the hint, Spark might still broadcast the lookup on the word of its compressed size.
+            copies = _copy_per_salt(lookup, hot, keys).hint("merge")
+            joined = join_on(joined, copies, [*keys, _SALT], how, match_nulls)
     return joined if hot is None else joined.drop(_SALT)
 
 

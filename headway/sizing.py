@@ -50,7 +50,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     """Tell whether `df` is within the broadcast limits, by counting its rows and their bytes once decoded."""
     if not looks_small(df):
         return False
-    whole_rows = df.selectExpr("struct(*) AS row")
+    whole_rows = df.selectExpr("struct(*) AS row").coalesce(1)
     rows, size = whole_rows.selectExpr("count(*)", f"sum({_decoded_bytes('row', df.schema)})").collect()[0]
     return rows <= limit(df.sparkSession, BROADCAST_ROWS) and (size or 0) <= limit(df.sparkSession, BROADCAST_BYTES)
 

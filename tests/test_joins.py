@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from headway import sizing
 from headway.operators.joins import lookup_join
+from headway.scratch import materialize
 from tests.support import AS_IF_LARGE, physical_plan, rows_of, settings
 
 FACTS = [(1, "a")] * 30 + [(2, "b"), (3, "c"), (None, "d"), (None, "d")]
@@ -51,3 +53,11 @@ def test_joins_that_would_repeat_the_lookup_are_refused(table):
         lookup_join(rows, rows, ["key"], "full")
     with pytest.raises(ValueError, match="at least one key"):
         lookup_join(rows, rows, [])
+
+
+@pytest.mark.parametrize(("rows", "text"), [(1_100_000, "'x'"), (40_000, "array(repeat('x', 1000))")])
+def test_a_lookup_that_only_compresses_well_is_not_broadcast(spark, rows, text):
+    lookup = materialize(spark.range(rows).selectExpr("id div 1000 AS key", f"{text} AS text"))
+    assert sizing.looks_small(lookup) and not sizing.fits_broadcast(lookup)
+    joined = lookup_join(spark.range(2).toDF("key"), lookup, ["key"])
+    assert "SortMergeJoin" in physical_plan(joined)
