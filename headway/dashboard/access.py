@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from headway.functions.columns import all_of, any_of, present
 
+_SOURCELESS_LEAVES = {"CTERelationRef", "LocalRelation", "OneRowRelation", "Range", "UnionLoopRef"}
+
 
 class Rule(NamedTuple):
     """A SQL condition on the rows that a role may see. Rules that share a group are alternatives."""
@@ -62,11 +64,28 @@ def run_sql(
     """Answer a query over `tables` with at most `row_cap` rows. `args` fill its `:name` markers.
 
     The tables are bound as common table expressions, so no view is left in the session and a statement that
-    is not a query does not parse.
+    is not a query does not parse. A query that reads any other table or file is refused. Spark's functions are
+    not restricted, so this does not make SQL from strangers safe.
     """
     if not all(name.isidentifier() for name in tables):
         raise ValueError(f"table names must be identifiers, unlike some of {', '.join(tables)}")
     bindings = ", ".join(f"`{name}` AS (SELECT * FROM {{table_{name}}})" for name in tables)
     query = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    frames = {f"table_{name}": df for name, df in tables.items()}
-    return spark.sql(f"WITH {bindings} (\n{query}\n)", dict(args or {}), **frames).limit(row_cap)
+
+    def bind(frames: Iterable[DataFrame]) -> DataFrame:
+        named = {f"table_{name}": df for name, df in zip(tables, frames)}
+        return spark.sql(f"WITH {bindings} (\n{query}\n)", dict(args or {}), **named)
+
+    # With blanks in place of the tables, any source that is left in the plan is one that the query named itself.
+    nulls = ([F.lit(None).cast(field.dataType).alias(field.name) for field in df.schema] for df in tables.values())
+    if _source_kinds(bind(spark.range(0).select(*columns) for columns in nulls)) - _SOURCELESS_LEAVES:
+        raise PermissionError(f"a query may read only {', '.join(tables)}")
+    return bind(tables.values()).limit(row_cap)
+
+
+def _source_kinds(df: DataFrame) -> set[str]:
+    def items(sequence: Any) -> list:
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    plan = df._jdf.queryExecution().analyzed()
+    return {leaf.nodeName() for part in (plan, *items(plan.subqueriesAll())) for leaf in items(part.collectLeaves())}

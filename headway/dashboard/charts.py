@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from headway.dashboard.access import RowPolicy, Rule, run_sql
 from headway.dashboard.filters import Filter, TimeRange
 from headway.dashboard.request import ChartRequest, run_chart
-from headway.functions.columns import present, recode
+from headway.functions.columns import all_of, present, quoted, recode
 from headway.operators.aggregates import Alert, Metric, aggregate, check_alerts, distinct_values, funnel
 from headway.operators.pivots import MARGIN_LABEL, NULL_LABEL, cross_table, pivot_table, subtotals
 from headway.operators.ranking import percentile_rank, sort_page
 from headway.operators.reshape import union_common
 from headway.plans.bus import ROLLUP_MARKER
 from headway.plans.zones import ZONE_PAIR, with_pickup_zone
+from headway.session import map_concurrently
+from headway.sources.schemas import SCHEMAS
 from headway.sources.tables import read_table
 
 TRIPS_AND_REVENUE = {"trips": Metric("count"), "revenue": Metric("money_sum", "total_amount")}
@@ -68,9 +70,14 @@ ORDER BY yellow_count + fhv_count DESC, pulocationid, dolocationid
 """
 
 
-def read_zoned_trips(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """Read a raw trip table with the labels of its pickup zones, as charts see it."""
-    return with_pickup_zone(read_table(spark, input_dir, table), read_table(spark, input_dir, "taxi_zones"))
+def read_zoned_trips(spark: SparkSession, input_dir: str, table: str, filters: Sequence[Filter] = ()) -> DataFrame:
+    """Read a raw trip table with the labels of its pickup zones, as charts see it.
+
+    Those of a chart's `filters` that the scan can apply are applied there already.
+    """
+    early = [test.condition() for test in filters if test.column in SCHEMAS[table].names and test.test != "is null"]
+    trips = read_table(spark, input_dir, table, where=all_of(early) if early else None)
+    return with_pickup_zone(trips, read_table(spark, input_dir, "taxi_zones"))
 
 
 def chart_metric_query(
@@ -96,7 +103,7 @@ def chart_metric_query(
         time_column="pickup_datetime",
         time_ranges={name: TimeRange.relative(as_of, *spec) for name, spec in ranges.items()},
     )
-    return run_chart(read_zoned_trips(spark, input_dir, "fhv_trips"), request)
+    return run_chart(read_zoned_trips(spark, input_dir, "fhv_trips", filters), request)
 
 
 def row_policy_report(spark: SparkSession, input_dir: str, policy: RowPolicy = TRIP_POLICY) -> DataFrame:
@@ -109,7 +116,9 @@ def adhoc_sql_top_flows(
     spark: SparkSession, input_dir: str, min_fare: float = 1.0, row_cap: int = 1000
 ) -> DataFrame:
     """Compare taxi with for-hire fares on the busiest zone pairs, asked as ad-hoc SQL."""
-    tables = {name: read_table(spark, input_dir, name) for name in ("yellow_trips", "fhv_trips", "taxi_zones")}
+    fares = {"yellow_trips": F.col("fare_amount"), "fhv_trips": F.col("base_passenger_fare")}
+    tables = {name: read_table(spark, input_dir, name, where=fare >= min_fare) for name, fare in fares.items()}
+    tables["taxi_zones"] = read_table(spark, input_dir, "taxi_zones")
     return run_sql(spark, tables, TOP_FLOWS_QUESTION, {"min_fare": min_fare}, row_cap)
 
 
@@ -130,7 +139,7 @@ def zone_fare_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
         "cheapest_at": Metric("argmin", fare, by="pickup_datetime"),
         "dearest_at": Metric("argmax", fare, by="pickup_datetime"),
     }
-    priced = read_table(spark, input_dir, "fhv_trips").where(present("pulocationid", fare))
+    priced = read_table(spark, input_dir, "fhv_trips", where=present("pulocationid", fare))
     return aggregate(priced, ["pulocationid"], metrics)
 
 
@@ -159,6 +168,32 @@ def payment_pivot(spark: SparkSession, input_dir: str) -> DataFrame:
     return table.withColumn("borough", label).fillna(0, [name for name in table.columns if name.endswith("_trips")])
 
 
+def pivot_layouts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Lay out green trips by borough and payment in three ways, and list the cells of each grid by their labels."""
+    labels = {"borough": F.col("borough"), "payment": F.col("payment_type").cast("string")}
+    trips = read_zoned_trips(spark, input_dir, "green_trips").withColumns(labels).fillna(NULL_LABEL, list(labels))
+    metrics = {
+        "trips": Metric("count"),
+        "mean_tip": Metric("mean", "tip_amount"),
+        "mean_ehail_fee": Metric("mean", "ehail_fee"),
+    }
+    layouts = {
+        "no_columns": ([], "columns"),
+        "metrics_on_columns": (["payment"], "columns"),
+        "metrics_on_rows": (["payment"], "rows"),
+    }
+
+    def list_cells(layout: str) -> DataFrame:
+        columns, axis = layouts[layout]
+        grid = pivot_table(trips, ["borough"], columns, metrics, metrics_on=axis, drop_empty=True)
+        stub = ["metric", "borough"] if axis == "rows" else ["borough"]
+        cells = [F.struct(F.lit(name), quoted(name).cast("double")) for name in grid.columns if name not in stub]
+        listed = F.array(*cells).cast("array<struct<column_label: string, cell_value: double>>")
+        return grid.select(F.concat_ws(", ", *stub).alias("row_label"), F.inline(listed))
+
+    return union_common(dict(zip(layouts, map_concurrently(spark, list_cells, layouts))), "layout")
+
+
 def pivot_subtotals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Cross pickup areas with companies and sharing, with every subtotal and each cell's shares."""
     return cross_table(

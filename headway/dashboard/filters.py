@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
@@ -10,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from headway.functions.columns import quoted
+from headway.functions.columns import all_of, quoted
 from headway.functions.times import wall_clock
 from headway.operators.aggregates import COMPARISONS
 
@@ -86,10 +87,15 @@ class Span:
 
 @dataclass(frozen=True)
 class TimeRange:
-    """The wall-clock times from `start` up to, but not including, `end`."""
+    """The wall-clock times from `start` up to, but not including, `end`. None leaves that side open."""
 
-    start: datetime
-    end: datetime
+    start: datetime | None
+    end: datetime | None
+
+    @property
+    def is_closed(self) -> bool:
+        """Whether the range has both ends, and so can be moved and measured."""
+        return self.start is not None and self.end is not None
 
     @classmethod
     def relative(cls, as_of: datetime | str, mode: str, unit: str, count: int = 1) -> TimeRange:
@@ -124,4 +130,10 @@ class TimeRange:
 
     def contains(self, column: str) -> Column:
         """Test a time column against the two bounds. They are literals, so the scan can skip files by them."""
-        return (quoted(column) >= wall_clock(self.start)) & (quoted(column) < wall_clock(self.end))
+        bounds = [(operator.ge, self.start), (operator.lt, self.end)]
+        return all_of(compare(quoted(column), wall_clock(bound)) for compare, bound in bounds if bound)
+
+    def touches_month(self, column: str) -> Column:
+        """Test a column of first days of months, such as a table is partitioned by."""
+        bounds = [(operator.ge, self.start and self.start.replace(day=1)), (operator.le, self.end)]
+        return all_of(compare(quoted(column), F.lit(bound.date())) for compare, bound in bounds if bound)

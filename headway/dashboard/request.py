@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 
 from headway.dashboard.filters import Filter, Span, TimeRange
 from headway.functions.columns import all_of, any_of, present
-from headway.functions.times import DATE_GRAINS, GRAINS, bucket_time
+from headway.functions.times import DATE_GRAINS, GRAINS, bucket_time, month_column
 from headway.operators import series
 from headway.operators.aggregates import Metric, aggregate, limit_series
-from headway.operators.distributions import box_stats, histogram
+from headway.operators.distributions import box_outliers, box_stats, histogram
 from headway.operators.forecast import forecast_series
 from headway.operators.joins import join_on
 from headway.operators.pivots import pivot_table
@@ -38,11 +39,13 @@ def _page(df: DataFrame, ascending: Mapping[str, bool], size: int, offset: int =
 
 OPERATIONS = {
     "aggregate": aggregate,
+    "box_outliers": box_outliers,
     "box_stats": box_stats,
     "compare": series.compare,
     "contribution": series.contribution,
     "cumulative": series.cumulative,
     "difference": series.difference,
+    "downsample": series.downsample,
     "forecast": forecast_series,
     "histogram": histogram,
     "page": _page,
@@ -100,11 +103,13 @@ class ChartRequest:
     steps: Sequence[Step] = ()
 
     def __post_init__(self) -> None:
+        has_open_range = not all(time_range.is_closed for time_range in self.time_ranges.values())
         rules = {
             "a chart needs a metric": self.metrics,
             f"the grain must be one of {', '.join(GRAINS)}": self.grain in (None, *GRAINS),
             "a grain or time range needs a time column": self.time_column or not (self.grain or self.time_ranges),
             "an offset needs a grain or a time range": self.grain or self.time_ranges or not self.offsets,
+            "an offset needs ranges with both a start and an end": not (self.offsets and has_open_range),
             "filling empty periods needs a grain": self.grain or self.fill_value is None,
             "a series limit needs a series": self.series or self.series_limit is None,
         }
@@ -113,14 +118,14 @@ class ChartRequest:
 
     @classmethod
     def from_dict(cls, request: Mapping[str, Any]) -> ChartRequest:
-        """Read a request from JSON values. Its time ranges are relative to its `as_of`."""
+        """Read a request from JSON values. A time range has a `start` and an `end`, or is relative to `as_of`."""
         parts = dict(request)
         as_of = parts.pop("as_of", None)
         readers = {
             "metrics": _read_metrics,
             "filters": _read_filters,
             "having": _read_filters,
-            "time_ranges": lambda specs: {name: TimeRange.relative(as_of, **spec) for name, spec in specs.items()},
+            "time_ranges": lambda specs: {name: _read_range(as_of, **spec) for name, spec in specs.items()},
             "offsets": lambda specs: {name: Span(**spec) for name, spec in specs.items()},
             "steps": lambda specs: [_read_step(**spec) for spec in specs],
         }
@@ -158,6 +163,12 @@ def _read_filters(specs: Sequence[Mapping[str, Any]]) -> list[Filter]:
     return [Filter(**spec) for spec in specs]
 
 
+def _read_range(as_of: str | None, start: str | None = None, end: str | None = None, **relative: Any) -> TimeRange:
+    if relative:
+        return TimeRange.relative(as_of, **relative)
+    return TimeRange(*(datetime.fromisoformat(bound) if bound else None for bound in (start, end)))
+
+
 def _read_step(operation: str, **options: Any) -> Step:
     if "metrics" in options:
         options["metrics"] = _read_metrics(options["metrics"])
@@ -190,6 +201,8 @@ def _within(rows: DataFrame, request: ChartRequest, ranges: Mapping[str, TimeRan
     if not ranges:
         return rows
     tests = {name: time_range.contains(request.time_column) for name, time_range in ranges.items()}
+    if (months := month_column(request.time_column)) in rows.columns:
+        rows = rows.where(any_of(time_range.touches_month(months) for time_range in ranges.values()))
     names = F.array(*(F.when(test, name) for name, test in tests.items()))
     return rows.where(any_of(tests.values())).withColumn(RANGE_COLUMN, F.explode(names)).where(present(RANGE_COLUMN))
 

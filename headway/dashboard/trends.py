@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.dashboard.charts import read_zoned_trips
-from headway.dashboard.filters import Filter, Span
-from headway.dashboard.request import ChartRequest, Step, run_chart
+from headway.dashboard.filters import Filter, Span, TimeRange
+from headway.dashboard.request import RANGE_COLUMN, ChartRequest, RequestError, Step, run_chart
 from headway.functions.columns import present
 from headway.functions.numbers import MONEY
 from headway.functions.times import bucket_time, month_start, normalize_time, seconds_between
 from headway.operators import series
-from headway.operators.aggregates import Metric, aggregate, axis_values, complete_cells, limit_series
+from headway.operators.aggregates import Metric, aggregate, complete_cells, limit_series
 from headway.operators.forecast import forecast_series
 from headway.operators.reshape import stack_columns
 from headway.plans.job import Job
@@ -26,6 +27,7 @@ from headway.sources.tables import read_table
 ZONE, DAY, MONTH = ["pulocationid"], "pickup_date", "month_start"
 TRIPS = {"trips": Metric("count")}
 REVENUE = {"revenue": Metric("money_sum", "total_amount")}
+FARES = {"fares": Metric("money_sum", "base_passenger_fare")}
 
 CLOCK_GRAINS = ("30s", "5m", "15m", "1h", "6h")
 CALENDAR_GRAINS = ("day", "week", "week_from_sunday", "week_to_saturday", "month", "quarter", "year")
@@ -47,6 +49,18 @@ DAILY_BOROUGH_DEMAND = ChartRequest(
     ],
 )
 
+_AUTUMN = TimeRange(datetime(2024, 10, 1, 12), datetime(2024, 11, 15, 12))
+AUTUMN_AGAINST_EARLIER = ChartRequest(
+    metrics={**TRIPS, **FARES},
+    series=["borough"],
+    time_column="pickup_datetime",
+    time_ranges={"autumn": _AUTUMN},
+    grain="day",
+    period_column=DAY,
+    offsets={"month": Span(1, "month"), "previous": _AUTUMN.length(), "start": _AUTUMN.since(datetime(2024, 1, 1, 12))},
+)
+WEEKLY_FIGURES = {"active_days": "count", "weekly_sum": "sum", "weekly_mean": "mean", "weekly_median": "median"}
+
 
 def _zone_days(trips: DataFrame, time_column: str, metrics: Mapping[str, Metric]) -> DataFrame:
     """Reduce trips to one row of metrics per pickup zone and date."""
@@ -77,11 +91,20 @@ def dashboard_chart_request(
     table: str = "fhv_trips",
 ) -> DataFrame:
     """Answer a chart request on a trip table and export the answer as CSV; by default, daily borough demand."""
-    chart = materialize(run_chart(read_zoned_trips(spark, input_dir, table), request), "chart")
+    chart = materialize(run_chart(read_zoned_trips(spark, input_dir, table, request.filters), request), "chart")
     Job(spark, output_dir).stages.save("chart_csv", lambda path: write_csv(chart, path, escape_formulas=True))
     return chart
 
 
+def chart_range_offset(
+    spark: SparkSession, input_dir: str, request: ChartRequest = AUTUMN_AGAINST_EARLIER
+) -> DataFrame:
+    """Chart one time range of for-hire trips beside earlier ranges, which may lie wholly outside it."""
+    if len(request.time_ranges) != 1:
+        raise RequestError("this chart needs exactly one time range")
+    return run_chart(read_zoned_trips(spark, input_dir, "fhv_trips", request.filters), request).drop(RANGE_COLUMN)
+
+
 def period_over_period(spark: SparkSession, input_dir: str, weeks_back: Sequence[int] = (1, 4)) -> DataFrame:
     """Compare each zone's daily for-hire demand with that of one and of four weeks earlier."""
     days = _daily_demand(spark, input_dir)
@@ -143,7 +166,7 @@ def cumulative_zone_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def resample_zone_miles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put each zone's mean for-hire trip length on a daily grid, with its gaps filled in four ways."""
-    trips = read_table(spark, input_dir, "fhv_trips").where(F.col("trip_miles") > 0)
+    trips = read_table(spark, input_dir, "fhv_trips", where=F.col("trip_miles") > 0)
     days = _zone_days(trips, "pickup_datetime", {**TRIPS, "mean_miles": Metric("mean", "trip_miles")})
     grid = series.fill_calendar(days, ZONE, DAY, "day").fillna({"trips": 0})
     fills = {"zero_filled": "asfreq", "forward_filled": "ffill", "back_filled": "bfill", "interpolated": "linear"}
@@ -152,13 +175,22 @@ def resample_zone_miles(spark: SparkSession, input_dir: str) -> DataFrame:
     return grid
 
 
+def weekly_zone_resample(
+    spark: SparkSession, input_dir: str, period: str = "week", methods: Mapping[str, str] = WEEKLY_FIGURES
+) -> DataFrame:
+    """Combine each zone's daily for-hire fares per week. A date without trips has no value, rather than 0."""
+    days = _zone_days(read_table(spark, input_dir, "fhv_trips"), "pickup_datetime", FARES)
+    periods = series.downsample(days, ZONE, DAY, period, {name: ("fares", how) for name, how in methods.items()})
+    figures = (F.col(name).cast(MONEY) if how == "sum" else name for name, how in methods.items())
+    return periods.select(*ZONE, F.to_date(DAY).alias(f"{period}_start"), *figures)
+
+
 def top_zone_contribution(spark: SparkSession, input_dir: str, zones: int = 10) -> DataFrame:
     """Show the monthly taxi revenue of the largest zones as a share of each month and of each zone."""
-    paid = read_table(spark, input_dir, "yellow_trips").where(F.col("total_amount") > 0)
+    paid = read_table(spark, input_dir, "yellow_trips", where=F.col("total_amount") > 0)
     cells = materialize(_monthly_revenue(paid, "pulocationid"), "zone-months")
     largest = limit_series(cells, ZONE, Metric("sum", "revenue"), zones)
-    months = [month for (month,) in axis_values(largest, [MONTH])]
-    grid = complete_cells(largest, ZONE, MONTH, months, {"revenue": 0})
+    grid = series.share_periods(largest, ZONE, MONTH, {"revenue": 0})
     of_month = series.contribution(grid, {"revenue": "month_share"}, within=[MONTH])
     return series.contribution(of_month, {"revenue": "zone_share"}, within=ZONE)
 
@@ -189,4 +221,4 @@ def zone_demand_forecast(
     days = _daily_demand(spark, input_dir)
     calendar = days.agg(F.sequence(F.min(DAY), F.max(DAY))).scalar()
     history = complete_cells(days, ZONE, DAY, calendar, {"trips": 0}).withColumnRenamed("trips", "actual")
-    return forecast_series(history, ZONE, DAY, "actual", "day", days_ahead, interval)
+    return forecast_series(history, ZONE, DAY, "actual", "day", days_ahead, interval, seasons=["weekly"], floor=0)

@@ -44,7 +44,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def present(*columns: ColumnOrName) -> Column:
-    """Test that none of the columns is null. Unlike `dropna`, this is pushed into Parquet scans."""
+    """Test that none of the columns is null. Unlike `dropna`, this can be pushed into Parquet scans."""
     return all_of(as_column(column).isNotNull() for column in columns)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from headway.functions.columns import ColumnOrName, present
 from headway.functions.numbers import finite, share
-from headway.operators.aggregates import complete_cells
+from headway.operators.aggregates import complete_cells, share_of_total
 from headway.operators.joins import lookup_join
 from headway.operators.outliers import fences
 from headway.operators.quantiles import Quantile, quantiles
@@ -26,25 +26,36 @@ def _values(df: DataFrame, column: ColumnOrName, keys: Sequence[str] = ()) -> Da
 
 
 def histogram(
-    df: DataFrame, column: ColumnOrName, bins: int, keys: Sequence[str] = (), padding: float = 0.5
+    df: DataFrame,
+    column: ColumnOrName,
+    bins: int,
+    keys: Sequence[str] = (),
+    padding: float = 0.5,
+    cumulative: bool = False,
+    normalised: bool = False,
+    null_groups: bool = True,
 ) -> DataFrame:
     """Count each group's values in equal-width bins of the overall range, empty bins included.
 
     Only the last bin includes its upper edge. If all values are equal, the range is widened by `padding` on
     each side. Gives `bin`, `lower`, `upper`, `count`, `cumulative_count`, and `share` of all values.
+
+    Either switch adds the `height` to draw: the `cumulative` count, or else the plain one, and if `normalised`
+    over the sum of all heights. Without `null_groups`, rows with a null key count only towards the range.
     """
     if bins < 1:
         raise ValueError("a histogram needs at least one bin")
     counts = materialize(_values(df, column, keys).groupBy(*keys, "value").count(), "value-counts")
-    low, high, total = counts.agg(F.min("value"), F.max("value"), F.sum("count")).first()
+    shown = F.lit(null_groups) | present(*keys)
+    low, high, total = counts.agg(F.min("value"), F.max("value"), F.sum(F.when(shown, F.col("count")))).first()
     if total and low == high:
         low, high = low - padding, high + padding
     low, span = F.lit(low).cast("double"), F.lit(high).cast("double") - F.lit(low)
 
     place = F.least(F.floor(bins * (F.col("value") - low) / span) + 1, F.lit(bins)).cast("int")
-    filled = counts.groupBy(*keys, place.alias("bin")).agg(F.sum("count").alias("count"))
+    filled = counts.where(shown).groupBy(*keys, place.alias("bin")).agg(F.sum("count").alias("count"))
     cells = complete_cells(filled, keys, "bin", range(1, bins + 1) if total else (), {"count": 0})
-    return cells.select(
+    bars = cells.select(
         *keys,
         "bin",
         (low + span * (F.col("bin") - 1) / bins).alias("lower"),
@@ -53,6 +64,10 @@ def histogram(
         F.sum("count").over(Window.partitionBy(*keys).orderBy("bin")).alias("cumulative_count"),
         share("count", F.lit(total)).alias("share"),
     )
+    height = "cumulative_count" if cumulative else "count"
+    if normalised:
+        return share_of_total(bars, height, (), "height")
+    return bars.withColumn("height", F.col(height)) if cumulative else bars
 
 
 def density_curve(df: DataFrame, column: ColumnOrName, points: int = 200) -> DataFrame:
@@ -123,3 +138,18 @@ def box_stats(
         F.max(high).alias("whisker_high"),
         F.count_if(~inside).alias("outliers"),
     )
+
+
+def box_outliers(
+    df: DataFrame,
+    column: str,
+    keys: Sequence[str],
+    rule: str = "linear",
+    whiskers: str | tuple[float, float] = "tukey",
+) -> DataFrame:
+    """Return every row beyond its group's whiskers from `box_stats`, with its `side` and the `whisker` passed."""
+    ends = box_stats(df, column, keys, [rule], whiskers).select(*keys, "whisker_low", "whisker_high")
+    is_low, is_high = finite(column) < F.col("whisker_low"), finite(column) > F.col("whisker_high")
+    side = F.when(is_low, "low").otherwise("high").alias("side")
+    passed = F.when(is_low, F.col("whisker_low")).otherwise(F.col("whisker_high")).alias("whisker")
+    return lookup_join(df, ends, keys, match_nulls=True).where(is_low | is_high).select(*df.columns, side, passed)

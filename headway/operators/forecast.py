@@ -22,9 +22,10 @@ SEASONS = {"daily": (1.0, 4), "weekly": (7.0, 3), "yearly": (365.25, 10)}
 # The trend may bend once in this many entries, though not in the last part of the history, whose slope is
 # carried into the future.
 _ENTRIES_PER_BEND = 28
-_MOST_BENDS = 25
 _BENDING_PART = 0.8
 _BEND_PENALTY = 0.1
+# Too slight to matter, except that it settles a history with fewer entries than terms in favour of its mean.
+_TIE_PENALTY = 1e-9
 
 
 def forecast_series(
@@ -35,23 +36,27 @@ def forecast_series(
     grain: str,
     periods: int,
     interval: float = 0.8,
-    seasons: Sequence[str] | None = None,
+    seasons: Sequence[str] = ("daily", "weekly"),
+    max_bends: int = 25,
+    floor: float = -np.inf,
 ) -> DataFrame:
     """Fit each series by itself, extend it by `periods`, and add `yhat`, `yhat_lower` and `yhat_upper`.
 
     `df` has one row per series and period of `grain`, so a task holds one calendar at a time. The bounds
-    enclose the share `interval` of the history. By default a season is modelled if the history spans it
-    twice and the grain resolves it.
+    enclose the share `interval` of the errors made when each entry is left out of the fit. The `seasons` are
+    modelled however short the history, as far as the grain resolves them. The trend bends at most `max_bends`
+    times, and no estimate or bound lies below `floor`.
     """
     if periods < 0 or not 0 < interval < 1:
         raise ValueError("a forecast needs at least 0 periods and an interval between 0 and 1")
-    if unknown := set(seasons or ()) - set(SEASONS):
+    if unknown := set(seasons) - set(SEASONS):
         raise ValueError(f"unknown seasons {sorted(unknown)}; choose from {', '.join(SEASONS)}")
     step_days = grain_seconds(grain) / 86_400
 
     @F.pandas_udf("array<array<double>>")
     def fit(days: pd.Series, values: pd.Series) -> pd.Series:
-        fits = (_fit(np.asarray(d), np.asarray(v, float), step_days, interval, seasons) for d, v in zip(days, values))
+        pairs = ((np.asarray(d), np.asarray(v, float)) for d, v in zip(days, values))
+        fits = (_fit(*pair, step_days, interval, seasons, max_bends, floor) for pair in pairs)
         return pd.Series([fitted.tolist() for fitted in fits], dtype=object)
 
     is_last = F.lead(time).over(Window.partitionBy(*keys).orderBy(time)).isNull()
@@ -72,7 +77,13 @@ def forecast_series(
 
 
 def _fit(
-    days: np.ndarray, values: np.ndarray, step_days: float, interval: float, seasons: Sequence[str] | None
+    days: np.ndarray,
+    values: np.ndarray,
+    step_days: float,
+    interval: float,
+    seasons: Sequence[str],
+    max_bends: int,
+    floor: float,
 ) -> np.ndarray:
     """Return the estimate and its two bounds for each day; `values` is NaN where it is unknown."""
     known = np.isfinite(values)
@@ -80,18 +91,19 @@ def _fit(
         return np.full((len(days), 3), None)
     span = max(np.ptp(days[known]), step_days)
     progress = (days - days[known][0]) / span
-    bends = np.linspace(0, _BENDING_PART, min(known.sum() // _ENTRIES_PER_BEND, _MOST_BENDS) + 1)[1:]
+    bends = np.linspace(0, _BENDING_PART, min(known.sum() // _ENTRIES_PER_BEND, max_bends) + 1)[1:]
 
     terms = [np.maximum(progress - bend, 0) for bend in bends] + [np.ones_like(days), progress]
-    for name, (length, harmonics) in SEASONS.items():
-        wanted = span >= 2 * length if seasons is None else name in seasons
+    for length, harmonics in map(SEASONS.get, seasons):
         # A wave needs more than two entries per cycle to be seen at all.
-        cycles = [length / k for k in range(1, harmonics + 1) if wanted and length / k > 2 * step_days]
+        cycles = [length / k for k in range(1, harmonics + 1) if length / k > 2 * step_days]
         terms += [wave(2 * np.pi * days / cycle) for cycle in cycles for wave in (np.sin, np.cos)]
     design = np.column_stack(terms)
 
-    penalty = np.sqrt(_BEND_PENALTY) * np.eye(len(bends), design.shape[1])
-    targets = np.concatenate([values[known], np.zeros(len(bends))])
-    estimate = design @ np.linalg.lstsq(np.vstack([design[known], penalty]), targets, rcond=None)[0]
-    below, above = np.quantile((values - estimate)[known], [(1 - interval) / 2, (1 + interval) / 2])
-    return np.column_stack([estimate, estimate + min(below, 0), estimate + max(above, 0)])
+    penalties = [_BEND_PENALTY] * len(bends) + [0] + [_TIE_PENALTY] * (len(terms) - len(bends) - 1)
+    solver = np.linalg.pinv(np.vstack([design[known], np.diag(np.sqrt(penalties))]))[:, : known.sum()]
+    estimate = design @ (solver @ values[known])
+    leverage = np.minimum((design[known] * solver.T).sum(axis=1), 0.99)
+    left_out_errors = (values - estimate)[known] / (1 - leverage)
+    below, above = np.quantile(left_out_errors, [(1 - interval) / 2, (1 + interval) / 2])
+    return np.maximum(np.column_stack([estimate, estimate + min(below, 0), estimate + max(above, 0)]), floor)

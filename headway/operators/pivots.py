@@ -9,10 +9,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headway.functions.columns import all_of
+from headway.functions.columns import all_of, any_of, present, quoted
 from headway.functions.numbers import share
 from headway.operators.aggregates import Metric, aggregate, axis_values
 from headway.operators.joins import lookup_join
+from headway.operators.reshape import stack_columns, union_all
 from headway.scratch import materialize
 
 NULL_LABEL = "<NULL>"
@@ -49,9 +50,17 @@ def subtotals(df: DataFrame, axes: Mapping[str, Sequence[str]], metrics: Mapping
 
 
 def cross_table(
-    df: DataFrame, rows: Sequence[str], columns: Sequence[str], metrics: Mapping[str, Metric], share_of: str
+    df: DataFrame,
+    rows: Sequence[str],
+    columns: Sequence[str],
+    metrics: Mapping[str, Metric],
+    share_of: str,
+    metrics_on: str = "columns",
 ) -> DataFrame:
-    """Return a pivot table in long form, with all subtotals and one metric's share of row, column and total."""
+    """Return a pivot table in long form, with all subtotals and one metric's share of row, column and total.
+
+    With `metrics_on` "rows", each metric and share of a cell is a row of `metric` and `value`.
+    """
     cells = materialize(subtotals(df, {"row_depth": rows, "column_depth": columns}, metrics), "cells")
     result = cells
     for own, fields, other in (("row", rows, "column"), ("column", columns, "row")):
@@ -60,7 +69,9 @@ def cross_table(
         result = lookup_join(result, totals, keys, match_nulls=True)
         result = result.withColumn(f"{own}_share", share(share_of, "_total")).drop("_total")
     overall = cells.where("row_depth = 0 AND column_depth = 0").select(share_of).scalar()
-    return result.withColumn("total_share", share(share_of, overall))
+    result = result.withColumn("total_share", share(share_of, overall))
+    figures = [*metrics, "row_share", "column_share", "total_share"]
+    return _metrics_as_rows(result, figures) if metrics_on == "rows" else result
 
 
 def pivot_table(
@@ -72,31 +83,53 @@ def pivot_table(
     margins: bool = False,
     fill: Any = None,
     header: str = "{metric}, {value}",
+    metrics_on: str = "columns",
+    drop_empty: bool = False,
 ) -> DataFrame:
     """Return a wide table with a column per metric and value of `columns`, named by `header`.
 
     `values` lists the wanted value tuples; by default they are those that occur. With `margins` there is
-    also an "All" column per metric and a last row, marked by `is_margin`, whose index is null.
+    also an "All" column per metric and a last row, marked by `is_margin`, whose index is null. Without `columns`,
+    each metric is one column. With `metrics_on` "rows", there is a row per index and `metric`, and a column of
+    doubles per value. `drop_empty` leaves out the rows and columns whose cells are all null.
     """
-    values = axis_values(df, columns) if values is None else values
+    if not metrics or metrics_on not in ("columns", "rows"):
+        raise ValueError("a pivot needs at least one metric, on its 'columns' or its 'rows'")
     axes = {"_row_depth": index, "_column_depth": columns}
     depths = [sorted({0, len(fields)}) if margins else [len(fields)] for fields in axes.values()]
+    cells = _cells(df, axes, depths, metrics)
+    if margins and df.isEmpty():
+        cells = union_all([cells, aggregate(df, [], metrics).withColumns(dict.fromkeys(axes, F.lit(0)))])
 
     def is_cell(value: Sequence[Any]) -> Column:
         matches = (F.col(column).eqNullSafe(part) for column, part in zip(columns, value, strict=True))
         return (F.col("_column_depth") > 0) & all_of(matches)
 
+    values = axis_values(df, columns) if values is None and columns else values or []
     wanted = [(", ".join(NULL_LABEL if part is None else str(part) for part in v), is_cell(v)) for v in values]
-    if margins:
+    if margins or not columns:
         wanted.append((MARGIN_LABEL, F.col("_column_depth") == 0))
-    wide = (
-        F.coalesce(F.max(F.when(test, F.col(metric))), F.lit(fill)).alias(header.format(metric=metric, value=label))
-        for label, test in wanted
-        for metric in metrics
-    )
-    is_margin = (F.min("_row_depth") == 0).alias("is_margin")
-    table = _cells(df, axes, depths, metrics).groupBy("_row_depth", *index).agg(is_margin, *wide)
-    return table.drop("_row_depth") if margins else table.drop("_row_depth", "is_margin")
+    stub = [*index, "is_margin"] if margins else list(index)
+    if metrics_on == "rows":
+        cells, stub = _metrics_as_rows(cells, list(metrics)), [*stub, "metric"]
+        picks = [(label, F.when(test, F.col("value"))) for label, test in wanted]
+    else:
+        name = header.format if columns else "{metric}".format
+        picks = [(name(metric=m, value=label), F.when(test, F.col(m))) for label, test in wanted for m in metrics]
+
+    grouped = cells.withColumn("is_margin", F.col("_row_depth") == 0).groupBy(*stub)
+    table = grouped.agg(F.count("*").alias("_cells"), *(F.max(pick).alias(name) for name, pick in picks))
+    headers = [name for name, _ in picks]
+    if drop_empty:
+        table = materialize(table.where(any_of(present(quoted(name)) for name in headers)), "pivot")
+        counts = table.agg(F.array(*(F.count(quoted(name)) for name in headers)), F.count("*")).first()[0]
+        headers = [name for name, count in zip(headers, counts) if count]
+    return table.select(*stub, *(F.coalesce(quoted(name), F.lit(fill)).alias(name) for name in headers))
+
+
+def _metrics_as_rows(cells: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    keys = [name for name in cells.columns if name not in metrics]
+    return stack_columns(cells, metrics, keep=keys).withColumnRenamed("column_name", "metric")
 
 
 def approx_distinct_cube(df: DataFrame, keys: Sequence[str], column: str, precision: int = 13) -> DataFrame:

@@ -116,7 +116,7 @@ def column_quantiles(
 ) -> dict[str, list[float | None]]:
     """Compute whole-table quantiles of several columns together and return them as plain numbers.
 
-    As literals they can be stored with a model, and filters on them reach the Parquet scan.
+    As literals they can be stored with a model, and filters on them reach the scan of a written stage.
     """
     named = {f"q{i}": level for i, level in enumerate(levels)}
     rows = quantiles(stack_columns(df, columns), "value", named, ["column_name"]).collect()

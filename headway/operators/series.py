@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegralType
 from headway.functions.columns import present
 from headway.functions.numbers import add_up, rounded_quotient, row_total, share, student_t_p_value
 from headway.functions.times import add_periods, bucket_time, periods_between
-from headway.operators.aggregates import Metric, aggregate, axis_values, complete_cells, share_of_total
+from headway.operators.aggregates import Metric, aggregate, complete_cells, share_of_total
 from headway.operators.joins import join_on, lookup_join
 from headway.scratch import materialize
 
@@ -31,9 +31,11 @@ _PLAIN_ROLLING = {
 ROLLING_STATISTICS = (*_PLAIN_ROLLING, "median", "quantile", "skew", "kurt", "cov", "corr")
 _CUMULATIVE = {"sum": F.sum, "product": F.product, "min": F.min, "max": F.max}
 FILL_METHODS = ("asfreq", "ffill", "bfill", "linear")
-RESAMPLE_METHODS = (*FILL_METHODS, "mean", "median", "sum")
+COMBINING_METHODS = ("count", "sum", "mean", "median")
+RESAMPLE_METHODS = (*FILL_METHODS, *COMBINING_METHODS)
 
 SMALLEST_P_VALUE = 1e-9
+_GAP_BLOCK = 1 << 16
 
 
 def _choose(kind: str, name: str, known: Sequence[str]) -> None:
@@ -207,10 +209,13 @@ def fill_calendar(df: DataFrame, keys: Sequence[str], time: str, grain: str) ->
     """Add a row of nulls for every period that is absent between a series' first and last entry."""
     until_next = periods_between(time, F.lead(time).over(_in_order(keys, time)), grain)
     gaps = df.withColumn("_gap", F.greatest(until_next - 1, F.lit(0)))
-    steps, step = gaps.withColumn("_step", F.explode(F.sequence(F.lit(0), "_gap"))), F.col("_step")
+    # A stray date can open a gap of millions of periods, so it is counted off a block at a time.
+    blocks = gaps.withColumn("_from", F.explode(F.sequence(F.lit(0), "_gap", F.lit(_GAP_BLOCK))))
+    block_end = F.least(F.col("_from") + _GAP_BLOCK - 1, F.col("_gap"))
+    steps, step = blocks.withColumn("_step", F.explode(F.sequence("_from", block_end))), F.col("_step")
     blanked = {name: F.when(step == 0, F.col(name)) for name in df.columns if name not in (*keys, time)}
     moved = add_periods(time, step, grain).cast(df.schema[time].dataType)
-    return steps.withColumns({time: moved, **blanked}).drop("_gap", "_step")
+    return steps.withColumns({time: moved, **blanked}).drop("_gap", "_from", "_step")
 
 
 def fill_gaps(
@@ -249,18 +254,44 @@ def resample(
 ) -> DataFrame:
     """Put every series on a gap-free grid of `grain`, with all its other columns as values.
 
-    "mean", "median" and "sum" combine the entries of a period. The fill methods take a period's first value
-    and then fill the empty periods as `fill_gaps` does.
+    The combining methods work as in `downsample`. The fill methods take a period's first value and then fill
+    the empty periods as `fill_gaps` does.
     """
     _choose("resampling method", method, RESAMPLE_METHODS)
     columns = {name: name for name in df.columns if name not in (*keys, time)}
-    reducer = "first" if method in FILL_METHODS else method
-    periods = df.where(present(time)).withColumn("_period", bucket_time(time, grain))
-    combined = aggregate(periods, [*keys, "_period"], {name: Metric(reducer, name, by=time) for name in columns})
-    grid = fill_calendar(combined.withColumnRenamed("_period", time), keys, time, grain)
     if method in FILL_METHODS:
+        grid = _on_grid(df, keys, time, grain, {name: Metric("first", name, by=time) for name in columns})
         return fill_gaps(grid, keys, time, columns, method, fill_value)
-    return fill_gaps(grid, keys, time, columns, "asfreq", 0 if method == "sum" else fill_value)
+    grid = downsample(df, keys, time, grain, {name: (name, method) for name in columns})
+    return fill_gaps(grid, keys, time, columns, "asfreq", fill_value)
+
+
+def downsample(
+    df: DataFrame, keys: Sequence[str], time: str, grain: str, figures: Mapping[str, tuple[str, str]]
+) -> DataFrame:
+    """Combine each series' entries per period of `grain`, from its first period to its last.
+
+    `figures` gives each result's source column and method. An empty period has "count" and "sum" 0, and a null
+    "mean" and "median".
+    """
+    metrics, zeros = {}, {}
+    for name, (column, method) in figures.items():
+        _choose("downsampling method", method, COMBINING_METHODS)
+        metrics[name] = Metric(method, F.col(column).cast("double") if method == "mean" else column)
+        if method in ("count", "sum"):
+            zeros[name] = F.coalesce(name, F.lit(0))
+    return _on_grid(df, keys, time, grain, metrics).withColumns(zeros)
+
+
+def _on_grid(df: DataFrame, keys: Sequence[str], time: str, grain: str, metrics: Mapping[str, Metric]) -> DataFrame:
+    periods = df.where(present(time)).withColumn("_period", bucket_time(time, grain))
+    combined = aggregate(periods, [*keys, "_period"], metrics)
+    return fill_calendar(combined.withColumnRenamed("_period", time), keys, time, grain)
+
+
+def share_periods(cells: DataFrame, keys: Sequence[str], time: str, fill: Mapping[str, object]) -> DataFrame:
+    """Give every series an entry for each period that any has. Only the calendar is gathered, never the series."""
+    return complete_cells(cells, keys, time, cells.agg(F.collect_set(time)).scalar(), fill)
 
 
 def waterfall(cells: DataFrame, time: str, breakdown: str, amount: str) -> DataFrame:
@@ -270,8 +301,7 @@ def waterfall(cells: DataFrame, time: str, breakdown: str, amount: str) -> DataF
     and part, and `period_total` the sum of the period's amounts.
     """
     cells = materialize(cells, "cells")
-    parts = [part for (part,) in axis_values(cells, [breakdown])]
-    grid = complete_cells(cells, [time], breakdown, parts, {amount: 0})
+    grid = share_periods(cells, [breakdown], time, {amount: 0}).select(time, breakdown, amount)
     stepped = grid.withColumn("step", F.col(amount) - F.lag(amount, 1, 0).over(_in_order([breakdown], time)))
     # A period's steps add up to its change, so a balance needs no window across periods.
     whole_period = _in_order([time], breakdown).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -100,4 +100,5 @@ def fhv_etl(
     """Clean and enrich the for-hire trips, and publish them as the warehouse table `fhvhv`."""
     job = Job(spark, output_dir, warehouse)
     raw, zones = job.read(input_dir, "fhv_trips"), job.read(input_dir, "taxi_zones")
-    return job.publish(WAREHOUSE_TABLE, job.stage(CLEAN_STAGE, lambda: clean_trips(raw, zones)))
+    cleaned = job.stage(CLEAN_STAGE, lambda: clean_trips(raw, zones))
+    return job.publish(WAREHOUSE_TABLE, cleaned, by_month_of="pickup_datetime")

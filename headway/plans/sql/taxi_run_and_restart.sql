@@ -5,5 +5,5 @@ SELECT fleet AS branch, unnest(['clean', 'features', 'final', 'load']) AS stage,
        unnest([cleaned, cleaned, kept, kept]) AS row_count
 FROM fleets
 UNION ALL SELECT 'ml', fleet, kept FROM fleets
-UNION ALL SELECT 'fhvhv', 'load', count(*) FROM ${fhv_etl}
+UNION ALL SELECT 'fhvhv', unnest(['clean', 'load']), count(*) FROM ${fhv_etl}
 UNION ALL SELECT 'ml', 'fhvhv', count(*) FROM ${fhv_model_features}

@@ -58,8 +58,7 @@ def run_stages(job: Job, input_dir: str, fleet: Fleet, until: str = "load") -> d
         if stage in rules:
             trips = job.stage(f"{fleet.name}_{stage}", partial(rules[stage], trips))
         else:
-            # Removing repeats scattered the trips; in time order again, a scan for a few days skips most pages.
-            trips = job.publish(fleet.name, trips.sortWithinPartitions(fleet.pickup))
+            trips = job.publish(fleet.name, trips, by_month_of=fleet.pickup)
         written[stage] = trips
     return written
 

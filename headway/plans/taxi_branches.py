@@ -32,7 +32,8 @@ def run_taxi(
     branches after that stage. Returns the `row_count` of each `branch` and `stage`, read back from its output.
     """
     if switch == FOR_HIRE_BRANCH:
-        outputs = {switch: {"load": for_hire.fhv_etl(spark, input_dir, output_dir, warehouse)}}
+        published = for_hire.fhv_etl(spark, input_dir, output_dir, warehouse)
+        outputs = {switch: {"clean": Job(spark, output_dir).stages.read(for_hire.CLEAN_STAGE), "load": published}}
     elif switch == ML_BRANCH:
         outputs = {switch: _run_ml_branch(spark, output_dir)}
     else:

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.functions.columns import present
 from headway.functions.numbers import share
 from headway.operators.aggregates import Metric, aggregate, daily_volume, value_counts, weekday_counts
-from headway.operators.distributions import box_stats
+from headway.operators.distributions import box_outliers, box_stats, histogram
 from headway.operators.joins import lookup_join
 from headway.operators.profiling import correlation_matrix
 from headway.operators.ranking import sort_page
+from headway.operators.reshape import union_common
 from headway.operators.sampling import DEFAULT_SEED, sample_n
 from headway.plans.for_hire import UNKNOWN_LABEL, add_features, believable_waits, screen_trips
 from headway.plans.zones import OUTSIDE_ZONE, UNKNOWN_ZONE, label_trip_ends, locate_zones
+from headway.scratch import materialize
+from headway.session import map_concurrently
 from headway.sources.tables import read_table
 
 WHOLE_DAY = -1
+WHISKER_RULES = {"tukey": "tukey", "2/98": (0.02, 0.98), "9/91": (0.09, 0.91)}
 CORRELATED_MEASURES = ("trip_miles", "trip_time", "average_speed", "fare_per_mile", "total_fare_components")
 
 
@@ -111,6 +117,27 @@ def fhv_fare_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     return boxes.withColumnRenamed("value_count", "trips")
 
 
+def fhv_fare_box_outliers(
+    spark: SparkSession, input_dir: str, rules: Mapping[str, str | tuple[float, float]] = WHISKER_RULES
+) -> DataFrame:
+    """List the trips whose price per mile lies beyond the whiskers of their distance class, under each rule."""
+    group, trip = "trip_distance_class", ("pickup_datetime", "pulocationid", "dolocationid", "fare_per_mile")
+    classed = materialize(_timed_trips(spark, input_dir).where(present(group)).select(group, *trip), "priced-trips")
+    found = map_concurrently(
+        spark, lambda whiskers: box_outliers(classed, "fare_per_mile", [group], "midpoint", whiskers), rules.values()
+    )
+    return union_common(dict(zip(rules, found)), "whisker_rule").select(group, "whisker_rule", "side", "whisker", *trip)
+
+
+def fhv_cumulative_histogram(spark: SparkSession, input_dir: str, bins: int = 20) -> DataFrame:
+    """Accumulate each licence's raw trip times over common bins, scaled so that all the bars add up to 1."""
+    trips, licence = read_table(spark, input_dir, "fhv_trips"), "hvfhs_license_num"
+    bars = histogram(trips, "trip_time", bins, [licence], cumulative=True, normalised=True, null_groups=False)
+    return bars.drop("count", "share").toDF(
+        licence, "bin", "lower_seconds", "upper_seconds", "cumulative_trips", "normalised"
+    )
+
+
 def fhv_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Correlate distance, time, speed and price."""
     return correlation_matrix(_timed_trips(spark, input_dir), CORRELATED_MEASURES)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from headway.operators.reshape import require_columns
@@ -18,23 +18,33 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Give `df` the declared columns and types. NaN becomes null, as Spark would rank it above all numbers."""
 
     def column(field: StructField) -> str:
-        value = f"CAST(`{field.name}` AS {field.dataType.simpleString()})"
-        return f"nanvl({value}, NULL)" if field.dataType == DoubleType() else value
+        return f"nanvl({_cast(field)}, NULL)" if field.dataType == DoubleType() else _cast(field)
 
     return df.selectExpr(*(f"{column(field)} AS `{field.name}`" for field in schema))
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: StructType, where: Column | None = None) -> DataFrame:
     """Read Parquet under a declared schema, or fail at once if the files lack one of its columns.
 
     Spark alone would fill a missing column with nulls. Names match in any case, and a column that was
     stored in another type is converted.
+
+    A later filter on a double cannot reach the files past the NaN rule, so give it as `where`. It is then tested
+    on the stored values too, and must therefore not be one that looks for nulls.
     """
     stored = {field.name.lower(): field for field in spark.read.parquet(path).schema}
     require_columns(stored, schema.names, path)
-    return conform(spark.read.schema(StructType([stored[name] for name in schema.names])).parquet(path), schema)
+    rows = spark.read.schema(StructType([stored[name] for name in schema.names])).parquet(path)
+    if where is None:
+        return conform(rows, schema)
+    typed = rows.selectExpr(*(f"{_cast(field)} AS `{field.name}`" for field in schema))
+    return conform(typed.where(where), schema).where(where)
+
+
+def read_table(spark: SparkSession, input_dir: str, name: str, where: Column | None = None) -> DataFrame:
+    """Read one of the raw tables under its declared schema; see `read_parquet`."""
+    return read_parquet(spark, table_path(input_dir, name), SCHEMAS[name], where)
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read one of the raw tables under its declared schema."""
-    return read_parquet(spark, table_path(input_dir, name), SCHEMAS[name])
+def _cast(field: StructField) -> str:
+    return f"CAST(`{field.name}` AS {field.dataType.simpleString()})"

@@ -155,6 +155,20 @@ def test_sql_that_is_not_a_query_is_refused(spark, rides, statement):
         run_sql(spark, {"rides": rides}, statement)
 
 
+@pytest.mark.parametrize("query", ["SELECT * FROM {}", "SELECT (SELECT count(*) FROM {}) FROM rides"])
+def test_sql_cannot_read_files_that_were_not_bound(spark, rides, tiny_dir, query):
+    with pytest.raises(PermissionError, match="may read only rides"):
+        run_sql(spark, {"rides": rides}, query.format(f"parquet.`{tiny_dir}/taxi_zones.parquet`"))
+
+
+def test_an_open_range_can_be_charted_but_not_moved(rides):
+    request = {"metrics": {"n": {"reducer": "count"}}, "time_column": rides.columns[1]}
+    request["time_ranges"] = {"early": {"end": "2024-02-01"}}
+    assert rows_of(run_chart(rides.where("zone = 'Airport'"), ChartRequest.from_dict(request))) == [("early", 1)]
+    with pytest.raises(RequestError, match="both a start and an end"):
+        ChartRequest.from_dict({**request, "offsets": {"before": {"count": 1, "unit": "day"}}})
+
+
 def test_the_command_line_publishes_a_table_and_answers_questions_on_it(spark, tiny_dir, tmp_path, capsys):
     warehouse = ["--warehouse", f"{tmp_path}/warehouse"]
     cli.main(["run", "subway_trips_etl", "--input", tiny_dir, "--output", str(tmp_path), "--set", "fare=3.25"])

@@ -126,10 +126,26 @@ def test_a_forecast_continues_trend_and_week_on_held_out_days(table):
     assert result[result.key.isna()].yhat.isna().tolist() == [True] * 11
 
 
+def test_two_weeks_of_history_keep_their_weekly_pattern(table):
+    week = [10.0] * 5 + [100.0] * 2
+    history = table([(date(2024, 1, 1 + day), y) for day, y in enumerate(week * 2)], "day date, y double")
+    future = rows_of(forecast_series(history, [], "day", "y", "day", periods=7).where("y IS NULL"), "day", "yhat")
+    assert [estimate for _, estimate in future] == pytest.approx(week)
+
+
+def test_the_bounds_cover_their_share_of_days_that_were_held_out(table):
+    values = np.random.default_rng(3).normal(50, 5, (60, 190))
+    rows = [(key, date(2024, 1, 1) + timedelta(day), values[key, day]) for key in range(60) for day in range(180)]
+    result = forecast_series(table(rows, "key int, day date, y double"), ["key"], "day", "y", "day", periods=10)
+    future, held_out = result.where("y IS NULL").orderBy("key", "day").toPandas(), values[:, 180:].ravel()
+    assert ((future.yhat_lower <= held_out) & (held_out <= future.yhat_upper)).mean() == pytest.approx(0.8, abs=0.05)
+
+
 def test_zone_forecasts_share_one_calendar_and_cover_their_history(spark, medium_dir):
     result = zone_demand_forecast(spark, medium_dir).toPandas()
     assert set(result.groupby("pulocationid").size()) == {366 + 10}
     assert ((result.yhat_lower <= result.yhat) & (result.yhat <= result.yhat_upper)).all()
+    assert result.yhat_lower.min() == 0
 
     airport = result[result.pulocationid == 132].sort_values("pickup_date")
     past, future = airport[:-10], airport[-10:]
