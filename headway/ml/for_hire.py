@@ -18,6 +18,7 @@ from headway.operators.sampling import DEFAULT_SEED, split_train_test
 from headway.plans.for_hire import clean_trips
 from headway.plans.job import Job
 from headway.plans.zones import ZONE_PAIR
+from headway.session import run_concurrently
 from headway.sources.tables import read_table
 
 LABEL = "base_passenger_fare"
@@ -76,7 +77,8 @@ class Preprocessor:
     @classmethod
     def fit(cls, train: DataFrame) -> Preprocessor:
         """Learn the scaling and the vocabulary from the training rows."""
-        return cls(Scaler.fit(train, NUMERIC_FEATURES), SlotEncoder.fit(train, CATEGORICAL_FEATURES))
+        parts = lambda: Scaler.fit(train, NUMERIC_FEATURES), lambda: SlotEncoder.fit(train, CATEGORICAL_FEATURES)
+        return cls(*run_concurrently(train.sparkSession, *parts))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the sparse vector `features`, in the form that `read_vectors` hands to MLlib once it is written."""

@@ -16,7 +16,8 @@ from headway.functions.columns import present
 from headway.functions.numbers import bounded_mean
 from headway.operators.joins import lookup_join
 from headway.operators.quantiles import quantiles
-from headway.operators.reshape import stack_columns
+from headway.operators.reshape import stack_columns, union_all
+from headway.scratch import materialize
 
 
 def group_modes(df: DataFrame, column: str, by: Sequence[str] = (), name: str = "mode") -> DataFrame:
@@ -44,35 +45,38 @@ def impute_mode(
     return df.withColumn(column, F.coalesce(F.when(valid, F.col(column)), mode, F.lit(default))).drop("_mode")
 
 
-def impute_from_groups(
-    df: DataFrame,
-    by: Sequence[str],
-    medians: Sequence[str] = (),
-    means: Sequence[str] = (),
-    weighted: DataFrame | None = None,
+def group_statistics(
+    df: DataFrame, by: Sequence[str], medians: Sequence[str] = (), means: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    """Fill nulls with the group's median or mean, and failing that with the one over all grouped rows.
+    """Write the median or mean of each column per group, and over all grouped rows in a row whose keys are null.
 
-    The statistics come from `df`, or from a `weighted` table, in which a row counts `weight` times.
+    With `weight`, a row counts that many times.
     """
-    grouped = (df.withColumn("weight", F.lit(1)) if weighted is None else weighted).where(present(*by))
-    lookups, fills = [], {}
-    for name, statistics, columns in (("_medians", _medians, medians), ("_means", _means, means)):
-        if columns:
-            lookups.append(statistics(grouped, columns, by).toDF(*by, name))
-            overall = statistics(grouped, columns, by=()).scalar()
-            fills |= {column: F.coalesce(column, F.col(name)[column], overall[column]) for column in columns}
-    return lookup_join(df, lookups, by).withColumns(fills).select(*df.columns)
-
-
-def _medians(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Return each group's keys and a struct of its columns' medians."""
-    stacked = stack_columns(df, columns, keep=[*by, "weight"])
-    long = quantiles(stacked, "value", {"median": 0.5}, [*by, "column_name"], weight="weight")
-    wide = (F.max(F.when(F.col("column_name") == name, F.col("median"))).alias(name) for name in columns)
-    return long.groupBy(*by).agg(F.struct(*wide))
-
-
-def _means(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Return each group's keys and a struct of its columns' means."""
-    return df.groupBy(*by).agg(F.struct(*(bounded_mean(name, "weight").alias(name) for name in columns)))
+    counted = df.where(present(*by)).withColumn("_times", F.col(weight) if weight else F.lit(1))
+    twice = counted.withColumn("_own", F.explode(F.lit([True, False])))
+    rows = twice.withColumns({key: F.when(F.col("_own"), F.col(key)) for key in by})
+    cells, parts = [*by, "column_name"], []
+    if medians:
+        values = stack_columns(rows, medians, keep=[*by, "_times"])
+        parts.append(quantiles(values, "value", {"value": 0.5}, cells, weight and "_times"))
+    if means:
+        values = stack_columns(rows, means, keep=[*by, "_times"])
+        parts.append(values.groupBy(*cells).agg(bounded_mean("value", "_times").alias("value")))
+    wide = (F.max(F.when(F.col("column_name") == name, F.col("value"))).alias(name) for name in (*medians, *means))
+    return materialize(union_all(parts).groupBy(*by).agg(*wide), "statistics")
+
+
+def fill_from_statistics(df: DataFrame, statistics: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Fill nulls with their group's value in `group_statistics`, and failing that with the overall one."""
+    columns = statistics.drop(*by).columns
+    overall = statistics.where(~present(*by)).collect() or [dict.fromkeys(columns)]
+    fills = {name: F.coalesce(name, F.col("_usual")[name], F.lit(overall[0][name]).cast("double")) for name in columns}
+    filled = lookup_join(df, statistics.select(*by, F.struct(*columns).alias("_usual")), by).withColumns(fills)
+    return filled.select(*df.columns)
+
+
+def impute_from_groups(
+    df: DataFrame, by: Sequence[str], medians: Sequence[str] = (), means: Sequence[str] = ()
+) -> DataFrame:
+    """Fill nulls with the group's median or mean, and failing that with the one over all grouped rows."""
+    return fill_from_statistics(df, group_statistics(df, by, medians, means), by)

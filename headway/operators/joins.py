@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from headway import sizing
 from headway.functions.columns import all_of
 from headway.scratch import materialize
+from headway.session import map_concurrently
 
 _SALT = "_salt"
 # A key is hot when it would fill more than this fraction of an average shuffle partition.
@@ -35,8 +36,10 @@ def lookup_join(
         raise ValueError(f"a lookup join cannot be {how!r}")
     if not keys:
         raise ValueError("a lookup join needs at least one key")
-    lookups = [lookups] if isinstance(lookups, DataFrame) else lookups
-    measured = [_measure(_align_keys(lookup, facts, keys)) for lookup in lookups]
+    if isinstance(lookups, DataFrame):
+        measured = [_measure(_align_keys(lookups, facts, keys))]
+    else:
+        measured = map_concurrently(facts.sparkSession, _measure, [_align_keys(one, facts, keys) for one in lookups])
 
     hot = None if all(small for _, small in measured) else _hot_keys(facts, keys)
     joined = facts if hot is None else _salt_facts(facts, hot, keys)

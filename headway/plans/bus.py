@@ -14,14 +14,14 @@ from headway import sizing
 from headway.functions.columns import all_of, bucketize, indicator, present, recode
 from headway.functions.numbers import bounded_mean, percentage
 from headway.operators.duplicates import dedup_by_key
-from headway.operators.impute import impute_from_groups
+from headway.operators.impute import fill_from_statistics, group_statistics, impute_from_groups
 from headway.operators.joins import lookup_join
 from headway.operators.profiling import count_missing
 from headway.operators.reshape import aggregate_into_rows
 from headway.operators.spatial import join_points_in_shapes
 from headway.plans.job import Job
 from headway.scratch import materialize
-from headway.session import map_concurrently
+from headway.session import map_concurrently, run_concurrently
 from headway.sources.delimited import STANDARD, Dialect, read_csv
 from headway.sources.schemas import SCHEMAS
 from headway.sources.store import TableStore, Warehouse
@@ -101,13 +101,14 @@ def _merged_rows(without: str | None = None) -> Column:
     return math.prod(count if feed == "journeys" else F.greatest(count, F.lit(1)) for feed, count in counts.items())
 
 
-def weigh_lines(facts: DataFrame) -> DataFrame:
-    """Return the wait, speed and service lines with their `weight`: the number of merged rows that hold each."""
+def merged_statistics(facts: DataFrame) -> DataFrame:
+    """Return the `group_statistics` of `merge_feeds`, by weighing each line with the merged rows that hold it."""
     lines, feeds = _mergeable_lines(facts), ("waits", "speeds", "service")
-    weights = lines.groupBy(*REPORT_KEYS).agg(*(_merged_rows(feed).alias(feed) for feed in feeds))
+    weights = materialize(lines.groupBy(*REPORT_KEYS).agg(*(_merged_rows(feed).alias(feed) for feed in feeds)))
     weighed = lookup_join(lines.where(F.col("feed").isin(*feeds)), weights, REPORT_KEYS)
     weight = recode("feed", {feed: F.col(feed) for feed in feeds}).alias("weight")
-    return weighed.select(*ROUTE_GROUP, *FILLED_BY_MEDIAN, *FILLED_BY_MEAN, weight).where("weight > 0")
+    weighed = weighed.select("*", weight).where("weight > 0")
+    return group_statistics(weighed, ROUTE_GROUP, FILLED_BY_MEDIAN, FILLED_BY_MEAN, "weight")
 
 
 def first_lines(facts: DataFrame) -> DataFrame:
@@ -141,13 +142,15 @@ def count_merged_gaps(facts: DataFrame) -> DataFrame:
     return aggregate_into_rows(keys, map(gaps, owners)).where("missing_count > 0")
 
 
-def impute_measures(merged: DataFrame, weighted: DataFrame | None = None) -> DataFrame:
+def impute_measures(merged: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
     """Fill the wait, speed and service measures from the route's group, and mark rows without service data.
 
-    If `merged` is only a part of the merge, pass `weigh_lines` of all the facts as `weighted`.
+    If `merged` is only a part of the merge, pass the `merged_statistics` of all the facts.
     """
     marked = merged.withColumn("missing_service_info", indicator(F.isnull("scheduled_number_of_buses")))
-    return impute_from_groups(marked, ROUTE_GROUP, FILLED_BY_MEDIAN, FILLED_BY_MEAN, weighted)
+    if statistics is None:
+        return impute_from_groups(marked, ROUTE_GROUP, FILLED_BY_MEDIAN, FILLED_BY_MEAN)
+    return fill_from_statistics(marked, statistics, ROUTE_GROUP)
 
 
 def report_remaining_nulls(imputed: DataFrame) -> dict[str, int]:
@@ -246,8 +249,8 @@ def bus_performance_etl(
     countries = job.read(input_dir, "countries")
 
     def clean() -> DataFrame:
-        firsts, weighted = map_concurrently(spark, lambda pick: materialize(pick(facts)), (first_lines, weigh_lines))
-        return clean_reports(impute_measures(merge_feeds(firsts), weighted), timepoints)
+        steps = lambda: merge_feeds(materialize(first_lines(facts), "first-lines")), lambda: merged_statistics(facts)
+        return clean_reports(impute_measures(*run_concurrently(spark, *steps)), timepoints)
 
     cleaned = job.stage("bus_clean", clean)
 

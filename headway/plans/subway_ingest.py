@@ -13,7 +13,7 @@ from headway.operators.reshape import union_all
 from headway.plans.job import Job, with_retries
 from headway.plans.subway import FLAT_FARE, publish_runs, publish_stops
 from headway.scratch import scratch_path
-from headway.session import map_concurrently
+from headway.session import run_concurrently
 from headway.sources.archives import OUTCOME_SHEET, REJECTED, sheet, unpack_archives, with_service_date
 from headway.sources.schemas import SCHEMAS
 from headway.sources.store import TableStore, Warehouse
@@ -123,11 +123,8 @@ def publish_archives(
         conform(sheet(held, name), SCHEMAS[table])
         for name, table in (("trips", "subway_trips"), ("stop_times", "subway_stops"))
     )
-    steps = {
-        "trips": lambda: publish_runs(job, runs, stops, fare),
-        "stops": lambda: publish_stops(job, stops, stations),
-    }
-    return dict(zip(steps, map_concurrently(spark, lambda table: steps[table](), steps)))
+    steps = lambda: publish_runs(job, runs, stops, fare), lambda: publish_stops(job, stops, stations)
+    return dict(zip(("trips", "stops"), run_concurrently(spark, *steps)))
 
 
 def subway_archives_to_warehouse(

@@ -19,9 +19,12 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With a class loader per session, generated code is compiled again for each stream and on each side.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -31,6 +34,11 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run a few independent steps at once, and return their results in order."""
+    return map_concurrently(spark, lambda step: step(), steps)
+
+
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

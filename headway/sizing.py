@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from urllib.parse import unquote, urlsplit
+
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -14,6 +18,8 @@ TASK_ROWS = "spark.headway.taskRows"
 DEFAULT_LIMITS = {BROADCAST_BYTES: 32 << 20, BROADCAST_ROWS: 1_000_000, TASK_BYTES: 32 << 20, TASK_ROWS: 500_000}
 
 _ROW_GROUP_BYTES = 128 << 20
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+_NARROWING_NODES = {"Aggregate", "Filter", "GlobalLimit", "LocalLimit", "Project", "Sort", "Window"}
 
 
 def limit(spark: SparkSession, setting: str) -> int:
@@ -46,13 +52,35 @@ def _decoded_bytes(value: str, kind: DataType) -> str:
     return "8L"
 
 
+def _stored_rows(df: DataFrame) -> float:
+    """Bound the rows of `df` without a job, where it only narrows Parquet files whose footers are at hand."""
+    node = df._jdf.queryExecution().optimizedPlan()
+    while (kind := node.nodeName()) in _NARROWING_NODES:
+        node = node.child()
+    if kind != "LogicalRelation":
+        return math.inf
+    files = [urlsplit(file) for file in df.inputFiles()]
+    if not files or not all(file.scheme == "file" and file.path.endswith(".parquet") for file in files):
+        return math.inf
+    return sum(pq.read_metadata(unquote(file.path)).num_rows for file in files)
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Tell whether `df` is within the broadcast limits, by counting its rows and their bytes once decoded."""
+    """Tell whether `df` is within the broadcast limits, by its rows and their bytes once decoded.
+
+    They are counted, unless all columns have a fixed width and the stored rows already settle it.
+    """
+
+    def within_limits(rows: float, size: float | None) -> bool:
+        return rows <= limit(df.sparkSession, BROADCAST_ROWS) and (size or 0) <= limit(df.sparkSession, BROADCAST_BYTES)
+
     if not looks_small(df):
         return False
+    if not any(isinstance(field.dataType, _VARIABLE_WIDTH) for field in df.schema):
+        if within_limits(rows := _stored_rows(df), rows * (16 + 8 * len(df.schema))):
+            return True
     whole_rows = df.selectExpr("struct(*) AS row").coalesce(1)
-    rows, size = whole_rows.selectExpr("count(*)", f"sum({_decoded_bytes('row', df.schema)})").collect()[0]
-    return rows <= limit(df.sparkSession, BROADCAST_ROWS) and (size or 0) <= limit(df.sparkSession, BROADCAST_BYTES)
+    return within_limits(*whole_rows.selectExpr("count(*)", f"sum({_decoded_bytes('row', df.schema)})").collect()[0])
 
 
 def _input_bytes(df: DataFrame) -> int:

@@ -219,7 +219,7 @@ def test_weighted_first_lines_give_the_reports_and_gaps_of_the_whole_product(raw
 
     whole, firsts = materialize(bus.merge_feeds(facts)), materialize(bus.merge_feeds(bus.first_lines(facts)))
     assert whole.count() > 100 * firsts.count()
-    reports = bus.clean_reports(bus.impute_measures(firsts, materialize(bus.weigh_lines(facts))), stops)
+    reports = bus.clean_reports(bus.impute_measures(firsts, bus.merged_statistics(facts)), stops)
     assert_same_rows(reports, bus.clean_reports(bus.impute_measures(whole), stops))
     assert_same_rows(bus.count_merged_gaps(facts), count_missing(whole.drop(*bus.FEED_LINES.values())))
 
