@@ -31,7 +31,7 @@ _Sorted = tuple[np.ndarray, np.ndarray]
 class Workspace:
     """A task's spill space. Its files are nameless, lie where Spark spills, and vanish with their last user."""
 
-    block: int = 1 << 20
+    block: int = 1 << 18
 
     def file(self) -> BinaryIO:
         """Open a new spill file."""
@@ -74,12 +74,11 @@ class _DiskQueue:
         self._load_block()
 
     def push(self, ranks: np.ndarray, suffixes: np.ndarray, prefixes: np.ndarray) -> None:
-        """Add tuples whose ranks have not been popped yet."""
-        if self.stop < self.size and (later := ranks >= self.stop).any():
-            self._spill(ranks[later], suffixes[later], prefixes[later])
-            ranks, suffixes, prefixes = ranks[~later], suffixes[~later], prefixes[~later]
-        slots = ranks - self.start
-        self.suffixes[slots], self.prefixes[slots], self.filled[slots] = suffixes, prefixes, 1
+        """Add tuples whose ranks have not been popped yet. Each stretch of them for one block is one write."""
+        edges = run_starts(ranks // self.block).tolist() if self.stop < self.size else [0][: len(ranks)]
+        for first, last in zip(edges, [*edges[1:], len(ranks)]):
+            deliver = self._place if ranks[first] < self.stop else self._spill
+            deliver(ranks[first:last], suffixes[first:last], prefixes[first:last])
 
     def pop(self) -> _Sorted:
         """Remove the tuples of the next ranks, up to the first that is still to be induced."""
@@ -91,15 +90,16 @@ class _DiskQueue:
         self.popped += last - first
         return self.suffixes[first:last], self.prefixes[first:last]
 
+    def _place(self, ranks: np.ndarray, suffixes: np.ndarray, prefixes: np.ndarray) -> None:
+        slots = ranks - self.start
+        self.suffixes[slots], self.prefixes[slots], self.filled[slots] = suffixes, prefixes, 1
+
     def _spill(self, ranks: np.ndarray, suffixes: np.ndarray, prefixes: np.ndarray) -> None:
-        order = np.argsort(ranks // self.block, kind="stable")
-        records = np.empty(len(ranks), self.record)
-        records["rank"], records["suffix"], records["prefix"] = ranks[order], suffixes[order], prefixes[order]
-        for part in np.split(records, run_starts(records["rank"] // self.block)[1:]):
-            block = int(part["rank"][0]) // self.block
-            self.file.seek((block * self.block + self.waiting[block]) * self.record.itemsize)
-            self.file.write(part.view(np.uint8))
-            self.waiting[block] += len(part)
+        records, block = np.empty(len(ranks), self.record), int(ranks[0]) // self.block
+        records["rank"], records["suffix"], records["prefix"] = ranks, suffixes, prefixes
+        self.file.seek((block * self.block + self.waiting[block]) * self.record.itemsize)
+        self.file.write(records.view(np.uint8))
+        self.waiting[block] += len(records)
 
     def _load_block(self) -> None:
         self.start, self.stop = self.popped, min(self.popped + self.block, self.size)
@@ -110,7 +110,7 @@ class _DiskQueue:
         self.file.seek(self.start * self.record.itemsize)
         stored = self.file.read(self.waiting[self.start // self.block] * self.record.itemsize)
         records = np.frombuffer(stored, self.record)
-        self.push(records["rank"], records["suffix"], records["prefix"])
+        self._place(records["rank"].astype(np.int64), records["suffix"].astype(np.int64), records["prefix"].copy())
 
 
 class _PrefixCarrier:
@@ -123,15 +123,16 @@ class _PrefixCarrier:
         self.longest, self.after_inducer = longest, after_inducer
         self.last_rank_at_most = np.full(longest + 1, -1)
 
-    def carry(self, rank: int, prefixes: np.ndarray, inducers: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Return the prefixes that the `inducers`, sorted by symbol, pass on from a batch that begins at `rank`."""
-        starts = run_starts(symbols)
-        buckets, shared = symbols[starts], np.empty(len(inducers), _PREFIX)
+    def carry(
+        self, rank: int, prefixes: np.ndarray, inducers: np.ndarray, buckets: np.ndarray, edges: np.ndarray
+    ) -> np.ndarray:
+        """Return the prefixes that the `inducers`, sorted by bucket, pass on from a batch that begins at `rank`."""
+        starts, shared = edges[:-1], np.empty(len(inducers), _PREFIX)
         shared[1:] = np.minimum.reduceat(np.concatenate([prefixes, prefixes[:1]]), inducers + 1)[:-1]
         since = self.after_inducer[buckets]
         in_batch, before = np.minimum.accumulate(prefixes)[inducers[starts]], self.last_rank_at_most.searchsorted(since)
         shared[starts] = np.where(since > 0, np.minimum(in_batch, before), -1)
-        self.after_inducer[symbols] = inducers + (rank + 1)
+        self.after_inducer[buckets] = inducers[edges[1:] - 1] + (rank + 1)
         return np.minimum(shared + 1, self.longest)
 
     def passed(self, rank: int, prefixes: np.ndarray) -> None:
@@ -152,8 +153,9 @@ class _Level:
         for block in workspace.blocks(len(text)):
             symbols, is_small = text[block], self.kinds[1:][block] == _SMALL
             found = np.flatnonzero(is_small & (self.kinds[block] == _LARGE))
-            for counts, chosen in ((self.large, ~is_small), (self.small, is_small), (self.seeded, found)):
-                np.add.at(counts, symbols[chosen], 1)
+            np.add.at(self.large, symbols.compress(~is_small), 1)
+            np.add.at(self.small, symbols.compress(is_small), 1)
+            np.add.at(self.seeded, symbols[found], 1)
             seeds[count : count + len(found)] = found + block.start
             count += len(found)
         self.seeds = seeds[:count]
@@ -197,7 +199,7 @@ class _Level:
             seed_number[self.seeds[block] // 2] = np.arange(block.start, block.stop)
         for block in self.space.blocks(len(suffixes) - 1):
             found = suffixes[1:][block]
-            found = found[(self.kinds[found] == _LARGE) & (self.kinds[found + 1] == _SMALL)]
+            found = found.compress((self.kinds.take(found) == _LARGE) & (self.kinds[1:].take(found) == _SMALL))
             found = np.concatenate([np.array(previous, self.position), found])
             numbers = seed_number[found // 2]
             lengths = self.seeds[numbers + 1] - found + 1
@@ -212,18 +214,19 @@ class _Level:
         """Lengthen the `known` common prefixes of pairs of suffixes, symbol by symbol, as far as their limits."""
         pairs = np.flatnonzero((known < limits) & (left != right))
         while pairs.size:
-            pairs = pairs[self.text[left[pairs] + known[pairs]] == self.text[right[pairs] + known[pairs]]]
-            known[pairs] += 1
-            pairs = pairs[known[pairs] < limits[pairs]]
+            reach = known[pairs]
+            pairs = pairs.compress(self.text[left[pairs] + reach] == self.text[right[pairs] + reach])
+            reach = known[pairs] = known[pairs] + 1
+            pairs = pairs.compress(reach < limits[pairs])
         return known
 
     def _induce_all(self, seeds: Iterable[_Sorted], longest: int) -> _Sorted:
         ascending, prefixes = self._induce(_LARGE, self.large, seeds, self.seeded, longest)
 
         def large_suffixes(block: slice) -> _Sorted:
-            is_large = self.kinds[ascending[block.start : block.stop + 1] + 1] == _LARGE
-            with_next = prefixes[1:][block] * is_large[1:]
-            return ascending[block][is_large[:-1]][::-1], with_next[is_large[:-1]][::-1]
+            is_large = self.kinds[1:].take(ascending[block.start : block.stop + 1]) == _LARGE
+            chosen, with_next = np.flatnonzero(is_large[:-1])[::-1], prefixes[1:][block] * is_large[1:]
+            return ascending[block][chosen], with_next[chosen]
 
         large = map(large_suffixes, reversed(self.space.blocks(len(ascending) - 1)))
         descending, shared = self._induce(_SMALL, self.small, large, self.large, longest)
@@ -249,7 +252,7 @@ class _Level:
         with self.space.file() as file:
             queue = _DiskQueue(size, self.position, self.space.block, file)
             for suffixes, prefixes in given:
-                chosen, _, ranks = _claim_ranks(given_heads, self.text[suffixes], np.arange(len(suffixes)))
+                chosen, ranks, *_ = _claim_ranks(given_heads, self.text.take(suffixes))
                 queue.push(ranks, suffixes[chosen], prefixes[chosen])
             while (rank := queue.popped) < size:
                 suffixes, prefixes = queue.pop()
@@ -258,8 +261,9 @@ class _Level:
                     self._mend_seams(prefixes, order, rank, longest)
                     shared[rank : queue.popped] = prefixes
                 if (inducers := (self.kinds[suffixes] == kind).nonzero()[0]).size:
-                    inducers, symbols, ranks = _claim_ranks(heads, self.text[suffixes[inducers] - 1], inducers)
-                    carried = carrier.carry(rank, prefixes, inducers, symbols) if longest else prefixes[inducers]
+                    chosen, ranks, *buckets = _claim_ranks(heads, self.text[suffixes[inducers] - 1])
+                    inducers = inducers[chosen]
+                    carried = carrier.carry(rank, prefixes, inducers, *buckets) if longest else prefixes[inducers]
                     queue.push(ranks, suffixes[inducers] - 1, carried)
                 if longest:
                     carrier.passed(rank, prefixes)
@@ -269,17 +273,21 @@ class _Level:
         """Compare directly where a bucket's given suffixes follow its induced ones. They share at most one run."""
         seams = (prefixes == 0).nonzero()[0]
         left, right = order[seams + (rank - 1)], order[seams + rank]
-        prefixes[seams] = self._extend(left, right, np.zeros(len(seams), np.int64), np.full(len(seams), longest))
-
-
-def _claim_ranks(heads: np.ndarray, symbols: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Give rising `items` the next free ranks of their symbols' buckets. Return items, symbols and ranks by symbol."""
-    bits = int(items[-1]).bit_length() if len(items) else 0
-    packed = symbols.astype(np.int64) << bits | items
-    packed.sort()
-    symbols, places = packed >> bits, np.arange(len(packed))
-    bucket_starts = places.copy()
-    bucket_starts[1:] *= symbols[1:] != symbols[:-1]
-    ranks = heads[symbols] + places - np.maximum.accumulate(bucket_starts)
-    heads[symbols] = ranks + 1
-    return packed & ((1 << bits) - 1), symbols, ranks
+        if (self.text[left] == self.text[right]).any():
+            prefixes[seams] = self._extend(left, right, np.zeros(len(seams), np.int64), np.full(len(seams), longest))
+
+
+def _claim_ranks(heads: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Give items the next free ranks of their symbols' buckets.
+
+    Return the items' order by symbol, their ranks in that order, the buckets, and the edges between those.
+    """
+    order = symbols.argsort(kind="stable")
+    symbols, changes = symbols[order], np.ones(len(order) + 1, bool)
+    np.not_equal(symbols[1:], symbols[:-1], out=changes[1:-1])
+    edges = changes.nonzero()[0]
+    starts, counts = edges[:-1], edges[1:] - edges[:-1]
+    buckets = symbols[starts].astype(np.int64)
+    free = heads[buckets]
+    heads[buckets] = free + counts
+    return order, (free - starts).repeat(counts) + np.arange(len(order)), buckets, edges

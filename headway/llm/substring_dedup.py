@@ -44,7 +44,7 @@ _PART_BYTES = 1 << 19
 def remove_repeated_substrings(
     docs: DataFrame,
     min_bytes: int = 400,
-    shard_bytes: int = 2 << 20,
+    shard_bytes: int = 4 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
