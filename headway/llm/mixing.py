@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from headway import sizing
 from headway.operators.joins import lookup_join
 from headway.operators.ranking import ordinal_encode
 from headway.scratch import materialize
@@ -54,16 +55,16 @@ def plan_mix(
     budget_share: float = 1.0,
     max_repeats: int = 3,
     seed: int = 0,
-    lanes: int = 256,
+    keep: Sequence[str] = ("*",),
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """Decide how often to take each row. Return `row` (all its columns), `size`, `source_size`, `target`, `copies`.
+    """Return each `row` (its `keep` columns) with its `size`, `source_size`, `target` and the `copies` to take.
 
     The sources share `budget_share` of all words by weight. A target stops at `max_repeats` times its source's size,
     and the excess is shared again among the others. The same seed gives the same mix for any order of the rows.
-    The prefix sum runs in cells of one size class and one of `lanes` hashes, so no task gets a whole source.
+    The prefix sum runs in cells of one size class and one range of hashes, so no task gets a whole source.
 
     Null is a source like any other, and ids may be null or repeat; identical rows draw separately. A null or blank
     text has size 0 and is never taken. An empty table gives no rows. Input columns cannot clash, being inside `row`.
@@ -71,13 +72,15 @@ def plan_mix(
     if budget_share < 0 or max_repeats < 1:
         raise ValueError("the budget cannot be negative, and a document must be allowed at least once")
     sized = docs.select(
-        F.struct("*").alias("row"),
+        F.struct(*keep).alias("row"),
         F.col(source_col).cast("string").alias("source"),
         word_count(F.col(text_col)).alias("size"),
         F.xxhash64(F.lit(seed), id_col, text_col).alias("draw"),
     )
     size_class = F.floor(F.log2(F.col("size") + 1) * _CLASSES_PER_DOUBLING)
-    sized = sized.withColumns({"size_class": size_class, "lane": F.pmod("draw", F.lit(lanes))})
+    # Lanes are ranges of the draws, so their number changes the spread of the work but not the order of the rows.
+    lane = F.floor(F.col("draw") / 2.0**64 * sizing.shuffle_partitions(docs.sparkSession))
+    sized = sized.withColumns({"size_class": size_class, "lane": lane})
     takeable = F.count_if(F.col("size") > 0).alias("takeable")
     cells = materialize(sized.groupBy(*_CELL).agg(takeable, F.sum("size").alias("words")), "mix-cells")
 
@@ -96,7 +99,7 @@ def plan_mix(
 
     placed = lookup_join(sized, starts, _CELL, match_nulls=True)
     expected = F.when(F.col("size") > 0, F.col("rate")).otherwise(F.lit(0).cast(_COPIES))
-    reached = F.col("cell_start") + F.sum(expected).over(_running(_CELL, ["size", "draw"]))
+    reached = F.col("cell_start") + F.sum(expected).over(_running(_CELL, ["draw"]))
     copies = (F.floor(reached) - F.floor(reached - expected)).cast("int")
     return placed.select("row", "size", "source_size", "target", copies.alias("copies"))
 

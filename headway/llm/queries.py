@@ -52,7 +52,7 @@ def embedding_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def source_mix_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the mix takes from it."""
-    plan = plan_mix(read_corpus(spark, input_dir, "documents"), cyclic_weights(SOURCE_WEIGHTS))
+    plan = plan_mix(read_corpus(spark, input_dir, "documents"), cyclic_weights(SOURCE_WEIGHTS), keep=["doc_id"])
     return plan.selectExpr("row.doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 

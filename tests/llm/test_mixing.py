@@ -9,7 +9,7 @@ import pytest
 from headway.llm.mixing import cyclic_weights, fixed_weights, mix_sources, plan_mix
 from headway.llm.queries import source_mix_report
 from tests.llm.support import DOCS
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 SOURCED = f"{DOCS}, source string"
 
@@ -22,7 +22,7 @@ def test_capped_targets_are_shared_again_until_none_is_above(table, either_plan)
     assert [row[2] for row in found] == pytest.approx([30, 180, 790 / 6, 790 * 5 / 6])
 
 
-def test_each_document_gets_its_expectation_rounded(table):
+def test_each_document_gets_its_expectation_rounded(spark, table):
     chance = random.Random(6)
     rows = [(n, "w " * int(chance.paretovariate(1.5) * 10), chance.choice("aaaabbc")) for n in range(3000)]
     weigh = fixed_weights({"a": 1, "b": 2, "c": 1})
@@ -33,7 +33,8 @@ def test_each_document_gets_its_expectation_rounded(table):
         assert set(copies) <= {math.floor(target / total), math.ceil(target / total)}
         assert abs(sum(copies) - len(copies) * target / total) < 1
         assert abs(sum(size * times for size, times in zip(sizes, copies)) - target) <= max(sizes)
-    assert rows_of(plan_mix(table(rows[::-1], SOURCED).repartition(5), weigh), *columns) == plan
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert rows_of(plan_mix(table(rows[::-1], SOURCED).repartition(5), weigh), *columns) == plan
     assert rows_of(plan_mix(table(rows, SOURCED), weigh, seed=1), *columns) != plan
 
 
