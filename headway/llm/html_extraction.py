@@ -42,7 +42,7 @@ def extract_main_text(
     min_share: float = 0.2,
     article_pages: int = 10,
     article_share: float = 0.9,
-    shard_tokens: int = 1 << 18,
+    shard_tokens: int = 1 << 14,
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
