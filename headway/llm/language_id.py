@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.batches import offsets_of, ship_library, slices
@@ -44,7 +44,7 @@ class LanguageModel:
         text_col: str = "text",
         lang_col: str = "lang",
     ) -> LanguageModel:
-        """Learn from a bounded sample: per language, `sample_rows` distinct excerpts of `excerpt_chars`.
+        """Learn from a bounded sample: per language, up to `sample_rows` distinct excerpts of `excerpt_chars`.
 
         Hashes of the texts pick the rows and where their excerpts start, so row order and copies change nothing.
         Rows without a label or a letter are not used. More than `max_languages` labels are an error. With the
@@ -59,10 +59,12 @@ class LanguageModel:
         )
         from_first_letter = F.substring("text", F.regexp_instr("text", F.lit(r"\p{L}")), excerpt_chars)
         excerpt = F.when(F.col("drawn").rlike(r"\p{L}"), F.col("drawn")).otherwise(from_first_letter)
-        excerpts = drawn.select("lang", excerpt.alias("excerpt")).distinct()
-        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt"))
-        sampled = excerpts.withColumn("place", place).where(F.col("place") <= sample_rows)
-        samples = sampled.groupBy("lang").agg(F.array_join(F.array_sort(F.collect_list("excerpt")), " "))
+        # Excerpts compete for a fixed number of places, so each task sends on at most one for each place.
+        draw = F.xxhash64("excerpt")
+        places = drawn.select("lang", excerpt.alias("excerpt")).groupBy("lang", F.pmod(draw, F.lit(4 * sample_rows)))
+        winners = places.agg(F.min(F.struct(draw, "excerpt")).alias("winner"))
+        lowest = F.slice(F.array_sort(F.collect_list("winner")), 1, sample_rows)
+        samples = winners.groupBy("lang").agg(F.array_join(lowest["excerpt"], " "))
         found = sorted(samples.orderBy("lang").limit(max_languages + 1).collect())
         if len(found) > max_languages:
             raise ValueError(f"{lang_col} holds more than {max_languages} languages")
