@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from headway import sizing
 from headway.functions.columns import all_of
+from headway.operators.key_filter import KeyFilter
 from headway.scratch import materialize
 from headway.session import map_concurrently
 
@@ -28,7 +29,8 @@ def lookup_join(
 
     A lookup is broadcast only if its rows and decoded bytes are measured to be under the limits, and the facts
     then stay where they are. One that is costly to compute is written first. Lookups that are too large are
-    joined by a shuffle in which each hot key is split over many tasks.
+    joined by a shuffle in which each hot key is split over many tasks. Before an inner or semi join, a Bloom filter
+    of their keys keeps most facts without a match out of that shuffle.
 
     `how` is "left", "inner", "left_semi" or "left_anti". Lookup keys may repeat.
     """
@@ -41,6 +43,35 @@ def lookup_join(
     else:
         measured = map_concurrently(facts.sparkSession, _measure, [_align_keys(one, facts, keys) for one in lookups])
 
+    for lookup, small in measured:
+        if not small and how in ("inner", "left_semi") and (key_filter := KeyFilter.of(lookup, keys)):
+            facts = key_filter.candidates(facts)
+    return _join_measured(facts, measured, keys, how, match_nulls)
+
+
+def sparse_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Do a "left" or "left_anti" `lookup_join` of wide facts, many of which have no match.
+
+    If the lookup is too large to broadcast, the facts that a Bloom filter of its keys rules out go round the shuffle.
+    That takes one more scan, so the facts should be cheap to compute, and must be the same each time.
+    """
+    if how not in ("left", "left_anti"):
+        raise ValueError(f"a sparse join cannot be {how!r}")
+    lookup, small = measured = _measure(_align_keys(lookup, facts, keys))
+    key_filter = None if small else KeyFilter.of(lookup, keys)
+    if key_filter is None:
+        return _join_measured(facts, [measured], keys, how)
+    joined = _join_measured(key_filter.candidates(facts), [measured], keys, how)
+    return joined.unionByName(key_filter.misses(facts), allowMissingColumns=True)
+
+
+def _join_measured(
+    facts: DataFrame,
+    measured: Sequence[tuple[DataFrame, bool]],
+    keys: Sequence[str],
+    how: str,
+    match_nulls: bool = False,
+) -> DataFrame:
     hot = None if all(small for _, small in measured) else _hot_keys(facts, keys)
     joined = facts if hot is None else _salt_facts(facts, hot, keys)
     for lookup, small in measured:
@@ -74,6 +105,8 @@ def _align_keys(lookup: DataFrame, facts: DataFrame, keys: Sequence[str]) -> Dat
 def _measure(lookup: DataFrame) -> tuple[DataFrame, bool]:
     if sizing.fits_broadcast(lookup):
         return lookup, True
+    if sizing.is_stored(lookup):
+        return lookup, False
     written = materialize(lookup, "lookup")
     return written, sizing.fits_broadcast(written)
 

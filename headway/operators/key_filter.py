@@ -1,0 +1,67 @@
+"""A Bloom filter of join keys, which can be broadcast where the table that it stands for cannot.
+
+It is a split-block filter, kept as a table: a key's hash picks one row, and one bit in each of that row's words.
+The number of rows follows from the broadcast limits and not from the keys, so its size is bounded.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from headway import sizing
+from headway.functions.columns import all_of
+from headway.scratch import materialize
+
+_WORDS = 6
+_BLOCK_BYTES = 16 + 8 * (1 + _WORDS)
+# A block with more keys than this lets about half of all other keys pass.
+_MOST_KEYS_PER_BLOCK = 140
+
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """Parts rows into those that may have a match and those that surely have none. Null is a key like any other."""
+
+    keys: Sequence[str]
+    block_count: int
+    blocks: DataFrame
+
+    @classmethod
+    def of(cls, lookup: DataFrame, keys: Sequence[str]) -> KeyFilter | None:
+        """Build the filter of a written table, or return None if it has too many rows for a filter to pay."""
+        spark = lookup.sparkSession
+        fitting = sizing.limit(spark, sizing.BROADCAST_BYTES) // _BLOCK_BYTES
+        block_count = max(1, min(fitting, sizing.limit(spark, sizing.BROADCAST_ROWS)))
+        if lookup.count() > block_count * _MOST_KEYS_PER_BLOCK:
+            return None
+        words = (F.bit_or(bit).alias(word) for word, bit in _bits(keys).items())
+        blocks = lookup.groupBy(_block(keys, block_count).alias("_block")).agg(*words)
+        return cls(keys, block_count, materialize(blocks, "key-filter"))
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """Return every row whose keys are in the lookup, and a few others. The keys must have the lookup's types."""
+        return self._probe(rows, "left_semi")
+
+    def misses(self, rows: DataFrame) -> DataFrame:
+        """Return the rows that `candidates` leaves out."""
+        return self._probe(rows, "left_anti")
+
+    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
+        in_block = _block(self.keys, self.block_count) == F.col("_block")
+        bits_set = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(self.keys).items())
+        return rows.join(F.broadcast(self.blocks), in_block & bits_set, how)
+
+
+def _block(keys: Sequence[str], block_count: int) -> Column:
+    return F.pmod(F.xxhash64(F.xxhash64(*keys)), F.lit(block_count))
+
+
+def _bits(keys: Sequence[str]) -> dict[str, Column]:
+    """Return a key's bit in each word. Six bits of its hash choose each of them."""
+    one = F.lit(1).cast("long")
+    places = (F.shiftrightunsigned(F.xxhash64(*keys), 6 * word).bitwiseAND(63).cast("int") for word in range(_WORDS))
+    return {f"_word_{word}": F.call_function("shiftleft", one, place) for word, place in enumerate(places)}

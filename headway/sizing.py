@@ -18,7 +18,7 @@ TASK_ROWS = "spark.headway.taskRows"
 DEFAULT_LIMITS = {BROADCAST_BYTES: 32 << 20, BROADCAST_ROWS: 1_000_000, TASK_BYTES: 32 << 20, TASK_ROWS: 500_000}
 
 _ROW_GROUP_BYTES = 128 << 20
-_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType)
 _NARROWING_NODES = {"Aggregate", "Filter", "GlobalLimit", "LocalLimit", "Project", "Sort", "Window"}
 
 
@@ -52,6 +52,18 @@ def _decoded_bytes(value: str, kind: DataType) -> str:
     return "8L"
 
 
+def _widest_bytes(kind: DataType) -> float:
+    """Return the most that `_decoded_bytes` can be for a type."""
+    if isinstance(kind, StructType):
+        return 16 + sum(_widest_bytes(field.dataType) for field in kind)
+    return math.inf if isinstance(kind, _VARIABLE_WIDTH) else 8
+
+
+def is_stored(df: DataFrame) -> bool:
+    """Tell whether `df` is a plain scan of a whole table, which there is no point in writing again."""
+    return df._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation" and bool(df.inputFiles())
+
+
 def _stored_rows(df: DataFrame) -> float:
     """Bound the rows of `df` without a job, where it only narrows Parquet files whose footers are at hand."""
     node = df._jdf.queryExecution().optimizedPlan()
@@ -76,9 +88,9 @@ def fits_broadcast(df: DataFrame) -> bool:
 
     if not looks_small(df):
         return False
-    if not any(isinstance(field.dataType, _VARIABLE_WIDTH) for field in df.schema):
-        if within_limits(rows := _stored_rows(df), rows * (16 + 8 * len(df.schema))):
-            return True
+    width = _widest_bytes(df.schema)
+    if width < math.inf and within_limits(rows := _stored_rows(df), rows * width):
+        return True
     whole_rows = df.selectExpr("struct(*) AS row").coalesce(1)
     return within_limits(*whole_rows.selectExpr("count(*)", f"sum({_decoded_bytes('row', df.schema)})").collect()[0])
 
