@@ -1,4 +1,4 @@
-"""Pivot tables and subtotals. Margins always come from the rows themselves, never from other cells."""
+"""Pivot tables and subtotals. A margin is the metric of all the rows under it, never a mean of means."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from headway.functions.numbers import share
 from headway.operators.aggregates import Metric, aggregate, axis_values
 from headway.operators.joins import lookup_join
 from headway.operators.reshape import stack_columns, union_all
+from headway.operators.rollups import can_merge, in_two_steps
 from headway.scratch import materialize
 
 NULL_LABEL = "<NULL>"
@@ -26,17 +27,23 @@ def _cells(
     depths: Sequence[Sequence[int]],
     metrics: Mapping[str, Metric],
 ) -> DataFrame:
-    """Aggregate at each combination of depths. Unlike grouping sets, this also serves exact quantiles."""
-    combinations = (F.struct(*map(F.lit, combination)) for combination in product(*depths))
-    expanded = df.select("*", F.inline(F.array(*combinations)).alias(*axes))
+    """Aggregate at each combination of depths. Unlike grouping sets, this also serves exact quantiles.
+
+    If all metrics can be merged, the rows are aggregated once and only their finest cells are repeated per depth.
+    """
+    # The keys are copies of the fields, because a metric may read the field itself.
+    keys = {f"_axis_{field}": field for fields in axes.values() for field in fields}
+    rows = df.withColumns({key: F.col(field) for key, field in keys.items()})
+    combinations = [F.struct(*map(F.lit, combination)) for combination in product(*depths)]
+    if len(combinations) > 1 and all(can_merge(df, metric) for metric in metrics.values()):
+        per_cell, metrics = in_two_steps(metrics)
+        rows = aggregate(rows, list(keys), per_cell)
     kept = {
-        field: F.when(F.col(depth) > place, F.col(field))
+        f"_axis_{field}": F.when(F.col(depth) > place, F.col(f"_axis_{field}"))
         for depth, fields in axes.items()
         for place, field in enumerate(fields)
     }
-    # A field keeps its own name during the aggregation, because a metric may read it.
-    keys = {f"_axis_{field}": field for field in kept}
-    masked = expanded.withColumns({key: kept[field] for key, field in keys.items()})
+    masked = rows.select("*", F.inline(F.array(*combinations)).alias(*axes)).withColumns(kept)
     return aggregate(masked, [*axes, *keys], metrics).withColumnsRenamed(keys)
 
 

@@ -13,13 +13,15 @@ from headway.operators.aggregates import Metric, aggregate, daily_volume, value_
 from headway.operators.distributions import box_outliers, box_stats, histogram
 from headway.operators.joins import lookup_join
 from headway.operators.profiling import correlation_matrix
+from headway.operators.quantiles import column_quantiles
 from headway.operators.ranking import sort_page
 from headway.operators.reshape import union_common
+from headway.operators.rollups import in_two_steps
 from headway.operators.sampling import DEFAULT_SEED, sample_n
 from headway.plans.for_hire import UNKNOWN_LABEL, add_features, believable_waits, screen_trips
 from headway.plans.zones import OUTSIDE_ZONE, UNKNOWN_ZONE, label_trip_ends, locate_zones
 from headway.scratch import materialize
-from headway.session import map_concurrently
+from headway.session import map_concurrently, run_concurrently
 from headway.sources.tables import read_table
 
 WHOLE_DAY = -1
@@ -42,23 +44,35 @@ def _with_labels(df: DataFrame, input_dir: str) -> DataFrame:
 
 def fhv_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the headline figures in one row: volume, price per mile, records, sharing and the dearest borough."""
-    trips = _timed_trips(spark, input_dir)
+    trips = _timed_trips(spark, input_dir).withColumn("pickup_date", F.to_date("pickup_datetime"))
     minutes = F.col("trip_time") / 60
     figures = {
         "trips": Metric("count"),
         "mean_fare_per_mile": Metric("mean", "fare_per_mile"),
-        "median_fare_per_mile": Metric("median", "fare_per_mile"),
         "mean_minutes": Metric("mean", minutes),
         "max_minutes": Metric("max", minutes),
         "max_miles": Metric("max", "trip_miles"),
         "max_fare": Metric("max", "total_fare_components"),
         "shared_pct": Metric("mean", F.when(F.col("trip_category") == "Shared", 100).otherwise(0)),
-        "active_days": Metric("count_distinct", F.to_date("pickup_datetime")),
     }
-    in_city = _with_labels(trips.where(~F.col("pulocationid").isin(UNKNOWN_ZONE, OUTSIDE_ZONE)), input_dir)
-    prices = in_city.groupBy("pu_borough").agg(F.avg("fare_per_mile").alias("price")).dropna()
+    # All but the median are merged from one cell per zone and day. The median takes a second, narrow scan.
+    per_cell, merging = in_two_steps(figures)
+    cells, medians = run_concurrently(
+        spark,
+        lambda: materialize(aggregate(trips, ["pulocationid", "pickup_date"], per_cell), "zone-days"),
+        lambda: column_quantiles(trips, ["fare_per_mile"], [0.5]),
+    )
+    in_city = _with_labels(cells.where(~F.col("pulocationid").isin(UNKNOWN_ZONE, OUTSIDE_ZONE)), input_dir)
+    prices = aggregate(in_city, ["pu_borough"], {"price": merging["mean_fare_per_mile"]}).dropna()
     dearest = prices.orderBy(F.desc("price"), "pu_borough").limit(1).select("pu_borough")
-    return aggregate(trips, [], figures).withColumn("dearest_borough", dearest.scalar())
+    totals = aggregate(cells, [], merging | {"active_days": Metric("count_distinct", "pickup_date")})
+    return totals.select(
+        F.coalesce("trips", F.lit(0)).alias("trips"),
+        "mean_fare_per_mile",
+        F.lit(medians["fare_per_mile"][0]).cast("double").alias("median_fare_per_mile"),
+        *totals.drop("trips", "mean_fare_per_mile").columns,
+        dearest.scalar().alias("dearest_borough"),
+    )
 
 
 def fhv_trip_mix(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from headway.operators.pivots import approx_distinct_cube, pivot_table, subtotal
 from headway.operators.reshape import MissingColumnError, coerce_types, select_columns, union_all, union_common
 from headway.reports.subway import approx_station_runs
 from headway.reports.taxi import approx_trim_thresholds
-from tests.support import rows_of, run_definition, settings
+from tests.support import assert_same_rows, physical_plan, rows_of, run_definition, settings
 
 SALES = [("n", "x", 1.0, 3), ("n", "x", 3.0, 1), ("n", None, 8.0, 2), (None, "x", 0.0, 4), (None, "x", None, 5)]
 
@@ -201,3 +201,18 @@ def test_columns_are_selected_converted_and_stacked(table):
     left, right = table([(1, 2)], "a int, b int"), table([(3, 4)], "b int, c int")
     assert rows_of(union_all([left, right])) == [(1, 2, None), (None, 3, 4)]
     assert rows_of(union_common({"left": left, "right": right}, "side")) == [("left", 2), ("right", 3)]
+
+
+def test_subtotals_merged_from_the_finest_cells_equal_those_of_the_rows(table):
+    rows = table([*SALES, ("s", "y", None, 6)], "area string, kind string, amount double, day int")
+    reducers = "count count_nonzero sum money_sum product min max mean var std sample_var sample_std".split()
+    metrics, axes = {reducer: Metric(reducer, "amount") for reducer in reducers}, {"depth": ["area", "kind"]}
+    merged = subtotals(rows, axes, metrics)
+    assert_same_rows(merged, subtotals(rows, axes, metrics | {"days": Metric("count_distinct", "day")}).drop("days"))
+    assert "Aggregate" in physical_plan(merged).partition("Generate")[2]
+
+
+def test_a_merged_variance_keeps_its_digits_far_from_zero(table):
+    rows = table([("a", 1e9 + 1), ("a", 1e9 + 2), ("a", 1e9 + 3), ("b", 1e9 + 6)], "area string, amount double")
+    total = subtotals(rows, {"depth": ["area"]}, {"var": Metric("var", "amount")}).where("depth = 0")
+    assert total.first()["var"] == pytest.approx(3.5)
