@@ -22,6 +22,8 @@ from headway.sources.tables import conform, read_table
 # Its three partitions are the trips table, the stop times table and the list of archives; see `sheet`.
 FEED_TABLE = "subway_feed"
 
+_MOST_NAMES_IN_A_FILTER = 1000
+
 
 def sheet_counts() -> list[Column]:
     """Aggregates over unpacked archives: their `trip_rows` and `stop_rows`."""
@@ -51,9 +53,22 @@ def ingest_new_dates(archives: DataFrame, store: TableStore) -> None:
     store.load(FEED_TABLE, rows.withColumn("load_run", F.lit(load_run)), "append", f"run-{load_run}", ["sheet"])
 
 
+def pending_archives(archives: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Return the archives whose date is no `service_date` of `loaded`.
+
+    They are found by their names alone. The few of a routine run then become a filter on the scan, which skips the
+    files and row groups of the others. A backfill has too many for that, and is joined instead.
+    """
+    pending = lookup_join(with_service_date(archives), loaded, ["service_date"], "left_anti").drop("service_date")
+    names = [name for (name,) in pending.select("file_name").take(_MOST_NAMES_IN_A_FILTER + 1)]
+    if len(names) > _MOST_NAMES_IN_A_FILTER or None in names:
+        return pending
+    return archives.where(F.col("file_name").isin(names))
+
+
 def _unpack_open_dates(archives: DataFrame, outcomes: DataFrame) -> DataFrame:
     loaded = outcomes.where("data_lines > 0").select("service_date").distinct()
-    rows = unpack_archives(lookup_join(with_service_date(archives), loaded, ["service_date"], "left_anti"))
+    rows = unpack_archives(pending_archives(archives, loaded))
     # A broken file is tried on every run, in case it was fetched again, but is listed only once.
     fruitless = outcomes.where("data_lines = 0").select("file_name", "status", "data_lines")
     return lookup_join(rows, fruitless, fruitless.columns, "left_anti")

@@ -50,8 +50,10 @@ _PACKED_BYTES_PER_TASK = 1 << 16
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of `.tar.xz` files in the shape of the `subway_archives` table."""
+    # A filter on the listed name skips files without opening them. That name is escaped, but for its plus signs.
+    listed_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return spark.read.load(folder, format="binaryFile", pathGlobFilter="*.tar.xz").select(
-        F.substring_index("path", "/", -1).alias("file_name"),
+        listed_name.alias("file_name"),
         epoch_to_local(F.unix_seconds("modificationTime")).alias("landed_at"),
         F.col("content").alias("file_bytes"),
     )

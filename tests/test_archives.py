@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import lzma
 import tarfile
-from datetime import datetime
+from datetime import date, datetime
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -13,6 +13,7 @@ import pytest
 
 from headway.plans.subway_ingest import (
     FEED_TABLE,
+    pending_archives,
     rejected_archives,
     subway_archive_ingest,
     subway_archives_to_warehouse,
@@ -137,3 +138,20 @@ def test_later_archives_revise_the_published_rows_and_a_rerun_changes_nothing(sp
     assert stops == [("x", None, 10), ("y", "North", 20), ("y", "North", 30)]
     again = subway_archives_to_warehouse(spark, input_dir, f"{tmp_path}/out", fare=3.0, landed_before=[None])
     assert sorted(again.inputFiles()) == sorted(published.inputFiles())
+
+
+def test_the_files_of_loaded_dates_are_not_opened(spark, table, tmp_path):
+    names = ["a_2024-05-01_csv.tar.xz", "b_2024-05-01_csv.tar.xz", "a+b 5%_2024-05-02_csv.tar.xz"]
+    for name in names:
+        (tmp_path / name).write_bytes(ONE_RUN)
+    loaded = table([(date(2024, 5, 1),)], "service_date date")
+    pending = pending_archives(read_landed_files(spark, str(tmp_path)), loaded).select("file_name", "file_bytes")
+    assert pending.collect() == [(names[2], ONE_RUN)]
+    scan = pending._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1
+
+
+@pytest.mark.parametrize("new", [[None], [f"{feed}_2024-05-02_csv" for feed in range(1001)]])
+def test_unnamed_archives_and_backfills_are_pending_too(table, new):
+    archives = table(zip(["a_2024-05-01_csv", *new]), "file_name string")
+    assert rows_of(pending_archives(archives, table([(date(2024, 5, 1),)], "service_date date"))) == sorted(zip(new))
