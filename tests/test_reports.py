@@ -9,6 +9,7 @@ import pytest
 from headway.ml import evaluation
 from headway.ml.fare_data import size_vocabularies
 from headway.operators.profiling import missingness_correlation
+from headway.plans.bus import locate_routes
 from headway.reports import bus, for_hire, subway
 from tests.support import rows_of, write_tables
 
@@ -54,6 +55,10 @@ def subway_dir(tmp_path_factory) -> str:
             subway.subway_longest_dwell,
             [(1, "1", "East", "1 (East)", 3, 30), (2, "2", "West", "2 (West)", 1, 30), (3, "9", None, None, 1, 30)],
         ),
+        (
+            subway.subway_longest_dwell_platforms,
+            [(1, "1S", 1, 50, "East"), (2, "2N", 1, 30, "West"), (3, "9N", 1, 30, None), (4, "1N", 2, 20, "East")],
+        ),
         (subway.subway_dwell_by_hour, [(-1, 5, 30), (11, 1, 10), (12, 2, 40)]),
         (subway.time_dimension, [(SATURDAY, 11, "AM", 6, 2), (SATURDAY, 12, "PM", 6, 2)]),
     ],
@@ -116,3 +121,17 @@ def test_a_vocabulary_is_sized_by_its_largest_id(table):
 def test_gaps_correlate_only_between_columns_that_are_sometimes_missing(table):
     rows = table([(None, None, 1, 1), (1, 1, None, 1)], "a int, b int, c int, full int")
     assert rows_of(missingness_correlation(rows)) == [("a", "b", 1, 1), ("a", "c", 0, -1), ("b", "c", 0, -1)]
+
+
+def test_a_route_lies_at_the_mean_of_its_located_stops(table):
+    stops = [
+        (1, "B1", None, -70.0, "unlocated"),
+        (2, "B1", 40.0, -74.0, None),
+        (4, "B1", 40.0, -74.0, "a later line"),
+        (3, "B1", 43.0, -71.0, "the first line"),
+        (5, "b1", 0.0, 0.0, None),
+        (6, None, 1.0, 1.0, "no route"),
+        (7, "B2", 1.0, None, "unlocated"),
+    ]
+    timepoints = table(stops, "line_no long, route_id string, latitude double, longitude double, georeference string")
+    assert rows_of(locate_routes(timepoints)) == [("B1", 3, 41.0, -73.0, "the first line"), ("b1", 1, 0.0, 0.0, None)]
