@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from headway.llm.batches import Columns, map_partitions, map_slices, offsets_of
 from headway.llm.keys import content_key, hash_powers, keyed_documents, prefix_hashes
-from headway.operators.joins import lookup_join
+from headway.operators.joins import lookup_join, sparse_join
 from headway.scratch import materialize
 
 _VARIANTS_AT_ONCE = 1 << 17
@@ -47,7 +47,8 @@ def dedup_lines(
     if max_edits < 0:
         raise ValueError("the edit bound cannot be negative")
     keyed = keyed_documents(docs, id_col, text_col)
-    lines = _lines(keyed).where(F.col("line").rlike(r"\S") & (F.length("line") >= min_chars))
+    lines = _lines(keyed).withColumn("length", F.length("line"))
+    lines = lines.where(F.col("line").rlike(r"\S") & (F.col("length") >= min_chars))
     hashed = lines.select("place", content_key(F.col("line")).alias("key"), _segment_keys(max_edits).alias("segments"))
     hashed = materialize(hashed, "lines")
 
@@ -61,12 +62,12 @@ def dedup_lines(
 
     numbers = F.sort_array(F.collect_set("place.number")).alias("removed_lines")
     cuts = materialize(removed.groupBy(F.col("place.doc").alias("doc")).agg(numbers), "removed-lines")
-    return _cut_lines(lookup_join(keyed.select("doc", "row"), cuts, ["doc"]), text_col)
+    return _cut_lines(sparse_join(keyed.select("doc", "row"), cuts, ["doc"]), text_col)
 
 
 def _lines(keyed: DataFrame) -> DataFrame:
     lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    return lines.select(F.struct("doc", "number").alias("place"), "line", F.length("line").alias("length"))
+    return lines.select(F.struct("doc", "number").alias("place"), "line")
 
 
 def _segment_keys(max_edits: int) -> Column:
@@ -90,11 +91,8 @@ def _suspects(keyed: DataFrame, hashed: DataFrame) -> DataFrame:
     shared = held.groupBy("segment").agg((F.min("key.high") != F.max("key.high")).alias("shared"))
     shared = materialize(shared.where("shared").select("segment"), "shared-segments")
     firsts = lookup_join(held, shared, ["segment"], "left_semi").groupBy("key").agg(F.min("place").alias("place"))
-    wanted = firsts.groupBy(F.col("place.doc").alias("doc")).agg(F.collect_list("place").alias("places"))
-    found = lookup_join(keyed.select("doc", "text"), materialize(wanted, "suspect-places"), ["doc"], "inner")
-    split = found.select("places", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-    picked = split.selectExpr("inline(transform(places, place -> struct(place AS place, lines[place.number] AS line)))")
-    return materialize(picked.distinct(), "suspects")
+    found = lookup_join(_lines(keyed), materialize(firsts.select("place"), "suspect-places"), ["place"], "left_semi")
+    return materialize(found.distinct(), "suspects")
 
 
 def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:

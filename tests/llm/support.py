@@ -5,6 +5,11 @@ from __future__ import annotations
 import random
 from collections.abc import Callable, Sequence
 
+from headway import sizing
+
+# With this limit the decisions on a few documents are too many to broadcast, but a filter of their keys is not.
+FILTERED_JOINS = {sizing.BROADCAST_ROWS: "10"}
+
 DOCS = "doc_id long, text string"
 VECTORS = "vec_id long, embedding array<double>"
 UNUSABLE_VECTORS = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
