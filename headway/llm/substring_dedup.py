@@ -30,7 +30,7 @@ from headway.llm.batches import (
 )
 from headway.llm.induced_sort import Workspace, sort_suffixes
 from headway.llm.keys import content_key, hash_powers, prefix_hashes, utf8_bytes
-from headway.operators.joins import lookup_join
+from headway.operators.joins import lookup_join, sparse_join
 from headway.scratch import materialize
 
 _KEY = "key struct<high: long, low: long>"
@@ -65,7 +65,7 @@ def remove_repeated_substrings(
     spans = _repeated_spans(texts.drop("id"), min_bytes, min_bytes * 2 // 3, shard_bytes)
     per_text = spans.groupBy("key").agg(F.collect_set(F.array("start", "stop")).alias("spans"))
     edges = materialize(map_slices(per_text, _merge_spans, f"{_KEY}, edges array<int>"), "spans")
-    marked = lookup_join(texts, edges, ["key"])
+    marked = sparse_join(texts, edges, ["key"])
     schema = f"`{id_col}` long, n_bytes long, spans array<struct<start: int, stop: int>>, kept binary"
     return map_slices(marked.drop("key"), _cut_spans, schema)
 
