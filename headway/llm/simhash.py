@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from headway.llm.batches import Columns, map_partitions, map_slices, whole_groups
 from headway.llm.graph import block_of, connected_components, every_block, spanning_stars
 from headway.llm.keys import keyed_documents, utf8_bytes
-from headway.operators.joins import lookup_join
+from headway.operators.joins import lookup_join, sparse_join
 from headway.scratch import materialize
 
 HASH_SEED = 42
@@ -70,7 +70,7 @@ def drop_near_duplicates(
     groups = _group(keyed, shingle_words, max_distance, segments, block_rows)
     tallies = groups.groupBy("doc", (F.col("doc") == F.col("leader.doc")).alias("leads")).count()
     contested = materialize(tallies.where("NOT leads OR count > 1").drop("count"), "contested")
-    kept = lookup_join(keyed.select("doc", "row"), contested, ["doc"], "left_anti")
+    kept = sparse_join(keyed.select("doc", "row"), contested, ["doc"], "left_anti")
     if not contested.where("leads").isEmpty():
         repeated = lookup_join(keyed.select("doc", "row"), contested.where("leads"), ["doc"], "left_semi")
         kept = kept.union(repeated.groupBy("doc").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string")))))
