@@ -18,7 +18,7 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 
 # Words in a class, id or role that mark page furniture.
 FURNITURE_WORDS = frozenset(
@@ -36,8 +36,10 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
-# A class such as "has-sidebar" describes the layout around it, not the element.
-_LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
+# Classes such as "has-sidebar", "category-social" and "comments-open" give a layout, topic or state, not a part.
+_DESCRIBING_CLASS = re.compile(
+    r"\b(?:has|no|with|without)[-_]\S+ | (?<!\S)(?:category|tag)-\S+ | \bcomments[-_](?:open|closed)\b", re.VERBOSE
+)
 _PATH_CHARS = 60
 
 
@@ -46,9 +48,10 @@ class Zone(IntEnum):
 
     UNSEEN = 0
     FURNITURE = 1
-    UNMARKED = 2
-    MAIN = 3
-    ARTICLE = 4
+    FORM = 2
+    UNMARKED = 3
+    MAIN = 4
+    ARTICLE = 5
 
 
 class Block(NamedTuple):
@@ -137,10 +140,13 @@ def _zone(tag: str, attributes: str, around: Zone) -> Zone:
         return Zone.UNSEEN
     if tag == "main" or values.get("role") == "main":
         return max(around, Zone.MAIN)
-    names = _LAYOUT_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    names = _DESCRIBING_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     marks = FURNITURE_WORDS.intersection(re.findall("[a-z]+", names)) | FURNITURE_TAGS.intersection([tag])
     # An article's own header holds its title.
     if tag not in ("html", "body") and marks - ({"header"} if around == Zone.ARTICLE else set()):
         return Zone.FURNITURE if tag in BLOCK_TAGS else Zone.UNSEEN
+    # Some sites put the whole page in one form, so an article within a form still counts.
+    if tag == "form":
+        return min(around, Zone.FORM)
     is_article = tag == "article" or values.get("role") == "article" or values.get("itemprop") == "articlebody"
     return Zone.ARTICLE if is_article and around != Zone.FURNITURE else around

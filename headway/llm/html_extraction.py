@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 from headway.llm.batches import Columns, map_slices, offsets_of
 from headway.llm.html_blocks import Block, Zone, split_blocks
 from headway.llm.keys import hash_powers, prefix_hashes
-from headway.operators.joins import lookup_join
+from headway.operators.joins import lookup_join, sparse_join
 from headway.scratch import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -72,7 +72,7 @@ def extract_main_text(
         F.collect_list("run").alias("runs"), F.collect_list(F.when(everywhere, F.col("run"))).alias("article_runs")
     )
     schema = f"`{id_col}` long, `{url_col}` string, text string, repeated_blocks int, marked_blocks int"
-    with_templates = lookup_join(hosted, materialize(templates, "templates"), ["host"])
+    with_templates = sparse_join(hosted, materialize(templates, "templates"), ["host"])
     return map_slices(with_templates, partial(_extract, min_chars=min_chars), schema)
 
 

@@ -40,6 +40,12 @@ def test_zones_follow_tags_roles_and_classes():
     assert [block.zone for block in split_blocks(page)] == zones
 
 
+def test_an_article_outlives_a_page_wide_form_and_its_own_topics():
+    page = """<form>a<article class="post category-social tag-ads comments-open">b<form>c</form></article>
+        <aside><form><article>d</article></form></aside></form>"""
+    assert [block.zone for block in split_blocks(page)] == [Zone.FORM, Zone.ARTICLE, Zone.FORM, Zone.FURNITURE]
+
+
 @pytest.mark.parametrize("share", [0.1, 0.3, 1.0])
 def test_the_suffix_array_finds_as_many_runs_as_counting(share):
     chance = random.Random(16)
