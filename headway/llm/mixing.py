@@ -22,7 +22,9 @@ Weigher = Callable[[DataFrame], DataFrame]
 
 # Expected copies are exact decimals, so that their sums do not depend on the order of adding.
 _COPIES = "decimal(24, 12)"
-_CELL = ["source", "size_class", "lane"]
+_CLASS = ["source", "size_class"]
+_CELL = [*_CLASS, "lane"]
+_CELLS_PER_TASK = 4
 _CLASSES_PER_DOUBLING = 16
 
 
@@ -79,10 +81,9 @@ def plan_mix(
     )
     size_class = F.floor(F.log2(F.col("size") + 1) * _CLASSES_PER_DOUBLING)
     # Lanes are ranges of the draws, so their number changes the spread of the work but not the order of the rows.
-    lane = F.floor(F.col("draw") / 2.0**64 * sizing.shuffle_partitions(docs.sparkSession))
+    lane = F.floor((F.col("draw") / 2.0**64 + 0.5) * sizing.shuffle_partitions(docs.sparkSession))
     sized = sized.withColumns({"size_class": size_class, "lane": lane})
-    takeable = F.count_if(F.col("size") > 0).alias("takeable")
-    cells = materialize(sized.groupBy(*_CELL).agg(takeable, F.sum("size").alias("words")), "mix-cells")
+    sized, cells = _count_cells(sized)
 
     sources = weigh(materialize(cells.groupBy("source").agg(F.sum("words").alias("source_size")), "sources"))
     rates = _share_budget(materialize(sources, "weights"), budget_share, max_repeats).select(
@@ -110,6 +111,25 @@ def mix_sources(docs: DataFrame, weigh: Weigher, **options) -> DataFrame:
     return plan.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
+def _count_cells(sized: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge the neighbouring lanes of small classes. Return the rows, and each cell's `takeable` rows and `words`.
+
+    That leaves one cell per class and a few per task, whatever the number of rows. Their starts can then be
+    broadcast, and the documents are shuffled only for the prefix sum itself.
+    """
+    tallies = {"rows": F.count("*"), "takeable": F.count_if(F.col("size") > 0), "words": F.sum("size")}
+    narrow = materialize(sized.groupBy(*_CELL).agg(*(tally.alias(name) for name, tally in tallies.items())), "lanes")
+    classes = narrow.groupBy(*_CLASS).agg(F.sum("rows").alias("rows"))
+    width = F.ceil(narrow.agg(F.sum("rows")).scalar() / F.col("rows") / _CELLS_PER_TASK)
+    widths = materialize(classes.select(*_CLASS, width.alias("width")), "lane-widths")
+
+    def widened(df: DataFrame) -> DataFrame:
+        return lookup_join(df, widths, _CLASS, match_nulls=True).withColumn("lane", F.expr("lane div width"))
+
+    cells = widened(narrow).groupBy(*_CELL).agg(F.sum("takeable").alias("takeable"), F.sum("words").alias("words"))
+    return widened(sized), materialize(cells, "mix-cells")
+
+
 def _running(within: Sequence[str], order: Sequence[str]) -> Window:
     return Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

@@ -6,10 +6,11 @@ from collections import Counter
 
 import pytest
 
+from headway import sizing
 from headway.llm.mixing import cyclic_weights, fixed_weights, mix_sources, plan_mix
 from headway.llm.queries import source_mix_report
 from tests.llm.support import DOCS
-from tests.support import rows_of, settings
+from tests.support import physical_plan, rows_of, settings
 
 SOURCED = f"{DOCS}, source string"
 
@@ -38,6 +39,12 @@ def test_each_document_gets_its_expectation_rounded(spark, table):
     assert rows_of(plan_mix(table(rows, SOURCED), weigh, seed=1), *columns) != plan
 
 
+def test_many_lanes_do_not_make_the_documents_shuffle_twice(spark, table):
+    docs = table([(n, "w " * (1 + n % 20), "abc"[n % 3]) for n in range(3000)], SOURCED)
+    with settings(spark, {"spark.sql.shuffle.partitions": "32", sizing.BROADCAST_ROWS: "250"}):
+        assert "SortMergeJoin" not in physical_plan(mix_sources(docs, cyclic_weights([1])))
+
+
 def test_odd_rows(table):
     rows = [(1, "a b", "x", 7)] * 4 + [(None, "a b c d\ne", None, 7), (2, None, "x", 7), (3, " ", "empty", 7)]
     docs = table([*rows, (4, "w " * 12, "unwanted", 7)], f"{SOURCED}, copies int")
