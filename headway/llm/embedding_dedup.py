@@ -4,6 +4,9 @@ Each pass hashes a vector to the signs of some random projections and sorts all
 similar ones close. Every vector is compared with a window of its predecessors, and the verified links of all passes
 are united into components. A crowd of near copies can outgrow any window, so the links of each component are then
 counted exactly, in tiles, without ever being listed.
+
+What the passes sort is a code of one byte per component. It lies within a known angle of its vector, which settles
+nearly every pair. Only the pairs too close to the threshold for that are joined to their vectors.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +34,9 @@ _HASH_BITS = 63
 _ROWS_AT_ONCE = 256
 # A cosine that is exactly the threshold may come out this much lower.
 _ROUNDING = 1e-14
+# An angle that is worked out from a cosine near 1 may be off by this much.
+_ANGLE_ROUNDING = 1e-6
+_LARGEST_CODE = 127
 
 
 def embedding_groups(
@@ -88,60 +95,106 @@ def _window_links(nodes: DataFrame, threshold: float, window: int, recall: float
     """
     count = nodes.count()
     passes = passes_needed(count, threshold, window, recall)
-    schema = f"node long, vector {dict(nodes.dtypes)['vector']}, hashes array<long>"
-    hashed = map_slices(nodes.select("node", "vector"), partial(_hash_vectors, passes=passes, seed=seed), schema)
-    copies = materialize(hashed, "hashes").select("node", "vector", F.posexplode("hashes").alias("pass", "hash"))
-    order = ["dimensions", "pass", "hash", F.xxhash64("pass", "vector")]
+    encode = partial(_hash_vectors, passes=passes, seed=seed)
+    hashed = map_slices(nodes.select("node", "vector"), encode, "node long, code binary, hashes array<long>")
+    copies = materialize(hashed, "hashes").select("node", "code", F.posexplode("hashes").alias("pass", "hash"))
+    order = [F.length("code"), "pass", "hash", F.xxhash64("pass", "code"), "node"]
     ranges = max(1, min(sizing.shuffle_partitions(nodes.sparkSession), count * passes // (8 * window)))
-    ordered = copies.withColumn("dimensions", F.size("vector")).repartitionByRange(ranges, *order)
+    ordered = copies.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     scan = partial(_scan_range, threshold=threshold, window=window)
-    found = map_partitions(ordered.sortWithinPartitions(*order), scan, "a long, b long, cut int")
-    found = materialize(found, "window-links")
+    found = materialize(map_partitions(ordered, scan, "a long, b long, sure boolean, cut int"), "window-links")
 
     beside = found.where("cut IS NOT NULL").selectExpr("coalesce(a, b) AS node", "a IS NOT NULL AS before", "cut")
     beside = beside.join(nodes.select("node", "vector", F.size("vector").alias("dimensions")), "node")
     sides, bridge = (beside.where("before"), beside.where("NOT before")), partial(_bridge_cut, threshold=threshold)
     bridges = map_tiles(*sides, ["cut", "dimensions"], bridge, "a long, b long")
-    return found.where("cut IS NULL").select("a", "b").union(bridges).distinct()
+
+    # A node is in at most two windows of pairs per pass, so these joins have no hot key.
+    doubtful = found.where("NOT sure").select("a", "b").distinct()
+    for end in ("a", "b"):
+        doubtful = doubtful.join(nodes.select(F.col("node").alias(end), F.col("vector").alias(f"{end}_vector")), end)
+    verified = map_slices(doubtful, partial(_verify_pairs, threshold=threshold), "a long, b long")
+    return found.where("sure").select("a", "b").union(bridges).union(verified).distinct()
+
+
+def _by_length(lengths: pa.Array) -> list[np.ndarray]:
+    """Return the row numbers, in order, of each length."""
+    order = np.argsort(lengths.to_numpy(), kind="stable")
+    return np.split(order, run_starts(lengths.to_numpy()[order])[1:])
 
 
-def _by_dimensions(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield the row numbers and unit vectors of each vector length in a batch."""
-    lengths = batch["vector"].value_lengths().to_numpy()
-    order = np.argsort(lengths, kind="stable")
-    for rows in np.split(order, run_starts(lengths[order])[1:]):
-        yield rows, unit_rows(as_matrix(batch["vector"].take(rows)))
+def byte_codes(vectors: np.ndarray) -> np.ndarray:
+    """Scale each row to fill the range of a byte, and round it."""
+    return np.rint(vectors / np.abs(vectors).max(axis=1, keepdims=True) * _LARGEST_CODE).astype(np.int8)
+
+
+def code_directions(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the unit vector of each code, and the largest angle that can lie between it and its original.
+
+    Rounding moves no component by over a half, so the scaled original is within sqrt(dimensions) / 2 of the code.
+    """
+    lengths = np.linalg.norm(codes.astype(np.float64), axis=1)
+    return codes / lengths[:, None], np.arcsin(np.minimum(math.sqrt(codes.shape[1]) / 2 / lengths, 1)) + _ANGLE_ROUNDING
 
 
 def _hash_vectors(batch: pa.RecordBatch, passes: int, seed: int) -> Columns:
-    hashes = np.zeros((len(batch), passes), np.int64)
-    for rows, units in _by_dimensions(batch):
+    hashes, codes = np.zeros((len(batch), passes), np.int64), np.empty(len(batch), object)
+    for rows in _by_length(batch["vector"].value_lengths()):
+        units = unit_rows(as_matrix(batch["vector"].take(rows)))
+        for row, code in zip(rows, byte_codes(units)):
+            codes[row] = code.tobytes()
         for number in range(passes):
             signs = units @ gaussian_directions(units.shape[1], _HASH_BITS, seed, number) > 0
             hashes[rows, number] = signs @ (1 << np.arange(_HASH_BITS))
-    return batch["node"], batch["vector"], pa.ListArray.from_arrays(np.arange(len(batch) + 1) * passes, hashes.ravel())
+    return batch["node"], codes, pa.ListArray.from_arrays(np.arange(len(batch) + 1) * passes, hashes.ravel())
 
 
 def _scan_range(batches: Iterator[pa.RecordBatch], threshold: float, window: int) -> Iterator[Columns]:
-    """Yield the links within a sorted range, then its last rows as `a` of the next cut and its first as `b`."""
+    """Yield the pairs within a sorted range, then its last rows as `a` of the next cut and its first as `b`."""
     held, first_nodes = [], []
     for part in (part for batch in batches for part in slices(batch)):
         batch = pa.concat_batches([*held, part])
-        for rows, units in _by_dimensions(batch):
-            nodes = batch["node"].to_numpy()[rows]
-            for start in range(np.searchsorted(rows, len(batch) - len(part)), len(rows), _ROWS_AT_ONCE):
-                new, seen = slice(start, start + _ROWS_AT_ONCE), slice(max(start - window, 0), start + _ROWS_AT_ONCE)
-                later, earlier = _close_pairs(units[new], units[seen], threshold)
-                apart = later + new.start - earlier - seen.start
-                if (within := (0 < apart) & (apart <= window)).any():
-                    a, b = spanning_stars(nodes[new][later[within]], nodes[seen][earlier[within]])
-                    yield a, b, pa.nulls(len(a))
+        for rows in _by_length(pc.binary_length(batch["code"])):
+            codes = np.frombuffer(b"".join(batch["code"].take(rows).to_pylist()), np.int8).reshape(len(rows), -1)
+            nodes, first_new = batch["node"].to_numpy()[rows], np.searchsorted(rows, len(batch) - len(part))
+            for later, earlier, sure in _screen_windows(codes, first_new, threshold, window):
+                yield _spanning_pairs(nodes[later], nodes[earlier], sure)
         held = [batch.slice(max(len(batch) - window, 0))]
         first_nodes += part["node"][: window - len(first_nodes)].to_pylist()
     if held:
-        cut = np.full(len(first_nodes), TaskContext.get().partitionId())
-        yield held[0]["node"], pa.nulls(len(cut)), cut + 1
-        yield pa.nulls(len(cut)), first_nodes, cut
+        cut, nulls = np.full(len(first_nodes), TaskContext.get().partitionId()), pa.nulls(len(first_nodes))
+        yield held[0]["node"], nulls, nulls, cut + 1
+        yield nulls, first_nodes, nulls, cut
+
+
+def _screen_windows(codes: np.ndarray, first: int, threshold: float, window: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Pair the rows from `first` on with the predecessors that they may link with, and tell which pairs surely do."""
+    (units, errors), widest = code_directions(codes), math.acos(threshold)
+    for start in range(first, len(codes), _ROWS_AT_ONCE):
+        new, seen = slice(start, start + _ROWS_AT_ONCE), slice(max(start - window, 0), start + _ROWS_AT_ONCE)
+        cosines = units[new] @ units[seen].T
+        close = np.flatnonzero(cosines >= math.cos(min(widest + 2 * errors[seen].max(), math.pi)))
+        later, earlier = close // cosines.shape[1] + new.start, close % cosines.shape[1] + seen.start
+        excess, error = np.arccos(cosines.take(close).clip(-1, 1)) - widest, errors[later] + errors[earlier]
+        if (possible := (earlier < later) & (later - earlier <= window) & (excess <= error)).any():
+            yield later[possible], earlier[possible], (excess <= -error)[possible]
+
+
+def _spanning_pairs(left: np.ndarray, right: np.ndarray, sure: np.ndarray) -> Columns:
+    """Reduce the sure pairs to stars, and the doubtful ones to those between different stars."""
+    doubtful = np.sort([left[~sure], right[~sure]], axis=0)
+    nodes, roots = spanning_stars(np.append(left[sure], doubtful), np.append(right[sure], doubtful))
+    stars, ends = np.stack([nodes, roots])[:, nodes != roots], roots[nodes.searchsorted(doubtful)]
+    a, b = np.hstack([stars, doubtful[:, ends[0] != ends[1]]])
+    return a, b, np.arange(len(a)) < stars.shape[1], pa.nulls(len(a))
+
+
+def _verify_pairs(batch: pa.RecordBatch, threshold: float) -> Columns:
+    linked = np.zeros(len(batch), bool)
+    for rows in _by_length(batch["a_vector"].value_lengths()):
+        left, right = (unit_rows(as_matrix(batch[side].take(rows))) for side in ("a_vector", "b_vector"))
+        linked[rows] = (left * right).sum(axis=1) >= threshold - _ROUNDING
+    return batch["a"].filter(linked), batch["b"].filter(linked)
 
 
 def _bridge_cut(before: pa.Table, after: pa.Table, threshold: float) -> Columns:

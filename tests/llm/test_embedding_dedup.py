@@ -1,8 +1,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from headway.llm.embedding_dedup import embedding_groups, passes_needed
+from headway.llm.embedding_dedup import byte_codes, code_directions, embedding_groups, passes_needed
 from headway.llm.vectors import unit_rows
 from tests.llm.support import UNUSABLE_VECTORS, VECTORS, smallest_reachable
 from tests.support import rows_of
@@ -45,3 +46,25 @@ def test_passes_follow_the_rows_and_the_threshold():
     assert passes_needed(500, 0.9, 512, 0.999) == 1
     assert passes_needed(10**5, 0.99, 512, 0.999) < passes_needed(10**5, 0.9, 512, 0.999)
     assert passes_needed(10**5, 0.9, 512, 0.999) < passes_needed(10**7, 0.9, 512, 0.999)
+
+
+@pytest.mark.parametrize("dimensions", [1, 2, 64, 1500])
+def test_a_code_lies_within_its_stated_angle_of_the_vector(dimensions):
+    chance = np.random.default_rng(dimensions)
+    worst_case = np.append(127, np.full(dimensions - 1, 0.4999))
+    vectors = np.vstack([chance.normal(size=(200, dimensions)), chance.standard_cauchy((200, dimensions)), worst_case])
+    units, errors = code_directions(byte_codes(vectors))
+    cosines = (units * vectors).sum(axis=1) / np.linalg.norm(vectors, axis=1)
+    assert (np.arccos(cosines.clip(-1, 1)) <= errors).all()
+
+
+def test_pairs_that_the_codes_cannot_settle_are_judged_by_their_vectors(table):
+    chance, rows, expected = np.random.default_rng(21), [], []
+    for pair in range(40):
+        first, across = np.linalg.qr(chance.normal(size=(48 + pair % 3, 2)))[0].T
+        linked = pair % 2
+        cosine = 0.9 + (1e-9 if linked else -1e-9)
+        second = cosine * first + np.sqrt(1 - cosine**2) * across
+        rows += [(2 * pair, first.tolist()), (2 * pair + 1, (1e200 * second).tolist())]
+        expected += [(2 * pair, linked, 2 * pair, True), (2 * pair + 1, linked, 2 * pair + 1 - linked, not linked)]
+    assert rows_of(embedding_groups(table(rows, VECTORS))) == expected
