@@ -8,6 +8,7 @@ re-encodes some rows of every batch as a check. Nothing is shuffled.
 from __future__ import annotations
 
 import functools
+import hashlib
 import os
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -79,6 +80,11 @@ def decode_ids(
     return map_slices(ids, decode, _schema(encoded, kept, {"decoded": "string"}))
 
 
+def model_digest(model_path: str | None = None) -> str:
+    """Return the SHA-256 of a vocabulary file, which tells whether stored ids were encoded with it."""
+    return hashlib.sha256(_read_model(model_path)).hexdigest()
+
+
 @functools.lru_cache(maxsize=1)
 def _loaded(proto: bytes) -> PieceModel:
     return PieceModel(proto)
