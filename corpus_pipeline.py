@@ -6,16 +6,21 @@ return the columns that they were given, extra ones included, and an empty table
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.language_id import LanguageModel, keep_identified
 from headway.llm.line_dedup import dedup_lines
 from headway.llm.mixing import cyclic_weights, mix_sources
-from headway.llm.pieces import encode_texts
+from headway.llm.pieces import encode_texts, model_digest
 from headway.llm.queries import SOURCE_WEIGHTS, read_corpus
 from headway.llm.simhash import drop_near_duplicates
-from headway.scratch import materialize
+from headway.plans.job import Job
+from headway.session import build_session
+from headway.sources.tables import table_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +69,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each result to the shared folder as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, writing each result to `<output_dir>/stages` as Parquet for the next to read.
+
+    Started again, it keeps the stages that were finished from the same documents. Another vocabulary redoes only the
+    encoding. Without an `output_dir` the stages lie in the shared folder, and last as long as the application.
+    """
+    job, vocabulary = Job(spark, output_dir), model_digest()
     docs = read_corpus(spark, sf_dir, "documents")
+    job.depend_on(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        job.depend_on_settings(stage=name, vocabulary=vocabulary if stage is encode_pieces else None)
+        docs = job.stage(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print each stage's rows and folder."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the stages; name it again to resume")
+    folders, spark = parser.parse_args(), build_session()
+    run(spark, folders.input, folders.output)
+    written = Job(spark, folders.output).stages
+    for name, _ in STAGES:
+        print(name, written.read(name).count(), *written.folders(name), sep="\t")
+
+
+if __name__ == "__main__":
+    main()
