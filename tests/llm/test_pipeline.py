@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from headway.scratch import materialize
 from tests.llm.support import gibberish
@@ -47,3 +49,32 @@ def test_the_whole_run_takes_no_text_under_two_ids(spark, tiny_dir):
     taken = Counter(doc_id for (doc_id,) in rows_of(corpus_pipeline.run(spark, tiny_dir), "doc_id"))
     assert len(taken) > len(texts) / 2 and max(taken.values()) <= 3
     assert len({texts[doc_id] for doc_id in taken}) == len(taken)
+
+
+def test_a_restart_redoes_only_the_unfinished_and_stale_stages(spark, table, tmp_path, monkeypatch):
+    documents, started = str(tmp_path / "documents.parquet"), []
+
+    def keep_all(spark, docs, sf_dir):
+        started.append("keep")
+        return docs
+
+    def encode_after_one_failure(spark, docs, sf_dir):
+        started.append("encode")
+        if started.count("encode") == 1:
+            raise ValueError("made-up failure")
+        return docs
+
+    def run() -> list[tuple]:
+        return rows_of(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")), "doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "encode_pieces", encode_after_one_failure)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("keep", keep_all), ("encode", encode_after_one_failure)])
+    table([(1, "one", "xx", "web", 3)], DOCUMENTS).write.parquet(documents)
+    with pytest.raises(ValueError, match="made-up failure"):
+        run()
+    assert run() == run() == [(1,)] and started == ["keep", "encode", "encode"]
+
+    monkeypatch.setattr(corpus_pipeline, "model_digest", lambda: "another vocabulary")
+    assert run() == [(1,)] and started[3:] == ["encode"]
+    table([(2, "two", "xx", "web", 3)], DOCUMENTS).write.parquet(documents, "append")
+    assert run() == [(1,), (2,)] and started[4:] == ["keep", "encode"]
