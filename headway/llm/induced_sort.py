@@ -22,6 +22,8 @@ from headway.llm.batches import run_starts
 
 _LARGE, _SMALL, _ABSENT = 0, 1, 2
 _POPPED_AT_ONCE = 1 << 14
+# Periodic text induces a few suffixes at a time. Up to this many cost less one by one than as arrays.
+_FEW_TUPLES = 10
 _PREFIX = np.int16
 
 _Sorted = tuple[np.ndarray, np.ndarray]
@@ -80,6 +82,14 @@ class _DiskQueue:
             deliver = self._place if ranks[first] < self.stop else self._spill
             deliver(ranks[first:last], suffixes[first:last], prefixes[first:last])
 
+    def push_one(self, rank: int, suffix: int, prefix: int) -> None:
+        """Add a single tuple."""
+        if rank < self.stop:
+            slot = rank - self.start
+            self.suffixes[slot], self.prefixes[slot], self.flags[slot] = suffix, prefix, 1
+        else:
+            self._spill(*np.array([[rank], [suffix], [prefix]]))
+
     def pop(self) -> _Sorted:
         """Remove the tuples of the next ranks, up to the first that is still to be induced."""
         if self.popped == self.stop:
@@ -140,6 +150,15 @@ class _PrefixCarrier:
         self.last_rank_at_most[prefixes] = np.arange(rank, rank + len(prefixes))
         np.maximum.accumulate(self.last_rank_at_most, out=self.last_rank_at_most)
 
+    def passed_one(self, rank: int, prefix: int) -> None:
+        """Take note of a single popped tuple."""
+        self.last_rank_at_most[prefix:] = rank
+
+    def carry_one(self, rank: int, bucket: int) -> int:
+        """Return the prefix that the tuple which was just passed hands on to a bucket."""
+        since, self.after_inducer[bucket] = self.after_inducer.item(bucket), rank + 1
+        return min(int(self.last_rank_at_most.searchsorted(since)) + 1, self.longest) if since else 0
+
 
 class _Level:
     """One text of the recursion. `kinds[i + 1]` is the kind of suffix i, so `kinds[i]` is that of the one before."""
@@ -249,6 +268,18 @@ class _Level:
         order[-1] = len(self.text) - 1
         carrier = _PrefixCarrier(longest, self.space.zeros(self.alphabet, np.int64))
 
+        def induce_singly(first_rank: int, suffixes: np.ndarray, prefixes: np.ndarray) -> None:
+            for rank, (suffix, prefix) in enumerate(zip(suffixes.tolist(), prefixes.tolist()), first_rank):
+                if longest:
+                    shared[rank] = prefix
+                    if not prefix and self.text.item(order.item(rank - 1)) == self.text.item(suffix):
+                        self._mend_seams(shared[rank : rank + 1], order, rank, longest)
+                    carrier.passed_one(rank, shared.item(rank))
+                if self.kinds.item(suffix) == kind:
+                    bucket = self.text.item(suffix - 1)
+                    queue.push_one(heads.item(bucket), suffix - 1, carrier.carry_one(rank, bucket) if longest else 0)
+                    heads[bucket] += 1
+
         with self.space.file() as file:
             queue = _DiskQueue(size, self.position, self.space.block, file)
             for suffixes, prefixes in given:
@@ -257,6 +288,9 @@ class _Level:
             while (rank := queue.popped) < size:
                 suffixes, prefixes = queue.pop()
                 order[rank : queue.popped] = suffixes
+                if len(suffixes) <= _FEW_TUPLES:
+                    induce_singly(rank, suffixes, prefixes)
+                    continue
                 if longest:
                     self._mend_seams(prefixes, order, rank, longest)
                     shared[rank : queue.popped] = prefixes

@@ -33,7 +33,9 @@ def by_counting_windows(texts: list[str], width: int) -> list[tuple[int, bytes]]
 
 @pytest.mark.parametrize("block", [3, 16, 1000])
 @pytest.mark.parametrize("longest", [1, 4, 500])
-def test_induced_sorting_equals_plain_sorting(block, longest):
+@pytest.mark.parametrize("few_tuples", [0, 2, 10, 1000])
+def test_induced_sorting_equals_plain_sorting(block, longest, few_tuples, monkeypatch):
+    monkeypatch.setattr("headway.llm.induced_sort._FEW_TUPLES", few_tuples)
     chance = random.Random(block + longest)
     for _ in range(25):
         text = chance.choices(range(1, chance.choice([2, 3, 4, 10])), k=chance.randint(0, 40)) * chance.randint(1, 4)
