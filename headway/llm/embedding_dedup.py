@@ -2,11 +2,12 @@
 
 Each pass hashes a vector to the signs of some random projections and sorts all vectors by those bits, which brings
 similar ones close. Every vector is compared with a window of its predecessors, and the verified links of all passes
-are united into components. A crowd of near copies can outgrow any window, so the links of each component are then
-counted exactly, in tiles, without ever being listed.
+are united into components. In a dense region more vectors share their leading bits than a window holds. Such runs
+are compared in full, in tiles, so the chance that a pair meets does not depend on the other vectors. The links of
+each component are then counted exactly, also in tiles, without ever being listed.
 
 What the passes sort is a code of one byte per component. It lies within a known angle of its vector, which settles
-nearly every pair. Only the pairs too close to the threshold for that are joined to their vectors.
+nearly every pair. Only the pairs too close to the threshold for that, and the crowded runs, fetch their vectors.
 """
 
 from __future__ import annotations
@@ -53,7 +54,8 @@ def embedding_groups(
 
     `n_links` counts the other rows linked directly, `component_id` is the smallest id that the links reach, and
     `kept` marks that row. No link is false. The passes are as many as it takes to find a lone pair right at the
-    threshold with probability `recall`, if the other vectors are spread evenly; closer pairs are found more surely.
+    threshold with probability `recall`, wherever the other vectors lie; closer pairs are found more surely.
+    The work in a dense region grows with the square of its rows, unless they are near copies of each other.
 
     A vector that is null, zero, or holds a null or non-finite value links with nothing, and so do vectors of
     different lengths. Repeated rows link with each other, and each gets its row. A null id links like any other, but
@@ -68,7 +70,14 @@ def embedding_groups(
     distinct = distinct.agg(F.first("vector").alias("vector"), F.min("id").alias("first"), F.count("*").alias("copies"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
-    components = connected_components(_window_links(nodes, threshold, window, recall, seed))
+    count = nodes.count()
+    passes = passes_needed(count, threshold, window, recall)
+    encode = partial(_hash_vectors, passes=passes, seed=seed)
+    hashed = map_slices(nodes.select("node", "vector"), encode, "node long, code binary, hashes array<long>")
+    copies = materialize(hashed, "hashes").select("node", "code", F.posexplode("hashes").alias("pass", "hash"))
+    components = connected_components(_window_links(nodes, copies, count * passes, threshold, window))
+    components = _unite_crowds(nodes, copies, components, _run_bits(count, window), threshold, window, block_rows)
+
     members = lookup_join(nodes, components, ["node"]).where("component IS NOT NULL OR copies > 1")
     counted = _count_links(members.withColumn("component", F.coalesce("component", "node")), threshold, block_rows)
     component_id = F.coalesce("component_id", "id")
@@ -81,32 +90,32 @@ def embedding_groups(
 
 
 def passes_needed(count: int, threshold: float, window: int, recall: float) -> int:
-    """Return the number of passes. A pair meets in one if it shares enough leading bits to leave half a window."""
+    """Return the number of passes. A pair is sure to meet in one if it shares the leading bits that make a run."""
     if count <= window + 1 or threshold == 1:
         return 1
-    meets = (1 - math.acos(threshold) / math.pi) ** math.log2(2 * count / window)
+    meets = (1 - math.acos(threshold) / math.pi) ** _run_bits(count, window)
     return math.ceil(math.log1p(-recall) / math.log1p(-meets))
 
 
-def _window_links(nodes: DataFrame, threshold: float, window: int, recall: float, seed: int) -> DataFrame:
+def _run_bits(count: int, window: int) -> int:
+    """Return how many leading bits cut the vectors into runs of at most half a window on average."""
+    return math.ceil(math.log2(2 * count / window)) if count > window + 1 else 0
+
+
+def _window_links(nodes: DataFrame, copies: DataFrame, copy_count: int, threshold: float, window: int) -> DataFrame:
     """Return links (`a`, `b`) that connect what the windows of all passes connect.
 
     The sort is cut into ranges, even within a run of equal hashes. The rows on both sides of a cut meet afterwards.
     """
-    count = nodes.count()
-    passes = passes_needed(count, threshold, window, recall)
-    encode = partial(_hash_vectors, passes=passes, seed=seed)
-    hashed = map_slices(nodes.select("node", "vector"), encode, "node long, code binary, hashes array<long>")
-    copies = materialize(hashed, "hashes").select("node", "code", F.posexplode("hashes").alias("pass", "hash"))
     order = [F.length("code"), "pass", "hash", F.xxhash64("pass", "code"), "node"]
-    ranges = max(1, min(sizing.shuffle_partitions(nodes.sparkSession), count * passes // (8 * window)))
+    ranges = max(1, min(sizing.shuffle_partitions(nodes.sparkSession), copy_count // (8 * window)))
     ordered = copies.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     scan = partial(_scan_range, threshold=threshold, window=window)
     found = materialize(map_partitions(ordered, scan, "a long, b long, sure boolean, cut int"), "window-links")
 
     beside = found.where("cut IS NOT NULL").selectExpr("coalesce(a, b) AS node", "a IS NOT NULL AS before", "cut")
     beside = beside.join(nodes.select("node", "vector", F.size("vector").alias("dimensions")), "node")
-    sides, bridge = (beside.where("before"), beside.where("NOT before")), partial(_bridge_cut, threshold=threshold)
+    sides, bridge = (beside.where("before"), beside.where("NOT before")), partial(_link_tile, threshold=threshold)
     bridges = map_tiles(*sides, ["cut", "dimensions"], bridge, "a long, b long")
 
     # A node is in at most two windows of pairs per pass, so these joins have no hot key.
@@ -117,6 +126,52 @@ def _window_links(nodes: DataFrame, threshold: float, window: int, recall: float
     return found.where("sure").select("a", "b").union(bridges).union(verified).distinct()
 
 
+def _unite_crowds(
+    nodes: DataFrame,
+    copies: DataFrame,
+    components: DataFrame,
+    bits: int,
+    threshold: float,
+    window: int,
+    block_rows: int,
+) -> DataFrame:
+    """Add to `components` all links within the runs of equal leading `bits` that are too long for a window.
+
+    The rows of a run's largest component need not meet each other, so a crowd of near copies stays cheap. They fill
+    the run's last blocks. Each block of the other, loose rows meets itself and all blocks after it.
+    """
+    run = ["dimensions", "pass", "prefix"]
+    prefix = F.shiftright("hash", _HASH_BITS - bits).alias("prefix")
+    placed = copies.select("node", F.length("code").alias("dimensions"), "pass", prefix)
+    crowded = materialize(placed.groupBy(*run).count().where(F.col("count") > window + 1).select(*run), "crowded-runs")
+    if crowded.isEmpty():
+        return components
+    rows = lookup_join(lookup_join(placed, crowded, run, "left_semi"), components, ["node"])
+    rows = materialize(rows.withColumn("component", F.coalesce("component", "node")), "crowds")
+
+    runs = rows.groupBy(*run, "component").count().groupBy(*run)
+    runs = runs.agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.max("count").alias("united"),
+        (F.sum("count") - F.max("count")).alias("loose"),
+    )
+    rows = lookup_join(rows, materialize(runs.where("loose > 0"), "crowd-sizes"), run, "inner")
+    # A node is in one run per pass, so this join has no hot key.
+    rows = rows.join(nodes.select("node", "vector"), "node")
+    is_loose, loose_blocks = F.col("component") != F.col("largest"), F.ceil(F.col("loose") / block_rows)
+    loose, united = (block_of(F.col("node"), F.col(size), block_rows) for size in ("loose", "united"))
+    block = F.when(is_loose, loose).otherwise(loose_blocks + united)
+    last_block = loose_blocks + F.ceil(F.col("united") / block_rows) - 1
+
+    def tiled(side: DataFrame, low: Column, high: Column) -> DataFrame:
+        return side.select(*run, low.alias("low"), high.alias("high"), F.col("component").alias("node"), "vector")
+
+    lows = tiled(rows.where(is_loose), block, F.explode(F.sequence(block, last_block)))
+    highs = tiled(rows, F.explode(F.sequence(F.lit(0).cast("long"), F.least(block, loose_blocks - 1))), block)
+    links = map_tiles(lows, highs, [*run, "low", "high"], partial(_link_tile, threshold=threshold), "a long, b long")
+    return connected_components(links.where("a != b").distinct().union(components.select("node", "component")))
+
+
 def _by_length(lengths: pa.Array) -> list[np.ndarray]:
     """Return the row numbers, in order, of each length."""
     order = np.argsort(lengths.to_numpy(), kind="stable")
@@ -197,7 +252,7 @@ def _verify_pairs(batch: pa.RecordBatch, threshold: float) -> Columns:
     return batch["a"].filter(linked), batch["b"].filter(linked)
 
 
-def _bridge_cut(before: pa.Table, after: pa.Table, threshold: float) -> Columns:
+def _link_tile(before: pa.Table, after: pa.Table, threshold: float) -> Columns:
     left, right = _close_pairs(*(unit_rows(as_matrix(side["vector"])) for side in (before, after)), threshold)
     return spanning_stars(before["node"].to_numpy()[left], after["node"].to_numpy()[right])
 

@@ -68,3 +68,20 @@ def test_pairs_that_the_codes_cannot_settle_are_judged_by_their_vectors(table):
         rows += [(2 * pair, first.tolist()), (2 * pair + 1, (1e200 * second).tolist())]
         expected += [(2 * pair, linked, 2 * pair, True), (2 * pair + 1, linked, 2 * pair + 1 - linked, not linked)]
     assert rows_of(embedding_groups(table(rows, VECTORS))) == expected
+
+
+def test_pairs_in_a_dense_region_are_found(table, either_plan):
+    chance = np.random.default_rng(22)
+    centre = unit_rows(chance.normal(size=(1, 64)))
+    dense = unit_rows(np.sqrt(0.78) * centre + np.sqrt(0.22) * unit_rows(chance.normal(size=(2000, 64))))
+    aside = chance.normal(size=(300, 64))
+    aside = unit_rows(aside - (aside * dense[:300]).sum(axis=1, keepdims=True) * dense[:300])
+    planted = 0.905 * dense[:300] + np.sqrt(1 - 0.905**2) * aside
+    vectors = np.concatenate([dense, planted, unit_rows(chance.normal(size=(700, 64)))])
+
+    linked = vectors @ vectors.T >= 0.9
+    components = smallest_reachable(range(len(vectors)), lambda a, b: linked[a, b])
+    expected = [(n, linked[n].sum() - 1, first, n == first) for n, first in enumerate(components)]
+    found = embedding_groups(table(enumerate(vectors.tolist()), VECTORS), window=8, recall=0.99999, block_rows=200)
+    wrong = sum(row != right for row, right in zip(rows_of(found), expected, strict=True))
+    assert wrong == 0
