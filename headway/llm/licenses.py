@@ -4,14 +4,18 @@ A block is a line, and it matches a template if it holds at least a threshold sh
 words. Words are ranked from rare to common over the whole corpus. A match must then share one of the template's
 first few words (prefix filter), hold enough words (length filter), and have enough of them left from the first
 shared one on (positional filter). Only such pairs are verified, and the texts are never shuffled.
+
+A hard-wrapped notice fills no single line, so short stretches of words across line breaks can join as blocks too.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 from functools import partial
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,6 +33,11 @@ _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte i
 _MATCHES = "array<struct<block: int, label: string, containment: double>>"
 _SCANNED = """id long, n_words long, mentions array<struct<word: long, label: string>>,
     blocks array<struct<block: int, tokens: array<int>>>"""
+# A wrapped notice may be this many times as long as its template: room for a comment word or number on every line.
+_WRAP_ROOM = 2
+
+# A template's distinct words, how many of them a match needs, and the longest stretch of words that may hold them.
+_Notice = tuple[frozenset[bytes], int, int]
 
 
 def scan_licenses(
@@ -39,13 +48,15 @@ def scan_licenses(
     block_separator: str = "\n",
     id_col: str = "doc_id",
     text_col: str = "text",
+    wrapped: bool = False,
 ) -> DataFrame:
     """Return each row's id, `n_words`, `mentions`, `matches`, `labels` and `score`.
 
     `mentions` has the word position and label of every place where one of the `phrases` stands. `matches` has the
     number, label and containment of every block that holds `threshold` of a template's words. Both count from 0.
     `labels` are the distinct labels of both, sorted, and `score` is the best containment, or 0 without a match.
-    For hard-wrapped text, pass an empty line as the `block_separator`.
+    With `wrapped`, a template also matches a stretch of up to twice its length in words, however many blocks that
+    crosses. Such a match has the number of the block in which it starts.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Texts are read whole, and
     null counts as empty. Each row gives one row, even if its id is null or repeats, and templates that tie are all
@@ -53,9 +64,16 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    word_sets = [(label, set(words_of(text.encode()))) for label, texts in templates.items() for text in texts]
+    worded = [(label, words_of(text.encode())) for label, texts in templates.items() for text in texts]
+    word_sets = [(label, set(words)) for label, words in worded]
     vocabulary = {word: token for token, word in enumerate(sorted(set().union(*(words for _, words in word_sets))))}
-    read = partial(_read_texts, vocabulary=vocabulary, phrases=dict(phrases), separator=block_separator.encode())
+    notices = [
+        (frozenset(words), _needed(len(set(words)), threshold), _WRAP_ROOM * len(words))
+        for _, words in worded
+        if wrapped and words
+    ]
+    separator = block_separator.encode()
+    read = partial(_read_texts, vocabulary=vocabulary, phrases=dict(phrases), separator=separator, notices=notices)
     scanned = map_slices(docs.select(F.col(id_col).cast("long"), utf8_bytes(text_col)), read, _SCANNED)
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()), "scanned")
 
@@ -78,8 +96,16 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
 
 
+def _needed(distinct_words: int, threshold: float) -> int:
+    return math.ceil(Fraction(str(threshold)) * distinct_words)
+
+
 def _read_texts(
-    batch: pa.RecordBatch, vocabulary: dict[bytes, int], phrases: dict[str, str], separator: bytes
+    batch: pa.RecordBatch,
+    vocabulary: dict[bytes, int],
+    phrases: dict[str, str],
+    separator: bytes,
+    notices: Sequence[_Notice],
 ) -> Columns:
     """Reduce each text to its mentions, and each block to the tokens that some template has."""
     known = frozenset(vocabulary)
@@ -89,11 +115,45 @@ def _read_texts(
         words = words_of(text)
         counts.append(len(words))
         mentions.append(sorted((at, label) for phrase, label in sought for at in _places(phrase, words)))
-        shared = (known.intersection(words_of(block)) for block in text.split(separator))
-        blocks.append([(at, [vocabulary[word] for word in found]) for at, found in enumerate(shared) if found])
+        lines = [words_of(block) for block in text.split(separator)]
+        shared = [known.intersection(line) for line in lines]
+        held = chain(enumerate(shared), _wrapped_blocks(lines, frozenset().union(*shared), notices))
+        blocks.append([(at, [vocabulary[word] for word in found]) for at, found in held if found])
     return batch.column(0), counts, mentions, blocks
 
 
+def _wrapped_blocks(
+    lines: list[list[bytes]], present: frozenset[bytes], notices: Sequence[_Notice]
+) -> Iterator[tuple[int, frozenset[bytes]]]:
+    """Yield the first line and the template's words of each stretch that holds a notice across a line break."""
+    possible = [(wanted, needed, reach) for wanted, needed, reach in notices if len(wanted & present) >= needed]
+    if not possible:
+        return
+    words, ends = list(chain.from_iterable(lines)), list(accumulate(map(len, lines)))
+    for wanted, needed, reach in possible:
+        for first, last in _stretches(words, wanted, needed, reach):
+            if ends[line := bisect_right(ends, first)] <= last:
+                yield line, wanted.intersection(words[first : last + 1])
+
+
+def _stretches(words: list[bytes], wanted: frozenset[bytes], needed: int, reach: int) -> list[tuple[int, int]]:
+    """Return the first and last place of each stretch of up to `reach` words with `needed` of the `wanted` ones.
+
+    Of those that overlap, the one with the most such words stands, then the first to end, and then the shortest.
+    """
+    places, best = [at for at, word in enumerate(words) if word in wanted], []
+    for start, first in enumerate(places):
+        earliest = {words[at]: at for at in reversed(places[start : bisect_left(places, first + reach)])}
+        if len(earliest) >= needed:
+            last = max(earliest.values())
+            merit = len(earliest), -last, first
+            if not best or first > best[-1][1]:
+                best.append((first, last, merit))
+            elif merit > best[-1][2]:
+                best[-1] = first, last, merit
+    return [(first, last) for first, last, _ in best]
+
+
 def _places(phrase: list[bytes], words: list[bytes]) -> list[int]:
     if phrase[-1] not in words:
         return []
@@ -111,7 +171,7 @@ def _contained(
     entries = []
     for label, tokens in templates:
         ranks = sorted(rank_of[token] for token in tokens)
-        needed = math.ceil(Fraction(str(threshold)) * len(ranks))
+        needed = _needed(len(ranks), threshold)
         entries += [(rank, label, ranks, needed) for rank in ranks[: len(ranks) - needed + 1]]
     prefixes = local_table(blocks.sparkSession, entries, "rank int, label string, template array<int>, needed int")
     least_needed = min((needed for *_, needed in entries), default=1)

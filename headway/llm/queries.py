@@ -32,7 +32,7 @@ def license_report(spark: SparkSession, input_dir: str) -> DataFrame:
     def joined(labels: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
-    return scan_licenses(read_corpus(spark, input_dir, "documents")).select(
+    return scan_licenses(read_corpus(spark, input_dir, "documents"), wrapped=True).select(
         "doc_id",
         "n_words",
         F.size("mentions").cast("long").alias("n_base"),

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import random
+import textwrap
 from fractions import Fraction
 
 import pytest
 
 from headway.definitions import sql_definition
+from headway.llm.license_texts import TEMPLATES
 from headway.llm.licenses import scan_licenses
 from headway.llm.queries import license_report
 from tests.llm.support import DOCS
@@ -56,3 +58,31 @@ def test_the_report_equals_its_definition(spark, tiny_dir):
     assert_same_rows(report.drop("labels", "score"), run_definition(sql_definition("license_mentions"), tiny_dir))
     labelled = rows_of(report.where("n_base > 0"), "base_labels", "labels")
     assert labelled and all(set(base.split(",")) <= set(labels.split(",")) for base, labels in labelled)
+
+
+def test_the_report_finds_hard_wrapped_notices(spark, table, tmp_path):
+    # The files around these public notices are made up for the test.
+    notices = [
+        (label, line_break.join(["Some file", *textwrap.wrap(text, width, break_long_words=False), "int main"]))
+        for label, texts in TEMPLATES.items()
+        for text in texts
+        for width in (1, 30, 72)
+        for line_break in ("\n", "\r\n * ", "\n\n", "\nREM ")
+    ]
+    table(enumerate(text for _, text in notices), DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = zip(notices, rows_of(license_report(spark, str(tmp_path)), "doc_id", "labels", "score"), strict=True)
+    missed = sum(label not in labels.split(",") or score < 1 for (label, _), (_, labels, score) in found)
+    assert missed == 0
+
+
+def test_a_wrapped_notice_counts_once_and_scattered_words_do_not(table):
+    # Made up for the test.
+    notice = textwrap.fill(TEMPLATES["mpl"][0], 50)
+    texts = [
+        f"Read the\n{notice}\n\n{notice}",
+        "That is all\nAll rights reserved.\nAll done",
+        "All seats\nin the first five rows have equal rights\nand none of them can ever be reserved",
+        None,
+    ]
+    found = scan_licenses(table(enumerate(texts), DOCS), wrapped=True).selectExpr("doc_id", "inline(matches)")
+    assert rows_of(found) == [(0, 1, "mpl", 1.0), (0, 4, "mpl", 1.0), (1, 1, "all-rights-reserved", 1.0)]
