@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
@@ -106,6 +108,25 @@ def test_zones_that_price_distance_alike_get_embeddings_alike(table, count):
     assert distances.argsort(axis=1)[:, 1].tolist() == [1, 0, 3, 2]
 
 
+def test_a_stray_id_shares_nothing_with_a_real_one(table):
+    zones = [(39, 999, 7)[trip % 3] for trip in range(300)]
+    rows = [(trip, zone, 1.0 + trip % 5, {39: 10.0, 999: 90.0, 7: 20.0}[zone]) for trip, zone in enumerate(zones)]
+    trips = materialize(table(rows, f"draw bigint, pulocationid bigint, trip_distance double, {LABEL} double"))
+    unknown = {*SCALED_FEATURES, *ID_FEATURES, *ONE_HOT_FEATURES} - set(trips.columns)
+    blanks = dict.fromkeys(unknown, F.lit(None).cast("int")) | dict.fromkeys(BINARY_FEATURES, F.lit(False))
+    split = trips.withColumns({**blanks, "split": F.expr("if(draw < 240, 'train', 'validation')")})
+    preprocessor = FarePreprocessor.fit(split.where("split = 'train'"), logged=[])
+
+    offsets = dict(rows_of(learn_embeddings(split, preprocessor).table, "id", "offset"))
+    assert offsets[39] < offsets[999]
+
+    linear = replace(FareModel.fit(split, preprocessor, EarlyStopping(max_rounds=1)), ensembles=[])
+    asked = split.where("draw = 0").withColumn("pulocationid", F.explode(F.lit([39, 327, 359, 999])))
+    fares = dict(rows_of(linear.predict(asked), "pulocationid", "predicted"))
+    assert [fares[39], fares[999]] == pytest.approx([10, 90], rel=0.01)
+    assert fares[327] == fares[359] != fares[39]
+
+
 @pytest.mark.parametrize(
     ("errors", "over"),
     [([5, 4, 4, 4], False), ([5, 4, 4, 4, 4], True), ([5, 6, 6, 4, 5, 5], False), ([8, 7, 6, 5, 4, 3, 2], True)],
