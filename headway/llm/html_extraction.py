@@ -7,6 +7,9 @@ such runs cover are the host's boilerplate. Markup then removes what repetition
 A large host is cut into shards. A run on a given share of its pages reaches that share in at least one shard, so
 the shards' suffix arrays nominate every such run, and one count over all pages settles them. The result is the same
 for any number of shards.
+
+The menu of one section may be on many pages and yet on a small share of a large host. So where markup does not
+decide, runs are also counted outright, and the frequent ones are joined back to just the pages that hold them.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from xxhash import xxh64_intdigest
 
 from headway.llm.batches import Columns, map_slices, offsets_of
 from headway.llm.html_blocks import Block, Zone, split_blocks
-from headway.llm.keys import hash_powers, prefix_hashes
+from headway.llm.keys import content_key, hash_powers, prefix_hashes
 from headway.operators.joins import lookup_join, sparse_join
 from headway.scratch import materialize
 
@@ -46,10 +49,12 @@ def extract_main_text(
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
+    section_pages: int = 50,
 ) -> DataFrame:
     """Return each page's id, url and `text`, and how many blocks went as `repeated_blocks` or `marked_blocks`.
 
     A run of `min_chars` is boilerplate if it is on `min_share` of a host's distinct pages and on `min_pages` of them.
+    Outside marked articles and furniture, `section_pages` distinct pages are enough, however large the host is.
     Articles quote and copy each other, so within a marked article it takes `article_share` and `article_pages`.
     A block goes if boilerplate covers over half of it. Of the rest, marked furniture and lists of links go, and so
     does everything outside the article if the page marks one. The kept blocks are joined by line feeds.
@@ -66,23 +71,47 @@ def extract_main_text(
         F.nullif(F.regexp_extract(F.lower(url_col), _HOST, 1), F.lit("")).alias("host"),
         F.coalesce(F.col(html_col), F.lit("")).alias("html"),
     )
-    runs = _repeated_runs(hosted.where("host IS NOT NULL"), min_chars, min_pages, min_share, shard_tokens)
+    hosted = hosted.withColumn("page", content_key(F.col("html")))
+    tokenised = map_slices(
+        hosted.where("host IS NOT NULL").select("host", "page", "html"),
+        partial(_tokenise, min_chars=min_chars),
+        f"host string, page {dict(hosted.dtypes)['page']}, stream binary, unmarked_runs array<long>",
+    )
+    tokenised = materialize(tokenised, "tokenised")
+    runs = materialize(_repeated_runs(tokenised, min_chars, min_pages, min_share, shard_tokens), "host-runs")
+    sections = _section_runs(tokenised, runs, max(section_pages, min_pages))
     everywhere = (F.col("pages") >= article_pages) & (F.col("pages") / F.col("host_pages") >= article_share)
     templates = runs.groupBy("host").agg(
         F.collect_list("run").alias("runs"), F.collect_list(F.when(everywhere, F.col("run"))).alias("article_runs")
     )
     schema = f"`{id_col}` long, `{url_col}` string, text string, repeated_blocks int, marked_blocks int"
     with_templates = sparse_join(hosted, materialize(templates, "templates"), ["host"])
-    return map_slices(with_templates, partial(_extract, min_chars=min_chars), schema)
+    with_sections = sparse_join(with_templates, materialize(sections, "sections"), ["host", "page"])
+    all_runs = F.flatten(F.array_compact(F.array("runs", "section_runs"))).alias("runs")
+    judged = with_sections.select("id", "url", "html", all_runs, "article_runs")
+    return map_slices(judged, partial(_extract, min_chars=min_chars), schema)
+
+
+def _section_runs(pages: DataFrame, host_runs: DataFrame, section_pages: int) -> DataFrame:
+    """Return the `section_runs` of a `host`'s `page`: its unmarked runs that many pages have, but not `host_runs`.
+
+    A host may have any number of them, so they are listed by page, where the page's length bounds them.
+    """
+    distinct = pages.groupBy("host", content_key(F.col("stream")))
+    distinct = distinct.agg(F.array_distinct(F.flatten(F.collect_set("unmarked_runs"))).alias("runs"))
+    counted = distinct.select("host", F.explode("runs").alias("run")).groupBy("host", "run").count()
+    frequent = counted.where(F.col("count") >= section_pages).join(host_runs, ["host", "run"], "left_anti")
+    held = pages.select("host", "page", F.explode("unmarked_runs").alias("run"))
+    held = lookup_join(held, materialize(frequent.drop("count"), "section-runs"), ["host", "run"], "left_semi")
+    return held.groupBy("host", "page").agg(F.collect_set("run").alias("section_runs"))
 
 
-def _repeated_runs(hosted: DataFrame, min_chars: int, min_pages: int, min_share: float, shard_tokens: int) -> DataFrame:
+def _repeated_runs(pages: DataFrame, min_chars: int, min_pages: int, min_share: float, shard_tokens: int) -> DataFrame:
     """Return each `host`'s boilerplate: the hash of a `run`, the `pages` that have it, and all `host_pages`.
 
     A host has at most 1 / `min_share` times as many such runs as its average page has tokens.
     """
-    streams = map_slices(hosted.select("host", "html"), _tokenise, "host string, stream binary")
-    streams = materialize(streams.distinct(), "streams")
+    streams = materialize(pages.select("host", "stream").distinct(), "streams")
     shard_count = F.ceil(F.sum(F.length("stream")) / 8 / shard_tokens)
     hosts = streams.groupBy("host").agg(F.count("*").alias("host_pages"), shard_count.alias("shards"))
     hosts = materialize(hosts.where(F.col("host_pages") >= min_pages), "hosts")
@@ -164,9 +193,17 @@ def _page_runs(tokens: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarr
     return starts, stops[starts], _run_hashes(tokens, starts, stops[starts])
 
 
-def _tokenise(batch: pa.RecordBatch) -> Columns:
-    pages = batch["html"].to_pylist()
-    return batch["host"], [_stream([_block_tokens(block) for block in split_blocks(page)]).tobytes() for page in pages]
+def _tokenise(batch: pa.RecordBatch, min_chars: int) -> Columns:
+    """Return each page's stream, and the runs that touch a block that is neither article nor furniture."""
+    streams, unmarked_runs = [], []
+    for blocks in map(split_blocks, batch["html"].to_pylist()):
+        per_block = [_block_tokens(block) for block in blocks]
+        tokens, is_unmarked = _stream(per_block), [block.zone in (Zone.UNMARKED, Zone.MAIN) for block in blocks]
+        unmarked_before = offsets_of(np.repeat([*is_unmarked, False], [*map(len, per_block), 1]))
+        starts, stops, hashes = _page_runs(tokens, min_chars)
+        streams.append(tokens.tobytes())
+        unmarked_runs.append(np.unique(hashes[unmarked_before[stops] > unmarked_before[starts]]))
+    return batch["host"], batch["page"], streams, unmarked_runs
 
 
 def _list_runs(batch: pa.RecordBatch, min_chars: int) -> Columns:
@@ -178,7 +215,7 @@ def _extract(batch: pa.RecordBatch, min_chars: int) -> Columns:
     results = []
     for page, runs, article_runs in zip(*(batch[name].to_pylist() for name in ("html", "runs", "article_runs"))):
         blocks = split_blocks(page)
-        unique = _without_boilerplate(blocks, runs, article_runs, min_chars) if runs and blocks else blocks
+        unique = _without_boilerplate(blocks, runs, article_runs or [], min_chars) if runs and blocks else blocks
         prose = [block for block in unique if block.zone == Zone.ARTICLE or block.link_share <= _MOST_LINKS]
         innermost = max([Zone.UNMARKED, *(block.zone for block in prose)])
         kept = [block.text for block in prose if block.zone == innermost]

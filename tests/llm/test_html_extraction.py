@@ -99,3 +99,20 @@ def test_the_report_returns_the_articles(spark, medium_dir):
     pages = rows_of(spark.read.parquet(f"{medium_dir}/pages.parquet"))
     found = rows_of(page_texts(spark, medium_dir))
     assert [row[:4] for row in found] == [(n, url, article(page), len(article(page))) for n, url, page in pages]
+
+
+def test_each_section_of_a_large_host_loses_its_own_unmarked_menu(table, either_plan):
+    chance = random.Random(19)
+    menus, quote = [gibberish(chance, 12) for _ in range(6)], gibberish(chance, 12)
+    tags = ["div", "div", "section", "center", "pre", "h2"]
+    stories = [f"{gibberish(chance, 20)}\n{quote if n < 12 else gibberish(chance, 9)}" for n in range(360)]
+    pages = [
+        (n, f"http://a.example/{n}", f"<{tags[n % 6]}>{menus[n % 6]}</{tags[n % 6]}><p>" + story.replace("\n", "<p>"))
+        for n, story in enumerate(stories)
+    ]
+    copies = [(360 + n, *pages[20][1:]) for n in range(60)]
+    elsewhere = [(420, "http://b.example/", pages[0][2])]
+    found = rows_of(extract_main_text(table(pages + copies + elsewhere, PAGES)), "page_id", "text")
+    expected = [*stories, *[stories[20]] * 60, f"{menus[0]}\n{stories[0]}"]
+    wrong = sum(text != right for (_, text), right in zip(found, expected, strict=True))
+    assert wrong == 0
