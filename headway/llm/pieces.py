@@ -2,7 +2,7 @@
 
 Encoding keeps an agenda of adjacent symbol pairs, ordered by the score of the piece that each would form, and
 merges the best until none is left. The sentencepiece library reads the model file, normalises the text, and
-re-encodes some rows of every batch as a check. Nothing is shuffled.
+re-encodes every row as a check. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -32,14 +32,14 @@ def encode_texts(
     model_path: str | None = None,
     keep: Sequence[str] = ("doc_id",),
     round_trip: bool = False,
-    check_every: int = 64,
+    check_every: int = 1,
     text_col: str = "text",
 ) -> DataFrame:
     """Return the `keep` columns and `ids`, the pieces of each whole text without begin or end marks.
 
     `round_trip` adds `decoded`, the text that the ids give back. `model_path` is read where the job is submitted,
-    and defaults to piece_bpe_32k.model in $TOKENIZER_DIR. The first row of each batch and every `check_every`th
-    after it are held against the library, and a difference fails the job; 1 checks all rows.
+    and defaults to piece_bpe_32k.model in $TOKENIZER_DIR. Every row is held against the library, and a difference
+    fails the job. A larger `check_every` checks only the first row of each batch and every so many after it.
 
     A null or empty text has no ids. Each row gives one row, repeated or not, and an empty table gives none. Of two
     pairs with the same score the left one merges first. A kept column with the name of an output is replaced.
@@ -62,7 +62,7 @@ def decode_ids(
     encoded: DataFrame,
     model_path: str | None = None,
     keep: Sequence[str] = ("doc_id",),
-    check_every: int = 64,
+    check_every: int = 1,
     ids_col: str = "ids",
 ) -> DataFrame:
     """Return the `keep` columns and `decoded`, the text of each list of ids, checked as in `encode_texts`.
@@ -104,8 +104,18 @@ def _decode_checked(model: PieceModel, ids: pa.ListArray, every: int) -> pa.Stri
     return decoded
 
 
+def _as_lists(rows: pa.Array) -> list:
+    """Like `to_pylist`, but lists of ids go through NumPy, which makes no Arrow scalar of each id."""
+    if not pa.types.is_list(rows.type):
+        return rows.to_pylist()
+    return [ids.tolist() for ids in rows.to_numpy(zero_copy_only=False)]
+
+
 def check_against(library_call: Callable, inputs: pa.Array, outputs: pa.Array, every: int) -> None:
     """Fail unless the library makes the same outputs of the first input and each `every`th after it."""
-    for given, made in zip(inputs[::every].to_pylist(), outputs[::every].to_pylist()):
-        if given and library_call(given) != made:
+    rows = [(given, made) for given, made in zip(_as_lists(inputs[::every]), _as_lists(outputs[::every])) if given]
+    # A task has one core, and the library would otherwise start a thread for each of the machine's.
+    answers = library_call([given for given, _ in rows], num_threads=1) if rows else []
+    for (given, made), answer in zip(rows, answers, strict=True):
+        if answer != made:
             raise TokenizerMismatchError(f"sentencepiece differs on the row that starts with {given[:20]!r}")

@@ -65,3 +65,14 @@ def test_the_report_equals_the_library(spark, tiny_dir, model):
     assert rows_of(token_report(spark, tiny_dir)) == [
         (doc_id, len(ids), digest(",".join(map(str, ids))), digest(model.library.decode(ids))) for doc_id, ids in encoded
     ]
+
+
+def test_a_difference_on_any_row_fails_the_job(spark, table, tmp_path):
+    # Corrupted for the test: the added field declares a unigram model, so the library splits words differently.
+    path = tmp_path / "unigram.model"
+    path.write_bytes(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes() + b"\x12\x02\x18\x01")
+    docs = table([(0, ""), (1, "international understanding"), (2, "")], DOCS).coalesce(1)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for encoded in (token_report(spark, str(tmp_path), str(path)), encode_texts(docs, str(path))):
+        with pytest.raises(Exception, match="sentencepiece differs"):
+            encoded.collect()
