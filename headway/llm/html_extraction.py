@@ -27,7 +27,7 @@ from xxhash import xxh64_intdigest
 from headway.llm.batches import Columns, map_slices, offsets_of
 from headway.llm.html_blocks import Block, Zone, split_blocks
 from headway.llm.keys import content_key, hash_powers, prefix_hashes
-from headway.operators.joins import lookup_join, sparse_join
+from headway.operators.joins import lookup_join
 from headway.scratch import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -85,8 +85,8 @@ def extract_main_text(
         F.collect_list("run").alias("runs"), F.collect_list(F.when(everywhere, F.col("run"))).alias("article_runs")
     )
     schema = f"`{id_col}` long, `{url_col}` string, text string, repeated_blocks int, marked_blocks int"
-    with_templates = sparse_join(hosted, materialize(templates, "templates"), ["host"])
-    with_sections = sparse_join(with_templates, materialize(sections, "sections"), ["host", "page"])
+    with_templates = lookup_join(hosted, materialize(templates, "templates"), ["host"])
+    with_sections = lookup_join(with_templates, materialize(sections, "sections"), ["host", "page"])
     all_runs = F.flatten(F.array_compact(F.array("runs", "section_runs"))).alias("runs")
     judged = with_sections.select("id", "url", "html", all_runs, "article_runs")
     return map_slices(judged, partial(_extract, min_chars=min_chars), schema)

@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 
 from headway import sizing
 
-# With this limit the decisions on a few documents are too many to broadcast, but a filter of their keys is not.
-FILTERED_JOINS = {sizing.BROADCAST_ROWS: "10"}
+# With this limit the decisions on a few documents are too many to broadcast, while the smallest lookups still are.
+MIXED_JOINS = {sizing.BROADCAST_ROWS: "10"}
 
 DOCS = "doc_id long, text string"
 VECTORS = "vec_id long, embedding array<double>"

@@ -6,7 +6,7 @@ import pytest
 
 from headway.llm.line_dedup import dedup_lines
 from headway.llm.queries import deduplicated_lines
-from tests.llm.support import DOCS, FILTERED_JOINS, gibberish
+from tests.llm.support import DOCS, MIXED_JOINS, gibberish
 from tests.support import AS_IF_LARGE, rows_of, settings
 
 
@@ -30,11 +30,11 @@ def test_the_join_equals_comparing_all_lines(spark, table, max_edits, limits):
         assert rows_of(dedup_lines(table(docs[::-1], DOCS), max_edits).select("row.*")) == expected
 
 
-def test_untouched_documents_stay_whole_beside_a_filtered_join(spark, table):
+def test_untouched_documents_stay_whole_in_a_shuffled_join(spark, table):
     chance = random.Random(20)
     own = [gibberish(chance, 8) for _ in range(90)]
     docs = [(n, text if n % 3 else f"{text}\n{own[n - 1]}!") for n, text in enumerate(own) if n]
-    with settings(spark, FILTERED_JOINS):
+    with settings(spark, MIXED_JOINS):
         assert rows_of(dedup_lines(table(docs, DOCS)).select("row.*")) == list(enumerate(own))[1:]
 
 

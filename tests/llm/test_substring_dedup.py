@@ -13,7 +13,7 @@ import pytest
 from headway.llm.induced_sort import Workspace, sort_suffixes
 from headway.llm.queries import repeated_substring_report
 from headway.llm.substring_dedup import remove_repeated_substrings
-from tests.llm.support import DOCS, FILTERED_JOINS, gibberish
+from tests.llm.support import DOCS, MIXED_JOINS, gibberish
 from tests.support import AS_IF_LARGE, rows_of, settings
 
 
@@ -60,7 +60,7 @@ def test_a_sort_holds_far_less_memory_than_its_result():
 
 @pytest.mark.parametrize(
     ("width", "shard_bytes", "limits"),
-    [(30, 1 << 20, AS_IF_LARGE), (30, 1 << 20, FILTERED_JOINS), (30, 400, {}), (2, 400, {})],
+    [(30, 1 << 20, AS_IF_LARGE), (30, 1 << 20, MIXED_JOINS), (30, 400, {}), (2, 400, {})],
 )
 def test_removal_equals_counting_all_windows(spark, table, width, shard_bytes, limits):
     chance = random.Random(10)
