@@ -9,6 +9,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from headway import fs
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _session_folder = functools.lru_cache(maxsize=16)(fs.make_session_folder)
+_written: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +38,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
-    """Compute `df` now and return a plain scan of the result."""
+    """Compute `df` now and return a plain scan of the result. Such a scan is not written a second time."""
+    if df in _written:
+        return df
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    scan = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written.add(scan)
+    return scan

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import math
-from urllib.parse import unquote, urlsplit
+from weakref import WeakKeyDictionary
 
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -18,8 +16,9 @@ TASK_ROWS = "spark.headway.taskRows"
 DEFAULT_LIMITS = {BROADCAST_BYTES: 32 << 20, BROADCAST_ROWS: 1_000_000, TASK_BYTES: 32 << 20, TASK_ROWS: 500_000}
 
 _ROW_GROUP_BYTES = 128 << 20
-_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType)
-_NARROWING_NODES = {"Aggregate", "Filter", "GlobalLimit", "LocalLimit", "Project", "Sort", "Window"}
+
+# The rows and decoded bytes of the tables that have been measured, so that a lookup joined twice is counted once.
+_measured: WeakKeyDictionary[DataFrame, tuple[int, int]] = WeakKeyDictionary()
 
 
 def limit(spark: SparkSession, setting: str) -> int:
@@ -52,47 +51,18 @@ def _decoded_bytes(value: str, kind: DataType) -> str:
     return "8L"
 
 
-def _widest_bytes(kind: DataType) -> float:
-    """Return the most that `_decoded_bytes` can be for a type."""
-    if isinstance(kind, StructType):
-        return 16 + sum(_widest_bytes(field.dataType) for field in kind)
-    return math.inf if isinstance(kind, _VARIABLE_WIDTH) else 8
-
-
-def is_stored(df: DataFrame) -> bool:
-    """Tell whether `df` is a plain scan of a whole table, which there is no point in writing again."""
-    return df._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation" and bool(df.inputFiles())
-
-
-def _stored_rows(df: DataFrame) -> float:
-    """Bound the rows of `df` without a job, where it only narrows Parquet files whose footers are at hand."""
-    node = df._jdf.queryExecution().optimizedPlan()
-    while (kind := node.nodeName()) in _NARROWING_NODES:
-        node = node.child()
-    if kind != "LogicalRelation":
-        return math.inf
-    files = [urlsplit(file) for file in df.inputFiles()]
-    if not files or not all(file.scheme == "file" and file.path.endswith(".parquet") for file in files):
-        return math.inf
-    return sum(pq.read_metadata(unquote(file.path)).num_rows for file in files)
-
-
 def fits_broadcast(df: DataFrame) -> bool:
-    """Tell whether `df` is within the broadcast limits, by its rows and their bytes once decoded.
+    """Tell whether `df` is within the broadcast limits, by counting its rows and their bytes once decoded.
 
-    They are counted, unless all columns have a fixed width and the stored rows already settle it.
+    Spark's hash table adds some 64 to 100 bytes to each row, which is what the limit on rows bounds.
     """
-
-    def within_limits(rows: float, size: float | None) -> bool:
-        return rows <= limit(df.sparkSession, BROADCAST_ROWS) and (size or 0) <= limit(df.sparkSession, BROADCAST_BYTES)
-
     if not looks_small(df):
         return False
-    width = _widest_bytes(df.schema)
-    if width < math.inf and within_limits(rows := _stored_rows(df), rows * width):
-        return True
-    whole_rows = df.selectExpr("struct(*) AS row").coalesce(1)
-    return within_limits(*whole_rows.selectExpr("count(*)", f"sum({_decoded_bytes('row', df.schema)})").collect()[0])
+    if df not in _measured:
+        whole_rows, width = df.selectExpr("struct(*) AS row").coalesce(1), _decoded_bytes("row", df.schema)
+        _measured[df] = whole_rows.selectExpr("count(*)", f"coalesce(sum({width}), 0)").collect()[0]
+    rows, size = _measured[df]
+    return rows <= limit(df.sparkSession, BROADCAST_ROWS) and size <= limit(df.sparkSession, BROADCAST_BYTES)
 
 
 def _input_bytes(df: DataFrame) -> int:
@@ -109,8 +79,10 @@ def spread(df: DataFrame, bytes_per_task: int = 1 << 19) -> DataFrame:
     """Share a modest input out among the cores, ahead of work that costs far more than reading it.
 
     A Parquet row group cannot be split, so a table of few row groups is scanned by few tasks. Only such a table
-    is shuffled; one with enough splits of its own is returned as it is.
+    is shuffled; one with enough splits of its own is returned as it is, and so is a stream.
     """
+    if df.isStreaming:
+        return df
     size, cores = _input_bytes(df), df.sparkSession.sparkContext.defaultParallelism
     wanted = min(size // bytes_per_task, cores)
     if wanted < 2 or size // _ROW_GROUP_BYTES >= wanted / 2:

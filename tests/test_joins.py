@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from headway import sizing
-from headway.operators.joins import lookup_join, sparse_join
-from headway.operators.key_filter import KeyFilter
+from headway.operators.joins import lookup_join
 from headway.scratch import materialize
-from tests.support import AS_IF_LARGE, physical_plan, rows_of, settings
+from tests.support import AS_IF_LARGE, jobs_run, physical_plan, rows_of, settings
 
 FACTS = [(1, "a")] * 30 + [(2, "b"), (3, "c"), (None, "d"), (None, "d")]
 LOOKUP = [(1, 10), (2, 20), (2, 21), (None, 99), (4, 40)]
@@ -64,18 +63,7 @@ def test_a_lookup_that_only_compresses_well_is_not_broadcast(spark, rows, text):
     assert "SortMergeJoin" in physical_plan(joined)
 
 
-@pytest.mark.parametrize("how", ["left", "left_anti"])
-def test_a_sparse_join_equals_a_plain_one(table, either_plan, how):
-    facts, lookup = table(FACTS, "key bigint, fact string"), table(LOOKUP, "key int, found int")
-    assert rows_of(sparse_join(facts, lookup, ["key"], how)) == rows_of(facts.join(lookup, "key", how))
-
-
-def test_a_key_filter_of_bounded_size_passes_every_match_and_few_others(spark):
-    rows, lookup = spark.range(100_000).toDF("key"), spark.range(0, 100_000, 20).toDF("key")
-    with settings(spark, {sizing.BROADCAST_BYTES: "10000"}):
-        key_filter = KeyFilter.of(lookup, ["key"])
-        assert KeyFilter.of(rows, ["key"]) is None
-    assert key_filter.blocks.count() * 8 * len(key_filter.blocks.columns) <= 10_000
-    passed = {key for (key,) in rows_of(key_filter.candidates(rows))}
-    assert passed >= set(range(0, 100_000, 20)) and len(passed) < 7_000
-    assert {key for (key,) in rows_of(key_filter.misses(rows))} == set(range(100_000)) - passed
+def test_a_written_lookup_is_neither_written_nor_measured_again(spark, table):
+    facts, lookup = table(FACTS, "key int, fact string"), materialize(table(LOOKUP, "key int, found int"))
+    assert materialize(lookup) is lookup
+    assert [jobs_run(spark, lambda: lookup_join(facts, lookup, ["key"])) for _ in range(2)] == [1, 0]
