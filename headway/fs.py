@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,17 +49,14 @@ def write_text(spark: SparkSession, file: str, text: str) -> None:
 
 
 def signature(spark: SparkSession, location: str) -> str:
-    """Fingerprint a file or folder by the path, length and time of change of each file, without reading any."""
+    """Fingerprint a file or folder by the path, length and time of change of each data file, without reading any."""
     system, path = _resolve(spark, location)
-    unlisted, total = [path], 0
-    while unlisted:
-        for status in system.listStatus(unlisted.pop()):
-            if status.isDirectory():
-                unlisted.append(status.getPath())
-            else:
-                described = f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}"
-                total ^= int.from_bytes(hashlib.sha256(described.encode()).digest())
-    return f"{total:064x}"
+    status = system.getFileStatus(path)
+    if status.isFile():
+        return f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}"
+    files = spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
+    in_few_tasks = files.coalesce(spark.sparkContext.defaultParallelism)
+    return str(in_few_tasks.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").collect()[0][0])
 
 
 def make_session_folder(spark: SparkSession, parent: str) -> str:
