@@ -86,11 +86,13 @@ class Job:
         """Replace a warehouse table, unless that is already done, and read the columns of `df` back.
 
         `by_month_of` names a time column. The table is then partitioned by its `month_column`, and in time order
-        within each file, so that a scan for a few days opens few files and skips most of their pages.
+        within each file, so that a scan for a few days opens few files and skips most of their pages. A month is one
+        file, or as many as adaptive execution cuts it into by `spark.sql.adaptive.advisoryPartitionSizeInBytes`.
         """
         rows, months = df, [month_column(by_month_of)] if by_month_of else []
         if by_month_of:
-            rows = df.withColumn(*months, month_start(by_month_of)).sortWithinPartitions(*months, by_month_of)
+            by_month = df.withColumn(*months, month_start(by_month_of)).hint("rebalance", *months)
+            rows = by_month.sortWithinPartitions(*months, by_month_of)
         self._once(self.warehouse, table, lambda: self.warehouse.load(table, rows, "replace", self.label, months))
         return self.warehouse.read(table).drop(*months)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -55,6 +56,16 @@ def test_a_time_range_prunes_the_months_of_a_published_table(spark, table, tmp_p
     assert rows_of(chart) == [("weeks", 2)]
 
 
+def test_the_files_of_a_month_follow_its_size_and_not_the_tasks(spark, tmp_path):
+    at = "make_timestamp_ntz(2024, if(id % 100 = 0, 1 + id % 3, 7), 1 + id % 28, 0, 0, 0) AS at"
+    rides = spark.range(0, 60_000, numPartitions=24).selectExpr(at, "md5(string(id)) AS filler")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "600k"}):
+        published = Job(spark, str(tmp_path)).publish("rides", rides, by_month_of="at")
+    files = Counter(re.search(r"at_month=2024-(\d+)", file)[1] for file in published.inputFiles())
+    assert 2 <= files.pop("07") <= 6 and files == {"01": 1, "02": 1, "03": 1}
+    assert published.count() == 60_000
+
+
 def test_single_line_csv_is_split_among_tasks(spark, tmp_path):
     source = tmp_path / "waits.csv"
     source.write_text(",".join(feed_schema("waits").names) + "".join(f"\n{n},a,b,c,d,,0.5" for n in range(2000)))
