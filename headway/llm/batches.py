@@ -5,12 +5,13 @@ from __future__ import annotations
 import functools
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,9 @@ SLICE_BYTES = 2 << 20
 
 # The columns of some output rows: Arrow arrays, NumPy arrays or lists, in the order of the schema.
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
+Model = TypeVar("Model")
+
+_resident: dict[tuple, object] = {}
 
 
 @functools.lru_cache(maxsize=16)
@@ -36,6 +40,15 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+def resident(build: Callable[..., Model], *arguments: Hashable) -> Model:
+    """Build a model once per worker. Workers outlive their queries, so each holds only the model it used last."""
+    key = (build, *arguments)
+    if key not in _resident:
+        _resident.clear()
+        _resident[key] = build(*arguments)
+    return _resident[key]
+
+
 def slices(rows: pa.RecordBatch | pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch | pa.Array]:
     """Cut rows into slices, none empty, of at most `most_bytes` or else of a single row."""
     if len(rows) > 1 and rows.nbytes > most_bytes:
@@ -80,6 +93,28 @@ def map_slices(df: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema:
     return map_partitions(df, lambda batches: (work(part) for batch in batches for part in slices(batch)), schema)
 
 
+def derive_columns(
+    df: DataFrame,
+    keep: Sequence[str],
+    source: Column,
+    work: Callable[[pa.Array], Columns],
+    outputs: Mapping[str, str],
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """Return the `keep` columns and the `outputs` (name and type) that `work` makes of slices of `source`.
+
+    An output replaces a kept column of its name.
+    """
+    kept = df.select(*(name for name in keep if name not in outputs))
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in [*kept.dtypes, *outputs.items()])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in (part for batch in batches for part in slices(batch, slice_bytes)):
+            yield *part.columns[:-1], *work(part.columns[-1])
+
+    return map_partitions(df.select(*kept.columns, source.alias(next(iter(outputs)))), run, schema)
+
+
 def map_tiles(
     left: DataFrame, right: DataFrame, keys: Sequence[str], work: Callable[[pa.Table, pa.Table], Columns], schema: str
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from headway import sizing
 from headway.llm.embedding_dedup import embedding_groups
+from headway.llm.filter_audit import STANDING_FILTERS, audit_filters, text_statistics
 from headway.llm.html_extraction import extract_main_text
 from headway.llm.language_id import LanguageModel, identify_languages
 from headway.llm.licenses import scan_licenses
@@ -16,6 +17,10 @@ from headway.llm.neighbours import nearest_neighbours
 from headway.llm.pieces import encode_texts
 from headway.llm.simhash import simhash_groups
 from headway.llm.substring_dedup import remove_repeated_substrings
+from headway.llm.token_alignment import align_tokens, score_links
+from headway.llm.toxicity import ToxicityModel, score_toxicity
+from headway.operators.joins import lookup_join
+from headway.scratch import materialize
 from headway.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -90,8 +95,7 @@ def token_report(spark: SparkSession, input_dir: str, model_path: str | None = N
 
 def language_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document: its predicted language, from a model that never sees the fifth that is `held_out`."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    docs = read_corpus(spark, input_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    docs = read_corpus(spark, input_dir, "documents").select("doc_id", "text", "lang", _held_out())
     identified = identify_languages(docs, LanguageModel.fit(docs.where("NOT held_out")))
     return identified.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 
@@ -107,3 +111,41 @@ def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     extracted = extract_main_text(read_corpus(spark, input_dir, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "repeated_blocks", "marked_blocks")
+
+
+def tokenizer_alignment_report(
+    spark: SparkSession, input_dir: str, a_path: str | None = None, b_path: str | None = None
+) -> DataFrame:
+    """Per document: its tokens under two tokenizers, their groups, and how usual the pairs that end together are."""
+    outputs = ("n_a", "n_b", "n_groups", "groups", "id_pairs")
+    aligned = align_tokens(read_corpus(spark, input_dir, "documents"), a_path, b_path, "same_end", outputs)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def filter_order_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per source, order of the five standing filters and step: what goes there, and what that costs by the labels."""
+    figures = text_statistics(read_corpus(spark, input_dir, "documents"), keep=["source"])
+    labelled = lookup_join(figures.select("*", "row.doc_id"), _read_labels(spark, input_dir), ["doc_id"])
+    failures = {name: F.expr(condition) for name, condition in STANDING_FILTERS.items()}
+    losses = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    audit = audit_filters(labelled, failures, F.col("row.source"), losses)
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def toxicity_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per document: its chance of being toxic, from a model that never sees the labels of the `held_out` fifth."""
+    docs = read_corpus(spark, input_dir, "documents").select("doc_id", "text", _held_out())
+    labelled = lookup_join(docs.where("NOT held_out"), _read_labels(spark, input_dir), ["doc_id"], "inner")
+    return score_toxicity(docs, ToxicityModel.fit(labelled), keep=["doc_id", "held_out"]).drop("features")
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
+
+
+def _read_labels(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Return one row per labelled document. Where its labels disagree, 1 wins."""
+    labels = spark.read.parquet(table_path(input_dir, "labels")).groupBy("doc_id")
+    return materialize(labels.agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic")), "labels")
