@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway import sizing
@@ -48,3 +48,16 @@ def dedup_by_key(
     if keep == "none":
         groups = groups.where(F.col("_rows") == 1)
     return groups.select(*keys, "_row.*").select(*df.columns)
+
+
+def newest_versions(rows: DataFrame, versions: DataFrame, key: str, version: str) -> DataFrame:
+    """Keep the rows whose `version` is the highest that `versions` lists for their `key`.
+
+    Both should be partition columns of `rows`. Dynamic partition pruning then opens no other files, and the list
+    that is broadcast is no longer than the table has partitions.
+    """
+    highest = F.max(version).over(Window.partitionBy(key))
+    newest = versions.select(key, version).distinct().withColumn("_highest", highest).where(f"`{version}` = _highest")
+    # Spark prunes by each join key separately, so the two are joined as one.
+    partition = F.concat_ws("/", key, version)
+    return rows.join(F.broadcast(newest.select(partition.alias("_newest"))), partition == F.col("_newest"), "left_semi")

@@ -1,4 +1,9 @@
-"""Loading the daily subway archives into combined trips and stop times tables."""
+"""Loading the daily subway archives into combined trips and stop times tables.
+
+The tables that grow run by run are partitioned by load, sheet and date. A run adds to both in one commit, so a
+stopped run leaves no date half loaded, and it touches no file of an earlier run. A date's lines are those of the run
+that loaded or reloaded it last; `held_lines` opens just these.
+"""
 
 from __future__ import annotations
 
@@ -8,13 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.times import wall_clock
+from headway.operators.duplicates import newest_versions
 from headway.operators.joins import lookup_join
 from headway.operators.reshape import union_all
 from headway.plans.job import Job, with_retries
 from headway.plans.subway import FLAT_FARE, publish_runs, publish_stops
-from headway.scratch import scratch_path
+from headway.scratch import materialize, scratch_path
 from headway.session import run_concurrently
-from headway.sources.archives import OUTCOME_SHEET, REJECTED, sheet, unpack_archives, with_service_date
+from headway.sources.archives import DATA_SHEETS, OUTCOME_SHEET, REJECTED, sheet, unpack_archives, with_service_date
 from headway.sources.schemas import SCHEMAS
 from headway.sources.store import TableStore, Warehouse
 from headway.sources.tables import conform, read_table
@@ -22,6 +28,8 @@ from headway.sources.tables import conform, read_table
 # Its three partitions are the trips table, the stop times table and the list of archives; see `sheet`.
 FEED_TABLE = "subway_feed"
 
+# A further sheet, with a row for each date that a run was asked to reload.
+_RELOAD_SHEET = "reloads"
 _MOST_NAMES_IN_A_FILTER = 1000
 
 
@@ -42,30 +50,71 @@ def rejected_archives(unpacked: DataFrame) -> DataFrame:
 def ingest_new_dates(archives: DataFrame, store: TableStore) -> None:
     """Append the archives of the dates that have no rows yet, stamped with the number of this `load_run`.
 
-    Archives of loaded dates are never opened. Both tables grow in one commit, so a stopped run leaves no
-    date half loaded, and a date whose archives were all broken or empty stays open for a later delivery.
+    Archives of loaded dates are never opened. A date whose archives were all broken or empty stays open for a
+    later delivery.
     """
     if store.exists(FEED_TABLE):
-        load_run = len(store.folders(FEED_TABLE)) + 1
-        rows = _unpack_open_dates(archives, sheet(store.read(FEED_TABLE), OUTCOME_SHEET))
+        _commit_run(_unpack_open_dates(archives, sheet(held_archives(store.read(FEED_TABLE)), OUTCOME_SHEET)), store)
     else:
-        load_run, rows = 1, unpack_archives(archives)
-    store.load(FEED_TABLE, rows.withColumn("load_run", F.lit(load_run)), "append", f"run-{load_run}", ["sheet"])
+        _commit_run(unpack_archives(archives), store)
+
+
+def reload_dates(archives: DataFrame, dates: DataFrame, store: TableStore) -> None:
+    """Replace the rows of every `service_date` in `dates`, in both tables, by the lines of all its `archives`.
+
+    A date without a sound archive is left empty. Null stands for the archives without a date, which are rejected.
+    Other dates are neither unpacked nor written, and doing it again leaves the same rows.
+    """
+    wanted = materialize(dates.select(F.col("service_date").cast("date")).distinct(), "dates")
+    chosen = lookup_join(with_service_date(archives), wanted, ["service_date"], "left_semi", match_nulls=True)
+    rows = unpack_archives(_by_name(archives, chosen))
+    _commit_run(union_all([rows, wanted.withColumn("sheet", F.lit(_RELOAD_SHEET))]), store)
+
+
+def held_archives(feed: DataFrame) -> DataFrame:
+    """Return the outcomes of the archives in the stored `FEED_TABLE`, less those that a reload has overtaken."""
+    reloads = feed.where(F.col("sheet") == _RELOAD_SHEET).groupBy("service_date").agg(F.max("load_run").alias("_since"))
+    outcomes = lookup_join(feed.where(F.col("sheet") == OUTCOME_SHEET), reloads, ["service_date"], match_nulls=True)
+    return outcomes.where("load_run >= coalesce(_since, 0)").drop("day", "_since")
+
+
+def held_lines(feed: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """Return the current lines of both sheets of the stored `FEED_TABLE`, or those of each `service_date` in `dates`.
+
+    Only the files of those dates are opened. A later filter or join on `service_date` prunes them too.
+    """
+    loads = held_archives(feed).where("data_lines > 0")
+    if dates is not None:
+        loads = lookup_join(loads, dates.select("service_date").distinct(), ["service_date"], "left_semi")
+    lines = feed.where(F.col("sheet").isin(*DATA_SHEETS)).withColumn("service_date", F.col("day")).drop("day")
+    return newest_versions(lines, loads, "service_date", "load_run")
 
 
 def pending_archives(archives: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Return the archives whose date is no `service_date` of `loaded`.
+    """Return the archives whose date is no `service_date` of `loaded`."""
+    return _by_name(archives, lookup_join(with_service_date(archives), loaded, ["service_date"], "left_anti"))
+
 
-    They are found by their names alone. The few of a routine run then become a filter on the scan, which skips the
-    files and row groups of the others. A backfill has too many for that, and is joined instead.
+def _by_name(archives: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Return the `chosen` archives, which are found by their names alone.
+
+    The few of a routine run become a filter on the scan, which skips the files and row groups of the others.
+    A backfill has too many for that, and stays a join.
     """
-    pending = lookup_join(with_service_date(archives), loaded, ["service_date"], "left_anti").drop("service_date")
-    names = [name for (name,) in pending.select("file_name").take(_MOST_NAMES_IN_A_FILTER + 1)]
+    names = [name for (name,) in chosen.select("file_name").take(_MOST_NAMES_IN_A_FILTER + 1)]
     if len(names) > _MOST_NAMES_IN_A_FILTER or None in names:
-        return pending
+        return chosen.select(*archives.columns)
     return archives.where(F.col("file_name").isin(names))
 
 
+def _commit_run(rows: DataFrame, store: TableStore) -> None:
+    load_run = 1 + (len(store.folders(FEED_TABLE)) if store.exists(FEED_TABLE) else 0)
+    # Only lines are stored by date. The few rows of the other sheets, which every run reads, stay together.
+    day = F.when(F.col("sheet").isin(*DATA_SHEETS), F.col("service_date"))
+    stamped = rows.withColumns({"load_run": F.lit(load_run), "day": day})
+    store.load(FEED_TABLE, stamped, "append", f"run-{load_run}", ["load_run", "sheet", "day"])
+
+
 def _unpack_open_dates(archives: DataFrame, outcomes: DataFrame) -> DataFrame:
     loaded = outcomes.where("data_lines > 0").select("service_date").distinct()
     rows = unpack_archives(pending_archives(archives, loaded))
@@ -80,12 +129,17 @@ def _ingest_all(spark: SparkSession, input_dir: str, output_dir: str | None) ->
     return job.stage(FEED_TABLE, lambda: unpack_archives(archives), partition_by=["sheet"])
 
 
-def subway_archive_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unpack every archive into the combined tables, and return the lines of both sheets."""
-    lines = _ingest_all(spark, input_dir, output_dir).where(F.col("sheet") != OUTCOME_SHEET)
+def main_fields(unpacked: DataFrame, origin: Sequence[str] = ("file_name",)) -> DataFrame:
+    """Return the lines of both sheets with their `origin`, date, ids and times."""
+    lines = unpacked.where(F.col("sheet").isin(*DATA_SHEETS))
     run = ("trip_uid", "route_id", "start_time")
     stop = ("stop_id", "track", "arrival_time", "departure_time")
-    return lines.select("file_name", "service_date", "sheet", *run, *stop, "last_observed", "marked_past")
+    return lines.select(*origin, "service_date", "sheet", *run, *stop, "last_observed", "marked_past")
+
+
+def subway_archive_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Unpack every archive into the combined tables, and return the lines of both sheets."""
+    return main_fields(_ingest_all(spark, input_dir, output_dir))
 
 
 def subway_rejected_archives(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,10 +162,33 @@ def subway_incremental_ingest(
     store = TableStore(spark, output_dir or scratch_path(spark, "ingest"))
     for cutoff in landed_before:
         ingest_new_dates(_landed(archives, cutoff), store)
-    lines = store.read(FEED_TABLE).where(F.col("sheet") != OUTCOME_SHEET)
-    return lines.groupBy("service_date", "load_run").agg(
-        F.count_distinct("file_name").alias("archives"), *sheet_counts()
-    )
+    return _tally(held_lines(store.read(FEED_TABLE)), "service_date", "load_run")
+
+
+def subway_date_backfill(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, late_from: str = "2024-07-01"
+) -> DataFrame:
+    """Load the archives that landed before `late_from`, then reload each date that a later one names.
+
+    Reports for every date with rows whether it was "kept", "replaced" or "added", and its rows before and after.
+    """
+    archives = read_table(spark, input_dir, "subway_archives")
+    store = TableStore(spark, output_dir or scratch_path(spark, "backfill"))
+    ingest_new_dates(_landed(archives, late_from), store)
+    before = held_lines(store.read(FEED_TABLE)).groupBy("service_date").agg(F.count("*").alias("rows_before"))
+
+    late = with_service_date(archives.where(F.col("landed_at") >= wall_clock(late_from)))
+    requested = late.select("service_date").distinct().withColumn("requested", F.lit(True))
+    reload_dates(archives, requested, store)
+
+    after = _tally(held_lines(store.read(FEED_TABLE)), "service_date")
+    dates = after.join(before, "service_date", "left").join(requested, "service_date", "left").fillna(0, "rows_before")
+    action = F.when(F.isnull("requested"), "kept").when(F.col("rows_before") > 0, "replaced").otherwise("added")
+    return dates.select("service_date", action.alias("action"), "rows_before", *after.columns[1:])
+
+
+def _tally(lines: DataFrame, *keys: str) -> DataFrame:
+    return lines.groupBy(*keys).agg(F.count_distinct("file_name").alias("archives"), *sheet_counts())
 
 
 def publish_archives(
@@ -128,10 +205,11 @@ def publish_archives(
     spark = archives.sparkSession
     job = Job(spark, output_dir, warehouse, fare=fare)
     with_retries(FEED_TABLE, lambda: ingest_new_dates(archives, job.stages))
-    held = job.stages.read(FEED_TABLE)
-    # Lines are only ever added, so their number tells whether the later stages are stale.
+    feed = job.stages.read(FEED_TABLE)
+    held, fruitful = held_lines(feed), held_archives(feed).where("data_lines > 0")
+    # Lines arrive only with a new run and leave only by a reload, so these two tell whether the stages are stale.
     job.depend_on_settings(
-        lines=sheet(held, OUTCOME_SHEET).agg(F.sum("data_lines")).first()[0],
+        lines=tuple(fruitful.agg(F.sum("data_lines"), F.max("load_run")).first()),
         stations=stations.agg(F.bit_xor(F.xxhash64("stop_id", "borough"))).first()[0],
     )
     runs, stops = (
