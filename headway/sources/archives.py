@@ -43,6 +43,7 @@ SHEETS = {**DATA_SHEETS, OUTCOME_SHEET: {"status": "string", "reason": "string",
 _FIELD_TYPES = {name: kind for types in SHEETS.values() for name, kind in types.items()}
 _TEXT_COLUMNS = ("file_name", "service_date", "sheet", *_FIELD_TYPES)
 _TEXT_SCHEMA = pa.schema([(name, pa.string()) for name in _TEXT_COLUMNS])
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 _BATCH_LINES = 20_000
 _READ_BYTES = 1 << 20
 _PACKED_BYTES_PER_TASK = 1 << 16
@@ -50,9 +51,20 @@ _PACKED_BYTES_PER_TASK = 1 << 16
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of `.tar.xz` files in the shape of the `subway_archives` table."""
+    return _as_archives(spark.read.load(folder, format="binaryFile", pathGlobFilter="*.tar.xz"))
+
+
+def stream_landed_files(spark: SparkSession, folder: str, bytes_per_batch: int) -> DataFrame:
+    """Stream every file that arrives in a folder, in the shape of the `subway_archives` table."""
+    # By default Spark passes over a file that is a week older than the newest, as a late or copied one may be.
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="1000000d")
+    return _as_archives(reader.load(folder, format="binaryFile", schema=_BINARY_FILES))
+
+
+def _as_archives(files: DataFrame) -> DataFrame:
     # A filter on the listed name skips files without opening them. That name is escaped, but for its plus signs.
     listed_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return spark.read.load(folder, format="binaryFile", pathGlobFilter="*.tar.xz").select(
+    return files.select(
         listed_name.alias("file_name"),
         epoch_to_local(F.unix_seconds("modificationTime")).alias("landed_at"),
         F.col("content").alias("file_bytes"),
