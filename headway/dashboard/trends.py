@@ -1,4 +1,4 @@
-"""The dashboards' time series. Each reduces the trips to one row per zone and period before anything else."""
+"""The dashboards' time series. Each reduces the trips to one row per series and period before anything else."""
 
 from __future__ import annotations
 
@@ -12,17 +12,19 @@ from headway.dashboard.charts import read_zoned_trips
 from headway.dashboard.filters import Filter, Span, TimeRange
 from headway.dashboard.request import RANGE_COLUMN, ChartRequest, RequestError, Step, run_chart
 from headway.functions.columns import present
-from headway.functions.numbers import MONEY
+from headway.functions.numbers import MONEY, cents, dollars
 from headway.functions.times import bucket_time, month_start, normalize_time, seconds_between
 from headway.operators import series
 from headway.operators.aggregates import Metric, aggregate, complete_cells, limit_series
-from headway.operators.forecast import forecast_series
+from headway.operators.figures import with_figures
+from headway.operators.forecast import backtest_accuracy, backtest_series, forecast_series
+from headway.operators.joins import lookup_join
 from headway.operators.reshape import stack_columns
 from headway.plans.job import Job
 from headway.plans.taxi_rules import YELLOW
 from headway.scratch import materialize
 from headway.sources.delimited import write_csv
-from headway.sources.tables import read_table
+from headway.sources.tables import read_table, table_path
 
 ZONE, DAY, MONTH = ["pulocationid"], "pickup_date", "month_start"
 TRIPS = {"trips": Metric("count")}
@@ -59,6 +61,7 @@ AUTUMN_AGAINST_EARLIER = ChartRequest(
     period_column=DAY,
     offsets={"month": Span(1, "month"), "previous": _AUTUMN.length(), "start": _AUTUMN.since(datetime(2024, 1, 1, 12))},
 )
+DEMAND_MODEL = {"seasons": ["weekly"], "floor": 0}
 WEEKLY_FIGURES = {"active_days": "count", "weekly_sum": "sum", "weekly_mean": "mean", "weekly_median": "median"}
 
 
@@ -175,6 +178,37 @@ def resample_zone_miles(spark: SparkSession, input_dir: str) -> DataFrame:
     return grid
 
 
+def citywide_second_series(spark: SparkSession, input_dir: str, grain: str = "1s", window: int = 60) -> DataFrame:
+    """Follow the whole city's for-hire trips second by second: running and rolling fares, and filled shared miles.
+
+    The series has an entry for each period with a pickup, and a rolling figure covers the last `window` entries.
+    """
+    fares, miles, time = F.col("fares"), F.col("trip_miles"), "pickup_second"
+    amounts = {
+        "running_sum": series.cumulative_figure(fares, "sum"),
+        "running_max": series.cumulative_figure(fares, "max"),
+        "change_from_previous": series.difference_figure(fares),
+    }
+    rolled = {f"rolling_{name}": series.rolling_figure(fares, name, window) for name in ("mean", "median")}
+    fills = series.fill_figures(F.col("shared_miles"), time)
+    filled = {"forward_filled": fills["ffill"], "back_filled": fills["bfill"], "interpolated": fills["time"]}
+
+    trips = read_table(spark, input_dir, "fhv_trips").where(present("pickup_datetime"))
+    entries = trips.groupBy(bucket_time("pickup_datetime", grain).alias(time)).agg(
+        F.count("*").alias("trips"),
+        F.coalesce(F.sum(cents("base_passenger_fare")), F.lit(0)).alias("fares"),
+        F.avg(F.when((F.col("shared_match_flag") == "Y") & (miles > 0), miles)).alias("shared_miles"),
+    )
+    return with_figures(entries, (), time, amounts | rolled | filled).select(
+        time,
+        "trips",
+        *(dollars(name).alias(name) for name in ("fares", *amounts)),
+        *((F.col(name) / 100).alias(name) for name in rolled),
+        "shared_miles",
+        *filled,
+    )
+
+
 def weekly_zone_resample(
     spark: SparkSession, input_dir: str, period: str = "week", methods: Mapping[str, str] = WEEKLY_FIGURES
 ) -> DataFrame:
@@ -214,11 +248,54 @@ def paired_series_test(spark: SparkSession, input_dir: str) -> DataFrame:
     return tested.select(*ZONE, control, paired_days, "lift_pct", "t_value", "p_value")
 
 
+def _demand_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count each zone's `actual` for-hire trips on one shared calendar, with 0 on its empty days."""
+    days = _daily_demand(spark, input_dir)
+    calendar = days.agg(F.sequence(F.min(DAY), F.max(DAY))).scalar()
+    return complete_cells(days, ZONE, DAY, calendar, {"trips": 0}).withColumnRenamed("trips", "actual")
+
+
 def zone_demand_forecast(
     spark: SparkSession, input_dir: str, days_ahead: int = 10, interval: float = 0.8
 ) -> DataFrame:
     """Forecast each zone's daily for-hire trips. All zones share one calendar, with 0 on their empty days."""
-    days = _daily_demand(spark, input_dir)
-    calendar = days.agg(F.sequence(F.min(DAY), F.max(DAY))).scalar()
-    history = complete_cells(days, ZONE, DAY, calendar, {"trips": 0}).withColumnRenamed("trips", "actual")
-    return forecast_series(history, ZONE, DAY, "actual", "day", days_ahead, interval, seasons=["weekly"], floor=0)
+    history = _demand_history(spark, input_dir)
+    return forecast_series(history, ZONE, DAY, "actual", "day", days_ahead, interval, **DEMAND_MODEL)
+
+
+def zone_forecast_backtest(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    days_ahead: int = 10,
+    interval: float = 0.8,
+    every_days: int = 10,
+    least_days: int = 180,
+) -> DataFrame:
+    """Test the zone demand forecast on days that it has not seen, from a cutoff every ten days.
+
+    Writes every forecast beside what happened, and as `zone_forecast_accuracy` their summary per horizon.
+    """
+    schedule = days_ahead, every_days, least_days
+    job = Job(spark, output_dir, schedule=schedule, interval=interval)
+    job.depend_on(table_path(input_dir, "fhv_trips"))
+
+    def replay() -> DataFrame:
+        history = _demand_history(spark, input_dir)
+        return backtest_series(history, ZONE, DAY, "actual", "day", *schedule, interval=interval, **DEMAND_MODEL)
+
+    backtest = job.stage("zone_forecast_backtest", replay)
+    job.stage("zone_forecast_accuracy", lambda: backtest_accuracy(backtest, "actual"))
+    return backtest.withColumnRenamed("cutoff", "cutoff_date")
+
+
+def zone_forecast_accuracy(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, busy_from: float = 5
+) -> DataFrame:
+    """Sum up the backtest per horizon, apart for the zones with a daily mean of `busy_from` trips and the others.
+
+    Bounds cannot enclose a set share of counts that are nearly all 0, so quiet zones would blur the coverage.
+    """
+    zones = _demand_history(spark, input_dir).groupBy(*ZONE).agg((F.avg("actual") >= busy_from).alias("is_busy"))
+    backtest = lookup_join(zone_forecast_backtest(spark, input_dir, output_dir), zones, ZONE)
+    return backtest_accuracy(backtest, "actual", ["is_busy"])

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from headway import sizing
 from headway.functions.times import add_periods, clock_seconds, grain_seconds
 
 # The functions below travel with their tasks, so executors do not need this package installed.
@@ -18,6 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The length of each season in days, and the number of harmonics that describe it.
 SEASONS = {"daily": (1.0, 4), "weekly": (7.0, 3), "yearly": (365.25, 10)}
+ESTIMATES = ("yhat", "yhat_lower", "yhat_upper")
 
 # The trend may bend once in this many entries, though not in the last part of the history, whose slope is
 # carried into the future.
@@ -26,6 +29,11 @@ _BENDING_PART = 0.8
 _BEND_PENALTY = 0.1
 # Too slight to matter, except that it settles a history with fewer entries than terms in favour of its mean.
 _TIE_PENALTY = 1e-9
+_BARRING_PENALTY = 1e12
+# Bounds for the future come from forecasting again the later half of the history, or at most so many entries.
+_MOST_REPLAYED = 365
+# A history with fewer entries per term of the model is too short for that.
+_ENTRIES_PER_TERM = 4
 
 
 def forecast_series(
@@ -42,68 +50,179 @@ def forecast_series(
 ) -> DataFrame:
     """Fit each series by itself, extend it by `periods`, and add `yhat`, `yhat_lower` and `yhat_upper`.
 
-    `df` has one row per series and period of `grain`, so a task holds one calendar at a time. The bounds
-    enclose the share `interval` of the errors made when each entry is left out of the fit. The `seasons` are
-    modelled however short the history, as far as the grain resolves them. The trend bends at most `max_bends`
-    times, and no estimate or bound lies below `floor`.
+    `df` has one row per series and period of `grain`, so a task holds one calendar at a time. Within the history,
+    the bounds enclose the share `interval` of the errors made when each entry is left out of the fit. Beyond it they
+    enclose that share of the errors of forecasts from rolling origins, and widen with the horizon as those do.
+    The last entry's distance from the fit is carried forward, as far as such distances have lasted from those origins.
+    The `seasons` are modelled however short the history, as far as the grain resolves them. The trend bends at most
+    `max_bends` times, and no estimate or bound lies below `floor`.
     """
-    if periods < 0 or not 0 < interval < 1:
-        raise ValueError("a forecast needs at least 0 periods and an interval between 0 and 1")
-    if unknown := set(seasons) - set(SEASONS):
-        raise ValueError(f"unknown seasons {sorted(unknown)}; choose from {', '.join(SEASONS)}")
-    step_days = grain_seconds(grain) / 86_400
-
-    @F.pandas_udf("array<array<double>>")
-    def fit(days: pd.Series, values: pd.Series) -> pd.Series:
-        pairs = ((np.asarray(d), np.asarray(v, float)) for d, v in zip(days, values))
-        fits = (_fit(*pair, step_days, interval, seasons, max_bends, floor) for pair in pairs)
-        return pd.Series([fitted.tolist() for fitted in fits], dtype=object)
+    if periods < 0:
+        raise ValueError("a forecast needs at least 0 periods")
+    model = _Model(grain_seconds(grain) / 86_400, interval, seasons, max_bends, floor)
 
     is_last = F.lead(time).over(Window.partitionBy(*keys).orderBy(time)).isNull()
     history = df.where(F.col(time).isNotNull()).withColumn("_ahead", F.when(is_last, periods).otherwise(0))
-    steps = history.withColumn("_step", F.explode(F.sequence(F.lit(0), "_ahead")))
-    moment = add_periods(time, F.col("_step"), grain)
-    entry = F.struct(
-        (clock_seconds(moment) / 86_400).alias("_day"),
-        moment.cast(df.schema[time].dataType).alias(time),
-        F.when(F.col("_step") == 0, F.col(value)).alias(value),
+    steps, step = history.withColumn("_step", F.explode(F.sequence(F.lit(0), "_ahead"))), F.col("_step")
+    moment = add_periods(time, step, grain).cast(df.schema[time].dataType)
+    series = _gather(steps.withColumns({time: moment, value: F.when(step == 0, F.col(value))}), keys, time, value)
+    fitted = series.withColumn("_fits", model.estimates(value, seen=F.size("_entries"), first=F.lit(0)))
+    return _spread_out(fitted, keys, time, value).drop("_place")
+
+
+def backtest_series(
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    grain: str,
+    periods: int,
+    every: int,
+    least_history: int,
+    **settings,
+) -> DataFrame:
+    """Forecast `periods` entries from each of many cutoffs, with the `settings` of `forecast_series`.
+
+    The cutoffs lie a positive multiple of `every` entries before a series' last, and leave it `least_history`
+    entries. A row has the `cutoff`, the `horizon` from 1, the entry's time and true value, and the estimates. The fit
+    is handed no value after its cutoff. Cutoffs are fitted side by side, so a single series uses many tasks.
+    """
+    if min(periods, every, least_history) < 1:
+        raise ValueError("a backtest needs a horizon, a spacing and a history of at least 1")
+    model, seen = _Model(grain_seconds(grain) / 86_400, **settings), F.col("_seen")
+    latest = F.size("_entries") - every
+    cutoffs = F.explode(F.when(latest >= least_history, F.sequence(latest, F.lit(least_history), F.lit(-every))))
+    cases = _gather(df.where(F.col(time).isNotNull()), keys, time, value).withColumn("_seen", cutoffs)
+    cases = cases.withColumn("_entries", F.slice("_entries", 1, seen + periods))
+    fitted = cases.repartition(sizing.shuffle_partitions(df.sparkSession), *keys, "_seen").select(
+        *keys,
+        F.element_at("_entries", seen)[time].alias("cutoff"),
+        model.estimates(value, seen, first=seen).alias("_fits"),
+        F.slice("_entries", seen + 1, periods).alias("_entries"),
+    )
+    rows = _spread_out(fitted, [*keys, "cutoff"], time, value)
+    return rows.withColumn("_place", F.col("_place") + 1).withColumnRenamed("_place", "horizon")
+
+
+def backtest_accuracy(backtest: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Give for each horizon of a backtest its `forecasts`, their `coverage`, `mean_width` and mean absolute error."""
+    actual, (estimate, lower, upper) = F.col(value), map(F.col, ESTIMATES)
+    return backtest.where((actual - estimate).isNotNull()).groupBy(*keys, "horizon").agg(
+        F.count("*").alias("forecasts"),
+        F.avg(actual.between(lower, upper).cast("int")).alias("coverage"),
+        F.avg(upper - lower).alias("mean_width"),
+        F.avg(F.abs(actual - estimate)).alias("mae"),
     )
-    series = steps.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
-    entries = F.col("_entries")
-    fitted = series.withColumn("_fits", fit(entries["_day"], entries[value].cast("array<double>")))
-    rows = fitted.select(*keys, F.inline(F.arrays_zip("_entries", "_fits")))
-    estimates = (F.col("_fits")[i].alias(name) for i, name in enumerate(("yhat", "yhat_lower", "yhat_upper")))
-    return rows.select(*keys, entries[time].alias(time), entries[value].alias(value), *estimates)
-
-
-def _fit(
-    days: np.ndarray,
-    values: np.ndarray,
-    step_days: float,
-    interval: float,
-    seasons: Sequence[str],
-    max_bends: int,
-    floor: float,
-) -> np.ndarray:
-    """Return the estimate and its two bounds for each day; `values` is NaN where it is unknown."""
-    known = np.isfinite(values)
-    if not known.any():
-        return np.full((len(days), 3), None)
-    span = max(np.ptp(days[known]), step_days)
-    progress = (days - days[known][0]) / span
-    bends = np.linspace(0, _BENDING_PART, min(known.sum() // _ENTRIES_PER_BEND, max_bends) + 1)[1:]
-
-    terms = [np.maximum(progress - bend, 0) for bend in bends] + [np.ones_like(days), progress]
-    for length, harmonics in map(SEASONS.get, seasons):
-        # A wave needs more than two entries per cycle to be seen at all.
-        cycles = [length / k for k in range(1, harmonics + 1) if length / k > 2 * step_days]
-        terms += [wave(2 * np.pi * days / cycle) for cycle in cycles for wave in (np.sin, np.cos)]
-    design = np.column_stack(terms)
-
-    penalties = [_BEND_PENALTY] * len(bends) + [0] + [_TIE_PENALTY] * (len(terms) - len(bends) - 1)
-    solver = np.linalg.pinv(np.vstack([design[known], np.diag(np.sqrt(penalties))]))[:, : known.sum()]
-    estimate = design @ (solver @ values[known])
-    leverage = np.minimum((design[known] * solver.T).sum(axis=1), 0.99)
-    left_out_errors = (values - estimate)[known] / (1 - leverage)
-    below, above = np.quantile(left_out_errors, [(1 - interval) / 2, (1 + interval) / 2])
-    return np.maximum(np.column_stack([estimate, estimate + min(below, 0), estimate + max(above, 0)]), floor)
+
+
+def _gather(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    entry = F.struct((clock_seconds(time) / 86_400).alias("_day"), time, value)
+    return df.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
+
+
+def _spread_out(fitted: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    rows = fitted.select(*keys, F.posexplode(F.arrays_zip("_entries", "_fits")).alias("_place", "_row"))
+    estimates = (F.col("_row._fits")[place].alias(name) for place, name in enumerate(ESTIMATES))
+    entry = (F.col("_row._entries")[name].alias(name) for name in (time, value))
+    return rows.select(*keys, "_place", *entry, *estimates)
+
+
+@dataclass(frozen=True)
+class _Model:
+    step_days: float
+    interval: float = 0.8
+    seasons: Sequence[str] = ("daily", "weekly")
+    max_bends: int = 25
+    floor: float = -np.inf
+
+    def __post_init__(self) -> None:
+        if not 0 < self.interval < 1:
+            raise ValueError("a forecast needs an interval between 0 and 1")
+        if unknown := set(self.seasons) - set(SEASONS):
+            raise ValueError(f"unknown seasons {sorted(unknown)}; choose from {', '.join(SEASONS)}")
+
+    def estimates(self, value: str, seen: Column, first: Column) -> Column:
+        """Fit the first `seen` of a row's `_entries`, and return the `ESTIMATES` of each from number `first` on."""
+
+        @F.pandas_udf("array<array<double>>")
+        def fit(days: pd.Series, values: pd.Series, firsts: pd.Series) -> pd.Series:
+            padded = (np.append(np.asarray(v, float), np.full(len(d) - len(v), np.nan)) for d, v in zip(days, values))
+            fits = (self._fit(np.asarray(d), v)[start:] for d, v, start in zip(days, padded, firsts))
+            return pd.Series([fitted.tolist() for fitted in fits], dtype=object)
+
+        return fit(F.col("_entries._day"), F.slice(F.col("_entries")[value].cast("array<double>"), 1, seen), first)
+
+    def _fit(self, days: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Return the estimate and its two bounds for each day; `values` is NaN where it is unknown."""
+        known = np.isfinite(values)
+        if not known.any():
+            return np.full((len(days), 3), None)
+        progress = (days - days[known][0]) / max(np.ptp(days[known]), self.step_days)
+        bends = np.linspace(0, _BENDING_PART, min(known.sum() // _ENTRIES_PER_BEND, self.max_bends) + 1)[1:]
+        design = self._design(days, progress, bends)
+
+        penalties = np.array([_BEND_PENALTY] * len(bends) + [0] + [_TIE_PENALTY] * (design.shape[1] - len(bends) - 1))
+        solver = np.linalg.pinv(np.vstack([design[known], np.diag(np.sqrt(penalties))]))[:, : known.sum()]
+        estimate = design @ (solver @ values[known])
+        leverage = np.minimum((design[known] * solver.T).sum(axis=1), 0.99)
+        left_out_errors = (values - estimate)[known] / (1 - leverage)
+        margins = np.tile(self._margins(left_out_errors), (len(days), 1))
+
+        if ahead := known[::-1].argmax():
+            errors = left_out_errors[:, None]
+            if known.sum() >= _ENTRIES_PER_TERM * design.shape[1]:
+                errors, misses = _replay(design[known], values[known], progress[known], bends, penalties, ahead)
+                lasting = np.clip((errors * misses).sum(axis=0) / ((misses**2).sum(axis=0) + _TIE_PENALTY), 0, 1)
+                estimate[-ahead:][: len(lasting)] += lasting * (values - estimate)[-ahead - 1]
+                errors = errors - lasting * misses
+            spreads = _spreads(errors, ahead, least_growth=1 / known.sum())
+            margins[-ahead:] = np.outer(spreads, self._margins(errors / spreads[: errors.shape[1]]))
+        return np.maximum(estimate[:, None] + margins, self.floor)
+
+    def _design(self, days: np.ndarray, progress: np.ndarray, bends: np.ndarray) -> np.ndarray:
+        terms = [np.maximum(progress - bend, 0) for bend in bends] + [np.ones_like(days), progress]
+        for length, harmonics in map(SEASONS.get, self.seasons):
+            # A wave needs more than two entries per cycle to be seen at all.
+            cycles = [length / k for k in range(1, harmonics + 1) if length / k > 2 * self.step_days]
+            terms += [wave(2 * np.pi * days / cycle) for cycle in cycles for wave in (np.sin, np.cos)]
+        return np.column_stack(terms)
+
+    def _margins(self, errors: np.ndarray) -> list[float]:
+        below, above = np.quantile(errors, [(1 - self.interval) / 2, (1 + self.interval) / 2])
+        return [0.0, min(below, 0.0), max(above, 0.0)]
+
+
+def _replay(
+    design: np.ndarray, values: np.ndarray, progress: np.ndarray, bends: np.ndarray, penalties: np.ndarray, ahead: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the error in each late entry (row) of the fits that end 1, 2 and more entries before it (column).
+
+    Also return by how much each of those fits missed its own last entry. One more entry adds one term to the normal
+    equations, so running sums give those of all origins.
+    """
+    entries, terms = design.shape
+    horizons = np.arange(1, min(ahead, entries // 4) + 1)
+    targets = np.arange(entries - min(entries // 2, _MOST_REPLAYED), entries)
+    start = targets[0] - horizons[-1]
+    early, late = design[:start], design[start:]
+    grams = early.T @ early + np.cumsum(late[:, :, None] * late[:, None, :], axis=0)
+    moments = early.T @ values[:start] + np.cumsum(late * values[start:, None], axis=0)
+
+    spans, diagonals = progress[start:, None], np.tile(penalties, (len(late), 1))
+    diagonals[:, : len(bends)] = np.where(bends <= _BENDING_PART * spans, _BEND_PENALTY * spans**2, _BARRING_PENALTY)
+    weights = np.linalg.solve(grams + diagonals[:, :, None] * np.eye(terms), moments[:, :, None])[:, :, 0]
+    origins = targets[:, None] - horizons - start
+    errors = values[targets, None] - np.einsum("tk,thk->th", design[targets], weights[origins])
+    return errors, (values[start:] - (late * weights).sum(axis=1))[origins]
+
+
+def _spreads(errors: np.ndarray, ahead: int, least_growth: float) -> np.ndarray:
+    """Return how much wider the errors of each horizon are than the first's, if their variance grows evenly.
+
+    Chance can hide the growth in one series. The doubt in a slope that was estimated sets its least rate.
+    """
+    variances, growth = (errors**2).mean(axis=0), least_growth
+    if len(variances) > 1 and variances[0] > 0:
+        steps = np.arange(len(variances))
+        growth = max(steps @ (variances / variances[0] - 1) / (steps @ steps), least_growth)
+    return np.sqrt(1 + growth * np.arange(ahead))

@@ -1,7 +1,7 @@
 """Operators on time series: tables with one row per series and period.
 
-Aggregate to a grain first. A series is then no longer than the calendar, however many events it had, so a
-window over it stays small. `columns` maps each source column to the name of its result.
+Aggregate to a grain first. `columns` maps each source column to the name of its result. A series may be of any
+length; see `headway.operators.figures`, to which the `*_figure` functions can be handed together.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from headway import sizing
 from headway.functions.columns import present
 from headway.functions.numbers import add_up, rounded_quotient, row_total, share, student_t_p_value
-from headway.functions.times import add_periods, bucket_time, periods_between
+from headway.functions.times import add_periods, bucket_time, periods_between, seconds_between
 from headway.operators.aggregates import Metric, aggregate, complete_cells, share_of_total
+from headway.operators.figures import ENTRY, Figure, Running, is_short, with_figures
 from headway.operators.joins import join_on, lookup_join
 from headway.scratch import materialize
 
@@ -30,7 +32,7 @@ _PLAIN_ROLLING = {
 }
 ROLLING_STATISTICS = (*_PLAIN_ROLLING, "median", "quantile", "skew", "kurt", "cov", "corr")
 _CUMULATIVE = {"sum": F.sum, "product": F.product, "min": F.min, "max": F.max}
-FILL_METHODS = ("asfreq", "ffill", "bfill", "linear")
+FILL_METHODS = ("asfreq", "ffill", "bfill", "linear", "time")
 COMBINING_METHODS = ("count", "sum", "mean", "median")
 RESAMPLE_METHODS = (*FILL_METHODS, *COMBINING_METHODS)
 
@@ -55,6 +57,12 @@ def _derive(df: DataFrame, columns: Mapping[str, str], compute: Callable[[Column
     return df.withColumns({name: compute(F.col(source)) for source, name in columns.items()})
 
 
+def _derive_figures(
+    df: DataFrame, keys: Sequence[str], time: str, columns: Mapping[str, str], figure: Callable[[Column], Figure]
+) -> DataFrame:
+    return with_figures(df, keys, time, {name: figure(F.col(source)) for source, name in columns.items()})
+
+
 def _over_frame(statistic: str, value: Column, other: Column, level: float, frame: WindowSpec) -> Column:
     n = F.count(value).over(frame)
     if statistic in _PLAIN_ROLLING:
@@ -89,20 +97,33 @@ def rolling(
     skew and kurtosis are the sample-corrected ones. "quantile" takes a `level`; "cov" and "corr" pair each
     column with `other`.
     """
+    options = statistic, window, min_periods, center, level, other
+    return _derive_figures(df, keys, time, columns, lambda value: rolling_figure(value, *options))
+
+
+def rolling_figure(
+    value: Column,
+    statistic: str,
+    window: int,
+    min_periods: int | None = None,
+    center: bool = False,
+    level: float = 0.5,
+    other: str | None = None,
+) -> Figure:
+    """Describe what `rolling` computes for one value."""
     _choose("rolling statistic", statistic, ROLLING_STATISTICS)
     if window < 1:
         raise ValueError("a rolling window needs at least one entry")
-    ahead = (window - 1) // 2 if center else 0
-    frame = _in_order(keys, time).rowsBetween(ahead - window + 1, ahead)
+    ahead, partner = (window - 1) // 2 if center else 0, value
+    if other:
+        value, partner = (F.when(present(value, other), side) for side in (value, F.col(other)))
 
-    def compute(value: Column) -> Column:
-        partner = value
-        if other:
-            value, partner = (F.when(present(value, other), side) for side in (value, F.col(other)))
+    def compute(order: WindowSpec) -> Column:
+        frame = order.rowsBetween(ahead - window + 1, ahead)
         enough = F.count(value).over(frame) >= (window if min_periods is None else min_periods)
         return F.when(enough, _over_frame(statistic, value, partner, level, frame))
 
-    return _derive(df, columns, compute)
+    return Figure(compute, window - 1 - ahead, ahead)
 
 
 def weighted_rolling(
@@ -118,27 +139,33 @@ def weighted_rolling(
     _choose("weighted statistic", statistic, ("mean", "sum"))
     oldest = len(weights) - 1 - ((len(weights) - 1) // 2 if center else 0)
 
-    def compute(value: Column) -> Column:
-        order = _in_order(keys, time)
-        total = add_up(F.lag(value, oldest - i).over(order) * float(w) for i, w in enumerate(weights))
-        return total / sum(weights) if statistic == "mean" else total
+    def figure(value: Column) -> Figure:
+        def compute(order: WindowSpec) -> Column:
+            total = add_up(F.lag(value, oldest - i).over(order) * float(w) for i, w in enumerate(weights))
+            return total / sum(weights) if statistic == "mean" else total
 
-    return _derive(df, columns, compute)
+        return Figure(compute, oldest, len(weights) - 1 - oldest)
+
+    return _derive_figures(df, keys, time, columns, figure)
 
 
 def skip_first(df: DataFrame, keys: Sequence[str], time: str, entries: int) -> DataFrame:
     """Drop each series' first entries, such as those whose rolling window is not yet full."""
-    numbered = df.withColumn("_entry", F.row_number().over(_in_order(keys, time)))
-    return numbered.where(F.col("_entry") > entries).drop("_entry")
+    numbered = with_figures(df, keys, time, {"_place": Figure.of(Running(F.sum, F.lit(1)))})
+    return numbered.where(F.col("_place") > entries).drop("_place")
 
 
 def cumulative(
     df: DataFrame, keys: Sequence[str], time: str, columns: Mapping[str, str], statistic: str = "sum"
 ) -> DataFrame:
     """Compute the running "sum", "product", "min" or "max", with nulls as 0."""
+    return _derive_figures(df, keys, time, columns, lambda value: cumulative_figure(value, statistic))
+
+
+def cumulative_figure(value: Column, statistic: str = "sum") -> Figure:
+    """Describe what `cumulative` computes for one value."""
     _choose("cumulative statistic", statistic, list(_CUMULATIVE))
-    running = _CUMULATIVE[statistic]
-    return _derive(df, columns, lambda value: running(F.coalesce(value, F.lit(0))).over(_so_far(keys, time)))
+    return Figure.of(Running(_CUMULATIVE[statistic], F.coalesce(value, F.lit(0))))
 
 
 def difference(
@@ -150,12 +177,17 @@ def difference(
     relative: bool = False,
 ) -> DataFrame:
     """Subtract the entry `periods` back (ahead if negative); if `relative`, divide by its absolute value."""
+    return _derive_figures(df, keys, time, columns, lambda value: difference_figure(value, periods, relative))
+
+
+def difference_figure(value: Column, periods: int = 1, relative: bool = False) -> Figure:
+    """Describe what `difference` computes for one value."""
 
-    def compute(value: Column) -> Column:
-        earlier = F.lag(value, periods).over(_in_order(keys, time))
+    def compute(order: WindowSpec) -> Column:
+        earlier = F.lag(value, periods).over(order)
         return share(value - earlier, F.abs(earlier)) if relative else value - earlier
 
-    return _derive(df, columns, compute)
+    return Figure(compute, max(periods, 0), max(-periods, 0))
 
 
 def compare(df: DataFrame, source: str, baseline: str, how: str, name: str, places: int = 4) -> DataFrame:
@@ -207,10 +239,12 @@ def with_earlier_period(
 
 def fill_calendar(df: DataFrame, keys: Sequence[str], time: str, grain: str) -> DataFrame:
     """Add a row of nulls for every period that is absent between a series' first and last entry."""
-    until_next = periods_between(time, F.lead(time).over(_in_order(keys, time)), grain)
-    gaps = df.withColumn("_gap", F.greatest(until_next - 1, F.lit(0)))
+    gap = Figure(lambda order: F.greatest(periods_between(time, F.lead(time).over(order), grain) - 1, F.lit(0)), 0, 1)
+    gaps = with_figures(df, keys, time, {"_gap": gap})
     # A stray date can open a gap of millions of periods, so it is counted off a block at a time.
     blocks = gaps.withColumn("_from", F.explode(F.sequence(F.lit(0), "_gap", F.lit(_GAP_BLOCK))))
+    if not is_short(df, keys, time):
+        blocks = blocks.repartition(sizing.shuffle_partitions(df.sparkSession), *keys, time, "_from")
     block_end = F.least(F.col("_from") + _GAP_BLOCK - 1, F.col("_gap"))
     steps, step = blocks.withColumn("_step", F.explode(F.sequence("_from", block_end))), F.col("_step")
     blanked = {name: F.when(step == 0, F.col(name)) for name in df.columns if name not in (*keys, time)}
@@ -228,25 +262,33 @@ def fill_gaps(
 ) -> DataFrame:
     """Fill nulls with `fill_value` ("asfreq"), the value before ("ffill") or after ("bfill"), or "linear"ly.
 
-    The line is drawn across entries, so run `fill_calendar` first; past the last value it stays level.
+    That line is drawn across entries, so run `fill_calendar` first; "time" draws it across the clock instead.
+    Past the last value both stay level.
     """
     _choose("fill method", method, FILL_METHODS)
-    # Spark recomputes a frame that runs to the end for every row, so looking ahead uses the reversed order.
-    behind, ahead = _so_far(keys, time), _so_far(keys, F.desc(time))
-    entry = F.col("_entry")
-
-    def compute(value: Column) -> Column:
-        if method == "asfreq":
-            return F.coalesce(value, F.lit(fill_value))
-        known = F.when(value.isNotNull(), F.struct(entry.alias("at"), value.alias("value")))
-        before, after = (F.last(known, ignorenulls=True).over(frame) for frame in (behind, ahead))
-        if method != "linear":
-            return (before if method == "ffill" else after)["value"]
-        progress = F.try_divide(entry - before["at"], after["at"] - before["at"])
-        return F.coalesce(before["value"] + (after["value"] - before["value"]) * progress, before["value"])
-
-    numbered = df.withColumn("_entry", F.row_number().over(_in_order(keys, time)))
-    return _derive(numbered, columns, compute).drop("_entry")
+    if method == "asfreq":
+        return _derive(df, columns, lambda value: F.coalesce(value, F.lit(fill_value)))
+    return _derive_figures(df, keys, time, columns, lambda value: fill_figures(value, time)[method])
+
+
+def fill_figures(value: Column, time: str) -> dict[str, Figure]:
+    """Describe, by method, the fills of `fill_gaps` that draw on the nearest values. They share that search."""
+    known = F.when(value.isNotNull(), F.struct(ENTRY, F.col(time).alias("time"), value.alias("value")))
+    nearest = [Running(F.max, known), Running(F.min, known, backwards=True)]
+
+    def line(position: str, here: str, distance: Callable[[Column, Column], Column]) -> Figure:
+        def compute(order: WindowSpec, before: Column, after: Column) -> Column:
+            progress = F.try_divide(*(distance(before[position], to) for to in (F.col(here), after[position])))
+            return F.coalesce(before["value"] + (after["value"] - before["value"]) * progress, before["value"])
+
+        return Figure(compute, running=nearest)
+
+    return {
+        "ffill": Figure(lambda order, before: before["value"], running=nearest[:1]),
+        "bfill": Figure(lambda order, after: after["value"], running=nearest[1:]),
+        "linear": line(ENTRY, ENTRY, lambda start, end: end - start),
+        "time": line("time", time, seconds_between),
+    }
 
 
 def resample(
