@@ -19,6 +19,7 @@ from headway.plans.taxi_rules import (
     add_features,
     clean_trips,
     dropped_trips,
+    publishable_trips,
     trim_extremes,
 )
 from headway.plans.zones import ZONE_PAIR
@@ -78,7 +79,7 @@ def _final_or_derived(job: Job, input_dir: str, fleet: Fleet) -> DataFrame:
     raw, zones = job.read(input_dir, fleet.table), job.read(input_dir, "taxi_zones")
     if job.has_finished(f"{fleet.name}_final"):
         return job.stages.read(f"{fleet.name}_final")
-    return trim_extremes(add_features(clean_trips(raw, zones, fleet), fleet))
+    return publishable_trips(raw, zones, fleet)
 
 
 def final_trips(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -94,10 +94,27 @@ FLEETS = (YELLOW, GREEN)
 
 def clean_trips(raw: DataFrame, zones: DataFrame, fleet: Fleet) -> DataFrame:
     """Remove repeated, stale and unusable trips, repair the others and label their zones."""
+    priced, usable = _screen(raw, fleet)
+    return label_trip_ends(impute_fields(usable, fleet, fit_on=priced), zones, UNKNOWN_LABEL)
+
+
+def publishable_trips(raw: DataFrame, zones: DataFrame, fleet: Fleet) -> DataFrame:
+    """Return the rows of `clean_trips`, `add_features` and `trim_extremes` in turn, where no stage is written.
+
+    No later statistic reads a filled field or a zone label. So those are joined last, once and not for each pass.
+    """
+    priced, usable = _screen(raw, fleet)
+    ordinary = trim_extremes(add_features(usable, fleet), fit_on=_with_pace(usable, fleet))
+    labelled = label_trip_ends(impute_fields(ordinary, fleet, fit_on=priced), zones, UNKNOWN_LABEL)
+    features = ordinary.columns[len(usable.columns) :]
+    return labelled.select(*labelled.drop(*features).columns, *features)
+
+
+def _screen(raw: DataFrame, fleet: Fleet) -> tuple[DataFrame, DataFrame]:
+    """Write the distinct current trips with their fares repaired. Return them, and the usable ones among them."""
     current = raw.where(_is_current(fleet))
     priced = materialize(screen_fares(current.distinct().drop(*fleet.unused), fleet, current), "distinct-trips")
-    usable = screen_distances(priced).where("reason IS NULL").drop("reason")
-    return label_trip_ends(impute_fields(usable, fleet, fit_on=priced), zones, UNKNOWN_LABEL)
+    return priced, screen_distances(priced).where("reason IS NULL").drop("reason")
 
 
 def _is_current(fleet: Fleet) -> Column:
@@ -176,35 +193,52 @@ def _with_pace(trips: DataFrame, fleet: Fleet) -> DataFrame:
 
 def add_features(cleaned: DataFrame, fleet: Fleet) -> DataFrame:
     """Add duration, calendar fields, speed against the usual speed of the zone and hour, and fare rates."""
-    slot, speed = ("pulocationid", "pickup_hour"), F.col("average_speed")
-    paced = _with_pace(cleaned, fleet).withColumn("pickup_hour", F.hour(fleet.pickup))
-    usual = quantiles(paced.where(present(*slot)), speed, {"median_speed": 0.5}, slot, continuous=True)
-    held_up = (speed < CRAWL_SPEED) | (speed < F.col("median_speed") * CONGESTED_FRACTION)
+    slot, calendar = ("pulocationid", "pickup_hour"), calendar_fields(fleet.pickup, fleet.dropoff)
+    paced = _with_pace(cleaned, fleet).withColumns(calendar)
+    usual = quantiles(paced.where(present(*slot)), "average_speed", {"median_speed": 0.5}, slot, continuous=True)
     return lookup_join(paced, usual, slot).select(
         *cleaned.columns,
         "duration_min",
-        "pickup_hour",
-        F.weekday(fleet.pickup).alias("pickup_dayofweek"),
-        F.month(fleet.pickup).alias("pickup_month"),
-        F.hour(fleet.dropoff).alias("dropoff_hour"),
-        is_weekend(fleet.pickup).alias("is_weekend"),
+        *calendar,
         "average_speed",
         "median_speed",
-        holds(held_up & (speed <= TOP_SPEED)).alias("is_congestion"),
+        is_congested().alias("is_congestion"),
         rate("fare_amount", "trip_distance").alias("fare_per_mile"),
         rate("fare_amount", "duration_min").alias("fare_per_minute"),
     )
 
 
+def calendar_fields(pickup: str, dropoff: str) -> dict[str, Column]:
+    """Return the hours, weekday, month and weekend flag of a trip's two times."""
+    return {
+        "pickup_hour": F.hour(pickup),
+        "pickup_dayofweek": F.weekday(pickup),
+        "pickup_month": F.month(pickup),
+        "dropoff_hour": F.hour(dropoff),
+        "is_weekend": is_weekend(pickup),
+    }
+
+
+def is_congested() -> Column:
+    """Test whether a trip's `average_speed` is a crawl, or far below the `median_speed` of its zone and hour."""
+    speed = F.col("average_speed")
+    held_up = (speed < CRAWL_SPEED) | (speed < F.col("median_speed") * CONGESTED_FRACTION)
+    return holds(held_up & (speed <= TOP_SPEED))
+
+
 def _is_ordinary(featured: DataFrame, level: float = TRIM_QUANTILE) -> Column:
     ceilings = column_quantiles(featured, list(MEASURE_FLOORS), [level])
     in_range = (F.col(name).between(floor, *ceilings[name]) for name, floor in MEASURE_FLOORS.items())
     return all_of(in_range) & (F.col("total_amount") >= 0) & (F.col("average_speed") <= TOP_SPEED)
 
 
-def trim_extremes(featured: DataFrame, level: float = TRIM_QUANTILE) -> DataFrame:
-    """Keep the trips of plausible length, price and speed, and make a negative `extra` positive."""
-    return featured.where(_is_ordinary(featured, level)).withColumn("extra", F.abs("extra"))
+def trim_extremes(featured: DataFrame, level: float = TRIM_QUANTILE, fit_on: DataFrame | None = None) -> DataFrame:
+    """Keep the trips of plausible length, price and speed, and make a negative `extra` positive.
+
+    The ceilings are quantiles of `fit_on` if it is given.
+    """
+    is_ordinary = _is_ordinary(featured if fit_on is None else fit_on, level)
+    return featured.where(is_ordinary).withColumn("extra", F.abs("extra"))
 
 
 def dropped_trips(raw: DataFrame, fleet: Fleet) -> DataFrame:

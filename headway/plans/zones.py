@@ -53,8 +53,9 @@ def label_trip_ends(
     rows = [(zone, label, label, label) for zone, label in fixed.items()]
     labels = labels.union(local_table(zones.sparkSession, rows, labels.schema))
     for end in ends:
-        key = f"{end}locationid"
-        trips = lookup_join(trips, labels.toDF(key, f"{end}_borough", f"{end}_zone", f"{end}_service_zone"), [key])
+        names = dict(zip(ZONE_LABELS, (f"{end}_borough", f"{end}_zone", f"{end}_service_zone")))
+        labelled = lookup_join(trips.withColumn("locationid", F.col(f"{end}locationid")), labels, ["locationid"])
+        trips = labelled.drop("locationid").withColumnsRenamed(names)
     return trips
 
 
