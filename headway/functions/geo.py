@@ -69,14 +69,27 @@ class LambertConic:
         units = self.semi_major_axis / self.metres_per_unit
         return units * math.cos(angle) / math.sqrt(1 - (self.eccentricity * math.sin(angle)) ** 2)
 
-    def to_degrees(self, vertex: Column) -> Column:
-        """Turn a map point of the northern hemisphere into a point of longitude x and latitude y."""
+    def _cone(self) -> tuple[float, float, float]:
+        """Return the cone's constant, and the map distances from its apex to the equator and to the origin."""
         radii = [self._parallel_radius(parallel) for parallel in self.parallels]
         heights = [self._isometric_latitude(parallel) for parallel in self.parallels]
         cone = math.log(radii[0] / radii[1]) / (heights[1] - heights[0])
-        apex_to_equator = radii[0] * math.exp(cone * heights[0]) / cone
-        apex_to_origin = apex_to_equator * math.exp(-cone * self._isometric_latitude(self.origin_latitude))
+        to_equator = radii[0] * math.exp(cone * heights[0]) / cone
+        return cone, to_equator, to_equator * math.exp(-cone * self._isometric_latitude(self.origin_latitude))
+
+    def from_degrees(self, longitude: Column, latitude: Column) -> Column:
+        """Turn a position into a map point, whose coordinates are null if it is off the globe."""
+        cone, apex_to_equator, apex_to_origin = self._cone()
+        sine = F.sin(F.radians(latitude))
+        isometric = F.atanh(sine) - self.eccentricity * F.atanh(self.eccentricity * sine)
+        radius = F.when(on_globe(latitude, longitude), apex_to_equator * F.exp(-cone * isometric))
+        angle = cone * F.radians(longitude - self.central_meridian)
+        apex = self.false_northing + apex_to_origin
+        return point(self.false_easting + radius * F.sin(angle), apex - radius * F.cos(angle))
 
+    def to_degrees(self, vertex: Column) -> Column:
+        """Turn a map point of the northern hemisphere into a point of longitude x and latitude y."""
+        cone, apex_to_equator, apex_to_origin = self._cone()
         east = vertex["x"] - self.false_easting
         south = apex_to_origin + self.false_northing - vertex["y"]
         isometric = -F.log(F.hypot(east, south) / apex_to_equator) / cone

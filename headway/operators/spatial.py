@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from headway import sizing
 from headway.functions.columns import ColumnOrName, as_column
 from headway.functions.geo import geohash_centre, geohash_encode, on_globe, wkt_lines, wkt_numbers
+from headway.functions.numbers import finite
 from headway.operators.joins import lookup_join
+from headway.operators.quadtree import CELL, polygon_cells
 from headway.scratch import materialize
 
-_CELL = ("_column", "_band")
 # Net area below this fraction of the rings' own is rounding noise, as when a hole fills its outline.
 _NO_AREA = 1e-12
 
@@ -77,26 +78,32 @@ def centroids(
 
 
 def join_points_in_shapes(
-    points: DataFrame,
-    shapes: DataFrame,
-    x: str,
-    y: str,
-    shape: str,
-    cell_width: float = 1.0,
-    band_height: float = 1 / 1024,
+    points: DataFrame, shapes: DataFrame, x: str, y: str, shape: str, leaf_corners: int = 16
 ) -> DataFrame:
     """Left-join points to the shapes that strictly contain them, adding the other columns of `shapes`.
 
-    A point on a border or in a hole is outside; one in several shapes is repeated.
-
-    The plane is cut into wide, flat cells. Each occupied cell gets the few edges that a horizontal ray from
-    inside it can meet, and a point counts its crossings among just those. Points are never grouped, so it
-    does not matter how many of them crowd into one cell.
+    A point on a border or in a hole is outside; one in several shapes is repeated. Shapes may be of any unit and
+    size. They are cut into the cells of a quadtree, and a point looks up its own cell on each level in use. In an
+    inner cell that settles it, and elsewhere it counts its crossings among the cell's few edges. Points are never
+    grouped by cell, so it does not matter how many of them crowd into one.
     """
+    labels = F.struct(*(name for name in shapes.columns if name != shape)).alias("_labels")
+    polygons = sizing.spread(shapes).select(labels, F.explode(shape).alias("_polygon"))
+    leaf = F.struct("_labels", "is_inner", "rings").alias("_leaf")
+    leaves = materialize(polygon_cells(polygons, "_labels", "_polygon", leaf_corners).select(*CELL, leaf), "quadtree")
+    # A level is a binary exponent, so there are few.
+    levels = sorted(level for (level,) in leaves.select("_level").distinct().collect()) or [0]
+    place = _place_in_one_pass if sizing.fits_broadcast(leaves) else _place_by_shuffle
+    return place(points, leaves, x, y, levels)
+
+
+def _cell_of(x: str, y: str, level: Column) -> dict[str, Column]:
+    side = F.pow(F.lit(2.0), level)
+    return dict(zip(CELL, (level, F.floor(finite(x) / side), F.floor(finite(y) / side))))
+
+
+def _contains(leaf: Column, x: str, y: str) -> Column:
     px, py = F.col(x), F.col(y)
-    located = points.withColumns({"_column": F.floor(px / cell_width), "_band": F.floor(py / band_height)})
-    occupied = materialize(located.select(*_CELL).dropna().distinct(), "cells")
-    index = _edge_index(occupied, shapes, shape, cell_width, band_height)
 
     def on_edge(edge: Column) -> Column:
         within_x = px.between(F.least(edge["x1"], edge["x2"]), F.greatest(edge["x1"], edge["x2"]))
@@ -105,43 +112,29 @@ def join_points_in_shapes(
     def crossed(edge: Column) -> Column:
         return (edge["y1"] <= py) & (py < edge["y2"]) & (_turn(edge, px, py) > 0)
 
-    def contains(polygon: Column) -> Column:
-        around = F.filter(polygon["rings"], lambda ring: F.size(F.filter(ring["edges"], crossed)) % 2 == 1)
-        only_the_outline = around["_ring_no"] == F.array(F.lit(0))
-        return only_the_outline & ~F.exists(polygon["rings"], lambda ring: F.exists(ring["edges"], on_edge))
-
-    matches = F.array_distinct(F.filter("_polygons", contains)["_labels"])
-    indexed = lookup_join(sizing.spread(located, bytes_per_task=1 << 17), index, _CELL)
-    return indexed.select(*points.columns, F.inline_outer(matches))
-
-
-def _edge_index(
-    cells: DataFrame, shapes: DataFrame, shape: str, cell_width: float, band_height: float
-) -> DataFrame:
-    """For each cell, list the polygons with a ring whose box it touches, and that ring's edges in its band."""
-    labels = F.struct(*(name for name in shapes.columns if name != shape)).alias("_labels")
-    west, east = (F.floor(extreme("_ring.x") / cell_width) for extreme in (F.array_min, F.array_max))
-    rings = _rings(shapes, shape, [labels]).withColumn("_column", F.explode(F.sequence(west, east)))
-    nearby = lookup_join(rings, cells.select("_column"), ["_column"], "left_semi")
-
-    # Pointing every edge upwards makes the arithmetic independent of the ring's direction.
-    ends = [F.struct(F.col(f"y{i}").alias("y"), F.col(f"x{i}").alias("x")) for i in (1, 2)]
-    low, high = F.least(*ends), F.greatest(*ends)
-    edges = nearby.select("*", F.inline(_edges("_ring"))).drop("_ring")
-    edges = edges.withColumns({"x1": low["x"], "y1": low["y"], "x2": high["x"], "y2": high["y"]})
-    bands = F.sequence(F.floor(F.col("y1") / band_height), F.floor(F.col("y2") / band_height))
-    in_cells = lookup_join(edges.withColumn("_band", F.explode(bands)), cells, _CELL, "left_semi").repartition(*_CELL)
-
-    polygon = [*_CELL, "_labels", "_polygon_no"]
-    index = (
-        in_cells.groupBy(*polygon, "_ring_no")
-        .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"))
-        .groupBy(*polygon)
-        .agg(F.collect_list(F.struct("_ring_no", "edges")).alias("rings"))
-        .groupBy(*_CELL)
-        .agg(F.collect_list(F.struct("_labels", "rings")).alias("_polygons"))
-    )
-    return materialize(index, "edge-index")
+    around = F.filter(leaf["rings"], lambda ring: F.size(F.filter(ring["edges"], crossed)) % 2 == 1)
+    on_border = F.exists(leaf["rings"], lambda ring: F.exists(ring["edges"], on_edge))
+    return leaf["is_inner"] | (around["number"] == F.array(F.lit(0))) & ~on_border
+
+
+def _place_in_one_pass(points: DataFrame, leaves: DataFrame, x: str, y: str, levels: Sequence[int]) -> DataFrame:
+    """Probe a quadtree that is small enough to broadcast once for each level, leaving the points where they are."""
+    cells = materialize(leaves.groupBy(*CELL).agg(F.collect_list("_leaf").alias("_leaves")), "cells")
+    probed, found = sizing.spread(points, bytes_per_task=1 << 17), [f"_found_{n}" for n in range(len(levels))]
+    for level, name in zip(levels, found):
+        probed = lookup_join(probed.withColumns(_cell_of(x, y, F.lit(level))), cells, CELL)
+        probed = probed.withColumnRenamed("_leaves", name)
+    candidates = F.concat(*(F.coalesce(name, F.array()) for name in found))
+    matches = F.filter(candidates, lambda leaf: _contains(leaf, x, y))
+    return probed.select(*points.columns, F.inline_outer(F.array_distinct(matches["_labels"])))
+
+
+def _place_by_shuffle(points: DataFrame, leaves: DataFrame, x: str, y: str, levels: Sequence[int]) -> DataFrame:
+    """Join the distinct positions to all levels of a large quadtree at once, and the points to their positions."""
+    positions = materialize(points.select(x, y).dropna().distinct(), "positions")
+    probes = positions.withColumn("_level", F.explode(F.lit(list(levels)))).withColumns(_cell_of(x, y, F.col("_level")))
+    matches = lookup_join(probes, leaves, CELL, "inner").where(_contains(F.col("_leaf"), x, y))
+    return lookup_join(points, matches.select(x, y, "_leaf._labels.*").distinct(), [x, y])
 
 
 def line_vertices(df: DataFrame, wkt: str, keep: Sequence[str]) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from headway.operators.quadtree import polygon_cells
 from headway.operators.spatial import centroids, join_points_in_shapes, line_vertices
 from headway.plans.zones import STATE_PLANE
-from tests.support import rows_of
+from tests.support import AS_IF_LARGE, rows_of, settings
 
 SHAPES = "name string, shape array<array<array<struct<x: double, y: double>>>>"
 
@@ -43,13 +46,13 @@ LAND = {
 }
 
 
-@pytest.mark.parametrize(("direction", "cell"), [(1, (1.0, 0.25)), (-1, (3.7, 2.3))])
-def test_points_join_the_shapes_that_strictly_contain_them(table, direction, cell):
+@pytest.mark.parametrize(("direction", "leaf_corners"), [(1, 16), (-1, 3)])
+def test_points_join_the_shapes_that_strictly_contain_them(table, either_plan, direction, leaf_corners):
     grid = [(x / 2, y / 2) for x in range(-10, 19) for y in range(-10, 17)]
     odd = [(None, 1.0), (1.0, None), (1e300, -1e300)]
     shapes = [(name, [[ring[::direction] for ring in part] for part in shape]) for name, (shape, _) in LAND.items()]
     points = table(grid + odd, "x double, y double")
-    joined = join_points_in_shapes(points, table(shapes, SHAPES), "x", "y", "shape", *cell)
+    joined = join_points_in_shapes(points, table(shapes, SHAPES), "x", "y", "shape", leaf_corners)
 
     expected = [(*point, None) for point in odd]
     for x, y in grid:
@@ -57,6 +60,61 @@ def test_points_join_the_shapes_that_strictly_contain_them(table, direction, cel
     assert rows_of(joined) == rows_of(table(expected, joined.schema))
 
 
+def wavy_ring(chance, centre, radius, corners):
+    angles = np.linspace(0, 2 * np.pi, corners, endpoint=False)
+    reach = radius * (1 + 0.2 * np.sin(7 * angles) + chance.uniform(-0.02, 0.02, corners))
+    return ring(*(centre + reach[:, None] * np.column_stack([np.cos(angles), np.sin(angles)])).tolist())
+
+
+def surrounds(corners, points):
+    """Count each point's crossings with every edge of a ring."""
+    x, y = (np.array([corner[axis] for corner in corners]) for axis in "xy")
+    px, py = points[:, :1], points[:, 1:]
+    side = np.diff(x) * (py - y[:-1]) - np.diff(y) * (px - x[:-1])
+    return (((y[:-1] > py) != (y[1:] > py)) & (side * np.diff(y) > 0)).sum(axis=1) % 2 == 1
+
+
+@pytest.mark.parametrize(
+    ("origin", "unit", "limits"), [((-74, 40.7), 1e-4, {}), ((984_250, 200_000), 9e3, {}), ((0, 0), 1e9, AS_IF_LARGE)]
+)
+def test_shapes_of_any_unit_and_size_equal_brute_force(spark, table, origin, unit, limits):
+    chance, shapes, clouds = np.random.default_rng(8), {}, []
+    for name, radius in enumerate(unit * np.array([1, 1, 0.6, 0.03, 0.001])):
+        centre = origin + chance.uniform(-unit, unit, 2) / 2
+        shapes[str(name)] = [[wavy_ring(chance, centre, radius, 1500), wavy_ring(chance, centre, radius / 3, 90)]]
+        clouds.append(centre + chance.uniform(-1.3, 1.3, (600, 2)) * radius)
+    points, holders = np.vstack(clouds), [[] for _ in range(3000)]
+    for name, ((outline, hole),) in shapes.items():
+        for number in np.flatnonzero(surrounds(outline, points) & ~surrounds(hole, points)):
+            holders[number].append(name)
+
+    numbered = table([(n, x, y) for n, (x, y) in enumerate(points)], "n int, x double, y double")
+    with settings(spark, limits):
+        found = rows_of(join_points_in_shapes(numbered, table(shapes.items(), SHAPES), "x", "y", "shape"), "n", "name")
+    assert found == [(n, name) for n, names in enumerate(holders) for name in names or [None]]
+
+
+def test_most_of_a_detailed_polygon_is_inner_cells_and_the_rest_have_few_edges(table):
+    shape = [[wavy_ring(np.random.default_rng(9), np.array([1e6, 2e5]), 5000, 20_000)]]
+    cells = polygon_cells(table([("coast", shape)], SHAPES).selectExpr("name", "shape[0] AS part"), "name", "part")
+    inner_area = F.sum(F.when(F.col("is_inner"), F.pow(4.0, "_level")))
+    area, most_edges = cells.agg(inner_area, F.max(F.size(F.flatten("rings.edges")))).first()
+    assert area > 0.8 * np.pi * 5000**2 and most_edges < 200
+
+
+def test_without_shapes_no_point_is_placed(table):
+    joined = join_points_in_shapes(table([(1.0, 1.0)], "x double, y double"), table([], SHAPES), "x", "y", "shape")
+    assert rows_of(joined) == [(1, 1, None)]
+
+
+def test_the_projection_and_its_inverse_cancel(table):
+    positions = table([(-74.0, 40.16666666666666), (-73.7, 40.9), (-73.7, 91.0)], "longitude double, latitude double")
+    mapped = STATE_PLANE.from_degrees(positions.longitude, positions.latitude)
+    origin, city, nowhere = positions.select(mapped, STATE_PLANE.to_degrees(mapped)).collect()
+    assert tuple(origin[0]) == pytest.approx((984_250, 0), abs=1e-6) and tuple(nowhere[0]) == (None, None)
+    assert tuple(city[1]) == pytest.approx((-73.7, 40.9), abs=1e-11)
+
+
 def test_centroids_weigh_parts_and_subtract_holes(table):
     shapes = {
         "holed": [[box(0, 0, 4, 4), box(0, 0, 2, 2)[::-1]]],
