@@ -1,9 +1,8 @@
-"""Summaries of whole tables: ranges, gaps, repeats and correlations."""
+"""Summaries of whole tables: ranges, gaps and repeats."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,28 +93,6 @@ def count_duplicates(df: DataFrame) -> DataFrame:
     )
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give Pearson's correlation of every ordered pair of columns, over the rows where both are present.
-
-    It is null where a column is constant on those rows; Spark's `corr` would raise an error there.
-    """
-    pairs = list(combinations_with_replacement(columns, 2))
-    numbers = {name: F.col(name).cast("double") for name in columns}
-    sides = (part for place, pair in enumerate(pairs) for part in (F.lit(place), *map(numbers.get, pair)))
-    paired = df.select(F.stack(F.lit(len(pairs)), *sides).alias("pair", "a", "b")).where(present("a", "b"))
-
-    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    pearson = F.try_divide(F.covar_pop("a", "b"), F.sqrt(F.var_pop("a") * F.var_pop("b")))
-    within_range = F.least(F.greatest(pearson, F.lit(-1.0)), F.lit(1.0))
-    cells = paired.groupBy("pair").agg(F.count("*").alias("pairs"), F.when(varies, within_range).alias("correlation"))
-
-    # Each pair was measured once; it is listed in both orders.
-    first, second = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs))
-    mirrored = F.array_distinct(F.array(F.array(first, second), F.array(second, first)))
-    matrix = complete_cells(cells, (), "pair", range(len(pairs)), {"pairs": 0}).withColumn("names", F.explode(mirrored))
-    return matrix.selectExpr("names[0] AS column_a", "names[1] AS column_b", "pairs", "correlation")
-
-
 def missingness_correlation(df: DataFrame) -> DataFrame:
     """Correlate the is-missing indicators of each two columns that are sometimes, but not always, missing.
 

@@ -57,7 +57,7 @@ def can_merge(df: DataFrame, metric: Metric) -> bool:
 
 
 def in_two_steps(metrics: Mapping[str, Metric]) -> tuple[dict[str, Metric], dict[str, Metric]]:
-    """Split metrics that `can_merge` into those to compute per cell and those that merge cells, under the same names."""
+    """Split metrics that `can_merge` into those to compute per cell and those that merge cells, named alike."""
     per_cell, merging = {}, {}
     for name, metric in metrics.items():
         per_cell[name] = metric if metric.reducer in _FROM_RESULTS else _moments(as_column(metric.column))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from headway.functions.columns import present
 from headway.functions.numbers import share
 from headway.operators.aggregates import Metric, aggregate, daily_volume, value_counts, weekday_counts
+from headway.operators.correlations import correlation_matrix
 from headway.operators.distributions import box_outliers, box_stats, histogram
 from headway.operators.joins import lookup_join
-from headway.operators.profiling import correlation_matrix
 from headway.operators.quantiles import column_quantiles
 from headway.operators.ranking import sort_page
 from headway.operators.reshape import union_common

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headway.functions.columns import present
 from headway.functions.times import epoch_to_local
+from headway.operators.correlations import correlation_matrix, correlations
 from headway.operators.outliers import count_outliers, outlier_rows
 from headway.operators.profiling import (
-    correlation_matrix,
     count_duplicates,
     count_missing,
     describe_categories,
@@ -114,3 +114,13 @@ def dwell_outlier_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 def subway_run_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Correlate the measures of the cleaned subway runs. The flat fare is constant, so it has no correlation."""
     return correlation_matrix(read_final_runs(spark, input_dir), RUN_MEASURES)
+
+
+def subway_rank_correlations(
+    spark: SparkSession,
+    input_dir: str,
+    columns: Sequence[str] = RUN_MEASURES,
+    methods: Sequence[str] = ("spearman", "kendall"),
+) -> DataFrame:
+    """Correlate the ranks of the cleaned subway runs' measures, which a few stuck runs cannot dominate."""
+    return correlations(read_final_runs(spark, input_dir), columns, methods)

@@ -18,6 +18,7 @@ from headway.operators.pivots import approx_distinct_cube, pivot_table, subtotal
 from headway.operators.reshape import MissingColumnError, coerce_types, select_columns, union_all, union_common
 from headway.reports.subway import approx_station_runs
 from headway.reports.taxi import approx_trim_thresholds
+from headway.operators.correlations import correlation_matrix
 from tests.support import assert_same_rows, physical_plan, rows_of, run_definition, settings
 
 SALES = [("n", "x", 1.0, 3), ("n", "x", 3.0, 1), ("n", None, 8.0, 2), (None, "x", 0.0, 4), (None, "x", None, 5)]
@@ -132,7 +133,7 @@ def test_profiles_of_odd_and_empty_tables(table):
 
 def test_correlation_is_null_where_a_column_is_constant_on_the_shared_rows(table):
     rows = table([(1.0, 0.1, None), (2.0, 0.1, None), (None, 0.7, None)], "a double, b double, c double")
-    matrix = {(a, b): rest for a, b, *rest in profiling.correlation_matrix(rows, rows.columns).collect()}
+    matrix = {(a, b): rest for a, b, *rest in correlation_matrix(rows, rows.columns).collect()}
     assert len(matrix) == 9
     assert (matrix["a", "b"], matrix["b", "a"], matrix["a", "c"]) == ([2, None], [2, None], [0, None])
     assert matrix["b", "b"] == [3, pytest.approx(1)]
