@@ -22,7 +22,7 @@ from headway.operators.spatial import join_points_in_shapes
 from headway.plans.job import Job
 from headway.scratch import materialize
 from headway.session import map_concurrently, run_concurrently
-from headway.sources.delimited import STANDARD, Dialect, read_csv
+from headway.sources.delimited import SPLIT_IF_POSSIBLE, Dialect, read_csv
 from headway.sources.schemas import SCHEMAS
 from headway.sources.store import TableStore, Warehouse
 from headway.sources.tables import read_table
@@ -59,10 +59,10 @@ def feed_schema(feed: str) -> StructType:
     return StructType([SCHEMAS["bus_facts"][name] for name in names])
 
 
-def convert_feeds(sources: Mapping[str, str], store: TableStore, dialect: Dialect = STANDARD) -> None:
+def convert_feeds(sources: Mapping[str, str], store: TableStore, dialect: Dialect = SPLIT_IF_POSSIBLE) -> None:
     """Replace one typed Parquet table per feed from its CSV source, given as feed name and path.
 
-    Under a `dialect` that is not `multiline`, a large file is split among tasks.
+    By default a large file is split among tasks, unless its source has a line break inside a field.
     """
     typed = {feed: read_csv(store.spark, path, feed_schema(feed), dialect) for feed, path in sources.items()}
     map_concurrently(store.spark, lambda feed: store.load(feed, typed[feed]), typed)

@@ -24,18 +24,20 @@ class Dialect:
     """How a CSV source is written.
 
     A bare empty field is always null; so is each of `null_tokens`, quoted or not. Turn `multiline` off for
-    sources without line breaks inside fields, so that Spark can split their large files among tasks.
+    sources without line breaks inside fields, so that Spark can split their large files among tasks. With None, a
+    search for such breaks decides, which costs a scan of the bare lines.
     `time_format` is a Spark datetime pattern for date and time columns that are not in ISO form.
     """
 
     delimiter: str = ","
     encoding: str = "UTF-8"
     null_tokens: Sequence[str] = ("",)
-    multiline: bool = True
+    multiline: bool | None = True
     time_format: str | None = None
 
 
 STANDARD = Dialect()
+SPLIT_IF_POSSIBLE = Dialect(multiline=None)
 # Reads back what `write_csv` wrote, with empty text and null kept apart.
 LOSSLESS = Dialect(null_tokens=())
 
@@ -52,7 +54,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, dialect: Dialec
         enforceSchema=False,
         sep=dialect.delimiter,
         encoding=dialect.encoding,
-        multiLine=dialect.multiline,
+        multiLine=_may_span_lines(spark, path, dialect) if dialect.multiline is None else dialect.multiline,
         escape='"',
         nullValue=_ABSENT,
     )
@@ -68,6 +70,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, dialect: Dialec
     return coerce_types(text.select(*values), {field.name: field.dataType for field in schema})
 
 
+def _may_span_lines(spark: SparkSession, path: str, dialect: Dialect) -> bool:
+    """A field that goes on to the next line leaves a quote open. Lines can be searched only where ASCII is ASCII."""
+    if dialect.encoding.upper() not in ("UTF-8", "US-ASCII", "ISO-8859-1"):
+        return True
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def write_csv(df: DataFrame, path: str, escape_formulas: bool = False) -> None:
     """Write headered UTF-8 CSV to a new folder, one file per task. Nested columns are written as JSON.
 

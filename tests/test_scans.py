@@ -16,7 +16,6 @@ from headway.dashboard.request import ChartRequest, run_chart
 from headway.operators.aggregates import Metric
 from headway.plans.bus import convert_feeds, feed_schema
 from headway.plans.job import Job
-from headway.sources.delimited import Dialect
 from headway.sources.store import TableStore
 from headway.sources.tables import read_table
 from tests.support import physical_plan, rows_of, settings, write_tables
@@ -66,11 +65,12 @@ def test_the_files_of_a_month_follow_its_size_and_not_the_tasks(spark, tmp_path)
     assert published.count() == 60_000
 
 
-def test_single_line_csv_is_split_among_tasks(spark, tmp_path):
-    source = tmp_path / "waits.csv"
-    source.write_text(",".join(feed_schema("waits").names) + "".join(f"\n{n},a,b,c,d,,0.5" for n in range(2000)))
+@pytest.mark.parametrize("route", ["a, quoted", "a\nline break"])
+def test_csv_is_split_among_tasks_unless_a_field_spans_lines(spark, tmp_path, route):
+    source, lines = tmp_path / "waits.csv", "".join(f'\n{n},"{route}",b,c,d,,0.5' for n in range(2000))
+    source.write_text(",".join(feed_schema("waits").names) + lines)
     store = TableStore(spark, f"{tmp_path}/out")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        convert_feeds({"waits": str(source)}, store, Dialect(multiline=False))
-    assert len(store.read("waits").inputFiles()) > 1
-    assert rows_of(store.read("waits"), "line_no") == [(n,) for n in range(2000)]
+        convert_feeds({"waits": str(source)}, store)
+    assert (len(store.read("waits").inputFiles()) > 1) == ("\n" not in route)
+    assert rows_of(store.read("waits"), "line_no", "route_id") == [(n, route) for n in range(2000)]
