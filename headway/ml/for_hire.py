@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-import json
-from dataclasses import asdict, dataclass
+import functools
+from collections.abc import Mapping
+from dataclasses import dataclass
 
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway import fs
 from headway.functions.columns import all_of, bucketize, present
 from headway.functions.numbers import finite
 from headway.functions.times import clock_seconds, is_weekend, seconds_between
 from headway.ml.encoding import Scaler, SlotEncoder, sparse_vector
+from headway.ml.stages import Stage
 from headway.operators.reshape import where_derived
 from headway.operators.sampling import DEFAULT_SEED, split_train_test
 from headway.plans.for_hire import clean_trips
@@ -67,39 +69,33 @@ def model_features(cleaned: DataFrame) -> DataFrame:
     return kept.select(pickup_unix, *ZONE_PAIR, *measures, *_FLAGS, "company", *_KINDS, *derived)
 
 
-@dataclass(frozen=True)
-class Preprocessor:
-    """Turns rows of `model_features` into feature vectors: the scaled numbers, then the one-hot slots."""
-
-    scaler: Scaler
-    encoder: SlotEncoder
+@dataclass(eq=False)
+class Preprocessing(Estimator, Stage):
+    """Learns the scaling and the vocabulary of a `Preprocessor` from the training rows of split `model_features`."""
 
-    @classmethod
-    def fit(cls, train: DataFrame) -> Preprocessor:
-        """Learn the scaling and the vocabulary from the training rows."""
+    def _fit(self, split: DataFrame) -> Preprocessor:
+        train = split.where("split = 'train'")
         parts = lambda: Scaler.fit(train, NUMERIC_FEATURES), lambda: SlotEncoder.fit(train, CATEGORICAL_FEATURES)
-        return cls(*run_concurrently(train.sparkSession, *parts))
+        scaler, encoder = run_concurrently(train.sparkSession, *parts)
+        return Preprocessor(scaler.means, scaler.deviations, encoder.vocabulary, encoder.size)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the sparse vector `features`, in the form that `read_vectors` hands to MLlib once it is written."""
-        width = len(NUMERIC_FEATURES)
-        indices = F.concat(F.lit(list(range(width))), F.transform("hot_slots", lambda slot: slot + width))
-        values = F.concat(F.array(*self.scaler.scaled()), F.array_repeat(F.lit(1.0), F.size("hot_slots")))
-        vector = sparse_vector(width + self.encoder.size, indices, values)
-        return self.encoder.with_hot_slots(rows).select(*rows.columns, vector.alias("features"))
 
-    def save(self, folder: str) -> None:
-        """Write the fitted statistics and the vocabulary to a new folder."""
-        self.encoder.vocabulary.write.parquet(f"{folder}/vocabulary")
-        fitted = {"scaler": asdict(self.scaler), "columns": self.encoder.columns, "slots": self.encoder.size}
-        fs.write_text(self.encoder.vocabulary.sparkSession, f"{folder}/fitted.json", json.dumps(fitted, indent=2))
+@dataclass(eq=False)
+class Preprocessor(Model, Stage):
+    """Turns rows of `model_features` into feature vectors: the scaled numbers, then the one-hot slots."""
+
+    means: Mapping[str, float]
+    deviations: Mapping[str, float]
+    vocabulary: DataFrame
+    slots: int
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Preprocessor:
-        """Read back what `save` wrote."""
-        fitted = json.loads(fs.read_text(spark, f"{folder}/fitted.json"))
-        vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-        return cls(Scaler(**fitted["scaler"]), SlotEncoder(fitted["columns"], vocabulary, fitted["slots"]))
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        """Add the sparse vector `features`, in the form that `read_vectors` hands to MLlib once it is written."""
+        width, scaled = len(NUMERIC_FEATURES), Scaler(self.means, self.deviations).scaled()
+        indices = F.concat(F.lit(list(range(width))), F.transform("hot_slots", lambda slot: slot + width))
+        values = F.concat(F.array(*scaled), F.array_repeat(F.lit(1.0), F.size("hot_slots")))
+        encoded = SlotEncoder(CATEGORICAL_FEATURES, self.vocabulary, self.slots).with_hot_slots(rows)
+        return encoded.select(*rows.columns, sparse_vector(width + self.slots, indices, values).alias("features"))
 
 
 def unpack_vectors(encoded: DataFrame) -> DataFrame:
@@ -112,11 +108,12 @@ def unpack_vectors(encoded: DataFrame) -> DataFrame:
 
 def write_training_set(job: Job, cleaned: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split cleaned trips 80/20, save a preprocessor fitted on the training rows, and write both sets with it."""
-    split = job.stage("fhvhv_split", lambda: split_train_test(model_features(cleaned), seed=seed))
-    folder = job.save("fhvhv_preprocessor", lambda path: Preprocessor.fit(split.where("split = 'train'")).save(path))
+    features = job.stage("fhvhv_features", lambda: model_features(cleaned))
+    split = functools.cache(lambda: split_train_test(features, seed=seed))
+    folder = job.save("fhvhv_preprocessor", lambda path: Preprocessing().fit(split()).save(path))
 
     def encode() -> DataFrame:
-        encoded = Preprocessor.load(job.spark, folder).transform(split).withColumnRenamed(LABEL, "label")
+        encoded = Preprocessor.load(folder).transform(split()).withColumnRenamed(LABEL, "label")
         return encoded.select("pickup_unix", *ZONE_PAIR, "trip_miles", "label", "split", "features")
 
     return job.stage("fhvhv_ml", encode, partition_by=["split"])

@@ -41,15 +41,16 @@ def lookup_join(
     else:
         measured = map_concurrently(facts.sparkSession, _measure, [_align_keys(one, facts, keys) for one in lookups])
 
-    hot = None if all(small for _, small in measured) else _hot_keys(facts, keys)
+    # The keys of a stream cannot be counted beforehand; the size of its batches bounds a task instead.
+    hot = None if facts.isStreaming or all(small for _, small in measured) else _hot_keys(facts, keys)
     joined = facts if hot is None else _salt_facts(facts, hot, keys)
     for lookup, small in measured:
         if small:
             joined = join_on(joined, F.broadcast(lookup), keys, how, match_nulls)
         else:
+            copies, salted = (lookup, keys) if hot is None else (_copy_per_salt(lookup, hot, keys), [*keys, _SALT])
             # Without the hint, Spark might still broadcast the lookup on the word of its compressed size.
-            copies = _copy_per_salt(lookup, hot, keys).hint("merge")
-            joined = join_on(joined, copies, [*keys, _SALT], how, match_nulls)
+            joined = join_on(joined, copies.hint("merge"), salted, how, match_nulls)
     return joined if hot is None else joined.drop(_SALT)
 
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -18,9 +17,9 @@ from headway.ml.fare_data import (
     LABEL,
     ONE_HOT_FEATURES,
     SCALED_FEATURES,
-    FarePreprocessor,
+    FarePreprocessing,
 )
-from headway.ml.fare_model import FareModel, in_dollars, learn_embeddings
+from headway.ml.fare_model import fare_pipeline, in_dollars, learn_embeddings
 from headway.scratch import materialize
 from headway.sources.store import TableStore
 from tests.support import rows_of
@@ -62,14 +61,21 @@ def test_fare_metrics_follow_from_the_predictions(spark, small_dir, small_output
     assert bands.agg(F.sum("trips")).first()[0] == metrics["test"].trips
 
 
+def test_the_saved_pipeline_alone_gives_the_same_predictions(spark, small_output, predictions):
+    stages = TableStore(spark, f"{small_output}/stages")
+    reloaded = PipelineModel.load(stages.folders("fare_model")[0]).transform(stages.read("fare_inputs"))
+    assert reloaded.columns == [*stages.read("fare_inputs").columns, "predicted"]
+    assert sorted(reloaded.toPandas().predicted) == sorted(predictions.predicted)
+
+
 def test_a_saved_fare_model_predicts_odd_trips_without_their_label(spark, small_output, predictions):
     stages = TableStore(spark, f"{small_output}/stages")
     trips = stages.read("fare_inputs").drop(LABEL).limit(5)
     blank = trips.withColumns({name: F.lit(None).cast(kind) for name, kind in trips.dtypes})
     unseen = trips.withColumns({name: F.lit(-70_000) for name in ID_FEATURES})
     absurd = trips.withColumn("trip_distance", F.lit(1e300))
-    model = FareModel.load(spark, stages.folders("fare_model")[0])
-    assert np.isfinite(model.predict(blank.union(unseen).union(absurd)).toPandas().predicted).sum() == 15
+    model = PipelineModel.load(stages.folders("fare_model")[0])
+    assert np.isfinite(model.transform(blank.union(unseen).union(absurd)).toPandas().predicted).sum() == 15
 
 
 def test_later_trips_are_scored_well_by_a_model_of_earlier_ones(spark, small_dir, small_output, predictions):
@@ -101,7 +107,7 @@ def test_zones_that_price_distance_alike_get_embeddings_alike(table, count):
     blanks = dict.fromkeys(unknown, F.lit(None).cast("int")) | dict.fromkeys(BINARY_FEATURES, F.lit(False))
     split = trips.withColumns({**blanks, "split": F.expr(f"if(draw < {count} * 0.75, 'train', 'test')")})
 
-    learned = learn_embeddings(split, FarePreprocessor.fit(split.where("split = 'train'"), logged=[]))
+    learned = learn_embeddings(split, FarePreprocessing(logged=[]).fit(split))
     assert learned.held_out_r2 > 0.9
     vectors = np.array([vector for _, vector in rows_of(learned.table, "id", "embedding")])
     distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
@@ -115,14 +121,14 @@ def test_a_stray_id_shares_nothing_with_a_real_one(table):
     unknown = {*SCALED_FEATURES, *ID_FEATURES, *ONE_HOT_FEATURES} - set(trips.columns)
     blanks = dict.fromkeys(unknown, F.lit(None).cast("int")) | dict.fromkeys(BINARY_FEATURES, F.lit(False))
     split = trips.withColumns({**blanks, "split": F.expr("if(draw < 240, 'train', 'validation')")})
-    preprocessor = FarePreprocessor.fit(split.where("split = 'train'"), logged=[])
+    preprocessor = FarePreprocessing(logged=[]).fit(split)
 
     offsets = dict(rows_of(learn_embeddings(split, preprocessor).table, "id", "offset"))
     assert offsets[39] < offsets[999]
 
-    linear = replace(FareModel.fit(split, preprocessor, EarlyStopping(max_rounds=1)), ensembles=[])
+    linear = fare_pipeline([], EarlyStopping(max_rounds=1)).fit(split)
     asked = split.where("draw = 0").withColumn("pulocationid", F.explode(F.lit([39, 327, 359, 999])))
-    fares = dict(rows_of(linear.predict(asked), "pulocationid", "predicted"))
+    fares = dict(rows_of(linear.transform(asked), "pulocationid", "predicted"))
     assert [fares[39], fares[999]] == pytest.approx([10, 90], rel=0.01)
     assert fares[327] == fares[359] != fares[39]
 
