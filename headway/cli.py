@@ -9,6 +9,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 from typing import Any
 
@@ -18,14 +19,24 @@ from pyspark.sql import DataFrame, SparkSession
 from headway import dashboard, ml, plans, reports
 from headway.dashboard.access import run_sql
 from headway.dashboard.request import ChartRequest, RequestError, run_chart
-from headway.operators.reshape import MissingColumnError
+from headway.operators.reshape import MissingColumnError, local_table
+from headway.plans.subway_ingest import FEED_TABLE, held_archives, ingest_new_dates, rejected_archives, reload_dates
 from headway.session import build_session
+from headway.sources.archives import read_landed_files
 from headway.sources.delimited import write_csv
 from headway.sources.jdbc import JdbcWarehouse
 from headway.sources.store import MissingTableError, TableStore
 from headway.streaming.jobs import Landing, ingest_archives, track_run_spans, track_zone_demand
+from headway.streaming.landing import ingest_landing_folder
+from headway.streaming.scoring import deploy_fare_model, score_fares
 
-STREAMS = {"archives": ingest_archives, "run_spans": track_run_spans, "zone_demand": track_zone_demand}
+STREAMS = {
+    "archive_files": ingest_landing_folder,
+    "archives": ingest_archives,
+    "fares": score_fares,
+    "run_spans": track_run_spans,
+    "zone_demand": track_zone_demand,
+}
 
 
 def runnable() -> dict[str, Callable[..., DataFrame]]:
@@ -63,15 +74,33 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         arguments["output_dir"] = args.output
     if args.jdbc:
         arguments["warehouse"] = JdbcWarehouse(spark, **args.jdbc)
+    return _call(args.name, function, spark, args.input, **arguments)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    landing = Landing(args.landing, poll_every=args.poll_every)
+    return _call(args.name, STREAMS[args.name], spark, landing, args.output, **dict(args.set))
+
+
+def _call(name: str, function: Callable[..., DataFrame], /, *folders: Any, **arguments: Any) -> DataFrame:
     try:
-        inspect.signature(function).bind(spark, args.input, **arguments)
+        inspect.signature(function).bind(*folders, **arguments)
     except TypeError as error:
-        raise SystemExit(f"headway: {args.name}: {error}") from error
-    return function(spark, args.input, **arguments)
+        raise SystemExit(f"headway: {name}: {error}") from error
+    return function(*folders, **arguments)
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return STREAMS[args.name](spark, Landing(args.landing, poll_every=args.poll_every), args.output)
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    archives, store = read_landed_files(spark, args.landing), TableStore(spark, args.output)
+    if args.reload:
+        reload_dates(archives, local_table(spark, zip(args.reload), "service_date date"), store)
+    else:
+        ingest_new_dates(archives, store)
+    return rejected_archives(held_archives(store.read(FEED_TABLE)))
+
+
+def _deploy(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return local_table(spark, [(deploy_fare_model(spark, args.input, args.output, args.cutoff),)], "model_dir string")
 
 
 def _chart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -111,6 +140,17 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, metavar="FOLDER")
     stream.add_argument("--output", required=True, metavar="FOLDER")
     stream.add_argument("--poll-every", metavar="INTERVAL", help='keep watching, such as every "1 minute"')
+    stream.add_argument("--set", help="another argument of the function", **settings)
+
+    ingest = command("ingest", _ingest, "load new dates from a folder of archives, and list the rejected files")
+    ingest.add_argument("--landing", required=True, metavar="FOLDER")
+    ingest.add_argument("--output", required=True, metavar="FOLDER")
+    ingest.add_argument("--reload", nargs="+", type=date.fromisoformat, metavar="DATE", help="load these anew instead")
+
+    deploy = command("deploy", _deploy, "fit and save a fare model that prices raw trips")
+    deploy.add_argument("--input", required=True, metavar="FOLDER", help="the raw tables")
+    deploy.add_argument("--output", required=True, metavar="FOLDER")
+    deploy.add_argument("--cutoff", required=True, metavar="DATE", help="fit on the trips before it")
 
     chart = command("chart", _chart, "answer a chart request on a published table")
     chart.add_argument("table")
@@ -141,4 +181,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.export:
         write_csv(result, args.export, escape_formulas=True)
     else:
-        result.show(args.show)
+        result.show(args.show, truncate=120)
