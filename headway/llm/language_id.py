@@ -7,7 +7,6 @@ cross-entropy of the text against that language. The language with the lowest wi
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm.batches import offsets_of, ship_library, slices
+from headway.llm.batches import offsets_of, resident, ship_library, slices
 
 UNDETERMINED = "und"
-# A phrase also ends every so many bytes, so that all stretches of all texts can be parsed side by side.
-STRETCH_BYTES = 512
 
+# Texts are parsed side by side in stretches of so many bytes. These two affect only the work.
+_STRETCH_BYTES, _RUN_UP_BYTES = 512, 64
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 _PADDING, _UNSEEN = 0, 1
 _PREDICTION = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("bits_per_byte", pa.float64())])
@@ -129,10 +128,11 @@ def normalise(text: str) -> bytes:
 
 def count_phrases(texts: Sequence[bytes], samples: tuple[bytes, ...]) -> np.ndarray:
     """Return how many phrases each normalised text (row) needs from each sample (column)."""
-    stretches = [-(-len(text) // STRETCH_BYTES) for text in texts]
-    padded = b"".join(text.ljust(count * STRETCH_BYTES, b"\0") for text, count in zip(texts, stretches))
-    steps = np.ascontiguousarray(np.frombuffer(padded, np.uint8).reshape(-1, STRETCH_BYTES).T)
-    phrases = np.column_stack([parser.parse(steps) for parser in _parsers(samples)])
+    # At least one byte of padding ends each text, and with it the text's last phrase.
+    stretches = [len(text) // _STRETCH_BYTES + 1 for text in texts]
+    padded = b"".join(text.ljust(count * _STRETCH_BYTES, b"\0") for text, count in zip(texts, stretches))
+    steps = np.ascontiguousarray(np.frombuffer(padded, np.uint8).reshape(-1, _STRETCH_BYTES).T)
+    phrases = np.column_stack([parser.parse(steps) for parser in resident(_parsers, samples)])
     return np.add.reduceat(phrases, offsets_of(stretches)[:-1], dtype=np.int64)
 
 
@@ -184,14 +184,35 @@ class _Parser:
         self.table, self.idle = table.ravel(), idle * width
 
     def parse(self, steps: np.ndarray) -> np.ndarray:
-        """Count the phrases in each column of a matrix of bytes."""
-        states, phrases = np.full(steps.shape[1], self.idle, np.int32), np.zeros(steps.shape[1], np.int16)
+        """Count the phrases that open in each column of a matrix of bytes, whose columns follow one another.
+
+        Greedy parses from different starts soon fall into step, so a short run-up mostly finds the state in which
+        a column begins. Wherever the column before it ends in another state, it is parsed again from that one.
+        """
+        run_up, _ = self._advance(np.full(steps.shape[1], self.idle, np.int32), steps[-_RUN_UP_BYTES:])
+        starts = np.roll(run_up, 1)
+        ends, phrases = self._advance(starts, steps)
+        for column in np.flatnonzero(starts[1:] != ends[:-1]) + 1:
+            while column < len(starts) and starts[column] != ends[column - 1]:
+                starts[column] = ends[column - 1]
+                ends[column], phrases[column] = self._advance_one(int(starts[column]), steps[:, column])
+                column += 1
+        return phrases
+
+    def _advance(self, states: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros(len(states), np.int16)
         for step in steps:
             states = self.table.take(states + self.columns.take(step))
             phrases += states < self.idle
-        return phrases
+        return states, phrases
+
+    def _advance_one(self, state: int, stretch: np.ndarray) -> tuple[int, int]:
+        table, phrases = memoryview(self.table), 0
+        for column in self.columns.take(stretch).tolist():
+            state = table[state + column]
+            phrases += state < self.idle
+        return state, phrases
 
 
-@functools.lru_cache(maxsize=1)
 def _parsers(samples: tuple[bytes, ...]) -> list[_Parser]:
     return [_Parser(sample) for sample in samples]

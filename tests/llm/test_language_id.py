@@ -1,11 +1,12 @@
 from __future__ import annotations
 
+import math
 import random
 import zlib
 
 import pytest
 
-from headway.llm.language_id import STRETCH_BYTES, LanguageModel, count_phrases, identify_languages, keep_identified
+from headway.llm.language_id import LanguageModel, count_phrases, identify_languages, keep_identified, normalise
 from headway.llm.queries import language_report
 from tests.llm.support import DOCS, gibberish
 from tests.support import rows_of
@@ -17,7 +18,7 @@ MODEL = LanguageModel(("aa", "ab", "bb"), (b" one two three ", b" one two three
 def parse_by_searching(text: bytes, sample: bytes) -> int:
     phrases, start = 0, 0
     for at in range(len(text)):
-        if at % STRETCH_BYTES == 0 or text[start : at + 1] not in sample:
+        if at == 0 or text[start : at + 1] not in sample:
             phrases, start = phrases + 1, at
     return phrases
 
@@ -30,6 +31,22 @@ def test_the_automata_find_the_longest_matches():
     assert count_phrases(texts, samples).tolist() == expected
 
 
+def test_a_match_runs_on_however_long_it_is():
+    samples = (b"abc " * 333, gibberish(random.Random(41), 900).encode())
+    texts = [b"abc " * 5000, samples[1] * 3, b"a" * 512, b"abc " * 256]
+    expected = [[parse_by_searching(text, sample) for sample in samples] for text in texts]
+    assert count_phrases(texts, samples).tolist() == expected and expected[1][1] == 3
+
+
+def test_predictions_equal_a_plain_parser(table):
+    chance = random.Random(42)
+    samples = tuple(normalise(gibberish(chance, words, "abcd")) for words in (150, 200, 250))
+    texts = [gibberish(chance, chance.choice([3, 40, 1500]), "abcd") for _ in range(40)]
+    costs = ([parse_by_searching(normalise(text), s) * math.log2(len(s)) for s in samples] for text in texts)
+    found = identify_languages(table(enumerate(texts), DOCS), LanguageModel(tuple("xyz"), samples))
+    assert rows_of(found, "doc_id", "lang_pred") == list(enumerate("xyz"[bits.index(min(bits))] for bits in costs))
+
+
 def test_the_sample_is_bounded_and_ignores_order_and_copies(table):
     chance = random.Random(14)
     rows = [(n, gibberish(chance, 50), "ab"[n % 2]) for n in range(60)]
@@ -42,7 +59,7 @@ def test_the_sample_is_bounded_and_ignores_order_and_copies(table):
 
 
 def test_odd_rows(table):
-    texts = [(1, "DOS, tres!"), (1, "DOS, tres!"), (2, "dos " * 999 + "one two " * 99_999), (3, "漢字"), (4, "1 €"), (5, "")]
+    texts = [*[(1, "DOS, tres!")] * 2, (2, "dos " * 999 + "one two " * 99_999), (3, "漢字"), (4, "1 €"), (5, "")]
     docs = table([(*row, "x", "y") for row in [*texts, (None, None)]], f"{DOCS}, score string, row string")
     found = identify_languages(docs, MODEL)
     assert found.columns == ["doc_id", "text", "score", "row", "lang_pred", "bits_per_byte"]
