@@ -32,13 +32,15 @@ def dedup_lines(
     min_chars: int = 1,
     id_col: str = "doc_id",
     text_col: str = "text",
+    chars_per_edit: int = 10,
 ) -> DataFrame:
     """Remove every line that is within `max_edits` character edits of an earlier line of the input.
 
     Return `row`, the input's columns with the shortened text, and `removed_lines`, numbered from 0. Lines end at
     line feeds, and are ordered by document id (null last) and then position. Blank lines and those under
-    `min_chars` always stay and remove nothing. A line has about length ** max_edits variants, so bounds above 1
-    suit only short lines.
+    `min_chars` always stay and remove nothing. An edit changes the meaning of a short line, as from `x = 1` to
+    `y = 1`, so lines under `max_edits` times `chars_per_edit` match only their exact copies. A line has about
+    length ** max_edits variants, so bounds above 1 suit only short lines.
 
     A null text stays null, and a text that loses all its lines becomes empty. A hash of the text orders documents
     that share an id. Rows with the same id and text are one document delivered twice, and get the same result.
@@ -49,8 +51,8 @@ def dedup_lines(
     keyed = keyed_documents(docs, id_col, text_col)
     lines = _lines(keyed).withColumn("length", F.length("line"))
     lines = lines.where(F.col("line").rlike(r"\S") & (F.col("length") >= min_chars))
-    hashed = lines.select("place", content_key(F.col("line")).alias("key"), _segment_keys(max_edits).alias("segments"))
-    hashed = materialize(hashed, "lines")
+    segments = F.when(F.col("length") >= max_edits * chars_per_edit, _segment_keys(max_edits)).alias("segments")
+    hashed = materialize(lines.select("place", content_key(F.col("line")).alias("key"), segments), "lines")
 
     copied = hashed.groupBy("key.high", "key.low").count().where("count > 1")
     copied = materialize(copied.select(F.struct("high", "low").alias("key")), "copied-lines")

@@ -27,7 +27,7 @@ def test_the_join_equals_comparing_all_lines(spark, table, max_edits, limits):
     docs = [(start, "\n".join(lines[start : start + 8])) for start in range(0, 320, 8)]
     expected = [(start, "\n".join(lines[n] for n in range(start, start + 8) if not repeats[n])) for start, _ in docs]
     with settings(spark, limits):
-        assert rows_of(dedup_lines(table(docs[::-1], DOCS), max_edits).select("row.*")) == expected
+        assert rows_of(dedup_lines(table(docs[::-1], DOCS), max_edits, chars_per_edit=0).select("row.*")) == expected
 
 
 def test_untouched_documents_stay_whole_in_a_shuffled_join(spark, table):
@@ -47,6 +47,7 @@ def test_odd_rows(table):
         (3, long_line[:70_000] + long_line[70_001:]),
         (4, None),
         (5, ""),
+        (6, "{\nx = 1\ny = 1\nx = 1\n}"),
         (None, "first line\nlast"),
     ]
     docs = table([(*row, 9, "x") for row in texts], f"{DOCS}, removed_lines int, doc string")
@@ -57,6 +58,7 @@ def test_odd_rows(table):
         (3, "", 9, "x", [0]),
         (4, None, 9, "x", []),
         (5, "", 9, "x", []),
+        (6, "{\nx = 1\ny = 1\n}", 9, "x", [3]),
         (None, "last", 9, "x", [0]),
     ]
     assert dedup_lines(table([], DOCS)).count() == 0
