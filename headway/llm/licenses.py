@@ -1,9 +1,9 @@
 """Licence scans: an exact set-containment join of text blocks with licence templates.
 
-A block is a line, and it matches a template if it holds at least a threshold share of the template's distinct
-words. Words are ranked from rare to common over the whole corpus. A match must then share one of the template's
-first few words (prefix filter), hold enough words (length filter), and have enough of them left from the first
-shared one on (positional filter). Only such pairs are verified, and the texts are never shuffled.
+A block is a line, and it matches a template if it holds at least a threshold share of the template's tokens: its
+distinct words and pairs of neighbouring words. Tokens are ranked from rare to common over the whole corpus. A match
+must then share one of the template's first few (prefix filter), hold enough (length filter), and have enough left
+from the first shared one on (positional filter). Only such pairs are verified, and the texts are never shuffled.
 
 A hard-wrapped notice fills no single line, so short stretches of words across line breaks can join as blocks too.
 """
@@ -15,7 +15,8 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 from functools import partial
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -36,8 +37,16 @@ _SCANNED = """id long, n_words long, mentions array<struct<word: long, label: st
 # A wrapped notice may be this many times as long as its template: room for a comment word or number on every line.
 _WRAP_ROOM = 2
 
-# A template's distinct words, how many of them a match needs, and the longest stretch of words that may hold them.
-_Notice = tuple[frozenset[bytes], int, int]
+_Token = tuple[bytes, ...]
+
+
+class _Notice(NamedTuple):
+    """A template's tokens and distinct words, the fewest words of a match, and the longest stretch to hold them."""
+
+    tokens: frozenset[_Token]
+    words: frozenset[bytes]
+    needed: int
+    reach: int
 
 
 def scan_licenses(
@@ -49,15 +58,19 @@ def scan_licenses(
     id_col: str = "doc_id",
     text_col: str = "text",
     wrapped: bool = False,
+    word_pairs: bool = True,
 ) -> DataFrame:
     """Return each row's id, `n_words`, `mentions`, `matches`, `labels` and `score`.
 
     `mentions` has the word position and label of every place where one of the `phrases` stands. `matches` has the
-    number, label and containment of every block that holds `threshold` of a template's words. Both count from 0.
+    number, label and containment of every block that holds `threshold` of a template's tokens. Both count from 0.
     `labels` are the distinct labels of both, sorted, and `score` is the best containment, or 0 without a match.
     With `wrapped`, a template also matches a stretch of up to twice its length in words, however many blocks that
     crosses. Such a match has the number of the block in which it starts.
 
+    The `word_pairs` keep prose that merely has a short template's words from matching. A block holds a pair even
+    with one word between the two, such as the mark of a comment line. Without them, only words are tokens.
+
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Texts are read whole, and
     null counts as empty. Each row gives one row, even if its id is null or repeats, and templates that tie are all
     reported. Other columns are ignored, and an empty table gives no rows.
@@ -65,11 +78,11 @@ def scan_licenses(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     worded = [(label, words_of(text.encode())) for label, texts in templates.items() for text in texts]
-    word_sets = [(label, set(words)) for label, words in worded]
-    vocabulary = {word: token for token, word in enumerate(sorted(set().union(*(words for _, words in word_sets))))}
+    held = [frozenset(chain(zip(words), pairwise(words if word_pairs else ()))) for _, words in worded]
+    vocabulary = {token: number for number, token in enumerate(sorted(frozenset().union(*held)))}
     notices = [
-        (frozenset(words), _needed(len(set(words)), threshold), _WRAP_ROOM * len(words))
-        for _, words in worded
+        _Notice(tokens, frozenset(words), _needed(len(set(words)), threshold), _WRAP_ROOM * len(words))
+        for tokens, (_, words) in zip(held, worded)
         if wrapped and words
     ]
     separator = block_separator.encode()
@@ -77,7 +90,7 @@ def scan_licenses(
     scanned = map_slices(docs.select(F.col(id_col).cast("long"), utf8_bytes(text_col)), read, _SCANNED)
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()), "scanned")
 
-    token_sets = [(label, [vocabulary[word] for word in words]) for label, words in word_sets if words]
+    token_sets = [(label, list(map(vocabulary.get, tokens))) for tokens, (label, _) in zip(held, worded) if tokens]
     found = _contained(scanned.select("row", F.inline("blocks")), token_sets, len(vocabulary), threshold)
     matches = F.array_sort(F.collect_set(F.struct("block", "label", "containment")))
     joined = scanned.drop("blocks").join(found.groupBy("row").agg(matches.alias("matches")), "row", "left")
@@ -96,13 +109,13 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
 
 
-def _needed(distinct_words: int, threshold: float) -> int:
-    return math.ceil(Fraction(str(threshold)) * distinct_words)
+def _needed(size: int, threshold: float) -> int:
+    return math.ceil(Fraction(str(threshold)) * size)
 
 
 def _read_texts(
     batch: pa.RecordBatch,
-    vocabulary: dict[bytes, int],
+    vocabulary: dict[_Token, int],
     phrases: dict[str, str],
     separator: bytes,
     notices: Sequence[_Notice],
@@ -116,24 +129,24 @@ def _read_texts(
         counts.append(len(words))
         mentions.append(sorted((at, label) for phrase, label in sought for at in _places(phrase, words)))
         lines = [words_of(block) for block in text.split(separator)]
-        shared = [known.intersection(line) for line in lines]
-        held = chain(enumerate(shared), _wrapped_blocks(lines, frozenset().union(*shared), notices))
-        blocks.append([(at, [vocabulary[word] for word in found]) for at, found in held if found])
+        held = chain(enumerate(_tokens_among(known, line) for line in lines), _wrapped_blocks(lines, notices))
+        blocks.append([(at, list(map(vocabulary.get, found))) for at, found in held if found])
     return batch.column(0), counts, mentions, blocks
 
 
-def _wrapped_blocks(
-    lines: list[list[bytes]], present: frozenset[bytes], notices: Sequence[_Notice]
-) -> Iterator[tuple[int, frozenset[bytes]]]:
-    """Yield the first line and the template's words of each stretch that holds a notice across a line break."""
-    possible = [(wanted, needed, reach) for wanted, needed, reach in notices if len(wanted & present) >= needed]
-    if not possible:
-        return
+def _tokens_among(wanted: frozenset[_Token], words: list[bytes]) -> frozenset[_Token]:
+    single = wanted.intersection(zip(words))
+    return single and single | wanted.intersection(chain(pairwise(words), zip(words, words[2:])))
+
+
+def _wrapped_blocks(lines: list[list[bytes]], notices: Sequence[_Notice]) -> Iterator[tuple[int, frozenset[_Token]]]:
+    """Yield the first line and the template's tokens of each stretch that has a notice's words across a line break."""
     words, ends = list(chain.from_iterable(lines)), list(accumulate(map(len, lines)))
-    for wanted, needed, reach in possible:
-        for first, last in _stretches(words, wanted, needed, reach):
+    present = frozenset(words)
+    for notice in (notice for notice in notices if len(notice.words & present) >= notice.needed):
+        for first, last in _stretches(words, notice.words, notice.needed, notice.reach):
             if ends[line := bisect_right(ends, first)] <= last:
-                yield line, wanted.intersection(words[first : last + 1])
+                yield line, _tokens_among(notice.tokens, words[first : first + notice.reach])
 
 
 def _stretches(words: list[bytes], wanted: frozenset[bytes], needed: int, reach: int) -> list[tuple[int, int]]:
@@ -163,7 +176,7 @@ def _places(phrase: list[bytes], words: list[bytes]) -> list[int]:
 def _contained(
     blocks: DataFrame, templates: Sequence[tuple[str, list[int]]], vocabulary_size: int, threshold: float
 ) -> DataFrame:
-    """Join blocks to the templates that they contain. What is collected is one count per word of the templates."""
+    """Join blocks to the templates that they contain. What is collected is one count per token of the templates."""
     frequency = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
     rarest_first = sorted(range(vocabulary_size), key=lambda token: frequency.get(token, 0))
     rank_of = {token: rank for rank, token in enumerate(rarest_first)}

@@ -14,8 +14,12 @@ from tests.llm.support import DOCS
 from tests.support import assert_same_rows, rows_of, run_definition
 
 
-@pytest.mark.parametrize("threshold", ["0.4", "0.7", "1"])
-def test_the_filters_lose_no_block(table, threshold):
+@pytest.mark.parametrize(("threshold", "pairs"), [("0.4", False), ("0.7", False), ("1", False), ("0.6", True)])
+def test_the_filters_lose_no_block(table, threshold, pairs):
+    def containment(block: list[str], template: list[str]) -> Fraction:
+        wanted = {*template, *(zip(template, template[1:]) if pairs else ())}
+        return Fraction(len(wanted & {*block, *zip(block, block[1:]), *zip(block, block[2:])}), len(wanted))
+
     chance, words = random.Random(3), [f"w{n}" for n in range(24)]
     templates = {f"t{n}": [" ".join(chance.sample(words, size))] for n, size in enumerate((3, 4, 5, 7, 10, 10))}
     docs = [[chance.choices(words, range(1, 25), k=chance.randint(0, 30)) for _ in range(5)] for _ in range(80)]
@@ -24,10 +28,10 @@ def test_the_filters_lose_no_block(table, threshold):
         for doc_id, blocks in enumerate(docs)
         for number, block in enumerate(blocks)
         for label, (text,) in templates.items()
-        if (share := Fraction(len(set(block) & set(text.split())), len(text.split()))) >= Fraction(threshold)
+        if (share := containment(block, text.split())) >= Fraction(threshold)
     ]
     rows = [(doc_id, "\n".join(map(" ".join, blocks))) for doc_id, blocks in enumerate(docs)]
-    found = scan_licenses(table(rows, DOCS), templates, threshold=float(threshold))
+    found = scan_licenses(table(rows, DOCS), templates, threshold=float(threshold), word_pairs=pairs)
     assert expected and rows_of(found.selectExpr("doc_id", "inline(matches)")) == expected
 
 
@@ -82,6 +86,8 @@ def test_a_wrapped_notice_counts_once_and_scattered_words_do_not(table):
         f"Read the\n{notice}\n\n{notice}",
         "That is all\nAll rights reserved.\nAll done",
         "All seats\nin the first five rows have equal rights\nand none of them can ever be reserved",
+        "All seats were reserved for the civil rights march.",
+        "The MIT student was released on bail after driving under the influence without a license.",
         None,
     ]
     found = scan_licenses(table(enumerate(texts), DOCS), wrapped=True).selectExpr("doc_id", "inline(matches)")
