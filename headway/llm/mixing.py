@@ -69,7 +69,8 @@ def plan_mix(
     The prefix sum runs in cells of one size class and one range of hashes, so no task gets a whole source.
 
     Null is a source like any other, and ids may be null or repeat; identical rows draw separately. A null or blank
-    text has size 0 and is never taken. An empty table gives no rows. Input columns cannot clash, being inside `row`.
+    text has size 0 and is never taken, and a long one is counted and taken whole. An empty table gives no rows.
+    Input columns cannot clash, being inside `row`.
     """
     if budget_share < 0 or max_repeats < 1:
         raise ValueError("the budget cannot be negative, and a document must be allowed at least once")

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
@@ -39,6 +40,21 @@ def test_each_document_gets_its_expectation_rounded(spark, table):
     assert rows_of(plan_mix(table(rows, SOURCED), weigh, seed=1), *columns) != plan
 
 
+def test_the_mix_equals_one_sequential_pass_through_each_source(table):
+    chance = random.Random(43)
+    sizes = [200_000, *(int(chance.paretovariate(1.2) * 300) for _ in range(800))]
+    docs = table([(n, "w " * size, "aab"[n % 3]) for n, size in enumerate(sizes)], SOURCED)
+    drawn = docs.selectExpr("source", "xxhash64(0, doc_id, text) AS draw", "doc_id", "xxhash64(0, source) AS offset")
+    in_order, expected = sorted(drawn.collect(), key=lambda r: (int(16 * math.log2(sizes[r.doc_id] + 1)), r.draw)), {}
+    for source in "ab":
+        own = [row for row in in_order if row.source == source]
+        rate = Fraction(sum(sizes), 2 * sum(sizes[row.doc_id] for row in own))
+        reached = Fraction(own[0].offset % 10**12, 10**12)
+        for row in own:
+            expected[row.doc_id], reached = math.floor(reached + rate) - math.floor(reached), reached + rate
+    assert dict(rows_of(plan_mix(docs, cyclic_weights([1])), "row.doc_id", "copies")) == expected
+
+
 def test_many_lanes_do_not_make_the_documents_shuffle_twice(spark, table):
     docs = table([(n, "w " * (1 + n % 20), "abc"[n % 3]) for n in range(3000)], SOURCED)
     with settings(spark, {"spark.sql.shuffle.partitions": "32", sizing.BROADCAST_ROWS: "250"}):
