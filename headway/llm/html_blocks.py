@@ -9,6 +9,8 @@ from collections import Counter
 from enum import IntEnum
 from typing import NamedTuple
 
+from xxhash import xxh64_intdigest
+
 # HTML elements by their part in a page's text.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure"
@@ -19,13 +21,22 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 RAW_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
+CODE_TAGS = frozenset("code pre samp".split())
 
-# Words in a class, id or role that mark page furniture.
+# Words in a class, id or role that mark what is never the main text.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation"
-    " newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored"
-    " subscribe".split()
+    "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments complementary consent"
+    " contentinfo cookie cookies dialog newsletter pagination popup promo replies reply subscribe".split()
+)
+# Words that mostly mark furniture, but also name wrappers of the whole page and sections of an article.
+DOUBTFUL_WORDS = frozenset(
+    "alert banner footer header masthead menu modal nav navbar navigation notice related share sidebar social sponsor"
+    " sponsored".split()
+)
+# Words that say what kind of box something is, and nothing about a subject.
+BOX_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container content icons inline inner item items left"
+    " link links list media news panel post posts right section stories this tools top widget wrap wrapper".split()
 )
 
 _MARKUP = re.compile(
@@ -40,7 +51,7 @@ _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for
 _DESCRIBING_CLASS = re.compile(
     r"\b(?:has|no|with|without)[-_]\S+ | (?<!\S)(?:category|tag)-\S+ | \bcomments[-_](?:open|closed)\b", re.VERBOSE
 )
-_PATH_CHARS = 60
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
 class Zone(IntEnum):
@@ -55,19 +66,25 @@ class Zone(IntEnum):
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags, with the end of its tag path and the share of it that is links."""
+    """Text between two block-level tags, with a hash of its tag path and the share of it that is links.
+
+    `doubts` counts the elements around it that have one of the `DOUBTFUL_WORDS`.
+    """
 
     text: str
-    path: str
+    path: int
     zone: Zone
+    doubts: int
     link_share: float
 
 
 class _Element(NamedTuple):
     tag: str
-    path: str
+    path: int
     zone: Zone
+    doubts: int
     in_link: bool
+    in_code: bool
 
 
 def split_blocks(page: str) -> list[Block]:
@@ -95,7 +112,7 @@ class _Reader:
 
     def __init__(self) -> None:
         self.blocks, self.parts, self.linked_chars = [], [], 0
-        self.stack, self.open_tags = [_Element("", "", Zone.UNMARKED, False)], Counter()
+        self.stack, self.open_tags = [_Element("", 0, Zone.UNMARKED, 0, False, False)], Counter()
         self.owner = self.stack[0]
 
     def open(self, tag: str, attributes: str) -> None:
@@ -108,8 +125,10 @@ class _Reader:
         if tag in VOID_TAGS or tag in UNSEEN_TAGS and attributes.endswith("/"):
             return
         parent = self.stack[-1]
-        path = f"{parent.path}/{tag}"[-_PATH_CHARS:] if tag in BLOCK_TAGS else parent.path
-        self.stack.append(_Element(tag, path, _zone(tag, attributes, parent.zone), parent.in_link or tag == "a"))
+        path = xxh64_intdigest(tag, parent.path) if tag in BLOCK_TAGS else parent.path
+        zone, is_doubtful = _judge(tag, attributes, parent.zone, parent.in_code)
+        in_link, in_code = parent.in_link or tag == "a", parent.in_code or tag in CODE_TAGS
+        self.stack.append(_Element(tag, path, zone, parent.doubts + is_doubtful, in_link, in_code))
         self.open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -128,25 +147,39 @@ class _Reader:
 
     def end_block(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
-            self.blocks.append(Block(text, self.owner.path, self.owner.zone, min(self.linked_chars / len(text), 1)))
+            link_share = min(self.linked_chars / len(text), 1)
+            self.blocks.append(Block(text, self.owner.path, self.owner.zone, self.owner.doubts, link_share))
         self.parts, self.linked_chars = [], 0
 
 
 @functools.lru_cache(maxsize=1024)
-def _zone(tag: str, attributes: str, around: Zone) -> Zone:
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if hidden or around == Zone.UNSEEN or tag in UNSEEN_TAGS:
-        return Zone.UNSEEN
-    if tag == "main" or values.get("role") == "main":
-        return max(around, Zone.MAIN)
-    names = _DESCRIBING_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    marks = FURNITURE_WORDS.intersection(re.findall("[a-z]+", names)) | FURNITURE_TAGS.intersection([tag])
+def _judge(tag: str, attributes: str, around: Zone, in_code: bool) -> tuple[Zone, bool]:
+    """Return an element's zone, and whether its names cast doubt on it."""
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    role, style, item = (values.get(name, "").lower() for name in ("role", "style", "itemprop"))
+    if "hidden" in values or "display:none" in style.replace(" ", "") or around == Zone.UNSEEN or tag in UNSEEN_TAGS:
+        return Zone.UNSEEN, False
+    if "main" in (tag, role):
+        return max(around, Zone.MAIN), False
+
+    # In a listing, classes name the parts of the code.
+    names = [] if in_code or tag in ("html", "body") else _names(values)
     # An article's own header holds its title.
-    if tag not in ("html", "body") and marks - ({"header"} if around == Zone.ARTICLE else set()):
-        return Zone.FURNITURE if tag in BLOCK_TAGS else Zone.UNSEEN
+    own = {"header"} if around == Zone.ARTICLE else set()
+    is_furniture = tag in FURNITURE_TAGS - own or any(name & FURNITURE_WORDS for name in names)
+    # Within an article, a name such as "related-work" gives the subject of a section.
+    boxes = [name for name in names if around != Zone.ARTICLE or name <= DOUBTFUL_WORDS | BOX_WORDS]
+    is_doubtful = any(name & DOUBTFUL_WORDS - own for name in boxes)
+    if is_furniture or is_doubtful and tag not in BLOCK_TAGS:
+        return Zone.FURNITURE if tag in BLOCK_TAGS else Zone.UNSEEN, False
     # Some sites put the whole page in one form, so an article within a form still counts.
     if tag == "form":
-        return min(around, Zone.FORM)
-    is_article = tag == "article" or values.get("role") == "article" or values.get("itemprop") == "articlebody"
-    return Zone.ARTICLE if is_article and around != Zone.FURNITURE else around
+        return min(around, Zone.FORM), is_doubtful
+    is_article = "article" in (tag, role) or item == "articlebody"
+    return Zone.ARTICLE if is_article and around != Zone.FURNITURE else around, is_doubtful
+
+
+def _names(values: dict[str, str]) -> list[set[str]]:
+    """Return the words of each of an element's classes, id and roles."""
+    names = _CAMEL_HUMP.sub("-", " ".join(values.get(name, "") for name in ("class", "id", "role"))).lower()
+    return [set(re.findall("[a-z]+", name)) for name in _DESCRIBING_CLASS.sub("", names).split()]

@@ -15,6 +15,7 @@ decide, runs are also counted outright, and the frequent ones are joined back to
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from functools import partial
 
@@ -32,10 +33,12 @@ from headway.scratch import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _PHRASES = re.compile(r"[^.!?|:;·]+[.!?|:;· ]*|[.!?|:;· ]+")
-# The low byte of a token is how many characters it stands for, and the rest is a hash of them.
-_LENGTH_MASK = 0xFF
+# A token is the hash of a phrase or tag path, and how many characters it stands for.
+TOKEN = np.dtype([("hash", np.uint64), ("chars", np.int32)])
 _PATH_WEIGHT = 8
 _MOST_LINKS = 0.5
+# Text that markup ranks lower is still the story if it has so many characters, and so many times those of its rival.
+_STORY_CHARS, _STORY_RATIO = 400, 3
 
 
 def extract_main_text(
@@ -56,12 +59,12 @@ def extract_main_text(
     A run of `min_chars` is boilerplate if it is on `min_share` of a host's distinct pages and on `min_pages` of them.
     Outside marked articles and furniture, `section_pages` distinct pages are enough, however large the host is.
     Articles quote and copy each other, so within a marked article it takes `article_share` and `article_pages`.
-    A block goes if boilerplate covers over half of it. Of the rest, marked furniture and lists of links go, and so
-    does everything outside the article if the page marks one. The kept blocks are joined by line feeds.
+    A block goes if boilerplate covers over half of it. Of the rest, `main_blocks` picks the article by its markup
+    and size. The kept blocks are joined by line feeds.
 
     Null html gives an empty text, and broken or very long html is read to its end. A page without a host is judged
-    by its markup alone. Copies of a page count once, and each gets its row; ids are only passed through. Other
-    columns are ignored, and an empty table gives no rows.
+    by its markup alone. Pages that differ only around their article count once, and each gets its row; ids are
+    only passed through. Other columns are ignored, and an empty table gives no rows.
     """
     if min_pages < 2 or not 0 < min_share <= 1 or min_chars < 1:
         raise ValueError("boilerplate needs at least two pages, a share in (0, 1] and a positive length")
@@ -75,7 +78,7 @@ def extract_main_text(
     tokenised = map_slices(
         hosted.where("host IS NOT NULL").select("host", "page", "html"),
         partial(_tokenise, min_chars=min_chars),
-        f"host string, page {dict(hosted.dtypes)['page']}, stream binary, unmarked_runs array<long>",
+        f"host string, page {dict(hosted.dtypes)['page']}, story long, stream binary, unmarked_runs array<long>",
     )
     tokenised = materialize(tokenised, "tokenised")
     runs = materialize(_repeated_runs(tokenised, min_chars, min_pages, min_share, shard_tokens), "host-runs")
@@ -97,7 +100,7 @@ def _section_runs(pages: DataFrame, host_runs: DataFrame, section_pages: int) ->
 
     A host may have any number of them, so they are listed by page, where the page's length bounds them.
     """
-    distinct = pages.groupBy("host", content_key(F.col("stream")))
+    distinct = pages.groupBy("host", "story")
     distinct = distinct.agg(F.array_distinct(F.flatten(F.collect_set("unmarked_runs"))).alias("runs"))
     counted = distinct.select("host", F.explode("runs").alias("run")).groupBy("host", "run").count()
     frequent = counted.where(F.col("count") >= section_pages).join(host_runs, ["host", "run"], "left_anti")
@@ -111,13 +114,14 @@ def _repeated_runs(pages: DataFrame, min_chars: int, min_pages: int, min_share:
 
     A host has at most 1 / `min_share` times as many such runs as its average page has tokens.
     """
-    streams = materialize(pages.select("host", "stream").distinct(), "streams")
-    shard_count = F.ceil(F.sum(F.length("stream")) / 8 / shard_tokens)
+    streams = materialize(pages.groupBy("host", "story").agg(F.min("stream").alias("stream")), "streams")
+    shard_count = F.ceil(F.sum(F.length("stream")) / TOKEN.itemsize / shard_tokens)
     hosts = streams.groupBy("host").agg(F.count("*").alias("host_pages"), shard_count.alias("shards"))
     hosts = materialize(hosts.where(F.col("host_pages") >= min_pages), "hosts")
 
     def nominate(shard: pa.Table) -> pa.Table:
-        runs = frequent_runs([_tokens(stream) for stream in shard["stream"].to_pylist()], min_chars, min_share)
+        tokens = [_tokens(stream) for stream in shard["stream"].to_pylist()]
+        runs = _run_hashes(np.concatenate(tokens), *frequent_runs(tokens, min_chars, min_share))
         return shard.select(["host", "host_pages"]).take(np.zeros(len(runs), int)).append_column("run", [runs])
 
     shards = lookup_join(streams, hosts, ["host"], "inner").withColumn("shard", F.pmod(F.xxhash64("stream"), "shards"))
@@ -129,20 +133,20 @@ def _repeated_runs(pages: DataFrame, min_chars: int, min_pages: int, min_share:
     return counted.where((F.col("pages") >= min_pages) & (F.col("pages") / F.col("host_pages") >= min_share))
 
 
-def frequent_runs(streams: Sequence[np.ndarray], min_chars: int, min_share: float) -> np.ndarray:
-    """Return the hashes of the long runs that at least `min_share` of some token streams hold."""
+def frequent_runs(streams: Sequence[np.ndarray], min_chars: int, min_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Return where, in their concatenation, each long run that `min_share` of some streams hold starts and stops."""
     tokens, lengths = np.concatenate(streams), [len(stream) for stream in streams]
     page_of = np.repeat(np.arange(len(streams)), lengths)
     stops = _run_stops(tokens, min_chars)
     run_tokens = np.where(stops <= offsets_of(lengths)[page_of + 1], stops - np.arange(len(tokens)), 0)
 
-    suffixes, shared = suffix_array(tokens, depth=run_tokens.max())
+    suffixes, shared = suffix_array(tokens["hash"], depth=run_tokens.max())
     opens = shared < np.maximum(run_tokens[suffixes], 1)
     intervals, whole = np.cumsum(opens | (run_tokens[suffixes] == 0)), run_tokens[suffixes] > 0
     visits = np.unique(intervals[whole] * len(streams) + page_of[suffixes[whole]])
     found, pages = np.unique(visits // len(streams), return_counts=True)
     starts = suffixes[np.searchsorted(intervals, found[pages / len(streams) >= min_share])]
-    return _run_hashes(tokens, starts, stops[starts])
+    return starts, stops[starts]
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,30 +164,46 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return suffixes, shared
 
 
-def _block_tokens(block: Block) -> list[int]:
-    tokens = [xxh64_intdigest(block.path, 1) & ~_LENGTH_MASK | _PATH_WEIGHT]
-    for phrase in _PHRASES.findall(block.text):
-        tokens.append(xxh64_intdigest(phrase) & ~_LENGTH_MASK | min(len(phrase), _LENGTH_MASK))
-    return tokens
+def main_blocks(blocks: Sequence[Block]) -> list[Block]:
+    """Return the blocks of one zone and degree of doubt, never those of furniture or lists of links.
+
+    Fewer doubts and then a better zone rank first. An article in a doubtful wrapper, such as one that also holds the
+    sidebar, still wins over less text of a worse zone. A marked teaser loses to a far longer story beside it.
+    """
+    prose = [b for b in blocks if b.zone == Zone.ARTICLE or b.zone >= Zone.UNMARKED and b.link_share <= _MOST_LINKS]
+    sizes = Counter()
+    for block in prose:
+        sizes[block.zone, block.doubts] += len(block.text)
+    best_zone, best_doubts, best_size = Zone.FORM, 0, 0
+    for (zone, doubts), size in sorted(sizes.items(), key=lambda rival: (rival[0][1], -rival[0][0])):
+        is_better_marked = zone > best_zone and size > best_size and (zone > Zone.UNMARKED or not doubts)
+        may_outweigh = doubts == best_doubts or best_zone < Zone.MAIN
+        if is_better_marked or may_outweigh and size >= max(_STORY_CHARS, _STORY_RATIO * best_size):
+            best_zone, best_doubts, best_size = zone, doubts, size
+    return [block for block in prose if (block.zone, block.doubts) == (best_zone, best_doubts)]
+
+
+def _block_tokens(block: Block) -> list[tuple[int, int]]:
+    return [(block.path, _PATH_WEIGHT), *((xxh64_intdigest(text), len(text)) for text in _PHRASES.findall(block.text))]
 
 
-def _stream(per_block: Sequence[list[int]]) -> np.ndarray:
+def _stream(per_block: Sequence[list[tuple[int, int]]]) -> np.ndarray:
     """Join the tokens of a page's blocks. A weightless 0 ends them, so that no run matches across two pages."""
-    return np.array([*(token for tokens in per_block for token in tokens), 0], np.uint64)
+    return np.array([*(token for tokens in per_block for token in tokens), (0, 0)], TOKEN)
 
 
 def _tokens(stream: bytes) -> np.ndarray:
-    return np.frombuffer(stream, np.uint64)
+    return np.frombuffer(stream, TOKEN)
 
 
 def _run_stops(tokens: np.ndarray, min_chars: int) -> np.ndarray:
     """Return where the shortest long run from each token stops; beyond the end if there is none."""
-    chars = offsets_of((tokens & _LENGTH_MASK).astype(np.int64))
+    chars = offsets_of(tokens["chars"])
     return np.searchsorted(chars, chars[:-1] + min_chars)
 
 
 def _run_hashes(tokens: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    prefixes = prefix_hashes(tokens)
+    prefixes = prefix_hashes(tokens["hash"])
     return ((prefixes[stops] - prefixes[starts]) * hash_powers(len(tokens), -1)[starts]).view(np.int64)
 
 
@@ -194,16 +214,17 @@ def _page_runs(tokens: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _tokenise(batch: pa.RecordBatch, min_chars: int) -> Columns:
-    """Return each page's stream, and the runs that touch a block that is neither article nor furniture."""
-    streams, unmarked_runs = [], []
+    """Return a hash of each page's story, its stream, and the runs that touch a block that markup leaves open."""
+    stories, streams, unmarked_runs = [], [], []
     for blocks in map(split_blocks, batch["html"].to_pylist()):
         per_block = [_block_tokens(block) for block in blocks]
         tokens, is_unmarked = _stream(per_block), [block.zone in (Zone.UNMARKED, Zone.MAIN) for block in blocks]
         unmarked_before = offsets_of(np.repeat([*is_unmarked, False], [*map(len, per_block), 1]))
         starts, stops, hashes = _page_runs(tokens, min_chars)
+        stories.append(xxh64_intdigest("\n".join(block.text for block in main_blocks(blocks))) - 2**63)
         streams.append(tokens.tobytes())
         unmarked_runs.append(np.unique(hashes[unmarked_before[stops] > unmarked_before[starts]]))
-    return batch["host"], batch["page"], streams, unmarked_runs
+    return batch["host"], batch["page"], stories, streams, unmarked_runs
 
 
 def _list_runs(batch: pa.RecordBatch, min_chars: int) -> Columns:
@@ -216,9 +237,7 @@ def _extract(batch: pa.RecordBatch, min_chars: int) -> Columns:
     for page, runs, article_runs in zip(*(batch[name].to_pylist() for name in ("html", "runs", "article_runs"))):
         blocks = split_blocks(page)
         unique = _without_boilerplate(blocks, runs, article_runs or [], min_chars) if runs and blocks else blocks
-        prose = [block for block in unique if block.zone == Zone.ARTICLE or block.link_share <= _MOST_LINKS]
-        innermost = max([Zone.UNMARKED, *(block.zone for block in prose)])
-        kept = [block.text for block in prose if block.zone == innermost]
+        kept = [block.text for block in main_blocks(unique)]
         results.append(("\n".join(kept), len(blocks) - len(unique), len(unique) - len(kept)))
     return batch["id"], batch["url"], *zip(*results)
 
@@ -227,7 +246,7 @@ def _without_boilerplate(blocks: list[Block], runs: list[int], article_runs: lis
     per_block = [_block_tokens(block) for block in blocks]
     tokens, paths = _stream(per_block), offsets_of([len(tokens) for tokens in per_block])[:-1]
     starts, stops, hashes = _page_runs(tokens, min_chars)
-    chars = (tokens & _LENGTH_MASK).astype(np.int64)
+    chars = tokens["chars"].astype(np.int64)
     chars[paths] = 0
 
     def mostly_covered(template: list[int]) -> np.ndarray:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from headway.llm.html_blocks import Zone, split_blocks
-from headway.llm.html_extraction import extract_main_text, frequent_runs
+from headway.llm.html_extraction import TOKEN, extract_main_text, frequent_runs, main_blocks
 from headway.llm.queries import page_texts
 from tests.llm.support import gibberish
 from tests.support import rows_of
@@ -47,7 +47,7 @@ def test_an_article_outlives_a_page_wide_form_and_its_own_topics():
 
 
 @pytest.mark.parametrize("share", [0.1, 0.3, 1.0])
-def test_the_suffix_array_finds_as_many_runs_as_counting(share):
+def test_the_suffix_array_finds_the_same_runs_as_counting(share):
     chance = random.Random(16)
     streams = [chance.choices([1, 2, 3, 259], k=chance.randint(0, 60)) + [3, 3, 0] for _ in range(20)]
 
@@ -56,8 +56,41 @@ def test_the_suffix_array_finds_as_many_runs_as_counting(share):
         return {tuple(span) for span in spans if sum(t % 256 for t in span[:-1]) < 6 <= sum(t % 256 for t in span)}
 
     pages = Counter(run for stream in streams for run in runs(stream))
-    found = frequent_runs([np.array(stream, np.uint64) for stream in streams], 6, share)
-    assert len(found) == len(set(found)) == sum(count / 20 >= share for count in pages.values()) > 0
+    tokens, joined = [np.array([(t, t % 256) for t in stream], TOKEN) for stream in streams], sum(streams, [])
+    found = sorted(tuple(joined[start:stop]) for start, stop in zip(*frequent_runs(tokens, 6, share)))
+    assert found and found == sorted(run for run, count in pages.items() if count / 20 >= share)
+
+
+@pytest.mark.parametrize(
+    ("page", "extra"),
+    [
+        ('Skip<div class="content-sidebar-wrap"><article>{}</article><div class="sidebar">{}!</div></div>', []),
+        ('Skip<div class="content-sidebar-wrap"><p>{}</p><div class="sidebar">More</div></div>', []),
+        ('<div>{}</div><div class="sidebar"><article>A teaser</article></div>', []),
+        ("<div><p>{}</p></div><article>A teaser for another story</article>", []),
+        ('<article>{}<section id="related-work">Others</section><div class="related-posts">No</div>', ["Others"]),
+        ('<article>{}<pre>x <span class="comment"># why</span></pre></article>', ["x # why"]),
+        ('<article>{}<div id="userComments">{}{}{}</div></article>', []),
+    ],
+)
+def test_markup_and_size_pick_the_story(page, extra):
+    story = gibberish(random.Random(44), 100)
+    assert [block.text for block in main_blocks(split_blocks(page.replace("{}", story)))] == [story, *extra]
+
+
+def test_a_story_outlives_its_reprints_and_a_repeated_tail(table):
+    chance = random.Random(45)
+    story, tail = gibberish(chance, 50), ". ".join(gibberish(chance, 20) for _ in range(3))
+    reprints = [(f"http://a.example/{n}", f"<div>Menu {n}</div><main>{story}</main>", story) for n in range(3)]
+    texts = [f"{gibberish(chance, 400)}. {tail}" for _ in range(4)]
+    pages = reprints + [("http://b.example/", f"<div>{text}</div>", text) for text in texts]
+    found = extract_main_text(table([(n, url, page) for n, (url, page, _) in enumerate(pages)], PAGES))
+    assert [text for _, text in rows_of(found, "page_id", "text")] == [text for *_, text in pages]
+
+
+def test_tag_paths_differ_however_far_up_they_part():
+    (one,), (other,) = (split_blocks(f"<{top}>{'<div>' * 100}x") for top in ("section", "center"))
+    assert one.path != other.path
 
 
 @pytest.mark.parametrize("shard_tokens", [1 << 18, 30])
@@ -66,7 +99,8 @@ def test_repetition_alone_uncovers_unmarked_boilerplate(table, shard_tokens):
     motto, quote = "Welcome to the finest site in town. Enjoy!", "A sentence that two of the stories quote in full."
     stories = [f"{gibberish(chance, 20)}\n{quote if n < 2 else gibberish(chance, 9)}" for n in range(30)]
     layout = "<div>{}</div><div>{}</div><div>Page {}. Everything here belongs to its authors.</div>"
-    pages = [(n, f"https://A.example:80/{n}", layout.format(motto, s.replace("\n", "<p>"), n)) for n, s in enumerate(stories)]
+    sources = [layout.format(motto, story.replace("\n", "<p>"), n) for n, story in enumerate(stories)]
+    pages = [(n, f"https://A.example:80/{n}", source) for n, source in enumerate(sources)]
     elsewhere = [(30 + n, f"http://b.example/{n}", f"<div>{motto}</div>") for n in range(5)]
     found = extract_main_text(table(pages + elsewhere, PAGES), shard_tokens=shard_tokens)
     expected = [(n, story, 2) for n, story in enumerate(stories)] + [(n, motto, 0) for n in range(30, 35)]
@@ -84,7 +118,7 @@ def test_an_article_loses_only_what_nearly_all_pages_repeat(table, either_plan):
 
 def test_odd_rows(table):
     page = "<nav>menu</nav><ul><li><a href=x>link</a></ul><p>text</p><form>sign in</form>"
-    rows = [(1, None, page), (1, None, page), (2, "::", "<div>x " * 30_000), (3, "", ""), (None, "http://a.example", None)]
+    rows = [*[(1, None, page)] * 2, (2, "::", "<div>x " * 30_000), (3, "", ""), (None, "http://a.example", None)]
     found = extract_main_text(table([(*row, 1, 2) for row in rows], f"{PAGES}, text int, host int"))
     texts = ["text", "text", "\n".join("x" * 30_000), "", ""]
     assert rows_of(found, "page_id", "url", "text") == [(*row[:2], text) for row, text in zip(rows, texts)]
