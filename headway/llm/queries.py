@@ -68,13 +68,18 @@ def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def repeated_substring_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per document: the bytes and spans that lie in repeats of 400 bytes, and a digest of what is left."""
+    """Per document: the bytes and spans that lie in repeats of 400 bytes, and what is left, as digest and `text`.
+
+    In the text, what a cut leaves of a character becomes U+FFFD.
+    """
     return remove_repeated_substrings(read_corpus(spark, input_dir, "documents"), min_bytes=400).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("has_repeats"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

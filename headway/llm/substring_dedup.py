@@ -55,8 +55,8 @@ def remove_repeated_substrings(
     crosses texts. A cut may split a character, so `kept` is binary. `shard_bytes` is how much is sorted at once; it
     affects only the work, and may exceed memory.
 
-    Null counts as empty, and texts under `min_bytes` stay whole. Repeated rows are copies like any other, and ids
-    are only passed through. Other columns are ignored, and an empty table gives no rows.
+    Null counts as empty, texts under `min_bytes` stay whole, and long ones are searched to their end. Repeated rows
+    are copies like any other, and ids are only passed through. Other columns are ignored, and no rows give none.
     """
     if min_bytes < 1:
         raise ValueError("a repeat must be at least one byte long")

@@ -94,6 +94,7 @@ def test_the_report_equals_counting_all_windows(spark, tiny_dir):
     ids, texts = zip(*rows_of(spark.read.parquet(f"{tiny_dir}/documents.parquet"), "doc_id", "text"))
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), spans, hashlib.sha256(kept).hexdigest())
+        + (spans > 0, kept.decode(errors="replace"))
         for doc_id, text, (spans, kept) in zip(ids, texts, by_counting_windows(texts, 400))
     ]
     assert rows_of(repeated_substring_report(spark, tiny_dir)) == expected
