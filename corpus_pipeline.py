@@ -2,11 +2,13 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the input folder. All but the last
 return the columns that they were given, extra ones included, and an empty table passes through all of them.
+Every stage reads a text to its end, however long it is.
 """
 
 from __future__ import annotations
 
 import argparse
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,23 +24,31 @@ from headway.plans.job import Job
 from headway.session import build_session
 from headway.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set `lang` to the language that a model of the labelled documents predicts, and drop what it rejects.
 
-    It rejects null texts, texts without a letter and texts unlike every language; without any label, all of them.
+    It rejects null texts, texts without a letter and texts unlike every language. If no document has a label there
+    is nothing to judge by, so it warns and keeps all that have a letter as they are.
     """
-    return keep_identified(docs, LanguageModel.fit(docs))
+    model = LanguageModel.fit(docs)
+    if model.languages:
+        return keep_identified(docs, model)
+    log.warning("no document has both a language and a letter, so none is identified")
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines within one edit of an earlier line, and bring `n_chars` up to date.
 
-    A document that this leaves blank goes. One that was null or blank already stays as it is.
+    Lines under ten characters go only as exact copies. A document that this leaves blank goes. One that was null or
+    blank already stays as it is.
     """
     cleaned = dedup_lines(docs, max_edits=1)
     kept = cleaned.where((F.size("removed_lines") == 0) | F.col("row.text").rlike(r"\S")).select("row.*")
-    return kept.withColumn("n_chars", F.length("text").cast("long"))
+    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
