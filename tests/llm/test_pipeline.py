@@ -39,6 +39,11 @@ def test_each_stage_takes_effect_on_odd_rows(spark, table):
     assert [row[0] for row in encoded] == [1, 2, None] and all(len(ids) == count > 60 for _, ids, count in encoded)
 
 
+def test_a_corpus_without_labels_is_not_emptied(spark, table):
+    docs = table([(1, "some words", None), (2, "12", None)], "doc_id long, text string, lang string")
+    assert rows_of(corpus_pipeline.identify_language(spark, docs, "unused")) == [(1, "some words", None)]
+
+
 def test_an_empty_table_passes_through(spark, table, tmp_path):
     table([], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
