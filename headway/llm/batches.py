@@ -21,6 +21,8 @@ from headway.scratch import scratch_path
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 # The columns of some output rows: Arrow arrays, NumPy arrays or lists, in the order of the schema.
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 Model = TypeVar("Model")
@@ -30,7 +32,13 @@ _resident: dict[tuple, object] = {}
 
 @functools.lru_cache(maxsize=16)
 def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors, so that it need not be installed there."""
+    """Send the library's source to the executors, so that it need not be installed there.
+
+    Unless the session says otherwise, batches for Python are also limited to a few megabytes. Spark's 10,000 rows of
+    text would be held several times over, outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     package, packed = Path(headway.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in package.rglob("*.py"):
@@ -84,6 +92,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=fields)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, returned)
 

@@ -7,7 +7,6 @@ re-encodes every row as a check. Nothing is shuffled.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import os
 from collections.abc import Callable, Sequence
@@ -17,11 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.batches import Columns, map_slices
+from headway.llm.batches import Columns, derive_columns, resident, slices
 from headway.llm.piece_model import PieceModel
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+# As Python lists, ids take ten times their room in Arrow.
+_COMPARED_BYTES = 1 << 18
+
 
 class TokenizerMismatchError(RuntimeError):
     """The sentencepiece library encodes or decodes a row differently, as it does for other kinds of model."""
@@ -47,15 +49,13 @@ def encode_texts(
     proto = _read_model(model_path)
     outputs = {"ids": "array<int>", "decoded": "string"} if round_trip else {"ids": "array<int>"}
 
-    def encode(batch: pa.RecordBatch) -> Columns:
-        model, texts = _loaded(proto), batch.columns[-1].to_pylist()
-        ids = model.encode(texts)
-        check_against(model.library.encode, batch.columns[-1], ids, check_every)
-        return *batch.columns[:-1], ids, *([_decode_checked(model, ids, check_every)] if round_trip else [])
+    def encode(texts: pa.StringArray) -> Columns:
+        model = resident(PieceModel, proto)
+        ids = model.encode(texts.to_pylist())
+        check_against(model.library.encode, texts, ids, check_every)
+        return ids, *([_decode_checked(model, ids, check_every)] if round_trip else [])
 
-    kept = [name for name in keep if name not in outputs]
-    texts = docs.select(*kept, F.coalesce(F.col(text_col), F.lit("")).alias("ids"))
-    return map_slices(texts, encode, _schema(docs, kept, outputs))
+    return derive_columns(docs, keep, F.coalesce(F.col(text_col), F.lit("")), encode, outputs)
 
 
 def decode_ids(
@@ -72,12 +72,11 @@ def decode_ids(
     """
     proto = _read_model(model_path)
 
-    def decode(batch: pa.RecordBatch) -> Columns:
-        return *batch.columns[:-1], _decode_checked(_loaded(proto), batch.columns[-1], check_every)
+    def decode(ids: pa.ListArray) -> Columns:
+        return [_decode_checked(resident(PieceModel, proto), ids, check_every)]
 
-    kept = [name for name in keep if name != "decoded"]
-    ids = encoded.select(*kept, F.coalesce(F.array_compact(ids_col), F.array()).cast("array<int>").alias("decoded"))
-    return map_slices(ids, decode, _schema(encoded, kept, {"decoded": "string"}))
+    ids = F.coalesce(F.array_compact(ids_col), F.array()).cast("array<int>")
+    return derive_columns(encoded, keep, ids, decode, {"decoded": "string"})
 
 
 def model_digest(model_path: str | None = None) -> str:
@@ -85,19 +84,10 @@ def model_digest(model_path: str | None = None) -> str:
     return hashlib.sha256(_read_model(model_path)).hexdigest()
 
 
-@functools.lru_cache(maxsize=1)
-def _loaded(proto: bytes) -> PieceModel:
-    return PieceModel(proto)
-
-
 def _read_model(path: str | None) -> bytes:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
 
 
-def _schema(df: DataFrame, kept: Sequence[str], outputs: dict[str, str]) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in [*df.select(*kept).dtypes, *outputs.items()])
-
-
 def _decode_checked(model: PieceModel, ids: pa.ListArray, every: int) -> pa.StringArray:
     decoded = model.decode(ids)
     check_against(model.library.decode, ids, decoded, every)
@@ -113,9 +103,10 @@ def _as_lists(rows: pa.Array) -> list:
 
 def check_against(library_call: Callable, inputs: pa.Array, outputs: pa.Array, every: int) -> None:
     """Fail unless the library makes the same outputs of the first input and each `every`th after it."""
-    rows = [(given, made) for given, made in zip(_as_lists(inputs[::every]), _as_lists(outputs[::every])) if given]
-    # A task has one core, and the library would otherwise start a thread for each of the machine's.
-    answers = library_call([given for given, _ in rows], num_threads=1) if rows else []
-    for (given, made), answer in zip(rows, answers, strict=True):
-        if answer != made:
-            raise TokenizerMismatchError(f"sentencepiece differs on the row that starts with {given[:20]!r}")
+    for part in slices(pa.record_batch({"given": inputs[::every], "made": outputs[::every]}), _COMPARED_BYTES):
+        rows = [(given, made) for given, made in zip(*map(_as_lists, part.columns)) if given]
+        # A task has one core, and the library would otherwise start a thread for each of the machine's.
+        answers = library_call([given for given, _ in rows], num_threads=1) if rows else []
+        for (given, made), answer in zip(rows, answers, strict=True):
+            if answer != made:
+                raise TokenizerMismatchError(f"sentencepiece differs on the row that starts with {given[:20]!r}")
