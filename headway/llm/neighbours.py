@@ -4,30 +4,45 @@ Under m Gaussian projections, the squared projected distance of two vectors over
 m degrees of freedom. So rows are visited in the order of their projected distance, which a kd-tree provides, and
 verified exactly until the test says that an unvisited row is unlikely to beat the k-th best. One extra coordinate
 gives all rows the same length, which turns the largest inner product into the smallest distance.
+
+The top of the tree partitions the rows into cells, and a task builds the rest of it for one cell. A query first
+searches its own cell. The k-th best row there sets its radius, and it is then sent only to the cells within that.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway import sizing
-from headway.llm.batches import Columns, map_tiles, places_in_runs
+from headway.llm.batches import Columns, derive_columns, map_tiles, offsets_of, places_in_runs
+from headway.llm.cell_tree import CellTree
 from headway.llm.graph import block_of, every_block
-from headway.llm.vectors import as_matrix, gaussian_directions, is_usable, unit_rows
+from headway.llm.keys import content_key
+from headway.llm.vectors import as_matrix, by_length, gaussian_directions, is_usable, unit_rows
+from headway.operators.reshape import local_table
 from headway.scratch import materialize
 
+# These bound the tree of cells, which is broadcast, and the sample that its cuts are fitted on.
+MOST_LEVELS = 14
+SAMPLE_PER_CELL = 32
+
 _LEAF_ROWS = 128
 _QUERIES_AT_ONCE = 2048
 _PENDING_PAIRS = 1 << 19
 _ROUNDING = 1e-9
-_TILE = ["dimensions", "row_block", "query_block"]
+_ROUTED_BYTES = 1 << 16
+_TILE = ["cell", "dimensions", "rows_block", "queries_block"]
+_CELLS = {"cells": "array<long>"}
+_SIZES = "cell long, rows long"
 
 
 def nearest_neighbours(
@@ -44,8 +59,8 @@ def nearest_neighbours(
     """Return each query's `k` rows with the largest inner product: `query_id`, `rank`, the row's id and `score`.
 
     Scores are exact, in double precision, and each true neighbour is found with at least the given `confidence`.
-    Every row is indexed: rows and queries are dealt into blocks of about `block_rows`, and a task searches one
-    block's tree for one block of queries. How early a search stops depends on how far the neighbours stand out.
+    Every vector is indexed, in cells of up to about `block_rows`. How few cells a query visits, and how early it stops
+    in them, depends on how far its neighbours stand out: among evenly spread vectors it visits nearly all.
 
     A row with the query's own id is no candidate, and ties go to the smaller id. With fewer than `k` candidates all
     are returned. Rows take no part if their id is null, or their vector is null, zero, or holds a null or non-finite
@@ -57,25 +72,130 @@ def nearest_neighbours(
 
     def usable(df: DataFrame) -> DataFrame:
         named = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
-        return named.where(F.col("id").isNotNull() & is_usable(F.col("vector")))
+        taking_part = named.where(F.col("id").isNotNull() & is_usable(F.col("vector")))
+        return taking_part.withColumn("key", F.xxhash64("id", "vector"))
+
+    # Among equal vectors the smallest ids win, and only one of those can be a query's own.
+    place_among_copies = F.dense_rank().over(Window.partitionBy(content_key(F.col("vector"))).orderBy("id"))
+    contenders = usable(rows).withColumn("place", place_among_copies).where(F.col("place") <= k + 1).drop("place")
+    indexed, asked = materialize(contenders, "indexed"), materialize(usable(queries).distinct(), "queries")
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value))
+    count, longest = indexed.agg(F.count("*"), F.max(length)).first()
+    projection = Projection(projections, seed, longest or 1.0)
+    tree, placed, sizes = _place_rows(indexed, count, block_rows, projection)
 
-    indexed = materialize(usable(rows).withColumn("key", F.xxhash64("id", "vector")), "indexed")
-    asked = materialize(usable(queries).distinct().withColumn("key", F.xxhash64("id", "vector")), "queries")
-    counts = {"row_block": F.lit(indexed.count()), "query_block": F.lit(asked.count())}
+    reach = chi_square_quantile(confidence, projections)
+    search = partial(_search_tile, k=k, reach=reach, projection=projection)
 
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        dealt = side.withColumns({"dimensions": F.size("vector"), own: block_of(F.col("key"), counts[own], block_rows)})
-        copied = dealt.withColumn(other, every_block(counts[other], block_rows))
-        return copied.repartition(sizing.shuffle_partitions(side.sparkSession), *_TILE)
+    def visit(senders: DataFrame, at_home: bool) -> DataFrame:
+        route = partial(_route, tree=tree, projection=projection, reach=reach, at_home=at_home)
+        routed = derive_columns(senders, senders.columns, F.struct("vector", "floor"), route, _CELLS, _ROUTED_BYTES)
+        return _search_cells(materialize(routed, "visits"), placed, sizes, block_rows, search)
 
-    reach = chi_square_quantile(confidence, projections)
-    search = partial(_search_tile, k=k, reach=reach, projections=projections, seed=seed)
-    sides = tiled(asked, "query_block", "row_block"), tiled(indexed, "row_block", "query_block")
-    found = map_tiles(*sides, _TILE, search, "query_id long, key long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "id"))
+    found = visit(asked.withColumn("floor", F.lit(-math.inf)), at_home=True)
+    if tree.cells > 1:
+        found = materialize(found.withColumn("rank", rank).where(F.col("rank") <= k), "first-neighbours")
+        floors = found.where(F.col("rank") == k).selectExpr("query_id AS id", "key", "score AS floor")
+        informed = asked.join(floors, ["id", "key"], "left").fillna({"floor": -math.inf})
+        found = found.drop("rank").union(visit(informed, at_home=False))
     return found.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score").where(F.col("rank") <= k)
 
 
+class Projection(NamedTuple):
+    """The random map, the same in every task, from vectors no longer than `longest` to points of `size` coordinates."""
+
+    size: int
+    seed: int
+    longest: float
+
+    def of_rows(self, vectors: np.ndarray) -> np.ndarray:
+        scaled, directions = vectors / self.longest, self._directions(vectors)
+        lift = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1, keepdims=True), 0))
+        return scaled @ directions[:-1] + lift * directions[-1]
+
+    def of_queries(self, vectors: np.ndarray) -> np.ndarray:
+        return unit_rows(vectors) @ self._directions(vectors)[:-1]
+
+    def squared_radii(self, vectors: np.ndarray, floors: np.ndarray, reach: float) -> np.ndarray:
+        """Return how far from each query's point the test still allows a row that scores at least its floor."""
+        return reach * (2 - 2 * floors / (np.linalg.norm(vectors, axis=1) * self.longest)) + _ROUNDING
+
+    def _directions(self, vectors: np.ndarray) -> np.ndarray:
+        return gaussian_directions(vectors.shape[1] + 1, self.size, self.seed)
+
+
+def _place_rows(
+    indexed: DataFrame, count: int, block_rows: int, projection: Projection
+) -> tuple[CellTree, DataFrame, DataFrame]:
+    """Return the tree of cells, the rows with their `cell`, and the number of `rows` in each cell.
+
+    Only the cuts come from a sample. The boxes are those of all rows.
+    """
+    depth = min(math.ceil(math.log2(max(count / block_rows, 1))), MOST_LEVELS)
+    if not depth:
+        placed = indexed.withColumn("cell", F.lit(0).cast("long"))
+        return CellTree.fit(np.zeros(0), 0), placed, local_table(indexed.sparkSession, [(0, count)], _SIZES)
+
+    def project(vectors: pa.Array) -> np.ndarray:
+        points = np.zeros((len(vectors), projection.size))
+        for rows in by_length(vectors.value_lengths()):
+            points[rows] = projection.of_rows(as_matrix(vectors.take(rows)))
+        return points
+
+    wanted, point = SAMPLE_PER_CELL << depth, {"point": "array<double>"}
+    drawn = indexed.where(F.pmod("key", F.lit(max(count // wanted // 2, 1))) == 0)
+    drawn = derive_columns(drawn, ["key"], F.col("vector"), lambda vectors: [list(project(vectors))], point)
+    sample = pc.list_flatten(drawn.orderBy("key").limit(wanted).toArrow()["point"])
+    tree = CellTree.fit(np.asarray(sample, np.float64).reshape(-1, projection.size), depth)
+
+    def place(vectors: pa.Array) -> Columns:
+        points = project(vectors)
+        return list(points), tree.cell_of(points)
+
+    placed = materialize(derive_columns(indexed, indexed.columns, F.col("vector"), place, point | {"cell": "long"}))
+    corners = (F.array(*(end(F.col("point")[axis]) for axis in range(projection.size))) for end in (F.min, F.max))
+    boxes = placed.groupBy("cell").agg(F.count("*"), *corners).toDF("cell", "rows", "low", "high").toArrow()
+    sizes = local_table(indexed.sparkSession, zip(boxes["cell"].to_pylist(), boxes["rows"].to_pylist()), _SIZES)
+    bounded = tree.with_boxes(boxes["cell"].to_numpy(), as_matrix(boxes["low"]), as_matrix(boxes["high"]))
+    return bounded, placed.drop("point"), sizes
+
+
+def _route(queries: pa.StructArray, tree: CellTree, projection: Projection, reach: float, at_home: bool) -> Columns:
+    """List for each query its own cell, or else the other cells that may hold a row as good as its floor."""
+    (vectors, floors), senders, cells = queries.flatten(), [], []
+    for alike in by_length(vectors.value_lengths()):
+        for rows in np.array_split(alike, min(len(alike) * tree.cells // _PENDING_PAIRS + 1, len(alike))):
+            matrix = as_matrix(vectors.take(rows))
+            points = projection.of_queries(matrix)
+            sender, cell = np.arange(len(rows)), tree.cell_of(points)
+            if not at_home:
+                asking, near = tree.cells_near(points, projection.squared_radii(matrix, floors.to_numpy()[rows], reach))
+                sender, cell = asking[near != cell[asking]], near[near != cell[asking]]
+            senders.append(rows[sender])
+            cells.append(cell)
+    senders, cells = np.concatenate(senders), np.concatenate(cells)
+    offsets = offsets_of(np.bincount(senders, minlength=len(queries)))
+    return [pa.ListArray.from_arrays(offsets, cells[np.argsort(senders, kind="stable")])]
+
+
+def _search_cells(
+    queries: DataFrame, placed: DataFrame, sizes: DataFrame, block_rows: int, search: Callable[..., Columns]
+) -> DataFrame:
+    """Search each query's `cells`. A cell with too many rows or queries for one task is dealt into blocks of both."""
+    visits = queries.withColumn("cell", F.explode("cells")).drop("cells")
+    loads = materialize(visits.groupBy("cell").agg(F.count("*").alias("queries")).join(F.broadcast(sizes), "cell"))
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        blocks = {"dimensions": F.size("vector"), f"{own}_block": block_of(F.col("key"), F.col(own), block_rows)}
+        dealt = side.join(F.broadcast(loads), "cell").withColumns(blocks)
+        copied = dealt.withColumn(f"{other}_block", every_block(F.col(other), block_rows)).drop(own, other)
+        return copied.repartition(sizing.shuffle_partitions(side.sparkSession), *_TILE)
+
+    sides = tiled(visits, "queries", "rows"), tiled(placed, "rows", "queries")
+    return map_tiles(*sides, _TILE, search, "query_id long, key long, id long, score double")
+
+
 def chi_square_quantile(probability: float, degrees: int) -> float:
     """Invert the chi-square distribution by bisection on its power series."""
 
@@ -93,28 +213,26 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 class ProjectedIndex:
     """A kd-tree over the projections of one block of rows. `verified` counts the exact comparisons so far."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int) -> None:
-        self.ids, self.vectors, self.verified = ids, vectors, 0
-        lengths = np.linalg.norm(vectors, axis=1)
-        self.longest = lengths.max()
-        self.directions = gaussian_directions(vectors.shape[1] + 1, projections, seed)
-        lift = np.sqrt(1 - (lengths / self.longest) ** 2)
-        self.points = vectors @ self.directions[:-1] / self.longest + lift[:, None] * self.directions[-1]
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projection: Projection) -> None:
+        self.ids, self.vectors, self.projection, self.verified = ids, vectors, projection, 0
+        self.points = projection.of_rows(vectors)
         self.leaves = list(self._split(np.arange(len(ids))))
 
-    def search(self, ids: np.ndarray, vectors: np.ndarray, k: int, reach: float) -> tuple[np.ndarray, ...]:
-        """Return the query number, row id and score of each query's best rows.
+    def search(
+        self, ids: np.ndarray, vectors: np.ndarray, k: int, reach: float, floors: np.ndarray | float = -np.inf
+    ) -> tuple[np.ndarray, ...]:
+        """Return the query number, row id and score of each query's best rows, of those that reach its floor.
 
         A query stops once the next leaf is over `reach` times its k-th best squared distance away. All queries
         advance together, in waves that double the number of leaves, so that each leaf is one matrix product.
         """
-        points = unit_rows(vectors) @ self.directions[:-1]
-        scales = np.linalg.norm(vectors, axis=1) * self.longest
+        points = self.projection.of_queries(vectors)
+        scales = np.linalg.norm(vectors, axis=1) * self.projection.longest
         gaps = np.stack([self._gap_to(leaf, points) for leaf in self.leaves])
         waves = np.log2(gaps.argsort(axis=0).argsort(axis=0) + 1).astype(int)
-        best = _Best(len(ids), k)
+        best = _Best(np.full(len(ids), floors), k)
         for wave in range(waves.max() + 1):
-            radii = reach * (2 - 2 * best.floors / scales) + _ROUNDING
+            radii = self.projection.squared_radii(vectors, best.floors, reach)
             for leaf, due in zip(self.leaves, (waves == wave) & (gaps <= radii)):
                 asking = np.flatnonzero(due)
                 near = _squared_distances(points[asking], self.points[leaf]) <= radii[asking, None]
@@ -151,8 +269,8 @@ class ProjectedIndex:
 class _Best:
     """The k best (query, id, score) of each query so far. `floors` are the k-th scores."""
 
-    def __init__(self, queries: int, k: int) -> None:
-        self.k, self.floors, self.pending, self.offered = k, np.full(queries, -np.inf), [], 0
+    def __init__(self, floors: np.ndarray, k: int) -> None:
+        self.k, self.floors, self.pending, self.offered = k, floors, [], 0
 
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Add verified pairs."""
@@ -177,11 +295,12 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return distances
 
 
-def _search_tile(queries: pa.Table, rows: pa.Table, k: int, reach: float, projections: int, seed: int) -> Columns:
-    index = ProjectedIndex(rows["id"].to_numpy(), as_matrix(rows["vector"]), projections, seed)
+def _search_tile(queries: pa.Table, rows: pa.Table, k: int, reach: float, projection: Projection) -> Columns:
+    index = ProjectedIndex(rows["id"].to_numpy(), as_matrix(rows["vector"]), projection)
     queries, found = queries.sort_by("key"), []
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         part = queries.slice(first, _QUERIES_AT_ONCE)
-        asked, ids, scores = index.search(part["id"].to_numpy(), as_matrix(part["vector"]), k, reach)
-        found.append((part["id"].to_numpy()[asked], part["key"].to_numpy()[asked], ids, scores))
+        own_ids, keys, floors = (part[name].to_numpy() for name in ("id", "key", "floor"))
+        asked, ids, scores = index.search(own_ids, as_matrix(part["vector"]), k, reach, floors)
+        found.append((own_ids[asked], keys[asked], ids, scores))
     return [np.concatenate(column) for column in zip(*found)]

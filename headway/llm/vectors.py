@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from headway.llm.batches import run_starts
+
 
 def is_usable(vector: Column) -> Column:
     """Tell whether a vector has a direction: it is not null or zero, and all its components are finite."""
@@ -17,6 +19,12 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
+def by_length(lengths: pa.Array) -> list[np.ndarray]:
+    """Return the row numbers, in order, of each length."""
+    order = np.argsort(lengths.to_numpy(), kind="stable")
+    return np.split(order, run_starts(lengths.to_numpy()[order])[1:])
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Return equally long vectors, at least one, as the rows of a matrix of doubles."""
     return np.asarray(pc.list_flatten(vectors), np.float64).reshape(len(vectors), -1)

@@ -3,7 +3,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from headway.llm.neighbours import ProjectedIndex, chi_square_quantile, nearest_neighbours
+from headway.llm import neighbours
+from headway.llm.cell_tree import CellTree
+from headway.llm.neighbours import ProjectedIndex, Projection, chi_square_quantile, nearest_neighbours
 from headway.llm.queries import embedding_neighbours
 from tests.llm.support import UNUSABLE_VECTORS, VECTORS
 from tests.support import rows_of
@@ -34,17 +36,46 @@ def test_the_search_stops_early_where_neighbours_stand_out():
     chance = np.random.default_rng(5)
     vectors = np.repeat(chance.normal(size=(400, 32)), 20, axis=0) + chance.normal(scale=0.05, size=(8000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    index, asked = ProjectedIndex(np.arange(8000), vectors, 8, 0), np.arange(0, 8000, 100)
+    index, asked = ProjectedIndex(np.arange(8000), vectors, Projection(8, 0, 1.0)), np.arange(0, 8000, 100)
     queries, ids, _ = index.search(asked, vectors[asked], 10, chi_square_quantile(0.95, 8))
     assert len(ids) == 800 and (ids // 20 == asked[queries] // 20).all()
     assert index.verified < 0.05 * len(asked) * len(vectors)
 
 
-def test_odd_rows(table):
+def test_the_tree_names_just_the_cells_whose_box_is_within_reach():
+    chance = np.random.default_rng(6)
+    points, asked = chance.normal(size=(60, 3)), chance.normal(size=(50, 3))
+    tree, radii = CellTree.fit(points[:20], 5), np.append(chance.random(49), np.inf)
+    cell_of, cells = tree.cell_of(points), np.unique(tree.cell_of(points))
+    lows, highs = (np.array([end(points[cell_of == n], axis=0) for n in cells]) for end in (np.min, np.max))
+    gaps = ((asked[:, None] - np.clip(asked[:, None], lows, highs)) ** 2).sum(axis=2)
+    rows, places = np.nonzero(gaps <= radii[:, None])
+    assert len(cells) < tree.cells
+    assert np.array_equal(tree.with_boxes(cells, lows, highs).cells_near(asked, radii), [rows, cells[places]])
+
+
+def test_among_clusters_a_query_visits_few_of_the_cells(table, monkeypatch):
+    chance, visits, search_cells = np.random.default_rng(7), [], neighbours._search_cells
+    vectors = np.repeat(chance.normal(size=(400, 32)), 16, axis=0) + chance.normal(scale=0.02, size=(6400, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    def counting(queries, *rest):
+        visits.append(queries.selectExpr("avg(size(cells))").first()[0])
+        return search_cells(queries, *rest)
+
+    monkeypatch.setattr(neighbours, "_search_cells", counting)
+    rows = table(enumerate(vectors.tolist()), VECTORS)
+    found = rows_of(nearest_neighbours(rows.where("vec_id % 8 = 0"), rows, k=3, block_rows=100))
+    assert recall(found, vectors, range(0, 6400, 8), 3) >= 0.95
+    assert visits[0] == 1 and 0 < visits[1] < 0.1 * 64
+
+
+@pytest.mark.parametrize("block_rows", [1, 1000])
+def test_odd_rows(table, block_rows):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 5.0]), (4, [-1.0, 0.0]), (4, [-1.0, 0.0])]
     others = [(None, [9.0, 0.0]), (5, [9.0, 9.0, 9.0]), *enumerate(UNUSABLE_VECTORS, start=10)]
     rows = table([(*row, 1, "x") for row in usable + others], f"{VECTORS}, rank int, key string")
-    found = nearest_neighbours(rows.where("vec_id = 0 OR vec_id >= 5"), rows)
+    found = nearest_neighbours(rows.where("vec_id = 0 OR vec_id >= 5"), rows, block_rows=block_rows)
     assert rows_of(found) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 4, -1.0), (0, 4, 4, -1.0)]
     assert nearest_neighbours(rows, table([], VECTORS)).count() == 0
     assert nearest_neighbours(table([], VECTORS), rows).count() == 0
