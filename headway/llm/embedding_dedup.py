@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway import sizing
-from headway.llm.batches import Columns, map_partitions, map_slices, map_tiles, run_starts, slices
+from headway.llm.batches import Columns, map_partitions, map_slices, map_tiles, slices
 from headway.llm.graph import block_of, connected_components, every_block, spanning_stars
 from headway.llm.keys import content_key
-from headway.llm.vectors import as_matrix, gaussian_directions, is_usable, unit_rows
+from headway.llm.vectors import as_matrix, by_length, gaussian_directions, is_usable, unit_rows
 from headway.operators.joins import lookup_join
 from headway.scratch import materialize
 
@@ -38,6 +38,8 @@ _ROUNDING = 1e-14
 # An angle that is worked out from a cosine near 1 may be off by this much.
 _ANGLE_ROUNDING = 1e-6
 _LARGEST_CODE = 127
+_PENDING_PAIRS = 1 << 19
+_RUN = ["dimensions", "pass", "prefix"]
 
 
 def embedding_groups(
@@ -138,24 +140,21 @@ def _unite_crowds(
     """Add to `components` all links within the runs of equal leading `bits` that are too long for a window.
 
     The rows of a run's largest component need not meet each other, so a crowd of near copies stays cheap. They fill
-    the run's last blocks. Each block of the other, loose rows meets itself and all blocks after it.
+    the run's last blocks. Each block of the other, loose rows meets itself and all blocks after it. Where the same
+    rows would meet in pass after pass, all crowds form one run instead, so that each pair is compared only once.
     """
-    run = ["dimensions", "pass", "prefix"]
     prefix = F.shiftright("hash", _HASH_BITS - bits).alias("prefix")
     placed = copies.select("node", F.length("code").alias("dimensions"), "pass", prefix)
-    crowded = materialize(placed.groupBy(*run).count().where(F.col("count") > window + 1).select(*run), "crowded-runs")
+    overfull = placed.groupBy(*_RUN).count().where(F.col("count") > window + 1)
+    crowded = materialize(overfull.select(*_RUN), "crowded-runs")
     if crowded.isEmpty():
         return components
-    rows = lookup_join(lookup_join(placed, crowded, run, "left_semi"), components, ["node"])
+    rows = lookup_join(lookup_join(placed, crowded, _RUN, "left_semi"), components, ["node"])
     rows = materialize(rows.withColumn("component", F.coalesce("component", "node")), "crowds")
 
-    runs = rows.groupBy(*run, "component").count().groupBy(*run)
-    runs = runs.agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.max("count").alias("united"),
-        (F.sum("count") - F.max("count")).alias("loose"),
-    )
-    rows = lookup_join(rows, materialize(runs.where("loose > 0"), "crowd-sizes"), run, "inner")
+    as_one = rows.withColumns({"pass": F.lit(0), "prefix": F.lit(0).cast("long")}).distinct()
+    layouts = [(layout, materialize(_measure_runs(layout), "crowd-sizes")) for layout in (rows, as_one)]
+    rows = lookup_join(*min(layouts, key=lambda layout: _comparisons(layout[1])), _RUN, "inner")
     # A node is in one run per pass, so this join has no hot key.
     rows = rows.join(nodes.select("node", "vector"), "node")
     is_loose, loose_blocks = F.col("component") != F.col("largest"), F.ceil(F.col("loose") / block_rows)
@@ -164,18 +163,26 @@ def _unite_crowds(
     last_block = loose_blocks + F.ceil(F.col("united") / block_rows) - 1
 
     def tiled(side: DataFrame, low: Column, high: Column) -> DataFrame:
-        return side.select(*run, low.alias("low"), high.alias("high"), F.col("component").alias("node"), "vector")
+        return side.select(*_RUN, low.alias("low"), high.alias("high"), F.col("component").alias("node"), "vector")
 
     lows = tiled(rows.where(is_loose), block, F.explode(F.sequence(block, last_block)))
     highs = tiled(rows, F.explode(F.sequence(F.lit(0).cast("long"), F.least(block, loose_blocks - 1))), block)
-    links = map_tiles(lows, highs, [*run, "low", "high"], partial(_link_tile, threshold=threshold), "a long, b long")
+    links = map_tiles(lows, highs, [*_RUN, "low", "high"], partial(_link_tile, threshold=threshold), "a long, b long")
     return connected_components(links.where("a != b").distinct().union(components.select("node", "component")))
 
 
-def _by_length(lengths: pa.Array) -> list[np.ndarray]:
-    """Return the row numbers, in order, of each length."""
-    order = np.argsort(lengths.to_numpy(), kind="stable")
-    return np.split(order, run_starts(lengths.to_numpy()[order])[1:])
+def _measure_runs(rows: DataFrame) -> DataFrame:
+    """Return each run's `largest` component, the rows `united` in it, and the `loose` others, if there are any."""
+    runs = rows.groupBy(*_RUN, "component").count().groupBy(*_RUN)
+    return runs.agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.max("count").alias("united"),
+        (F.sum("count") - F.max("count")).alias("loose"),
+    ).where("loose > 0")
+
+
+def _comparisons(runs: DataFrame) -> float:
+    return runs.selectExpr("coalesce(sum(loose * (loose / 2 + united)), 0)").first()[0]
 
 
 def byte_codes(vectors: np.ndarray) -> np.ndarray:
@@ -194,7 +201,7 @@ def code_directions(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _hash_vectors(batch: pa.RecordBatch, passes: int, seed: int) -> Columns:
     hashes, codes = np.zeros((len(batch), passes), np.int64), np.empty(len(batch), object)
-    for rows in _by_length(batch["vector"].value_lengths()):
+    for rows in by_length(batch["vector"].value_lengths()):
         units = unit_rows(as_matrix(batch["vector"].take(rows)))
         for row, code in zip(rows, byte_codes(units)):
             codes[row] = code.tobytes()
@@ -206,16 +213,21 @@ def _hash_vectors(batch: pa.RecordBatch, passes: int, seed: int) -> Columns:
 
 def _scan_range(batches: Iterator[pa.RecordBatch], threshold: float, window: int) -> Iterator[Columns]:
     """Yield the pairs within a sorted range, then its last rows as `a` of the next cut and its first as `b`."""
-    held, first_nodes = [], []
+    held, first_nodes, pairs, pending = [], [], [], 0
     for part in (part for batch in batches for part in slices(batch)):
         batch = pa.concat_batches([*held, part])
-        for rows in _by_length(pc.binary_length(batch["code"])):
+        for rows in by_length(pc.binary_length(batch["code"])):
             codes = np.frombuffer(b"".join(batch["code"].take(rows).to_pylist()), np.int8).reshape(len(rows), -1)
             nodes, first_new = batch["node"].to_numpy()[rows], np.searchsorted(rows, len(batch) - len(part))
             for later, earlier, sure in _screen_windows(codes, first_new, threshold, window):
-                yield _spanning_pairs(nodes[later], nodes[earlier], sure)
+                pairs.append(_spanning_pairs(nodes[later], nodes[earlier], sure))
+                if (pending := pending + len(pairs[-1][0])) > _PENDING_PAIRS:
+                    yield _united(pairs)
+                    pairs, pending = [], 0
         held = [batch.slice(max(len(batch) - window, 0))]
         first_nodes += part["node"][: window - len(first_nodes)].to_pylist()
+    if pairs:
+        yield _united(pairs)
     if held:
         cut, nulls = np.full(len(first_nodes), TaskContext.get().partitionId()), pa.nulls(len(first_nodes))
         yield held[0]["node"], nulls, nulls, cut + 1
@@ -235,18 +247,24 @@ def _screen_windows(codes: np.ndarray, first: int, threshold: float, window: int
             yield later[possible], earlier[possible], (excess <= -error)[possible]
 
 
-def _spanning_pairs(left: np.ndarray, right: np.ndarray, sure: np.ndarray) -> Columns:
+def _spanning_pairs(left: np.ndarray, right: np.ndarray, sure: np.ndarray) -> tuple[np.ndarray, ...]:
     """Reduce the sure pairs to stars, and the doubtful ones to those between different stars."""
     doubtful = np.sort([left[~sure], right[~sure]], axis=0)
     nodes, roots = spanning_stars(np.append(left[sure], doubtful), np.append(right[sure], doubtful))
     stars, ends = np.stack([nodes, roots])[:, nodes != roots], roots[nodes.searchsorted(doubtful)]
     a, b = np.hstack([stars, doubtful[:, ends[0] != ends[1]]])
-    return a, b, np.arange(len(a)) < stars.shape[1], pa.nulls(len(a))
+    return a, b, np.arange(len(a)) < stars.shape[1]
+
+
+def _united(pairs: list[tuple[np.ndarray, ...]]) -> Columns:
+    """Reduce the pairs of many windows together, so that a node which several of them hold is passed on once."""
+    a, b, sure = _spanning_pairs(*map(np.concatenate, zip(*pairs)))
+    return a, b, sure, pa.nulls(len(a))
 
 
 def _verify_pairs(batch: pa.RecordBatch, threshold: float) -> Columns:
     linked = np.zeros(len(batch), bool)
-    for rows in _by_length(batch["a_vector"].value_lengths()):
+    for rows in by_length(batch["a_vector"].value_lengths()):
         left, right = (unit_rows(as_matrix(batch[side].take(rows))) for side in ("a_vector", "b_vector"))
         linked[rows] = (left * right).sum(axis=1) >= threshold - _ROUNDING
     return batch["a"].filter(linked), batch["b"].filter(linked)

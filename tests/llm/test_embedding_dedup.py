@@ -1,9 +1,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from headway.llm.embedding_dedup import byte_codes, code_directions, embedding_groups, passes_needed
+from headway.llm.queries import embedding_duplicates
 from headway.llm.vectors import unit_rows
 from tests.llm.support import UNUSABLE_VECTORS, VECTORS, smallest_reachable
 from tests.support import rows_of
@@ -70,6 +73,21 @@ def test_pairs_that_the_codes_cannot_settle_are_judged_by_their_vectors(table):
     assert rows_of(embedding_groups(table(rows, VECTORS))) == expected
 
 
+def test_the_report_reaches_its_recall_just_above_the_threshold(spark, tmp_path):
+    chance = np.random.default_rng(23)
+    others = unit_rows(chance.normal(size=(9000, 64)))
+    others[::3] = unit_rows(np.sqrt(0.8) * others[1] + np.sqrt(0.2) * others[::3])
+    aside = chance.normal(size=(1000, 64))
+    aside = unit_rows(aside - (aside * others[:1000]).sum(axis=1, keepdims=True) * others[:1000])
+    vectors = np.concatenate([others, 0.901 * others[:1000] + np.sqrt(1 - 0.901**2) * aside])
+    pq.write_table(pa.table({"vec_id": range(10_000), "embedding": list(vectors)}), tmp_path / "embeddings.parquet")
+
+    exact = np.concatenate([(part @ vectors.T >= 0.9).sum(axis=1) - 1 for part in np.split(vectors, 10)])
+    found = np.array([links for _, links in rows_of(embedding_duplicates(spark, str(tmp_path)), "vec_id", "n_links")])
+    assert (found <= exact).all() and found.sum() >= 0.995 * exact.sum()
+    assert (found[9000:] > 0).mean() >= 0.995
+
+
 def test_pairs_in_a_dense_region_are_found(table, either_plan):
     chance = np.random.default_rng(22)
     centre = unit_rows(chance.normal(size=(1, 64)))
