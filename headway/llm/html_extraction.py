@@ -9,7 +9,8 @@ the shards' suffix arrays nominate every such run, and one count over all pages
 for any number of shards.
 
 The menu of one section may be on many pages and yet on a small share of a large host. So where markup does not
-decide, runs are also counted outright, and the frequent ones are joined back to just the pages that hold them.
+decide, the pages in each interval are added up over the shards' suffix arrays, and the frequent runs are joined back
+to just the pages that hold them.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +35,8 @@ from headway.scratch import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _PHRASES = re.compile(r"[^.!?|:;·]+[.!?|:;· ]*|[.!?|:;· ]+")
-# A token is the hash of a phrase or tag path, and how many characters it stands for.
-TOKEN = np.dtype([("hash", np.uint64), ("chars", np.int32)])
+# A token is the hash of a phrase or tag path, the characters it stands for, and whether markup leaves its block open.
+TOKEN = np.dtype([("hash", np.uint64), ("chars", np.int32), ("unmarked", np.bool_)])
 _PATH_WEIGHT = 8
 _MOST_LINKS = 0.5
 # Text that markup ranks lower is still the story if it has so many characters, and so many times those of its rival.
@@ -81,8 +83,10 @@ def extract_main_text(
         f"host string, page {dict(hosted.dtypes)['page']}, story long, stream binary, unmarked_runs array<long>",
     )
     tokenised = materialize(tokenised, "tokenised")
-    runs = materialize(_repeated_runs(tokenised, min_chars, min_pages, min_share, shard_tokens), "host-runs")
-    sections = _section_runs(tokenised, runs, max(section_pages, min_pages))
+    streams = materialize(tokenised.groupBy("host", "story").agg(F.min("stream").alias("stream")), "streams")
+    intervals = materialize(_shard_intervals(streams, min_chars, min_pages, min_share, shard_tokens), "intervals")
+    runs = materialize(_host_runs(streams, intervals, min_chars, min_pages, min_share), "host-runs")
+    sections = _section_runs(tokenised, intervals, runs, max(section_pages, min_pages))
     everywhere = (F.col("pages") >= article_pages) & (F.col("pages") / F.col("host_pages") >= article_share)
     templates = runs.groupBy("host").agg(
         F.collect_list("run").alias("runs"), F.collect_list(F.when(everywhere, F.col("run"))).alias("article_runs")
@@ -95,58 +99,78 @@ def extract_main_text(
     return map_slices(judged, partial(_extract, min_chars=min_chars), schema)
 
 
-def _section_runs(pages: DataFrame, host_runs: DataFrame, section_pages: int) -> DataFrame:
+def _section_runs(pages: DataFrame, intervals: DataFrame, host_runs: DataFrame, section_pages: int) -> DataFrame:
     """Return the `section_runs` of a `host`'s `page`: its unmarked runs that many pages have, but not `host_runs`.
 
     A host may have any number of them, so they are listed by page, where the page's length bounds them.
     """
-    distinct = pages.groupBy("host", "story")
-    distinct = distinct.agg(F.array_distinct(F.flatten(F.collect_set("unmarked_runs"))).alias("runs"))
-    counted = distinct.select("host", F.explode("runs").alias("run")).groupBy("host", "run").count()
-    frequent = counted.where(F.col("count") >= section_pages).join(host_runs, ["host", "run"], "left_anti")
+    counted = intervals.groupBy("host", "run").agg(F.sum("unmarked_pages").alias("pages"))
+    frequent = counted.where(F.col("pages") >= section_pages).join(host_runs, ["host", "run"], "left_anti")
     held = pages.select("host", "page", F.explode("unmarked_runs").alias("run"))
-    held = lookup_join(held, materialize(frequent.drop("count"), "section-runs"), ["host", "run"], "left_semi")
+    held = lookup_join(held, materialize(frequent.drop("pages"), "section-runs"), ["host", "run"], "left_semi")
     return held.groupBy("host", "page").agg(F.collect_set("run").alias("section_runs"))
 
 
-def _repeated_runs(pages: DataFrame, min_chars: int, min_pages: int, min_share: float, shard_tokens: int) -> DataFrame:
-    """Return each `host`'s boilerplate: the hash of a `run`, the `pages` that have it, and all `host_pages`.
-
-    A host has at most 1 / `min_share` times as many such runs as its average page has tokens.
-    """
-    streams = materialize(pages.groupBy("host", "story").agg(F.min("stream").alias("stream")), "streams")
+def _shard_intervals(
+    streams: DataFrame, min_chars: int, min_pages: int, min_share: float, shard_tokens: int
+) -> DataFrame:
+    """Sort the suffixes of a `host`'s shards. Return each `run` that `is_common` in one or has `unmarked_pages`."""
     shard_count = F.ceil(F.sum(F.length("stream")) / TOKEN.itemsize / shard_tokens)
     hosts = streams.groupBy("host").agg(F.count("*").alias("host_pages"), shard_count.alias("shards"))
     hosts = materialize(hosts.where(F.col("host_pages") >= min_pages), "hosts")
 
-    def nominate(shard: pa.Table) -> pa.Table:
+    def search(shard: pa.Table) -> pa.Table:
         tokens = [_tokens(stream) for stream in shard["stream"].to_pylist()]
-        runs = _run_hashes(np.concatenate(tokens), *frequent_runs(tokens, min_chars, min_share))
-        return shard.select(["host", "host_pages"]).take(np.zeros(len(runs), int)).append_column("run", [runs])
+        runs = long_runs(tokens, min_chars)
+        is_common = runs.pages / len(tokens) >= min_share
+        chosen = np.flatnonzero(is_common | (runs.unmarked_pages > 0))
+        hashes = _run_hashes(np.concatenate(tokens), runs.starts[chosen], runs.stops[chosen])
+        owner = {name: shard[name].take(np.zeros_like(chosen)) for name in ("host", "host_pages")}
+        counts = {"is_common": is_common[chosen], "unmarked_pages": runs.unmarked_pages[chosen]}
+        return pa.table({**owner, "run": hashes, **counts})
 
     shards = lookup_join(streams, hosts, ["host"], "inner").withColumn("shard", F.pmod(F.xxhash64("stream"), "shards"))
-    nominated = shards.groupBy("host", "shard").applyInArrow(nominate, "host string, host_pages long, run long")
+    schema = "host string, host_pages long, run long, is_common boolean, unmarked_pages long"
+    return shards.groupBy("host", "shard").applyInArrow(search, schema)
+
+
+def _host_runs(streams: DataFrame, intervals: DataFrame, min_chars: int, min_pages: int, min_share: float) -> DataFrame:
+    """Return each `host`'s boilerplate: the hash of a `run`, the `pages` that have it, and all `host_pages`.
+
+    A host has at most 1 / `min_share` times as many such runs as its average page has tokens.
+    """
+    nominated = materialize(intervals.where("is_common").select("host", "host_pages", "run").distinct(), "nominated")
     listed = map_slices(streams, partial(_list_runs, min_chars=min_chars), "host string, runs array<long>")
-    seen = listed.select("host", F.explode("runs").alias("run"))
-    counted = lookup_join(seen, materialize(nominated.distinct(), "nominated"), ["host", "run"], "inner")
+    counted = lookup_join(listed.select("host", F.explode("runs").alias("run")), nominated, ["host", "run"], "inner")
     counted = counted.groupBy("host", "run", "host_pages").agg(F.count("*").alias("pages"))
     return counted.where((F.col("pages") >= min_pages) & (F.col("pages") / F.col("host_pages") >= min_share))
 
 
-def frequent_runs(streams: Sequence[np.ndarray], min_chars: int, min_share: float) -> tuple[np.ndarray, np.ndarray]:
-    """Return where, in their concatenation, each long run that `min_share` of some streams hold starts and stops."""
+class Runs(NamedTuple):
+    """Distinct runs: where one occurrence lies, the pages that hold it, and those where it touches an open block."""
+
+    starts: np.ndarray
+    stops: np.ndarray
+    pages: np.ndarray
+    unmarked_pages: np.ndarray
+
+
+def long_runs(streams: Sequence[np.ndarray], min_chars: int) -> Runs:
+    """Return the shortest runs of `min_chars` in some concatenated streams, one per interval of their suffix array."""
     tokens, lengths = np.concatenate(streams), [len(stream) for stream in streams]
     page_of = np.repeat(np.arange(len(streams)), lengths)
     stops = _run_stops(tokens, min_chars)
     run_tokens = np.where(stops <= offsets_of(lengths)[page_of + 1], stops - np.arange(len(tokens)), 0)
 
     suffixes, shared = suffix_array(tokens["hash"], depth=run_tokens.max())
-    opens = shared < np.maximum(run_tokens[suffixes], 1)
-    intervals, whole = np.cumsum(opens | (run_tokens[suffixes] == 0)), run_tokens[suffixes] > 0
-    visits = np.unique(intervals[whole] * len(streams) + page_of[suffixes[whole]])
-    found, pages = np.unique(visits // len(streams), return_counts=True)
-    starts = suffixes[np.searchsorted(intervals, found[pages / len(streams) >= min_share])]
-    return starts, stops[starts]
+    opens, whole = shared < run_tokens[suffixes], run_tokens[suffixes] > 0
+    suffixes, opens = suffixes[whole], opens[whole]
+    starts, visits = suffixes[opens], (np.cumsum(opens) - 1) * len(streams) + page_of[suffixes]
+    pages = (
+        np.bincount(np.unique(chosen) // len(streams), minlength=len(starts))
+        for chosen in (visits, visits[_touches_unmarked(tokens, suffixes, stops[suffixes])])
+    )
+    return Runs(starts, stops[starts], *pages)
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -183,13 +207,15 @@ def main_blocks(blocks: Sequence[Block]) -> list[Block]:
     return [block for block in prose if (block.zone, block.doubts) == (best_zone, best_doubts)]
 
 
-def _block_tokens(block: Block) -> list[tuple[int, int]]:
-    return [(block.path, _PATH_WEIGHT), *((xxh64_intdigest(text), len(text)) for text in _PHRASES.findall(block.text))]
+def _block_tokens(block: Block) -> list[tuple[int, int, bool]]:
+    unmarked = block.zone in (Zone.UNMARKED, Zone.MAIN)
+    phrases = ((xxh64_intdigest(text), len(text), unmarked) for text in _PHRASES.findall(block.text))
+    return [(block.path, _PATH_WEIGHT, unmarked), *phrases]
 
 
-def _stream(per_block: Sequence[list[tuple[int, int]]]) -> np.ndarray:
+def _stream(per_block: Sequence[list[tuple[int, int, bool]]]) -> np.ndarray:
     """Join the tokens of a page's blocks. A weightless 0 ends them, so that no run matches across two pages."""
-    return np.array([*(token for tokens in per_block for token in tokens), (0, 0)], TOKEN)
+    return np.array([*(token for tokens in per_block for token in tokens), (0, 0, False)], TOKEN)
 
 
 def _tokens(stream: bytes) -> np.ndarray:
@@ -202,6 +228,11 @@ def _run_stops(tokens: np.ndarray, min_chars: int) -> np.ndarray:
     return np.searchsorted(chars, chars[:-1] + min_chars)
 
 
+def _touches_unmarked(tokens: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    before = offsets_of(tokens["unmarked"])
+    return before[stops] > before[starts]
+
+
 def _run_hashes(tokens: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     prefixes = prefix_hashes(tokens["hash"])
     return ((prefixes[stops] - prefixes[starts]) * hash_powers(len(tokens), -1)[starts]).view(np.int64)
@@ -217,13 +248,11 @@ def _tokenise(batch: pa.RecordBatch, min_chars: int) -> Columns:
     """Return a hash of each page's story, its stream, and the runs that touch a block that markup leaves open."""
     stories, streams, unmarked_runs = [], [], []
     for blocks in map(split_blocks, batch["html"].to_pylist()):
-        per_block = [_block_tokens(block) for block in blocks]
-        tokens, is_unmarked = _stream(per_block), [block.zone in (Zone.UNMARKED, Zone.MAIN) for block in blocks]
-        unmarked_before = offsets_of(np.repeat([*is_unmarked, False], [*map(len, per_block), 1]))
+        tokens = _stream([_block_tokens(block) for block in blocks])
         starts, stops, hashes = _page_runs(tokens, min_chars)
         stories.append(xxh64_intdigest("\n".join(block.text for block in main_blocks(blocks))) - 2**63)
         streams.append(tokens.tobytes())
-        unmarked_runs.append(np.unique(hashes[unmarked_before[stops] > unmarked_before[starts]]))
+        unmarked_runs.append(np.unique(hashes[_touches_unmarked(tokens, starts, stops)]))
     return batch["host"], batch["page"], stories, streams, unmarked_runs
 
 

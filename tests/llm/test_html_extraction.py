@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from headway.llm.html_blocks import Zone, split_blocks
-from headway.llm.html_extraction import TOKEN, extract_main_text, frequent_runs, main_blocks
+from headway.llm.html_extraction import TOKEN, extract_main_text, long_runs, main_blocks
 from headway.llm.queries import page_texts
 from tests.llm.support import gibberish
 from tests.support import rows_of
@@ -56,9 +56,11 @@ def test_the_suffix_array_finds_the_same_runs_as_counting(share):
         return {tuple(span) for span in spans if sum(t % 256 for t in span[:-1]) < 6 <= sum(t % 256 for t in span)}
 
     pages = Counter(run for stream in streams for run in runs(stream))
-    tokens, joined = [np.array([(t, t % 256) for t in stream], TOKEN) for stream in streams], sum(streams, [])
-    found = sorted(tuple(joined[start:stop]) for start, stop in zip(*frequent_runs(tokens, 6, share)))
-    assert found and found == sorted(run for run, count in pages.items() if count / 20 >= share)
+    unmarked = Counter(run for n, stream in enumerate(streams) if n / 20 < share for run in runs(stream))
+    tokens = [np.array([(t, t % 256, n / 20 < share) for t in stream], TOKEN) for n, stream in enumerate(streams)]
+    joined = sum(streams, [])
+    found = sorted((tuple(joined[start:stop]), *counts) for start, stop, *counts in zip(*long_runs(tokens, 6)))
+    assert found and found == sorted((run, count, unmarked[run]) for run, count in pages.items())
 
 
 @pytest.mark.parametrize(
