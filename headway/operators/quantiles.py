@@ -86,6 +86,9 @@ def order_statistics(
     values = values.where("_value IS NOT NULL")
     if not sizing.fits_one_task(values):
         values = _narrow(values, keys, positions.values(), merge_first=not (continuous or weight))
+    elif keys:
+        # So few values need no merging before they are moved, and one shuffle then serves the sort as well.
+        values = values.repartition(*keys)
     picks = (F.max(F.when(_covers(at), F.col("_value"))).alias(name) for name, at in positions.items())
     return _place(_merge_equal(values, keys), keys).groupBy(*keys).agg(F.max(VALUE_COUNT).alias(VALUE_COUNT), *picks)
 
