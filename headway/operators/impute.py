@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headway.functions.columns import present
+from headway.functions.columns import first_match, present
 from headway.functions.numbers import bounded_mean
 from headway.operators.joins import lookup_join
 from headway.operators.quantiles import quantiles
@@ -33,15 +33,20 @@ def impute_mode(
     valid: Column | None = None,
     default: Any = None,
     fit_on: DataFrame | None = None,
+    parts: Sequence[Column] = (),
 ) -> DataFrame:
     """Replace null or invalid values by the mode of the group's valid ones, and failing that by `default`.
 
     The modes are taken from `fit_on` if it is given. A chain of imputations should name one written table
-    there, or each link would compute all the links before it a second time.
+    there, or each link would compute all the links before it a second time. In place of `by`, a few conditions may
+    divide the table into `parts`. Their modes need no join, and cost nothing unless the column is read.
     """
     valid = F.col(column).isNotNull() if valid is None else valid
-    modes = group_modes((df if fit_on is None else fit_on).where(valid), column, by, "_mode")
-    df, mode = (lookup_join(df, modes, by), F.col("_mode")) if by else (df, modes.scalar())
+    known = (df if fit_on is None else fit_on).where(valid)
+    if by:
+        df, mode = lookup_join(df, group_modes(known, column, by, "_mode"), by), F.col("_mode")
+    else:
+        mode = first_match((part, group_modes(known.where(part), column).scalar()) for part in parts or [F.lit(True)])
     return df.withColumn(column, F.coalesce(F.when(valid, F.col(column)), mode, F.lit(default))).drop("_mode")
 
 

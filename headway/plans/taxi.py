@@ -20,6 +20,7 @@ from headway.plans.taxi_rules import (
     clean_trips,
     dropped_trips,
     publishable_trips,
+    stacked_publishable_trips,
     trim_extremes,
 )
 from headway.plans.zones import ZONE_PAIR
@@ -88,7 +89,14 @@ def final_trips(spark: SparkSession, input_dir: str, output_dir: str | None = No
     They are read from `output_dir` if the taxi jobs have left them there. Otherwise they are derived without
     writing the stages, so that a report pays only for the columns it uses.
     """
-    return for_both_fleets(spark, lambda fleet: _final_or_derived(Job(spark, output_dir), input_dir, fleet))
+    raws = []
+    for fleet in FLEETS:
+        job = Job(spark, output_dir)
+        raw, zones = job.read(input_dir, fleet.table), job.read(input_dir, "taxi_zones")
+        if job.has_finished(f"{fleet.name}_final"):
+            return for_both_fleets(spark, lambda one: _final_or_derived(Job(spark, output_dir), input_dir, one))
+        raws.append(raw)
+    return stacked_publishable_trips(raws, zones)
 
 
 def log_long_tails(final: DataFrame) -> DataFrame:

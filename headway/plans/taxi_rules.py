@@ -7,18 +7,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headway.functions.columns import all_of, first_match, holds, present
+from headway.functions.columns import all_of, any_of, first_match, holds, present
 from headway.functions.numbers import add_up, rate
 from headway.functions.times import is_weekend, seconds_between, wall_clock
 from headway.operators.duplicates import count_copies, repeat_rows
 from headway.operators.impute import impute_mode
 from headway.operators.joins import lookup_join
-from headway.operators.quantiles import column_quantiles, quantiles
-from headway.operators.reshape import union_all, where_derived
+from headway.operators.quantiles import quantiles
+from headway.operators.reshape import stack_columns, union_all, union_common, where_derived
 from headway.plans.zones import AIRPORT_ZONES, ZONE_PAIR, label_trip_ends
 from headway.scratch import materialize
 
@@ -53,7 +54,10 @@ TRIM_QUANTILE = 0.99
 
 @dataclass(frozen=True)
 class Fleet:
-    """What sets one metered fleet's records apart from the other's."""
+    """What sets one metered fleet's records apart from the other's.
+
+    A table may also stack several `members`, named in its column `fleet`. Each then has statistics of its own.
+    """
 
     name: str
     table: str
@@ -64,6 +68,12 @@ class Fleet:
     first_year: int | None = None
     filled_by_mode: Sequence[str] = ()
     unused: Sequence[str] = ()
+    members: Sequence[str] = ()
+
+    @property
+    def tag(self) -> list[str]:
+        """The columns that every statistic is grouped by, besides its own keys."""
+        return ["fleet"] if self.members else []
 
     def common_names(self, trips: DataFrame) -> DataFrame:
         """Rename the fleet's two time columns to `pickup_datetime` and `dropoff_datetime`."""
@@ -90,31 +100,61 @@ GREEN = Fleet(
     unused=("ehail_fee",),
 )
 FLEETS = (YELLOW, GREEN)
+# The columns that all fleets share, and in `_own_charges` the sum of the charges that they do not.
+_STACKED = Fleet(
+    name="stacked",
+    table="",
+    pickup="pickup_datetime",
+    dropoff="dropoff_datetime",
+    charges=(*METER_CHARGES, "_own_charges"),
+    defaults={},
+    members=[fleet.name for fleet in FLEETS],
+)
 
 
 def clean_trips(raw: DataFrame, zones: DataFrame, fleet: Fleet) -> DataFrame:
     """Remove repeated, stale and unusable trips, repair the others and label their zones."""
-    priced, usable = _screen(raw, fleet)
+    priced, usable = _screen(_distinct(raw, fleet), raw.where(_is_current(fleet)), fleet)
     return label_trip_ends(impute_fields(usable, fleet, fit_on=priced), zones, UNKNOWN_LABEL)
 
 
 def publishable_trips(raw: DataFrame, zones: DataFrame, fleet: Fleet) -> DataFrame:
-    """Return the rows of `clean_trips`, `add_features` and `trim_extremes` in turn, where no stage is written.
+    """Return the rows of `clean_trips`, `add_features` and `trim_extremes` in turn, where no stage is written."""
+    return _publishable(_distinct(raw, fleet), raw.where(_is_current(fleet)), zones, fleet)
+
+
+def stacked_publishable_trips(raws: Sequence[DataFrame], zones: DataFrame) -> DataFrame:
+    """Return the `publishable_trips` of all `FLEETS` under a `fleet` tag, with the columns that they share.
 
-    No later statistic reads a filled field or a zone label. So those are joined last, once and not for each pass.
+    One pass gathers a statistic for all of them.
     """
-    priced, usable = _screen(raw, fleet)
-    ordinary = trim_extremes(add_features(usable, fleet), fit_on=_with_pace(usable, fleet))
+    distinct, current = {}, {}
+    for fleet, raw in zip(FLEETS, raws, strict=True):
+        own = add_up([F.lit(0.0), *(F.abs(name) for name in fleet.charges if name not in METER_CHARGES)])
+        repaired = _repair_own_fields(_distinct(raw, fleet), fleet).withColumn("_own_charges", own)
+        distinct[fleet.name] = fleet.common_names(repaired)
+        current[fleet.name] = raw.where(_is_current(fleet))
+    stacks = (union_common(tables, "fleet") for tables in (distinct, current))
+    return _publishable(*stacks, zones, _STACKED).drop("_own_charges")
+
+
+def _publishable(distinct: DataFrame, current: DataFrame, zones: DataFrame, fleet: Fleet) -> DataFrame:
+    """No later statistic reads a filled field or a zone label. So those are joined last, once and not for each pass."""
+    priced, usable = _screen(distinct, current, fleet)
+    ordinary = trim_extremes(add_features(usable, fleet), fit_on=_with_pace(usable, fleet), by=fleet.tag)
     labelled = label_trip_ends(impute_fields(ordinary, fleet, fit_on=priced), zones, UNKNOWN_LABEL)
     features = ordinary.columns[len(usable.columns) :]
     return labelled.select(*labelled.drop(*features).columns, *features)
 
 
-def _screen(raw: DataFrame, fleet: Fleet) -> tuple[DataFrame, DataFrame]:
+def _distinct(raw: DataFrame, fleet: Fleet) -> DataFrame:
+    return raw.where(_is_current(fleet)).distinct().drop(*fleet.unused)
+
+
+def _screen(distinct: DataFrame, current: DataFrame, fleet: Fleet) -> tuple[DataFrame, DataFrame]:
     """Write the distinct current trips with their fares repaired. Return them, and the usable ones among them."""
-    current = raw.where(_is_current(fleet))
-    priced = materialize(screen_fares(current.distinct().drop(*fleet.unused), fleet, current), "distinct-trips")
-    return priced, screen_distances(priced).where("reason IS NULL").drop("reason")
+    priced = materialize(screen_fares(distinct, fleet, current), "distinct-trips")
+    return priced, screen_distances(priced, fleet.tag).where("reason IS NULL").drop("reason")
 
 
 def _is_current(fleet: Fleet) -> Column:
@@ -125,12 +165,17 @@ def _is_current(fleet: Fleet) -> Column:
 
 def impute_fields(trips: DataFrame, fleet: Fleet, fit_on: DataFrame) -> DataFrame:
     """Fill the fields that are keyed in by hand, and so get left out or mistyped, with modes of `fit_on`."""
+    per_fleet = partial(impute_mode, fit_on=fit_on, parts=[F.col("fleet") == name for name in fleet.members])
     for column in fleet.filled_by_mode:
-        trips = impute_mode(trips, column, fit_on=fit_on)
-    flag_is_valid = F.col("store_and_fwd_flag").isin("Y", "N")
-    trips = impute_mode(trips, "store_and_fwd_flag", valid=flag_is_valid, default="N", fit_on=fit_on)
-    count_is_valid = F.col("passenger_count").between(*PASSENGER_RANGE)
-    return impute_mode(trips, "passenger_count", ["pulocationid"], count_is_valid, default=1, fit_on=fit_on)
+        trips = per_fleet(trips, column)
+    trips = per_fleet(trips, "store_and_fwd_flag", valid=F.col("store_and_fwd_flag").isin("Y", "N"), default="N")
+    count_is_valid, zone = F.col("passenger_count").between(*PASSENGER_RANGE), [*fleet.tag, "pulocationid"]
+    return impute_mode(trips, "passenger_count", zone, count_is_valid, default=1, fit_on=fit_on)
+
+
+def _repair_own_fields(trips: DataFrame, fleet: Fleet) -> DataFrame:
+    filled = trips.fillna(dict(fleet.defaults)) if fleet.defaults else trips
+    return repair_airport_fee(filled) if "airport_fee" in fleet.charges else filled
 
 
 def screen_fares(trips: DataFrame, fleet: Fleet, fit_on: DataFrame) -> DataFrame:
@@ -138,10 +183,7 @@ def screen_fares(trips: DataFrame, fleet: Fleet, fit_on: DataFrame) -> DataFrame
 
     A fare of 0 needs the "no charge" code. A negative one is a mere sign error only if the bill adds up.
     """
-    trips = repair_route_surcharge(trips.fillna(dict(fleet.defaults)), fit_on)
-    if "airport_fee" in fleet.charges:
-        trips = repair_airport_fee(trips)
-
+    trips = repair_route_surcharge(_repair_own_fields(trips, fleet), fit_on, by=fleet.tag)
     fare = F.col("fare_amount")
     charged_cents = add_up(F.rint(F.abs(charge) * 100) for charge in fleet.charges)
     adds_up = holds(charged_cents == F.rint(F.col("total_amount") * -100))
@@ -156,25 +198,27 @@ def screen_fares(trips: DataFrame, fleet: Fleet, fit_on: DataFrame) -> DataFrame
     return trips.withColumns({"reason": reason, **positive})
 
 
-def screen_distances(trips: DataFrame) -> DataFrame:
+def screen_distances(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give a trip of 0 miles between two zones the median length of its route, or else a `reason` to drop it."""
-    distance = F.col("trip_distance")
+    distance, route = F.col("trip_distance"), [*by, *ZONE_PAIR]
     measured = trips.where(F.col("reason").isNull() & (distance > 0) & present(*ZONE_PAIR))
-    usual = materialize(quantiles(measured, distance, {"_usual": 0.5}, ZONE_PAIR), "route-lengths")
+    usual = materialize(quantiles(measured, distance, {"_usual": 0.5}, route), "route-lengths")
     unmeasured = (distance == 0) & (F.col("pulocationid") != F.col("dolocationid"))
     repairs = {
         "reason": F.coalesce("reason", F.when(unmeasured & F.col("_usual").isNull(), "zero_distance")),
         "trip_distance": F.when(unmeasured, F.col("_usual")).otherwise(distance),
     }
-    return lookup_join(trips, usual, ZONE_PAIR).withColumns(repairs).drop("_usual")
+    return lookup_join(trips, usual, route).withColumns(repairs).drop("_usual")
 
 
-def repair_route_surcharge(trips: DataFrame, fit_on: DataFrame, amount: float = CONGESTION_SURCHARGE) -> DataFrame:
+def repair_route_surcharge(
+    trips: DataFrame, fit_on: DataFrame, amount: float = CONGESTION_SURCHARGE, by: Sequence[str] = ()
+) -> DataFrame:
     """Set the congestion surcharge to `amount` on every route where a trip of `fit_on` paid it, and to 0 elsewhere."""
-    paid = F.col("congestion_surcharge") == amount
-    routes = fit_on.where(paid).select(*ZONE_PAIR).distinct().withColumn("_due", F.lit(True))
+    paid, route = F.col("congestion_surcharge") == amount, [*by, *ZONE_PAIR]
+    routes = fit_on.where(paid).select(*route).distinct().withColumn("_due", F.lit(True))
     surcharge = F.when(paid | F.col("_due"), amount).otherwise(0.0)
-    return lookup_join(trips, routes, ZONE_PAIR).withColumn("congestion_surcharge", surcharge).drop("_due")
+    return lookup_join(trips, routes, route).withColumn("congestion_surcharge", surcharge).drop("_due")
 
 
 def repair_airport_fee(trips: DataFrame, amount: float = AIRPORT_FEE) -> DataFrame:
@@ -193,7 +237,7 @@ def _with_pace(trips: DataFrame, fleet: Fleet) -> DataFrame:
 
 def add_features(cleaned: DataFrame, fleet: Fleet) -> DataFrame:
     """Add duration, calendar fields, speed against the usual speed of the zone and hour, and fare rates."""
-    slot, calendar = ("pulocationid", "pickup_hour"), calendar_fields(fleet.pickup, fleet.dropoff)
+    slot, calendar = (*fleet.tag, "pulocationid", "pickup_hour"), calendar_fields(fleet.pickup, fleet.dropoff)
     paced = _with_pace(cleaned, fleet).withColumns(calendar)
     usual = quantiles(paced.where(present(*slot)), "average_speed", {"median_speed": 0.5}, slot, continuous=True)
     return lookup_join(paced, usual, slot).select(
@@ -226,18 +270,23 @@ def is_congested() -> Column:
     return holds(held_up & (speed <= TOP_SPEED))
 
 
-def _is_ordinary(featured: DataFrame, level: float = TRIM_QUANTILE) -> Column:
-    ceilings = column_quantiles(featured, list(MEASURE_FLOORS), [level])
-    in_range = (F.col(name).between(floor, *ceilings[name]) for name, floor in MEASURE_FLOORS.items())
+def _is_ordinary(featured: DataFrame, level: float = TRIM_QUANTILE, by: Sequence[str] = ()) -> Column:
+    measures = stack_columns(featured, list(MEASURE_FLOORS), keep=by)
+    in_range = [F.col(name) >= floor for name, floor in MEASURE_FLOORS.items()]
+    for *group, name, ceiling in quantiles(measures, "value", {"ceiling": level}, [*by, "column_name"]).collect():
+        elsewhere = (F.col(key) != value for key, value in zip(by, group))
+        in_range.append(any_of([*elsewhere, F.col(name) <= ceiling]))
     return all_of(in_range) & (F.col("total_amount") >= 0) & (F.col("average_speed") <= TOP_SPEED)
 
 
-def trim_extremes(featured: DataFrame, level: float = TRIM_QUANTILE, fit_on: DataFrame | None = None) -> DataFrame:
+def trim_extremes(
+    featured: DataFrame, level: float = TRIM_QUANTILE, fit_on: DataFrame | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """Keep the trips of plausible length, price and speed, and make a negative `extra` positive.
 
-    The ceilings are quantiles of `fit_on` if it is given.
+    The ceilings are quantiles of `fit_on` if it is given. They become literals, so `by` may make only a few groups.
     """
-    is_ordinary = _is_ordinary(featured if fit_on is None else fit_on, level)
+    is_ordinary = _is_ordinary(featured if fit_on is None else fit_on, level, by)
     return featured.where(is_ordinary).withColumn("extra", F.abs("extra"))
 
 

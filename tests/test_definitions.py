@@ -13,8 +13,10 @@ import pytest
 import headway
 from headway.cli import runnable
 from headway.definitions import sql_definition
+from headway.plans.taxi import final_trips, for_both_fleets
+from headway.plans.taxi_rules import publishable_trips
 from headway.sources.schemas import SCHEMAS
-from headway.sources.tables import table_path
+from headway.sources.tables import read_table, table_path
 from tests.support import AS_IF_LARGE, assert_same_rows, run_definition, settings, write_tables
 
 QUERIES = runnable()
@@ -63,6 +65,12 @@ def test_plans_for_large_tables_equal_the_definition_on_rough_data(spark, rough_
         assert_same_rows(QUERIES[name](spark, rough_dir), run_definition(sql_definition(name), rough_dir))
 
 
+def test_stacked_fleets_keep_their_own_statistics(spark, rough_dir):
+    zones = read_table(spark, rough_dir, "taxi_zones")
+    apart = for_both_fleets(spark, lambda one: publishable_trips(read_table(spark, rough_dir, one.table), zones, one))
+    assert_same_rows(final_trips(spark, rough_dir), apart)
+
+
 @pytest.mark.parametrize(
     "other", [{"x": [1.0, 2.001]}, {"x": [1.0]}, {"x": [1, 2]}, {"y": [1.0, 2.0]}, {"x": [1.0, None]}]
 )
