@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from headway.ml import evaluation, fare_jobs, run_duration
@@ -22,7 +22,7 @@ from headway.ml.fare_data import (
 from headway.ml.fare_model import fare_pipeline, in_dollars, learn_embeddings
 from headway.scratch import materialize
 from headway.sources.store import TableStore
-from tests.support import rows_of
+from tests.support import jobs_run, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -148,11 +148,25 @@ def test_boosting_keeps_only_the_trees_that_help_on_validation_rows(spark, agree
     validation = train.withColumn("label", agreement * F.col("label"))
     rows = train.withColumn("held_out", F.lit(False)).union(validation.withColumn("held_out", F.lit(True)))
     stopping = EarlyStopping(max_rounds=4, patience=2, rounds_per_fit=2)
-    ensembles, curve = boost(GBTRegressor(maxDepth=1), rows, F.col("held_out"), stopping)
+    ensembles, curve = boost(RandomForestRegressor(maxDepth=1, bootstrap=False), rows, F.col("held_out"), stopping)
     assert (len(curve), best_round(curve)) == (rounds, trees + 1)
     assert sum(ensemble.size for ensemble in ensembles) == trees
     with pytest.raises(ValueError, match="no validation rows"):
-        boost(GBTRegressor(), train, F.lit(False), stopping)
+        boost(RandomForestRegressor(), train, F.lit(False), stopping)
+
+
+def test_the_kept_trees_give_the_best_loss_in_passes_that_do_not_grow_with_their_number(spark):
+    train = VectorAssembler(inputCols=["id"], outputCol="features").transform(spark.range(0, 64, numPartitions=1))
+    step = F.when(F.col("id") < 32, -1.0).otherwise(1.0)
+    # The validation rows show half the effect, so half of the forest fits them best.
+    sets = (train.withColumns({"label": scale * step, "held_out": F.lit(scale < 1)}) for scale in (1, 0.5))
+    rows, found = next(sets).union(next(sets)), []
+    trees, stopping = RandomForestRegressor(maxDepth=2, maxBins=64, bootstrap=False), EarlyStopping(rounds_per_fit=20)
+    assert jobs_run(spark, lambda: found.extend(boost(trees, rows, F.col("held_out"), stopping))) < 15
+    (ensemble,), curve = found
+    assert (ensemble.size, len(curve)) == (10, 14)
+    assert [losses.validation_mae for losses in curve] == pytest.approx([abs(0.5 - n / 20) for n in range(14)])
+    assert ensemble.transform(rows).where("held_out AND abs(_boost_0 - label) > 1e-12").isEmpty()
 
 
 @pytest.mark.parametrize("estimate", [None, float("nan")])
