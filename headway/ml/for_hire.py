@@ -106,10 +106,14 @@ def unpack_vectors(encoded: DataFrame) -> DataFrame:
     return encoded.withColumns(parts).drop("features")
 
 
+def split_features(features: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Split `model_features` 80/20 where they lie. Only the trips that seem to be repeats are moved and written."""
+    return split_train_test(features, seed=seed, identity=["pickup_unix", *ZONE_PAIR, "trip_miles", "trip_time", LABEL])
+
+
 def write_training_set(job: Job, cleaned: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split cleaned trips 80/20, save a preprocessor fitted on the training rows, and write both sets with it."""
-    features = job.stage("fhvhv_features", lambda: model_features(cleaned))
-    split = functools.cache(lambda: split_train_test(features, seed=seed))
+    split = functools.cache(lambda: split_features(model_features(cleaned), seed))
     folder = job.save("fhvhv_preprocessor", lambda path: Preprocessing().fit(split()).save(path))
 
     def encode() -> DataFrame:

@@ -13,9 +13,10 @@ from headway.operators.duplicates import dedup_by_key, repeat_rows
 from headway.operators.sampling import sample_n, sample_stratified, split_stratified, split_train_test
 from headway.plans.subway import subway_stratified_sample
 from headway.reports.for_hire import fhv_random_sample
+from headway.scratch import materialize
 from headway.sources.store import TableStore
 from headway.sources.tables import read_table
-from tests.support import AS_IF_LARGE, rows_of, settings
+from tests.support import AS_IF_LARGE, physical_plan, rows_of, settings
 
 # A third of the rows are copies of one; two others differ only in where their null is.
 ROWS = [(0, 0)] * 400 + [(None, 1), (1, None)] + [(i, i % 4) for i in range(2, 800)]
@@ -103,3 +104,15 @@ def test_the_subway_working_set_holds_whole_runs_from_every_date(spark, small_di
     drawn = {row[2] for row in report}
     written = TableStore(spark, f"{tmp_path}/stages").read("subway_stops_sample")
     assert rows_of(written, "trip_uid", "stop_id") == [stop for stop in stops if stop[0] in drawn]
+
+
+def test_a_split_by_identity_writes_only_the_repeats_and_reads_no_other_column(spark):
+    trip = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("trip")
+    rows = materialize(spark.range(3000).select(trip, (F.col("id") % 2).alias("wide")))
+    split = split_train_test(rows, identity=["trip"])
+    assert rows_of(split.drop("split")) == rows_of(rows)
+    shares = split.groupBy(F.col("trip") == 0).agg(F.avg((F.col("split") == "test").cast("int")))
+    assert [share for _, share in rows_of(shares)] == pytest.approx([0.2, 0.2], abs=0.04)
+    assert "ReadSchema: struct<trip:bigint,wide:bigint>" not in physical_plan(split.select("split"))
+    written = set(split.inputFiles()) - set(rows.inputFiles())
+    assert spark.read.schema("trip long").parquet(*written).count() == 3
