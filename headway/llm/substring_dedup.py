@@ -39,6 +39,8 @@ _WINDOWS_AT_ONCE = 1 << 16
 # In a shard, 0 ends the text, 1 ends an excerpt, and the bytes follow.
 _SEPARATOR, _FIRST_BYTE, _ALPHABET = 1, 2, 258
 _PART_BYTES = 1 << 19
+# An anchor with fewer bytes than this holds up no task, however small the other tasks are.
+_LIGHT_BYTES = 1 << 17
 
 
 def remove_repeated_substrings(
@@ -73,16 +75,16 @@ def remove_repeated_substrings(
 def _repeated_spans(texts: DataFrame, min_bytes: int, choices: int, shard_bytes: int) -> DataFrame:
     """Return spans (`key`, `start`, `stop`) that together cover the repeated windows of texts (`key`, `bytes`).
 
-    A window picks its anchor among `choices` substrings. If the distinct excerpts of one anchor overfill a shard,
-    they are cut again with fewer and longer substrings to choose from, until the anchor is the window itself.
+    A window picks its anchor among `choices` substrings. If the distinct excerpts of one anchor overfill a shard or
+    two average tasks, they are cut again with fewer and longer substrings to choose from, until the anchor is the
+    window itself.
     """
     cut = partial(_cut_excerpts, min_bytes=min_bytes, choices=max(choices, 1))
     cuts = materialize(map_slices(texts, cut, f"{_KEY}, offset int, length int, anchor long"), "cuts")
     excerpts = materialize(_shared_excerpts(texts, cuts), "excerpts")
     tallies = materialize(excerpts.groupBy("anchor", "key", "length").count(), "excerpt-counts")
     loads = tallies.groupBy("anchor").agg(F.count("*").alias("excerpts"), F.sum("length").alias("load"))
-    crowded = (F.col("load") > shard_bytes) & F.lit(choices > 1)
-    mixed = materialize(loads.where("excerpts > 1").select("anchor", crowded.alias("crowded")), "anchors")
+    mixed = materialize(mark_crowded(loads.where("excerpts > 1"), shard_bytes, choices > 1), "anchors")
 
     contested = lookup_join(excerpts.select("anchor", "key", "bytes"), mixed, ["anchor"], "inner")
     shards = contested.where("NOT crowded").drop("crowded").distinct()
@@ -94,13 +96,22 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, choices: int, shard_bytes:
         recut = materialize(contested.where("crowded").select("key", "bytes").distinct(), "crowded")
         found = found.union(_repeated_spans(recut, min_bytes, choices // 8, shard_bytes))
 
-    located = lookup_join(excerpts.select("key", "text", "offset"), materialize(found, "repeats"), ["key"], "inner")
+    # An excerpt is shorter than two windows, so its spans all overlap, and each occurrence is joined to only one.
+    merged = found.groupBy("key").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    located = lookup_join(excerpts.select("key", "text", "offset"), materialize(merged, "repeats"), ["key"], "inner")
     copies = cuts.where("offset = 0").groupBy("key").count().where("count > 1")
     return located.selectExpr("text AS key", "offset + start AS start", "offset + stop AS stop").union(
         copies.select("key", F.lit(0), F.lit(_TO_THE_END))
     )
 
 
+def mark_crowded(loads: DataFrame, shard_bytes: int, can_be_cut: bool = True) -> DataFrame:
+    """Tell for each `anchor` whether its `load` in bytes is too much for one task, and so makes it `crowded`."""
+    average = loads.agg(F.sum("load") / sizing.shuffle_partitions(loads.sparkSession)).scalar()
+    most = F.least(F.lit(shard_bytes), F.greatest(2 * average, F.lit(_LIGHT_BYTES)))
+    return loads.select("anchor", ((F.col("load") > most) & F.lit(can_be_cut)).alias("crowded"))
+
+
 def _shared_excerpts(texts: DataFrame, cuts: DataFrame) -> DataFrame:
     """Fetch the excerpts whose anchor occurs at two different places, with their `text`, `offset` and own `key`."""
     place = F.xxhash64("key", "offset")

@@ -12,7 +12,7 @@ import pytest
 
 from headway.llm.induced_sort import Workspace, sort_suffixes
 from headway.llm.queries import repeated_substring_report
-from headway.llm.substring_dedup import remove_repeated_substrings
+from headway.llm.substring_dedup import mark_crowded, remove_repeated_substrings
 from tests.llm.support import DOCS, MIXED_JOINS, gibberish
 from tests.support import AS_IF_LARGE, rows_of, settings
 
@@ -74,6 +74,21 @@ def test_removal_equals_counting_all_windows(spark, table, width, shard_bytes, l
     assert [row[1:] for row in rows] == by_counting_windows(texts, width)
 
 
+def test_an_anchor_is_crowded_beyond_a_shard_or_two_average_tasks(table):
+    loads = table(enumerate([900_000, 300_000, *[10_000] * 100]), "anchor long, load long")
+    assert rows_of(mark_crowded(loads, 4 << 20).where("crowded"), "anchor") == [(0,)]
+    assert rows_of(mark_crowded(loads, 200_000).where("crowded"), "anchor") == [(0,), (1,)]
+    assert mark_crowded(loads.where("anchor = 2"), 4 << 20).where("crowded").isEmpty()
+
+
+def test_a_passage_in_most_texts_goes_with_what_its_surroundings_share_by_chance(table):
+    chance = random.Random(12)
+    passage = gibberish(chance, 100)
+    texts = [f"{gibberish(chance, 20, 'ab')} {passage} {gibberish(chance, 20, 'ab')}" for _ in range(400)]
+    found = remove_repeated_substrings(table(enumerate(texts), DOCS)).selectExpr("doc_id", "size(spans)", "kept")
+    assert [row[1:] for row in rows_of(found)] == by_counting_windows(texts, 400)
+
+
 def test_odd_rows(table):
     chance = random.Random(11)
     copied, long_text = gibberish(chance, 100), gibberish(chance, 40_000)
