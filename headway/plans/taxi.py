@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +23,10 @@ from headway.plans.taxi_rules import (
     stacked_publishable_trips,
     trim_extremes,
 )
-from headway.plans.zones import ZONE_PAIR
+from headway.plans.zones import TRIP_ENDS, ZONE_PAIR
 from headway.session import map_concurrently
 from headway.sources.store import Warehouse
+from headway.sources.tables import read_table, table_path
 
 STAGES = ("clean", "features", "final", "load")
 
@@ -83,20 +84,23 @@ def _final_or_derived(job: Job, input_dir: str, fleet: Fleet) -> DataFrame:
     return publishable_trips(raw, zones, fleet)
 
 
-def final_trips(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Return the publishable trips of both fleets.
+def final_trips(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, ends: Sequence[str] = TRIP_ENDS
+) -> DataFrame:
+    """Return the publishable trips of both fleets, with the zone labels of at least the named `ends`.
 
     They are read from `output_dir` if the taxi jobs have left them there. Otherwise they are derived without
     writing the stages, so that a report pays only for the columns it uses.
     """
-    raws = []
+    raws, zones = [], read_table(spark, input_dir, "taxi_zones")
     for fleet in FLEETS:
         job = Job(spark, output_dir)
-        raw, zones = job.read(input_dir, fleet.table), job.read(input_dir, "taxi_zones")
+        raw = job.read(input_dir, fleet.table)
+        job.depend_on(table_path(input_dir, "taxi_zones"))
         if job.has_finished(f"{fleet.name}_final"):
             return for_both_fleets(spark, lambda one: _final_or_derived(Job(spark, output_dir), input_dir, one))
         raws.append(raw)
-    return stacked_publishable_trips(raws, zones)
+    return stacked_publishable_trips(raws, zones, ends)
 
 
 def log_long_tails(final: DataFrame) -> DataFrame:

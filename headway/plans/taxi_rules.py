@@ -20,7 +20,7 @@ from headway.operators.impute import impute_mode
 from headway.operators.joins import lookup_join
 from headway.operators.quantiles import quantiles
 from headway.operators.reshape import stack_columns, union_all, union_common, where_derived
-from headway.plans.zones import AIRPORT_ZONES, ZONE_PAIR, label_trip_ends
+from headway.plans.zones import AIRPORT_ZONES, TRIP_ENDS, ZONE_PAIR, label_trip_ends
 from headway.scratch import materialize
 
 # Codes and amounts of the meter's data dictionary.
@@ -123,10 +123,12 @@ def publishable_trips(raw: DataFrame, zones: DataFrame, fleet: Fleet) -> DataFra
     return _publishable(_distinct(raw, fleet), raw.where(_is_current(fleet)), zones, fleet)
 
 
-def stacked_publishable_trips(raws: Sequence[DataFrame], zones: DataFrame) -> DataFrame:
+def stacked_publishable_trips(
+    raws: Sequence[DataFrame], zones: DataFrame, ends: Sequence[str] = TRIP_ENDS
+) -> DataFrame:
     """Return the `publishable_trips` of all `FLEETS` under a `fleet` tag, with the columns that they share.
 
-    One pass gathers a statistic for all of them.
+    One pass gathers a statistic for all of them. Only the named `ends` get zone labels.
     """
     distinct, current = {}, {}
     for fleet, raw in zip(FLEETS, raws, strict=True):
@@ -135,14 +137,16 @@ def stacked_publishable_trips(raws: Sequence[DataFrame], zones: DataFrame) -> Da
         distinct[fleet.name] = fleet.common_names(repaired)
         current[fleet.name] = raw.where(_is_current(fleet))
     stacks = (union_common(tables, "fleet") for tables in (distinct, current))
-    return _publishable(*stacks, zones, _STACKED).drop("_own_charges")
+    return _publishable(*stacks, zones, _STACKED, ends).drop("_own_charges")
 
 
-def _publishable(distinct: DataFrame, current: DataFrame, zones: DataFrame, fleet: Fleet) -> DataFrame:
+def _publishable(
+    distinct: DataFrame, current: DataFrame, zones: DataFrame, fleet: Fleet, ends: Sequence[str] = TRIP_ENDS
+) -> DataFrame:
     """No later statistic reads a filled field or a zone label. So those are joined last, once and not for each pass."""
     priced, usable = _screen(distinct, current, fleet)
     ordinary = trim_extremes(add_features(usable, fleet), fit_on=_with_pace(usable, fleet), by=fleet.tag)
-    labelled = label_trip_ends(impute_fields(ordinary, fleet, fit_on=priced), zones, UNKNOWN_LABEL)
+    labelled = label_trip_ends(impute_fields(ordinary, fleet, fit_on=priced), zones, UNKNOWN_LABEL, ends)
     features = ordinary.columns[len(usable.columns) :]
     return labelled.select(*labelled.drop(*features).columns, *features)
 

@@ -19,6 +19,7 @@ UNKNOWN_ZONE = 264
 OUTSIDE_ZONE = 265
 OUTSIDE_LABEL = "Outside NYC"
 
+TRIP_ENDS = ("pu", "do")
 ZONE_PAIR = ("pulocationid", "dolocationid")
 ZONE_LABELS = ("borough", "zone_name", "service_zone")
 
@@ -42,7 +43,7 @@ def with_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def label_trip_ends(
-    trips: DataFrame, zones: DataFrame, unknown_label: str, ends: Sequence[str] = ("pu", "do")
+    trips: DataFrame, zones: DataFrame, unknown_label: str, ends: Sequence[str] = TRIP_ENDS
 ) -> DataFrame:
     """Add borough, zone and service zone for the pickup (`pu_`) and the dropoff (`do_`).
 

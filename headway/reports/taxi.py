@@ -47,7 +47,7 @@ def rank_congestion(trips: DataFrame) -> DataFrame:
 
 def taxi_congestion_hotspots(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show where and when the trips of both fleets are most often held up."""
-    return rank_congestion(final_trips(spark, input_dir, output_dir))
+    return rank_congestion(final_trips(spark, input_dir, output_dir, ends=["pu"]))
 
 
 def day_night_ride_trends(spark: SparkSession, input_dir: str) -> DataFrame:
