@@ -116,3 +116,14 @@ def test_a_split_by_identity_writes_only_the_repeats_and_reads_no_other_column(s
     assert "ReadSchema: struct<trip:bigint,wide:bigint>" not in physical_plan(split.select("split"))
     written = set(split.inputFiles()) - set(rows.inputFiles())
     assert spark.read.schema("trip long").parquet(*written).count() == 3
+
+
+@pytest.mark.parametrize("strata", [0, 3, 16, 40])
+def test_few_and_many_strata_are_split_alike(spark, strata):
+    kinds = f"if(id = 0, 'lone', nullif(string(id % {strata - 1}), '1')) AS kind"
+    rows = spark.range(max(10 * strata - 9, 0)).selectExpr("id", kinds)
+    split = split_stratified(rows, ["kind"], {"test": 0.2, "validation": 0.3})
+    sizes = rows_of(split.groupBy("kind", "split").count())
+    wanted = {"test": 2, "validation": 3, "train": 5}
+    assert len(sizes) == max(3 * strata - 2, 0)
+    assert all(size == (name == "train" if kind == "lone" else wanted[name]) for kind, name, size in sizes)
