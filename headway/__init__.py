@@ -1,3 +1,3 @@
 """Headway: cleaning, reporting and modelling of taxi, for-hire, subway and bus data on Spark."""
 
-__version__ = "0.3.1"
+__version__ = "0.3.2"

@@ -19,10 +19,10 @@ from headway.ml.fare_data import (
     SCALED_FEATURES,
     FarePreprocessing,
 )
-from headway.ml.fare_model import fare_pipeline, in_dollars, learn_embeddings
+from headway.ml.fare_model import Ridge, fare_pipeline, in_dollars, learn_embeddings
 from headway.scratch import materialize
 from headway.sources.store import TableStore
-from tests.support import jobs_run, rows_of
+from tests.support import jobs_run, physical_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -36,11 +36,21 @@ def test_the_fare_model_far_outdoes_the_mean_on_test_trips(predictions):
     assert test.error.abs().mean() <= 0.25 * (test.actual - train.actual.mean()).abs().mean()
 
 
+def test_training_anew_takes_few_jobs_and_gives_the_same_predictions(spark, small_dir, tmp_path, predictions):
+    def train() -> list[float]:
+        return sorted(fare_jobs.fare_model_train(spark, small_dir, str(tmp_path)).toPandas().predicted)
+
+    assert jobs_run(spark, train) <= 80
+    assert train() == sorted(predictions.predicted)
+
+
 def test_the_saved_fare_model_is_that_of_the_best_round(spark, small_dir, small_output, predictions):
     curve = fare_jobs.fare_model_early_stopping(spark, small_dir, small_output).orderBy("round_no").toPandas()
     (best,) = curve[curve.is_best].itertuples()
     assert curve.round_no.tolist() == list(range(1, min(best.round_no + 3, 30) + 1))
     assert best.validation_mse == curve.validation_mse.min()
+    saved = PipelineModel.load(TableStore(spark, f"{small_output}/stages").folders("fare_model")[0])
+    assert len(saved.stages[2].trees.treeWeights) == best.round_no - 1
 
     misses = np.log1p(predictions.actual) - np.log1p(predictions.predicted)
     for name in ("train", "validation"):
@@ -114,7 +124,7 @@ def test_zones_that_price_distance_alike_get_embeddings_alike(table, count):
     assert distances.argsort(axis=1)[:, 1].tolist() == [1, 0, 3, 2]
 
 
-def test_a_stray_id_shares_nothing_with_a_real_one(table):
+def test_a_stray_id_shares_nothing_with_a_real_one(table, tmp_path):
     zones = [(39, 999, 7)[trip % 3] for trip in range(300)]
     rows = [(trip, zone, 1.0 + trip % 5, {39: 10.0, 999: 90.0, 7: 20.0}[zone]) for trip, zone in enumerate(zones)]
     trips = materialize(table(rows, f"draw bigint, pulocationid bigint, trip_distance double, {LABEL} double"))
@@ -127,12 +137,25 @@ def test_a_stray_id_shares_nothing_with_a_real_one(table):
     assert offsets[39] < offsets[999]
 
     linear = fare_pipeline([], EarlyStopping(max_rounds=1)).fit(split)
+    linear.save(f"{tmp_path}/linear")
     asked = split.where("draw = 0").withColumn("pulocationid", F.explode(F.lit([39, 327, 359, 999])))
-    fares = dict(rows_of(linear.transform(asked), "pulocationid", "predicted"))
+    fares = dict(rows_of(PipelineModel.load(f"{tmp_path}/linear").transform(asked), "pulocationid", "predicted"))
     assert [fares[39], fares[999]] == pytest.approx([10, 90], rel=0.01)
     assert fares[327] == fares[359] != fares[39]
 
 
+@pytest.mark.parametrize(("farthest", "joins"), [(999, 0), (2**62, 1)])
+def test_close_and_scattered_ids_get_their_own_offsets(table, farthest, joins):
+    zones = [None, 7, farthest, 8, -2, farthest + 1, -(2**63), 2**63 - 1]
+    trips = materialize(table(enumerate(zones), "trip int, pulocationid bigint")).withColumn("dense", F.lit([2.0]))
+    trips = trips.withColumns({name: F.lit(0) for name in ID_FEATURES if name not in trips.columns})
+    ridge = Ridge(1.0, [0.5], [[0], [-1, 7, farthest], [0], [5]], [[0.25], [10.0, 20.0, 30.0], [0.75], [99.0]])
+    scored = ridge.transform(trips).select("trip", "_estimate")
+    assert rows_of(scored) == list(enumerate([13, 23, 33, 3, 3, 3, 3, 3]))
+    plan = physical_plan(scored)
+    assert plan.count("Join") == joins and "from_json" not in plan
+
+
 @pytest.mark.parametrize(
     ("errors", "over"),
     [([5, 4, 4, 4], False), ([5, 4, 4, 4, 4], True), ([5, 6, 6, 4, 5, 5], False), ([8, 7, 6, 5, 4, 3, 2], True)],
@@ -148,9 +171,9 @@ def test_boosting_keeps_only_the_trees_that_help_on_validation_rows(spark, agree
     validation = train.withColumn("label", agreement * F.col("label"))
     rows = train.withColumn("held_out", F.lit(False)).union(validation.withColumn("held_out", F.lit(True)))
     stopping = EarlyStopping(max_rounds=4, patience=2, rounds_per_fit=2)
-    ensembles, curve = boost(RandomForestRegressor(maxDepth=1, bootstrap=False), rows, F.col("held_out"), stopping)
+    model, curve = boost(RandomForestRegressor(maxDepth=1, bootstrap=False), rows, F.col("held_out"), stopping)
     assert (len(curve), best_round(curve)) == (rounds, trees + 1)
-    assert sum(ensemble.size for ensemble in ensembles) == trees
+    assert (model.treeWeights if model else []) == [0.5, 0.5, 1.0][:trees]
     with pytest.raises(ValueError, match="no validation rows"):
         boost(RandomForestRegressor(), train, F.lit(False), stopping)
 
@@ -163,10 +186,10 @@ def test_the_kept_trees_give_the_best_loss_in_passes_that_do_not_grow_with_their
     rows, found = next(sets).union(next(sets)), []
     trees, stopping = RandomForestRegressor(maxDepth=2, maxBins=64, bootstrap=False), EarlyStopping(rounds_per_fit=20)
     assert jobs_run(spark, lambda: found.extend(boost(trees, rows, F.col("held_out"), stopping))) < 15
-    (ensemble,), curve = found
-    assert (ensemble.size, len(curve)) == (10, 14)
+    model, curve = found
+    assert (model.treeWeights, len(curve)) == ([1 / 20] * 10, 14)
     assert [losses.validation_mae for losses in curve] == pytest.approx([abs(0.5 - n / 20) for n in range(14)])
-    assert ensemble.transform(rows).where("held_out AND abs(_boost_0 - label) > 1e-12").isEmpty()
+    assert model.transform(rows).where("held_out AND abs(prediction - label) > 1e-12").isEmpty()
 
 
 @pytest.mark.parametrize("estimate", [None, float("nan")])
