@@ -142,8 +142,8 @@ def filter_order_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def toxicity_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document: its chance of being toxic, from a model that never sees the labels of the `held_out` fifth."""
     docs = read_corpus(spark, input_dir, "documents").select("doc_id", "text", _held_out())
-    labelled = lookup_join(docs.where("NOT held_out"), _read_labels(spark, input_dir), ["doc_id"], "inner")
-    return score_toxicity(docs, ToxicityModel.fit(labelled), keep=["doc_id", "held_out"]).drop("features")
+    model = ToxicityModel.fit(docs.where("NOT held_out"), _read_labels(spark, input_dir))
+    return score_toxicity(docs, model, keep=["doc_id", "held_out"]).drop("features")
 
 
 def _held_out() -> Column:

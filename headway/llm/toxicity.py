@@ -25,6 +25,7 @@ from headway.functions.columns import indicator
 from headway.functions.numbers import add_up
 from headway.llm.batches import Columns, derive_columns
 from headway.llm.toxicity_features import STEM_MARK, Lexicons, Tokens
+from headway.operators.joins import lookup_join
 from headway.operators.reshape import local_table
 from headway.scratch import materialize
 
@@ -53,10 +54,12 @@ class ToxicityModel:
     @classmethod
     def fit(
         cls,
-        labelled: DataFrame,
+        docs: DataFrame,
+        labels: DataFrame | None = None,
         sample_rows: int = 20_000,
         lexicon_terms: int = 10_000,
         word_lists: Mapping[str, Iterable[str]] | None = None,
+        id_col: str = "doc_id",
         text_col: str = "text",
         label_col: str = "toxic",
     ) -> ToxicityModel:
@@ -64,15 +67,16 @@ class ToxicityModel:
 
         Hashes of the texts pick the sample and the folds, so row order changes nothing, and copies or near copies
         with one label count once. `word_lists` adds named lexicons of your own, in lower case. Rows whose label is
-        neither 0 nor 1 are not used, and a null text is empty.
+        neither 0 nor 1 are not used, and a null text is empty. The label is a column of `docs`, or of a table of
+        `labels` by id; see `draw_training_rows`.
         """
         word_lists = word_lists or {}
         if sample_rows < 1 or lexicon_terms < 0 or len(_LEARNED) + len(word_lists) > _MOST_LEXICONS:
             raise ValueError(f"a model needs a positive sample and at most {_MOST_LEXICONS} lexicons")
-        sample = _draw_sample(labelled, sample_rows, text_col, label_col)
+        sample = _deal_into_folds(draw_training_rows(docs, labels, sample_rows, id_col, text_col, label_col))
         for_trees = F.col("fold") != _CALIBRATION_FOLD
-        base_rate, labels = sample.agg(F.avg("label"), F.count_distinct(F.when(for_trees, F.col("label")))).first()
-        if labels < 2:
+        base_rate, classes = sample.agg(F.avg("label"), F.count_distinct(F.when(for_trees, F.col("label")))).first()
+        if classes < 2:
             return cls(_gather_lexicons([], word_lists), base_rate or 0.0)
 
         lexicons = _gather_lexicons(_learn_terms(sample, lexicon_terms).collect(), word_lists)
@@ -82,7 +86,7 @@ class ToxicityModel:
         trees = GBTClassifier(featuresCol="vector", **TREE_SETTINGS).fit(rows.where(for_trees))
 
         # Two certain cases pin the ends of the curve, so that it is defined even if the fold lacks a label.
-        ends = local_table(labelled.sparkSession, [(0.0, 0.0), (1.0, 1.0)], "belief double, label double")
+        ends = local_table(docs.sparkSession, [(0.0, 0.0), (1.0, 1.0)], "belief double, label double")
         unseen = _with_beliefs(rows.where(~for_trees), trees).select(*ends.columns).union(ends).coalesce(1)
         calibration = IsotonicRegression(featuresCol="belief", predictionCol="score").fit(unseen)
         return cls(lexicons, base_rate, trees, calibration)
@@ -139,16 +143,44 @@ def score_toxicity(
     return scored.select(*aliases, "score", predicted, "features").toDF(*kept, "score", "predicted", "features")
 
 
+def draw_training_rows(
+    docs: DataFrame,
+    labels: DataFrame | None,
+    sample_rows: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "toxic",
+) -> DataFrame:
+    """Return the `text`, `draw` and `label` of the `sample_rows` distinct labelled texts with the lowest hashes.
+
+    Without `labels`, the label is a column of `docs`. With them, only ids and hashes are joined, however many labels
+    there are, and the few winners then fetch their texts. A null id has no label. A text that has both labels is
+    returned with each, and may repeat.
+    """
+    text, label = _readable(F.col(text_col)), F.col(label_col).cast("double").alias("label")
+    hashed, is_usable = (text.alias("text"), F.xxhash64(text).alias("draw")), F.col("label").isin(0, 1)
+    if labels is None:
+        return _lowest_draws(docs.select(*hashed, label).where(is_usable), sample_rows)
+
+    texts, marks = docs.select(F.col(id_col).alias("id"), *hashed), labels.select(F.col(id_col).alias("id"), label)
+    tickets = lookup_join(materialize(texts.drop("text"), "text-hashes"), marks.where(is_usable), ["id"], "inner")
+    firsts = tickets.groupBy("draw", "label").agg(F.min("id").alias("id")).orderBy("draw", "label")
+    winners = _lowest_draws(materialize(firsts.limit(2 * sample_rows), "drawn-ids"), sample_rows)
+    return lookup_join(texts, winners, ["id", "draw"], "inner").drop("id")
+
+
+def _lowest_draws(rows: DataFrame, count: int) -> DataFrame:
+    last = rows.select("draw").distinct().orderBy("draw").limit(count).agg(F.max("draw")).first()[0]
+    return rows.where(F.col("draw") <= F.lit(last))
+
+
 def _readable(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def _draw_sample(labelled: DataFrame, sample_rows: int, text_col: str, label_col: str) -> DataFrame:
+def _deal_into_folds(rows: DataFrame) -> DataFrame:
     """Write the sample's `draw`, `text`, `label` and `fold`. Texts with the same lowest shingle hash count as one."""
-    rows = labelled.select(_readable(F.col(text_col)).alias("text"), F.col(label_col).cast("double").alias("label"))
-    rows = rows.where("label IN (0, 1)").withColumn("draw", F.xxhash64("text"))
-    last = rows.select("draw").distinct().orderBy("draw").limit(sample_rows).agg(F.max("draw")).first()[0]
-    drawn = rows.where(F.col("draw") <= F.lit(last)).withColumn("words", F.split("text", r"\s+"))
+    drawn = rows.withColumn("words", F.split("text", r"\s+"))
     shingles = F.expr("transform(sequence(1, greatest(size(words) - 4, 1)), at -> xxhash64(slice(words, at, 5)))")
     families = drawn.withColumn("family", F.array_min(shingles)).groupBy("family", "label")
     firsts = families.agg(F.min(F.struct("draw", "text")).alias("first"))

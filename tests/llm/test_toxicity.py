@@ -11,12 +11,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from headway import sizing
 from headway.llm.queries import toxicity_report
-from headway.llm.toxicity import ToxicityModel, score_toxicity
+from headway.llm.toxicity import ToxicityModel, draw_training_rows, score_toxicity
 from headway.llm.toxicity_features import Lexicons, Tokens
 from headway.operators.reshape import local_table
 from tests.llm.support import DOCS, gibberish
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of, settings
 
 LABELLED = f"{DOCS}, toxic int"
 SLURS = ["zorblat", "quisling", "snurt"]
@@ -97,6 +98,27 @@ def test_the_sample_is_bounded_and_copies_count_once(table):
     assert len(fitted.lexicons.terms) == 4 and {term[:5] for term in fitted.lexicons.terms} <= {s[:5] for s in SLURS}
 
 
+@pytest.mark.parametrize("sample_rows", [20, 1000])
+def test_labels_too_many_to_broadcast_give_the_same_sample_and_move_no_text(spark, table, sample_rows):
+    rows = corpus(41, 200)
+    odd = [(200, None), (201, ""), (202, "twin"), (203, "twin"), (203, "same id"), (None, "no id"), (-1, "unlabelled")]
+    docs = table([(*row[:2], 9, 9) for row in rows * 2 + odd], f"{DOCS}, draw int, label int")
+    marks = [row[::2] for row in rows] + [(200, 0), (201, 1), (202, 1), (202, 1), (203, 0), (None, 1), (3, 7), (4, None)]
+    labels = table(marks + [(n, 0) for n in range(1000, 2000)], "doc_id long, toxic int")
+    expected = set(rows_of(draw_training_rows(docs.join(labels, "doc_id"), None, sample_rows)))
+    assert len({text for text, *_ in expected}) == min(sample_rows, 203)
+
+    with settings(spark, {sizing.BROADCAST_ROWS: "500"}):
+        drawn = draw_training_rows(docs, labels, sample_rows)
+        assert "hashpartitioning" not in physical_plan(drawn)
+        assert set(rows_of(drawn)) == expected
+
+
+def test_an_empty_table_of_labels_gives_a_model_without_trees(table):
+    fitted = ToxicityModel.fit(table([(1, "any")], DOCS), table([], "doc_id long, toxic int"))
+    assert (fitted.trees, fitted.base_rate) == (None, 0.0)
+
+
 def test_odd_rows(spark, table, model, tmp_path):
     texts = [None, "", "\n", "!!! ???", "plain words " * 200_000 + "zorblat snurt " * 20_000, "plain words " * 220_000]
     rows = [(n, text, 9, 9) for n, text in enumerate(texts)] + [(None, "", 9, 9)] * 2
