@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from headway.ml import evaluation, fare_jobs, run_duration
@@ -19,7 +19,7 @@ from headway.ml.fare_data import (
     SCALED_FEATURES,
     FarePreprocessing,
 )
-from headway.ml.fare_model import Ridge, fare_pipeline, in_dollars, learn_embeddings
+from headway.ml.fare_model import Ridge, RidgeRegression, fare_pipeline, in_dollars, learn_embeddings
 from headway.scratch import materialize
 from headway.sources.store import TableStore
 from tests.support import jobs_run, physical_plan, rows_of
@@ -156,6 +156,25 @@ def test_close_and_scattered_ids_get_their_own_offsets(table, farthest, joins):
     assert plan.count("Join") == joins and "from_json" not in plan
 
 
+@pytest.mark.parametrize(("most", "passes"), [(4096, 1), (6, 2)])
+def test_the_ridge_equals_linear_regression_in_one_pass_unless_it_is_too_wide(spark, monkeypatch, most, passes):
+    monkeypatch.setattr("headway.ml.fare_model._MOST_SOLVED_DIRECTLY", most, raising=False)
+    columns = ("id", "sin(id) AS x", "id % 3 AS pulocationid", f"exp(2 + sin(id) + id % 3 + cos(id)) AS {LABEL}")
+    trips = spark.range(90).selectExpr(*columns, "array(sin(id)) AS dense", "'train' AS split")
+    trips = trips.withColumns({name: F.lit(0) for name in ID_FEATURES if name not in trips.columns})
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda fare: reads.add(1) or fare, "double")
+    ridge = RidgeRegression({"regParam": 0.1}).fit(trips.withColumn(LABEL, counted(LABEL)))
+    assert reads.value == 90 * passes
+
+    slots = {f"zone_{zone}": F.col("pulocationid") == zone for zone in range(3)}
+    plain = trips.withColumns({**slots, "label": F.log1p(LABEL)})
+    plain = VectorAssembler(inputCols=["x", *slots], outputCol="features").transform(plain)
+    wanted = LinearRegression(regParam=0.1).fit(plain)
+    found = [ridge.intercept, *ridge.weights, *ridge.offsets[ID_FEATURES.index("pulocationid")]]
+    assert found == pytest.approx([wanted.intercept, *wanted.coefficients], abs=1e-5)
+
+
 @pytest.mark.parametrize(
     ("errors", "over"),
     [([5, 4, 4, 4], False), ([5, 4, 4, 4, 4], True), ([5, 6, 6, 4, 5, 5], False), ([8, 7, 6, 5, 4, 3, 2], True)],
@@ -192,6 +211,30 @@ def test_the_kept_trees_give_the_best_loss_in_passes_that_do_not_grow_with_their
     assert model.transform(rows).where("held_out AND abs(prediction - label) > 1e-12").isEmpty()
 
 
+def test_a_forest_gets_exact_residuals_without_running_the_earlier_trees_again(spark):
+    rows = VectorAssembler(inputCols=["id"], outputCol="features").transform(spark.range(0, 200, numPartitions=2))
+    rows, plans, labels, forests = rows.withColumn("label", F.sin(F.col("id") / 9) / 1000), [], [], []
+
+    def cached() -> int:
+        return sum("_validates" in str(rdd) for rdd in spark.sparkContext._jsc.getPersistentRDDs().values())
+
+    class Recording(RandomForestRegressor):
+        def _fit(self, train):
+            plans.append(train._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0])
+            labels.append(sorted(rows_of(train, "label")))
+            forests.append(super()._fit(train))
+            assert cached() == 1
+            return forests[-1].copy()
+
+    boost(Recording(maxDepth=3, seed=1), rows, F.col("id") % 4 == 0, EarlyStopping(10, patience=10, rounds_per_fit=3))
+    assert len(plans) == 3 and not any("UDF" in plan for plan in plans)
+    assert not cached()
+    left = rows.where("id % 4 != 0")
+    for forest, given in zip(forests, labels):
+        assert given == sorted(rows_of(left, "label"))
+        left = forest.transform(left).selectExpr("features", "label - prediction AS label")
+
+
 @pytest.mark.parametrize("estimate", [None, float("nan")])
 def test_an_estimate_that_is_no_number_raises_and_a_large_one_is_not_capped(table, estimate):
     with pytest.raises(Exception, match="not a number"):

@@ -9,6 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from headway import sizing
 from headway.operators.duplicates import dedup_by_key, repeat_rows
 from headway.operators.sampling import sample_n, sample_stratified, split_stratified, split_train_test
 from headway.plans.subway import subway_stratified_sample
@@ -64,6 +65,22 @@ def test_a_stratified_split_is_exact_in_every_stratum(rows, either_plan):
         assert abs(counts[kind, "validation"] - 0.2 * size) <= 1
 
 
+@pytest.mark.parametrize("limits", [{sizing.TASK_BYTES: "0"}, AS_IF_LARGE])
+def test_an_identity_changes_no_draw_and_only_rows_that_share_it_are_written(spark, rows, monkeypatch, limits):
+    held_out, written = {"test": 0.2, "validation": 0.2}, {}
+    rows = materialize(rows.union(rows.where("id = 5").withColumn("kind", F.lit(3))))
+    wanted = rows_of(split_stratified(rows, ["kind"], held_out))
+
+    def record(df, label):
+        written[label] = materialize(df, label)
+        return written[label]
+
+    monkeypatch.setattr("headway.operators.sampling.materialize", record)
+    with settings(spark, limits):
+        assert rows_of(split_stratified(rows, ["kind"], held_out, identity=["id"])) == wanted
+    assert rows_of(written["distinct-rows"]) == [(0, 0, 400), (5, 1, 1), (5, 3, 1)]
+
+
 def test_many_copies_are_restored_by_several_tasks(spark, table):
     with settings(spark, AS_IF_LARGE):
         repeated = repeat_rows(table([("hot", 101), ("one", 1), ("none", 0)], "x string, n bigint"), "n")
